@@ -1,11 +1,10 @@
-"""Comparing a DataFrame with the result of a SQL statement in DuckDB."""
+"""Comparing a query's result with that of a SQL statement in DuckDB."""
 
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 
 def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -18,9 +17,8 @@ def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path, open_columns: tuple[str, ...] = ()) -> None:
-    """The result has the statement's columns, types and rows, in any row order, apart from its ``open_columns``."""
-    actual = result.toArrow().drop_columns(list(open_columns))
+def assert_matches_sql(actual: pa.Table, statement: str, folder: str | Path) -> None:
+    """The result has the statement's columns, types and rows, in any row order."""
     expected = database(folder).sql(statement).to_arrow_table()
     assert actual.column_names == expected.column_names
     assert [_kind(field.type) for field in actual.schema] == [_kind(field.type) for field in expected.schema]

@@ -152,8 +152,7 @@ def profile_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
     The seven profiles are written to a new ``folder``, keyed by file name. Returns their main figures, one row per
     file that has records.
     """
-    with csv_files.numbered(csv_files.read_lines(spark, [path])) as (_, lines):
-        records = materialize(csv_files.records(lines))
+    records = csv_files.read_records(spark, path)
 
     def write(profile) -> DataFrame:
         report, target = profile(records, "file_name"), f"{folder}/{profile.__name__}"

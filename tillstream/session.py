@@ -1,6 +1,7 @@
 """The Spark session, its shared scratch space, and ways to reuse or overlap work within it."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +30,8 @@ TUNING = {
 }
 MAX_CONCURRENT_ACTIONS = 8
 
+_OVERRIDING = threading.RLock()
+
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A tuned session. Without ``master`` it runs wherever ``spark-submit`` says."""
@@ -89,14 +92,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings within the block. A stream started there keeps them for life."""
-    earlier = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
+    with _OVERRIDING:
+        earlier = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                spark.conf.set(key, value)
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

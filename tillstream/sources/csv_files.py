@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.sql import named
 from tillstream.functions.text import matches
 from tillstream.schemas import SOURCE_COLUMNS, SOURCE_FIELDS, ddl
-from tillstream.session import cached, in_parallel
+from tillstream.session import cached, in_parallel, materialize
 from tillstream.sources.files import FileSystem
 from tillstream.sources.tables import file_stream_options
 
@@ -108,6 +108,20 @@ def records(lines: DataFrame) -> DataFrame:
     return data.select("file_name", "line_no", fields.alias("fields")).select("file_name", "line_no", "fields.*")
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The `records` of a CSV file or of a folder of them, parsed once."""
+    with numbered(read_lines(spark, [path])) as (_, lines):
+        return materialize(records(lines))
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of one CSV file, with their order in it as ``row_no``. Anything but one accepted file is an error."""
+    with numbered(read_lines(spark, [path])) as (files, lines):
+        if [file.accepted for file in files.take(2)] != [True]:
+            raise ValueError(f"{path} is not a single .csv file that starts with the header of the source fields")
+        return materialize(records(lines).selectExpr("line_no - 1 AS row_no", *SOURCE_FIELDS))
+
+
 def write_files(lines: DataFrame, folder: str) -> None:
     """Write rows of file_name, line_no and line_text as files. Each appears in the folder whole, by a rename.
 
