@@ -41,11 +41,12 @@ ODD_FIELDS = {
     "category_id": ["023", "2e3", "n/a"],
     "category_code": ["Garden.Hose", "a..b", ".x", "y.", "électro.ménager", "one"],
     "brand": [" VERDO ", "ŽUVA", 'say "hi", twice', "unknown", "x "],
-    "price": ["0", "-0", "1.005", ".5", "5.", "25e-1", "-3", "NaN", "Infinity", "-Infinity", "1d", " 7 ", "99999999.995"],
+    "price": [*"0 -0 1.005 .5 5. 25e-1 -3 NaN Infinity -Infinity 1d".split(), " 7 ", "99999999.995"],
     "user_id": [" 2 ", "002", "-1", "0", "guest"],
     "user_session": ["S1", " s1 ", "s,2", "会话"],
 }
-ODD_PAYLOADS = [None, "", " ", "{}", "[]", "null", "plain", '{"event_time": "2019-10', '{"Brand": "x"}', '{"brand": "x"} y']
+BROKEN_JSON = ['{"event_time": "2019-10', '{"Brand": "x"}', '{"brand": "x"} y']
+ODD_PAYLOADS = [None, "", " ", "{}", "[]", "null", "plain", *BROKEN_JSON]
 ODD_SIGNATURES = ["", "junk", "0:9-3", "0:1-2-3; 1:1-2", "1:5-9;1:7-12;x", "99999999999:1-2", "7:40000-5000000000000"]
 FILE_NAMES = ["b.csv", "a b+c%41.csv", "_hidden.csv", "../up.csv", "ü:[x]*.csv", "half.csv.tmp", "UPPER.CSV"]
 
@@ -106,14 +107,18 @@ def _log(rng: random.Random) -> list[dict]:
 
 
 def _inbox(rng: random.Random) -> list[dict]:
+    def cell(value: str | None) -> str:
+        text = (value or "").replace("\n", "\r")
+        return '"{}"'.format(text.replace('"', '""')) if "," in text or rng.random() < 0.1 else text
+
     def line() -> str:
-        values = [(value or "").replace("\n", "\r") for value in _event(rng).values()]
-        cells = ['"{}"'.format(value.replace('"', '""')) if "," in value or rng.random() < 0.1 else value for value in values]
+        cells = [cell(value) for value in _event(rng).values()]
         odd = ["", "\r", HEADER, ",".join(cells[:4]), ",".join(cells * 2), ",,,"]
         return rng.choice(odd) if rng.random() < 0.08 else ",".join(cells) + rng.choice(["", "", "\r"])
 
     files = {name: [rng.choice([HEADER, f"﻿{HEADER}\r"]), *(line() for _ in range(70))] for name in FILE_NAMES}
-    files |= {"stock.csv": ["shelf,units", HEADER, "1,2"], "quiet.csv": [HEADER], "foreign.csv": ["x"], "blank.csv": [""]}
+    files |= {"stock.csv": ["shelf,units", HEADER, "1,2"], "quiet.csv": [HEADER]}
+    files |= {"foreign.csv": ["x"], "blank.csv": [""]}
     return [
         {"file_name": name, "line_no": number, "line_text": text}
         for name, lines in files.items()
@@ -172,8 +177,9 @@ def _ledger(rng: random.Random) -> list[dict]:
         ";".join(f"{rng.choice([0, 1, 2, 10])}:{first}-{first + rng.randrange(40)}" for first in _offsets(rng, 3))
         for _ in range(25)
     ]
+    names = ["shop_clean"] * 5 + ["x"]
     return [
-        ledger_entry(signature, rng.randrange(50), rng.randrange(3), 1, query_name=rng.choice(["shop_clean"] * 5 + ["x"]))
+        ledger_entry(signature, rng.randrange(50), rng.randrange(3), 1, query_name=rng.choice(names))
         for signature in [*signatures, *signatures[:3], *ODD_SIGNATURES, "2:150-16300"]
     ]
 
@@ -202,9 +208,12 @@ def _console(rng: random.Random) -> list[dict]:
             f"processed/s={rng.choice([0, 9, 10, 1000, 1001, 10**14])} trigger_ms={rng.choice([0, 400, 2_000])}"
         )
 
-    others = ["", "OUTOFMEMORY", "query terminated error=None", "query terminated error=none error=x", "[progress] q ba"]
+    def line() -> str:
+        endings = ["query terminated error=None", "query terminated error=none error=x"]
+        return progress() if rng.random() < 0.7 else rng.choice(["", "OUTOFMEMORY", *endings, "[progress] q ba"])
+
     return [
-        {"run_name": f"run-{run}", "line_no": number, "line_text": progress() if rng.random() < 0.7 else rng.choice(others)}
+        {"run_name": f"run-{run}", "line_no": number, "line_text": line()}
         for run in range(1, 20)
         for number in range(run)
     ]

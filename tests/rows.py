@@ -49,7 +49,9 @@ def write_csv(path: Path, events: Iterable[dict]) -> None:
     path.write_text("".join(f"{line}\n" for line in [HEADER, *map(csv_line, events)]))
 
 
-def records(payloads: Iterable[dict | str | None], first_offset: int = 0, partition: int = 0, second: int = 0) -> list[dict]:
+def records(
+    payloads: Iterable[dict | str | None], first_offset: int = 0, partition: int = 0, second: int = 0
+) -> list[dict]:
     """Log records at consecutive offsets; a dict is sent as JSON, anything else as it is."""
     return [
         {

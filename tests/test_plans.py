@@ -31,7 +31,8 @@ def folder(request, spark, shop_folder, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def results(request, spark, folder):
     """The selected queries' results. Small queries mostly wait, so a few are run at a time."""
-    selected = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(item.callspec.params["name"] for item in items)
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(lambda name=name: QUERIES[name](spark, folder).toArrow()) for name in selected}
         pool.shutdown(cancel_futures=True)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import literal, one_of
 from tillstream.operators.dedup import TIME_FIRST_KEY, first_per_key, first_sent, latest_versions
+from tillstream.operators.drilldown import days_of
 from tillstream.operators.scoring import essentials, rejects, score_fields, score_records, stamped, valid_events
 from tillstream.schemas import EVENT_COLUMNS, FACTS, LEDGER, POSITION, QUARANTINE, STORAGE_KEY
-from tillstream.session import cached, in_parallel, materialize
+from tillstream.session import in_parallel, materialize, spooled
 from tillstream.sources.rollup_writes import add_to_rollups, refresh_days
 from tillstream.sources.store import Store
 
@@ -49,17 +50,14 @@ def upsert(store: Store, records: DataFrame) -> DataFrame:
     ``updated`` or ``kept``.
     """
     now = datetime.now(UTC)
-    with store.change() as change, cached(essentials(score_records(records))) as scored:
-        incoming, _ = in_parallel(
-            store.spark,
-            [
-                lambda: materialize(stamped(first_sent(valid_events(scored)), now)),
-                lambda: change.append(QUARANTINE, rejects(scored, now)),
-            ],
+    with store.change() as change, spooled(essentials(score_records(records))) as scored:
+        events = valid_events(scored)
+        days, _ = in_parallel(
+            store.spark, [lambda: days_of(events), lambda: change.append(QUARANTINE, rejects(scored, now))]
         )
-        days = [day for (day,) in incoming.select("event_date").distinct().collect()]
         touched = one_of("event_date", days)
-        merged = materialize(_merge(latest_versions(store.read(FACTS).where(touched)), incoming))
+        target = latest_versions(store.read(FACTS).where(touched))
+        merged = materialize(_merge(target, stamped(first_sent(events), now)))
         if days:
             change.replace_partitions(FACTS, days, merged, merged=True)
             refresh_days(change, store, store.kept_rollups(), days, merged)
@@ -75,7 +73,7 @@ def _merge(target: DataFrame, incoming: DataFrame) -> DataFrame:
         for column in FACTS.columns
         if column not in STORAGE_KEY
     )
-    action = "CASE WHEN new.ingested_at IS NULL THEN 'kept' WHEN old.ingested_at IS NULL THEN 'inserted' ELSE 'updated' END"
+    action = "IF(new.ingested_at IS NULL, 'kept', IF(old.ingested_at IS NULL, 'inserted', 'updated'))"
     return both.selectExpr(*STORAGE_KEY, *values, f"{action} AS merge_action")
 
 

@@ -6,20 +6,23 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillstream.functions.numbers import total, whole_rate
 from tillstream.functions.sql import literal, named
 from tillstream.operators import drilldown, ledger
-from tillstream.operators.combine import side_by_side, stacked
+from tillstream.operators.combine import side_by_side
 from tillstream.operators.workload import Focus, drill_downs
-from tillstream.schemas import FACTS, LEDGER, MONITOR_SAMPLES, STORAGE_KEY, STREAM_PROGRESS
-from tillstream.session import in_parallel, local_rows, materialize
+from tillstream.schemas import FACTS, LEDGER, MONITOR_SAMPLES, STORAGE_KEY
+from tillstream.session import each_in_parallel, local_rows
 from tillstream.sources.log import Log, Reading, in_batches
 from tillstream.sources.store import Store
-from tillstream.streaming.load import Load, run_load
+from tillstream.streaming.load import Load, running_load
+
+_TRIAL_RESULT = (
+    "planned_batches INT, tasks INT, batches BIGINT, records BIGINT, max_batch_rows BIGINT, "
+    "busy_ms BIGINT, rows_per_second BIGINT"
+)
 
 
 def scoring_throughput(
@@ -30,31 +33,29 @@ def scoring_throughput(
     A batch size is given as the number of batches that the log is cut into. The first trial also warms up the JVM.
     """
     spark = log.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    task_counts = [spark.sparkContext.defaultParallelism * factor for factor in tasks_per_core]
     pieces = math.lcm(*batch_counts)
     segments, files_per_piece = in_batches(log, f"{folder}/log", pieces)
 
-    def trial(batches: int, tasks: int) -> DataFrame:
+    def trial(batches: int, tasks: int) -> dict:
         store = Store(spark, f"{folder}/{batches}_batches_{tasks}_tasks")
         reading = Reading(batch_size=files_per_piece * pieces // batches, min_partitions=tasks)
-        run_load(store, segments, Load(sink="noop", reading=reading, record_progress=True))
-        return (
-            store.read(STREAM_PROGRESS)
-            .where("input_rows > 0")
-            .agg(
-                *named(
-                    planned_batches=str(batches),
-                    tasks=str(tasks),
-                    batches="count(*)",
-                    records=total("input_rows"),
-                    max_batch_rows="coalesce(max(input_rows), 0)",
-                    busy_ms=total("trigger_ms"),
-                    rows_per_second=whole_rate("sum(input_rows)", "sum(trigger_ms)", ticks_per_second=1000),
-                )
-            )
-        )
-
-    return stacked([trial(batches, cores * factor) for batches, factor in itertools.product(batch_counts, tasks_per_core)])
+        with running_load(store, segments, Load(sink="noop", reading=reading)) as query:
+            query.awaitTermination()
+        worked = [batch for batch in query.recentProgress if batch.numInputRows]
+        sizes = [batch.numInputRows for batch in worked]
+        busy_ms = sum(batch.durationMs["triggerExecution"] for batch in worked)
+        return {
+            "planned_batches": batches,
+            "tasks": tasks,
+            "batches": len(sizes),
+            "records": sum(sizes),
+            "max_batch_rows": max(sizes, default=0),
+            "busy_ms": busy_ms,
+            "rows_per_second": round(1000 * sum(sizes) / busy_ms) if busy_ms else None,
+        }
+
+    return local_rows(spark, [trial(*each) for each in itertools.product(batch_counts, task_counts)], _TRIAL_RESULT)
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,15 @@ class Layout:
     order: tuple[str, ...] = STORAGE_KEY
     options: dict[str, str] = field(default_factory=lambda: {"compression": "snappy"})
 
+    def write(self, facts: DataFrame, path: str) -> DataFrame:
+        """Write the facts to a new folder in this way, and read them from there."""
+        if self.folders == "event_month":
+            facts = facts.selectExpr("*", "trunc(event_date, 'month') AS event_month")
+        order = dict.fromkeys([self.folders, *self.order])
+        ordered = facts.hint("rebalance", self.folders).sortWithinPartitions(*order)
+        ordered.write.options(**self.options).partitionBy(self.folders).parquet(path)
+        return facts.sparkSession.read.schema(FACTS.ddl).parquet(path)
+
 
 LAYOUTS = {
     "daily": Layout(),
@@ -84,22 +94,18 @@ _SCAN_METRICS = {"files_read": "numFiles", "bytes_in_files_read": "filesSize", "
 def compare_layouts(current_facts: DataFrame, folder: str, focus: Focus) -> DataFrame:
     """Store the facts under each of the `LAYOUTS`; per layout and drill-down question, the size and the data read."""
     spark = current_facts.sparkSession
-    facts = materialize(current_facts)
-    user_id = drilldown.first_buyer(facts, focus.day)
-
-    def trial(name: str, layout: Layout) -> list[dict]:
-        rows = facts if layout.folders in FACTS.columns else facts.selectExpr("*", "trunc(event_date, 'month') AS event_month")
-        ordered = rows.hint("rebalance", layout.folders).sortWithinPartitions(*dict.fromkeys([layout.folders, *layout.order]))
-        ordered.write.options(**layout.options).partitionBy(layout.folders).parquet(f"{folder}/{name}")
-        stored = spark.read.schema(FACTS.ddl).parquet(f"{folder}/{name}")
-        questions = drill_downs(stored, focus, user_id)
-        scans = dict(zip(questions, in_parallel(spark, (partial(data_read, each) for each in questions.values()))))
+    daily = LAYOUTS["daily"].write(current_facts, f"{folder}/daily")
+    questions = drill_downs(focus, drilldown.first_buyer(daily, focus.day))
+
+    def trial(name: str) -> list[dict]:
+        stored = daily if name == "daily" else LAYOUTS[name].write(daily, f"{folder}/{name}")
+        scans = each_in_parallel(spark, lambda question: data_read(questions[question](stored)), questions)
         whole = scans["fact_count"]
         size = {"layout": name, "table_files": whole["files_read"], "table_bytes": whole["bytes_in_files_read"]}
         return [{**size, "question": question, **scan} for question, scan in scans.items()]
 
-    trials = in_parallel(spark, (partial(trial, name, layout) for name, layout in LAYOUTS.items()))
-    return local_rows(spark, list(itertools.chain(*trials)), _LAYOUT_RESULT)
+    trials = each_in_parallel(spark, trial, LAYOUTS)
+    return local_rows(spark, list(itertools.chain(*trials.values())), _LAYOUT_RESULT)
 
 
 def data_read(answer: DataFrame) -> dict[str, int]:
@@ -107,7 +113,8 @@ def data_read(answer: DataFrame) -> dict[str, int]:
     answer.collect()
     plan = answer._jdf.queryExecution().executedPlan()
     leaves = (plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).collectLeaves()
-    scans = [metrics for index in range(leaves.size()) if (metrics := leaves.apply(index).metrics()).contains("numFiles")]
+    metrics = (leaves.apply(index).metrics() for index in range(leaves.size()))
+    scans = [each for each in metrics if each.contains("numFiles")]
     return {name: sum(scan.apply(metric).value() for scan in scans) for name, metric in _SCAN_METRICS.items()}
 
 

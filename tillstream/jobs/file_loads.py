@@ -1,8 +1,9 @@
 """Jobs that start from CSV files: a verified load, the full run to the headline figures, and profiling."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +17,16 @@ from tillstream.operators.combine import side_by_side
 from tillstream.operators.reconcile import reconcile
 from tillstream.operators.scoring import essentials, score_records
 from tillstream.operators.skew import Fold, with_preceding
-from tillstream.schemas import FACTS, FILE_LOG, INGESTED_FILES, LEDGER, SOURCE_FIELDS
-from tillstream.session import cached, in_parallel, materialize, unique_name
+from tillstream.schemas import FACTS, FILE_LOG, LEDGER, SOURCE_FIELDS
+from tillstream.session import each_in_parallel, in_parallel, local_rows, materialize, spooled, unique_name, written
 from tillstream.sources import csv_files
 from tillstream.sources.files import FileSystem
 from tillstream.sources.store import LOG_LANE, Store
-from tillstream.streaming.ingest import DropFolder, append_files, start_ingest
+from tillstream.streaming.ingest import DropFolder, append_files, next_offsets, start_ingest
 from tillstream.streaming.sinks import StoreSink, stage_batch
 
 FILE_ORDER = ("file_name", "line_no")
+_OUTCOMES = ("valid_rows", "quarantined_rows", "duplicates_removed")
 
 
 def _against_line_count(name: str, what: str, count: str) -> Check:
@@ -41,7 +43,7 @@ def _against_line_count(name: str, what: str, count: str) -> Check:
 LOAD_CHECKS = (
     _against_line_count("load_kafka_delta", "reached the log", "log_rows"),
     _against_line_count("load_ledger_delta", "reached the ledger", "ledger_rows"),
-    _against_line_count("load_rows_accounted_for", "have an outcome", "valid_rows + quarantined_rows + duplicates_removed"),
+    _against_line_count("load_rows_accounted_for", "have an outcome", " + ".join(_OUTCOMES)),
 )
 
 
@@ -55,18 +57,17 @@ def load_files(store: Store, data_folder: str, names: Sequence[str] | None = Non
     drop = DropFolder(f"{store.root}/_submitted/{unique_name()}")
     with store.loading():
         store.lane(LOG_LANE).finish_pending()
-        starts = dict(ledger.signed_end_offsets(store.read(INGESTED_FILES)).collect())
+        starts = next_offsets(store)
         files = submit(store.spark, paths, drop)
         start_ingest(store, drop).awaitTermination()
         records = ledger.from_offsets(store.read(FILE_LOG), starts)
         _load_each_file(store, records)
 
-    counts = ("log_rows", "ledger_rows", "valid_rows", "quarantined_rows", "duplicates_removed")
     logged = ledger.batch_signatures(records, "file_name").withColumnRenamed("records", "log_rows")
     booked = ledger.written_by(store.read(LEDGER)).withColumnRenamed("total_rows", "ledger_rows")
     accounts = (
         files.join(logged.join(booked, "signature", "left"), "file_name", "left")
-        .selectExpr("file_name", "accepted", "lines - 1 AS expected_rows", *counts)
+        .selectExpr("file_name", "accepted", "lines - 1 AS expected_rows", "log_rows", "ledger_rows", *_OUTCOMES)
         .fillna(0)
     )
     accounts, rollups, stored, current = in_parallel(
@@ -95,12 +96,15 @@ def source_paths(spark: SparkSession, data_folder: str, names: Sequence[str] | N
 
 def submit(spark: SparkSession, paths: Sequence[str], drop: DropFolder) -> DataFrame:
     """Copy files into the inbox, where each appears only once it is whole. Returns the originals' line counts."""
-    with csv_files.numbered(csv_files.read_lines(spark, paths)) as (files, lines):
-        return in_parallel(spark, [lambda: materialize(files), lambda: csv_files.write_files(lines, drop.inbox)])[0]
+    lines = csv_files.read_lines(spark, paths)
+    # An empty file has no line to speak for it.
+    names = local_rows(spark, [{"file_name": unquote(path.rsplit("/", 1)[1])} for path in paths], "file_name STRING")
+    files = names.join(csv_files.describe_files(lines), "file_name", "left").fillna({"accepted": False})
+    return in_parallel(spark, [lambda: materialize(files), lambda: csv_files.copy_files(lines, drop.inbox)])[0]
 
 
 def _load_each_file(store: Store, records: DataFrame) -> None:
-    with store.lane().change() as change, cached(essentials(score_records(records), *FILE_ORDER)) as scored:
+    with store.lane().change() as change, spooled(essentials(score_records(records), *FILE_ORDER)) as scored:
         stage_batch(store, change, scored, order=FILE_ORDER, within=["file_name"])
         batches = with_preceding(
             ledger.batch_signatures(scored, "file_name"),
@@ -152,18 +156,17 @@ def profile_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
     The seven profiles are written to a new ``folder``, keyed by file name. Returns their main figures, one row per
     file that has records.
     """
-    records = csv_files.read_records(spark, path)
 
-    def write(profile) -> DataFrame:
-        report, target = profile(records, "file_name"), f"{folder}/{profile.__name__}"
-        report.write.parquet(target)
-        return spark.read.schema(report.schema).parquet(target)
+    def write(profile: Callable[..., DataFrame]) -> DataFrame:
+        return written(profile(records, "file_name"), f"{folder}/{profile.__name__}")
 
-    reports = dict(zip(profiling.PROFILES, in_parallel(spark, (partial(write, each) for each in profiling.PROFILES))))
+    with csv_files.parsed(csv_files.read_lines(spark, [path])) as (_, records):
+        reports = each_in_parallel(spark, write, profiling.PROFILES)
+    faults = ("bad_timestamp", "invalid_event_type", "unparsable_price")
     headlines = [
         reports[profiling.cardinality],
         reports[profiling.time_range],
-        reports[profiling.quality_counters].select("file_name", "bad_timestamp", "invalid_event_type", "unparsable_price"),
+        reports[profiling.quality_counters].select("file_name", *faults),
         reports[profiling.duplicates].select("file_name", "duplicate_rows"),
     ]
     return reduce(lambda left, right: left.join(right, "file_name"), headlines)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +14,7 @@ from tillstream.operators.combine import side_by_side, stacked
 from tillstream.operators.dedup import latest_versions
 from tillstream.operators.rollups import REVENUE, Rollup
 from tillstream.schemas import CHECK_HISTORY, DRY_RUN_REPORTS, FACTS, HOURLY_FUNNEL, LEDGER, QUARANTINE, Table
-from tillstream.session import in_parallel, pin
+from tillstream.session import each_in_parallel, in_parallel, pin
 from tillstream.sources.store import (
     CHART_CACHE,
     CHECKPOINTS,
@@ -64,7 +63,7 @@ def housekeeping(
         expected=f"below {file_limit / 2:g}",
         detail="fullest_table",
     )
-    sizes = stacked(in_parallel(store.spark, (partial(measure, table) for table in present)))
+    sizes = stacked(each_in_parallel(store.spark, measure, present).values())
     sizes = pin(sizes.selectExpr("*", f"{file_check.status} AS file_status"))
     results = checks.evaluate(
         side_by_side(_size_summary(sizes), _reject_summary(history.recent_rejects(store.read(QUARANTINE), as_of))),
@@ -178,7 +177,7 @@ def compact_rollups(store: Store) -> None:
                 partial_rows = store.read(rollup.table).where(one_of("event_date", days))
                 change.replace_partitions(rollup.table, days, rollup.merge(partial_rows), merged=True)
 
-        in_parallel(store.spark, (partial(compact, rollup) for rollup in store.kept_rollups()))
+        each_in_parallel(store.spark, compact, store.kept_rollups())
         if store.has(LEDGER):
             change.replace(LEDGER, store.read(LEDGER).hint("rebalance"))
 

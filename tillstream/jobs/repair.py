@@ -1,7 +1,6 @@
 """Putting rollups right from the current facts: all of them, only the days that drifted, or after a schema change."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,18 +10,19 @@ from tillstream.jobs.audit import ledger_results, rollup_results
 from tillstream.jobs.maintenance import compact_facts
 from tillstream.jobs.outcome import Outcome, conclude
 from tillstream.operators.combine import stacked
+from tillstream.operators.drilldown import days_of
 from tillstream.operators.reconcile import daily_drift
 from tillstream.operators.rollups import (
     DAILY_BUYERS,
     DAILY_FUNNEL,
     HOURLY_ACTIVITY,
-    ROLLUP_INPUTS,
     ROLLUPS,
     Rollup,
     RollupRows,
+    inputs_of,
 )
 from tillstream.schemas import FACTS
-from tillstream.session import in_parallel, materialize, pin
+from tillstream.session import each_in_parallel, materialize, pin
 from tillstream.sources.rollup_writes import refresh_days, replace_rollups
 from tillstream.sources.store import Store
 
@@ -40,7 +40,7 @@ def rebuild(store: Store, log: DataFrame, confirm: bool = False, force: bool = F
     if compact:
         compact_facts(store)
     with store.change(force) as change:
-        facts = materialize(store.current_facts().select(*ROLLUP_INPUTS))
+        facts = materialize(store.current_facts().select(*inputs_of(ROLLUPS)))
         replace_rollups(change, ROLLUPS, facts)
     rollups = store.rollups()
     results = pin(rollup_results(rollups, facts, facts).unionByName(ledger_results(store, log)))
@@ -75,7 +75,7 @@ def repair_drift(store: Store) -> DataFrame:
         facts = store.current_facts()
         truth = materialize(DAILY_FUNNEL.build(facts))
         drift = pin(daily_drift(store.read(DAILY_FUNNEL.table), truth))
-        days = [day for (day,) in drift.where("drifted").select("event_date").collect()]
+        days = days_of(drift.where("drifted"))
         if days:
             drifted = one_of("event_date", days)
             change.replace_partitions(DAILY_FUNNEL.table, days, truth.where(drifted), merged=True)
@@ -99,7 +99,7 @@ def migrate(store: Store) -> DataFrame:
             logger.info("creating %s", DAILY_BUYERS.table.name)
         # Repeats do not change who bought, so the buyers need no deduplication.
         sources = {HOURLY_ACTIVITY: store.current_facts(), DAILY_BUYERS: store.read(FACTS)}
-        in_parallel(store.spark, (partial(replace_rollups, change, [rollup], rows) for rollup, rows in sources.items()))
+        each_in_parallel(store.spark, lambda rollup: replace_rollups(change, [rollup], sources[rollup]), sources)
     return (
         stacked(store.rollups(sources).values())
         .groupBy("event_date")

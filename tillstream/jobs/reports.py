@@ -3,19 +3,27 @@
 import hashlib
 import time
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillstream.functions.numbers import money_total
-from tillstream.functions.sql import named
+from tillstream.functions.sql import literal, named
 from tillstream.jobs import catalog
 from tillstream.operators import activity, dashboard, funnels, kpis, revenue
 from tillstream.operators.combine import stacked
 from tillstream.operators.dashboard import OVERVIEW_CHARTS, Chart, Filters
-from tillstream.operators.rollups import BRAND_SALES, CATEGORY_SALES, DAILY_FUNNEL, HOURLY_ACTIVITY, SESSION_STATE, build_all
+from tillstream.operators.rollups import (
+    BRAND_SALES,
+    CATEGORY_SALES,
+    DAILY_FUNNEL,
+    HOURLY_ACTIVITY,
+    ROLLUPS,
+    SESSION_STATE,
+    build_all,
+    inputs_of,
+)
 from tillstream.schemas import CHART_DATA
-from tillstream.session import in_parallel, materialize
+from tillstream.session import each_in_parallel, materialize, written
 from tillstream.sources.store import CHART_CACHE, Store
 from tillstream.sources.tables import read_table, write_table
 
@@ -29,11 +37,11 @@ def write_reports(current_facts: DataFrame, folder: str) -> DataFrame:
     The snapshot, its rollups and the KPI views stay queryable by name.
     """
     spark = current_facts.sparkSession
-    facts = materialize(current_facts)
+    facts = materialize(current_facts.select("event_hour", *inputs_of(ROLLUPS)))
     rollups = build_all(facts)
     shared = (DAILY_FUNNEL, HOURLY_ACTIVITY, SESSION_STATE)
-    rollups.update(zip(shared, in_parallel(spark, (partial(materialize, rollups[rollup]) for rollup in shared))))
-    views = catalog.register(facts, rollups)
+    rollups |= each_in_parallel(spark, lambda rollup: materialize(rollups[rollup]), shared)
+    views = catalog.register(current_facts, rollups)
     buyers = revenue.buyer_totals(facts)
     # Each report with the column whose sum is its control total.
     reports = {
@@ -54,12 +62,12 @@ def write_reports(current_facts: DataFrame, folder: str) -> DataFrame:
         "hourly_velocity": (activity.velocity(facts), "n_events"),
     }
 
-    def write(name: str, rows: DataFrame, control: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        written = spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-        return written.agg(*named(report_name=f"'{name}'", row_count="count(*)", control_total=money_total(control)))
+    def write(name: str) -> DataFrame:
+        rows, control = reports[name]
+        totals = named(report_name=literal(name), row_count="count(*)", control_total=money_total(control))
+        return written(rows, f"{folder}/{name}").agg(*totals)
 
-    return stacked(in_parallel(spark, (partial(write, name, *report) for name, report in reports.items())))
+    return stacked(each_in_parallel(spark, write, reports).values())
 
 
 def load_charts(

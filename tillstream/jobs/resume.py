@@ -1,8 +1,10 @@
 """Taking over a store that a stopped load left behind."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 
-from tillstream.functions.sql import named
+from tillstream.functions.sql import literal, named
 from tillstream.operators import ledger
 from tillstream.operators.combine import stacked
 from tillstream.operators.scoring import score_records, valid_events
@@ -20,16 +22,22 @@ def resume_load(store: Store, log: Log, reading: Reading = Reading()) -> DataFra
     """
     store.require_no_load()
     store.lane().finish_pending()
-    # Reading fixes the list of files, and a load only adds others, so these stay the tables as they are now.
-    records, before, booked = log.read(store.spark), store.read(FACTS), ledger.written_by(store.read(LEDGER))
+    # Reading fixes the list of files, and a load only adds others, so this stays the ledger as it is now.
+    records, booked = log.read(store.spark), ledger.written_by(store.read(LEDGER))
+    started = datetime.now(UTC)
     run_load(store, log, Load(reading=reading, resume=True))
+    written_now = f"ingested_at BETWEEN {literal(started)} AND {literal(datetime.now(UTC))}"
+
+    events = store.read(FACTS).groupBy("event_date", *IDENTITY).agg(*named(is_new=f"every({written_now})"))
     loaded = valid_events(score_records(ledger.pending(records, ledger.covered_stretches(booked, records))))
-    sides = {"before": before, "loaded": loaded, "after": store.read(FACTS)}
-    events = (
-        stacked(rows.selectExpr("event_date", *IDENTITY, f"true AS {side}") for side, rows in sides.items())
-        .groupBy("event_date", *IDENTITY)
-        .agg(*named(**{side: f"count({side})" for side in sides}))
-    )
-    return events.groupBy("event_date", "event_type").agg(
-        *named(events_before="count_if(before > 0)", records_loaded="sum(loaded)", events_after="count_if(after > 0)")
+    return (
+        stacked([events, loaded.select("event_date", "event_type")])
+        .groupBy("event_date", "event_type")
+        .agg(
+            *named(
+                events_before="count_if(NOT is_new)",
+                records_loaded="count_if(is_new IS NULL)",
+                events_after="count(is_new)",
+            )
+        )
     )

@@ -18,7 +18,7 @@ from tillstream.session import materialize
 
 def user_groups(facts: DataFrame) -> DataFrame:
     """Per user: ``group_id``, the smallest user id of the group, and ``group_users``. Ids up to 0 are placeholders."""
-    visits = facts.where("user_id > 0").select("user_id", "user_session")
+    visits = materialize(facts.where("user_id > 0").select("user_id", "user_session").distinct())
     shared_sessions = materialize(
         visits.where(IN_SESSION)
         .groupBy("user_session")
@@ -44,7 +44,8 @@ def components(edges: DataFrame, seed: int = 0) -> DataFrame:
     if edges.isEmpty():
         return edges.toDF("node", "component")
     neighbourhoods = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    merges = materialize(neighbourhoods.groupBy("node").agg(*named(into=f"min_by(neighbour, xxhash64({seed}, neighbour))")))
+    picked = f"min_by(neighbour, xxhash64({seed}, neighbour))"
+    merges = materialize(neighbourhoods.groupBy("node").agg(*named(into=picked)))
     contracted = (
         edges.join(merges.toDF("a", "merged_a"), "a")
         .join(merges.toDF("b", "merged_b"), "b")

@@ -77,7 +77,7 @@ def _states(arrivals: DataFrame) -> DataFrame:
 
 
 def _solve_directly(states: pa.Table, moves: DataFrame) -> DataFrame:
-    """Solve visits(s) * p(s) - sum of moves(s, t) * p(t) = purchases(s). There is at most one move per pair of states."""
+    """Solve visits(s) * p(s) - sum of moves(s, t) * p(t) = purchases(s). ``moves`` has one row per pair of states."""
     number = {state: index for index, state in enumerate(zip(*(states[name].to_pylist() for name in _STATE)))}
     pairs = moves.toArrow()
 

@@ -27,9 +27,10 @@ def segment_buyers(facts: DataFrame, as_of: date, segments: int = 5, seed: int =
     moments = buyers.selectExpr(
         *(f"struct(avg({x}) AS mean, IF(min({x}) < max({x}), stddev_pop({x}), 0) AS spread)" for x in logarithms)
     ).first()
-    scores = (
-        f"({x} - {mean!r}D) / {spread!r}D" if spread else "0D" for x, (mean, spread) in zip(logarithms, moments, strict=True)
-    )
+    scores = [
+        f"({logarithm} - {mean!r}D) / {spread!r}D" if spread else "0D"
+        for logarithm, (mean, spread) in zip(logarithms, moments, strict=True)
+    ]
     points = buyers.select("*", *named(**dict(zip(COORDINATES, scores, strict=True))))
     if not any(spread for _, spread in moments):
         return points.selectExpr("*", "0 AS segment")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import money_total
 from tillstream.functions.sql import literal, named, one_of
+from tillstream.operators.dedup import current_keys
 from tillstream.operators.rollups import IN_SESSION, PURCHASE
-from tillstream.schemas import EVENT_TYPES, STORAGE_KEY
+from tillstream.schemas import EVENT_TYPES
 
 OK, WARN, FAIL = "ok", "warn", "fail"
 MAX_DETAIL_CHARACTERS = 500
@@ -22,7 +23,7 @@ MAX_DETAIL_CHARACTERS = 500
 
 @dataclass(frozen=True)
 class Check:
-    """``observed``, ``fail_if``, ``warn_if`` and ``detail`` are SQL; in the conditions ``{}`` stands for ``observed``."""
+    """``observed``, ``fail_if``, ``warn_if`` and ``detail`` are SQL; in a condition ``{}`` is ``observed``."""
 
     name: str
     category: str
@@ -100,7 +101,7 @@ def fact_measures(stored_facts: DataFrame, thresholds: Thresholds) -> DataFrame:
 
 def key_measures(stored_facts: DataFrame) -> DataFrame:
     """The number of current facts, for which the keys suffice."""
-    return row_count(stored_facts.select(*STORAGE_KEY).distinct(), "current_events")
+    return row_count(current_keys(stored_facts), "current_events")
 
 
 def funnel_measures(daily_funnel: DataFrame) -> DataFrame:

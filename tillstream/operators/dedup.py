@@ -29,6 +29,11 @@ def first_sent(events: DataFrame, order: Sequence[str] = POSITION, within: Seque
     return first_per_key(events, (*IDENTITY, *within), order)
 
 
+def current_keys(stored_facts: DataFrame) -> DataFrame:
+    """The storage keys of the current facts. Which version is current plays no part here, so nothing is sorted."""
+    return stored_facts.select(*STORAGE_KEY).distinct()
+
+
 def latest_versions(stored_facts: DataFrame) -> DataFrame:
     """The current facts: per storage key, the row written last.
 

@@ -16,6 +16,11 @@ def on_days(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
     return rows.where(f"event_date BETWEEN {literal(first_day)} AND {literal(last_day)}")
 
 
+def days_of(rows: DataFrame) -> list[date]:
+    """The days on which there are rows."""
+    return sorted(day for (day,) in rows.select("event_date").distinct().collect())
+
+
 def purchases_on_days(facts: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Purchases and revenue per day of a range."""
     return sales_by(sale_measures(on_days(facts, first_day, last_day)), "event_date")

@@ -12,7 +12,7 @@ from tillstream.functions.sql import named, one_of
 from tillstream.operators.combine import ranked, stacked
 from tillstream.operators.rollups import IN_SESSION, PURCHASE, SESSION_STATE
 from tillstream.operators.skew import Fold, with_preceding
-from tillstream.schemas import EVENT_TYPES
+from tillstream.schemas import EVENT_TYPES, STORAGE_KEY
 
 STEP_COUNTS = {f"{step}s": total(f"IF(event_type = '{step}', events, 0)") for step in EVENT_TYPES}
 STEP_RATES = {
@@ -92,6 +92,18 @@ def bounces(sessions: DataFrame) -> DataFrame:
     return counts.select("*", *named(bounce_rate=ratio("single_event_sessions", "sessions")))
 
 
+def sessions_for_bounces(stored_facts: DataFrame) -> DataFrame:
+    """Just enough of the session rollup for `bounces`: ``events`` is right when it is 1, and otherwise at least 2.
+
+    Rows are one event when no key column varies among them. Minima and maxima tell that, and are taken before the
+    shuffle, so the facts need not be deduplicated.
+    """
+    group = ("user_session", "event_type")
+    varies = " OR ".join(f"min({column}) != max({column})" for column in STORAGE_KEY if column not in group)
+    types = stored_facts.where(IN_SESSION).groupBy(*group).agg(*named(events=f"IF({varies}, 2, 1)"))
+    return types.groupBy("user_session").agg(*named(events="sum(events)"))
+
+
 def with_abandoned(sessions: DataFrame) -> DataFrame:
     """Add ``abandoned``: the session has a cart and, so far, no purchase."""
     return sessions.select("*", *named(abandoned=ABANDONED))

@@ -40,7 +40,7 @@ def run_verdicts(history: DataFrame) -> DataFrame:
 
 
 def recent_rejects(quarantine: DataFrame, as_of: datetime, span: timedelta = timedelta(days=1)) -> DataFrame:
-    """Per reason, the rows quarantined within the span before ``as_of`` or since, and the distinct records among them."""
+    """Per reason, the rows quarantined since a ``span`` before ``as_of``, and the distinct records among them."""
     return (
         quarantine.where(f"quarantined_at > {literal(as_of - span)}")
         .groupBy("reject_reason")

@@ -92,7 +92,7 @@ def end_offsets(log: DataFrame) -> DataFrame:
 
 def from_offsets(log: DataFrame, first_offsets: Mapping[int, int]) -> DataFrame:
     """The records from these offsets on. A partition that is not named is kept whole."""
-    starts = " ".join(f"WHEN {partition:d} THEN kafka_offset >= {first:d}" for partition, first in first_offsets.items())
+    starts = " ".join(f"WHEN {part:d} THEN kafka_offset >= {first:d}" for part, first in first_offsets.items())
     return log.where(f"CASE kafka_partition {starts} ELSE true END") if starts else log
 
 

@@ -71,16 +71,13 @@ def price_stats(rows: DataFrame, *by: str) -> DataFrame:
     paper; prices too large for that have no cents to speak of and fall back to doubles.
     """
     keys = [*by, "event_type"]
-    histogram = (
-        _with_finite_price(
-            rows.selectExpr(*by, *_raw("event_type", "price")).groupBy(*keys, "price").agg(*named(seen="count(*)"))
-        )
-        .selectExpr(*keys, "seen", "number", f"{to_decimal('price', 'number', 30, 18)} AS digits")
-    )
+    texts = rows.selectExpr(*by, *_raw("event_type", "price")).groupBy(*keys, "price").agg(*named(seen="count(*)"))
+    histogram = _with_finite_price(texts).select("*", *named(digits=to_decimal("price", "number", 30, 18)))
     # Whole and fractional parts are multiplied apart, because one product of that width would lose decimals.
-    whole, fraction = "CAST(floor(digits) AS DECIMAL(13,0))", "CAST(digits - floor(digits) AS DECIMAL(18,18))"
     weight = "CAST(seen AS DECIMAL(15,0))"
-    exact_sum = f"try_cast(sum({whole} * {weight}) AS DECIMAL(19,0)) + CAST(sum({fraction} * {weight}) AS DECIMAL(36,18))"
+    wholes = f"sum(CAST(floor(digits) AS DECIMAL(13,0)) * {weight})"
+    fractions = f"sum(CAST(digits - floor(digits) AS DECIMAL(18,18)) * {weight})"
+    exact_sum = f"try_cast({wholes} AS DECIMAL(19,0)) + CAST({fractions} AS DECIMAL(36,18))"
     totals = histogram.groupBy(*keys).agg(
         *named(
             priced_rows="sum(IF(number IS NULL, 0, seen))",

@@ -85,7 +85,8 @@ def truth_measures(stored_facts: DataFrame, current_facts: DataFrame) -> list[Da
 def compare(measures: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The nine comparisons, from a row that holds `rollup_measures` and `truth_measures`."""
     pairs = ", ".join(
-        f"struct('{name}' AS check_name, CAST({name} AS DECIMAL(28,2)) AS kept, CAST({truth} AS DECIMAL(28,2)) AS truth,"
+        f"struct('{name}' AS check_name,"
+        f" CAST({name} AS DECIMAL(28,2)) AS kept, CAST({truth} AS DECIMAL(28,2)) AS truth,"
         f" {tolerance.revenue if truth == 'current_revenue' else tolerance.rows} AS allowance)"
         for name, truth in COMPARISONS.items()
     )

@@ -22,9 +22,13 @@ IN_SESSION = "user_session != ''"
 
 @dataclass(frozen=True, eq=False)
 class Rollup:
-    """``contributions`` gives facts the table's columns; ``measures`` names the aggregate that merges each measure."""
+    """``contributions`` turns facts, of which it reads the ``inputs``, into rows with the table's columns.
+
+    ``measures`` names the aggregate that merges each measure.
+    """
 
     table: Table
+    inputs: tuple[str, ...]
     contributions: Callable[[DataFrame], DataFrame]
     measures: dict[str, str] = field(default_factory=dict)
 
@@ -81,7 +85,8 @@ def _members(facts: DataFrame) -> DataFrame:
 def _additive(name: str, dimensions: dict[str, str], count: str, contributions: Callable) -> Rollup:
     columns = {"event_date": "DATE", **dimensions, count: "BIGINT", "revenue": MONEY}
     table = Table(name, columns, split_by_day=True, small_days=True)
-    return Rollup(table, contributions, {count: "sum", "revenue": "sum"})
+    inputs = ("event_date", "event_type", "price", *dimensions)
+    return Rollup(table, inputs, contributions, {count: "sum", "revenue": "sum"})
 
 
 DAILY_FUNNEL = _additive(
@@ -97,10 +102,12 @@ BRAND_SALES = _additive("brand_sales", {"brand": "STRING"}, "purchases", sale_me
 
 DAILY_UNIQUES = Rollup(
     Table("daily_uniques", {"event_date": "DATE", "user_id": "BIGINT", "user_session": "STRING"}, split_by_day=True),
+    ("event_date", "user_id", "user_session"),
     _members,
 )
 DAILY_BUYERS = Rollup(
     Table("daily_buyers", {"event_date": "DATE", "user_id": "BIGINT"}, split_by_day=True),
+    ("event_date", "event_type", "user_id"),
     lambda facts: facts.where(PURCHASE),
 )
 
@@ -116,6 +123,7 @@ SESSION_STATE = Rollup(
             "revenue": MONEY,
         },
     ),
+    ("user_session", "user_id", "event_time", "event_type", "price"),
     lambda facts: session_measures(facts.where(IN_SESSION)),
     {
         "user_id": "max",
@@ -130,23 +138,13 @@ DISTINCT_ROLLUPS = (DAILY_UNIQUES, DAILY_BUYERS)
 DATED_ROLLUPS = (*ADDITIVE_ROLLUPS, *DISTINCT_ROLLUPS)
 ROLLUPS = (*DATED_ROLLUPS, SESSION_STATE)
 
-# The fact columns that some rollup reads.
-ROLLUP_INPUTS = (
-    "event_time",
-    "event_date",
-    "hour_of_day",
-    "day_of_week",
-    "event_type",
-    "primary_category",
-    "sub_category",
-    "brand",
-    "price",
-    "user_id",
-    "user_session",
-)
-
 RollupRows = dict[Rollup, DataFrame]
 
 
+def inputs_of(rollups: Iterable[Rollup]) -> list[str]:
+    """The fact columns that some of these rollups read."""
+    return list(dict.fromkeys(column for rollup in rollups for column in rollup.inputs))
+
+
 def build_all(facts: DataFrame, rollups: Iterable[Rollup] = ROLLUPS) -> RollupRows:
     return {rollup: rollup.build(facts) for rollup in rollups}

@@ -67,10 +67,8 @@ def parse_payloads(records: DataFrame) -> DataFrame:
     """
     envelope = F.expr("""concat('{"payloads":[', raw_value, '],"closed":true}')""")
     sound = "envelope.broken IS NULL AND envelope.closed AND size(envelope.payloads) = 1"
-    fields = (
-        records.withColumn("envelope", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
-        .selectExpr("* EXCEPT (envelope)", f"inline_outer(CASE WHEN {sound} THEN envelope.payloads END)")
-    )
+    parsed = records.withColumn("envelope", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
+    fields = parsed.selectExpr("* EXCEPT (envelope)", f"inline_outer(CASE WHEN {sound} THEN envelope.payloads END)")
     return _mark_empty(fields)
 
 
@@ -114,9 +112,10 @@ def score_fields(fields: DataFrame) -> DataFrame:
 
 
 def essentials(scored: DataFrame, *keep: str) -> DataFrame:
-    """Scored records cut down to what `valid_events` and `rejects` read, before they are cached."""
+    """Scored records cut down to what `valid_events` and `rejects` read, before they are spooled."""
     payload = "IF(reject_reason IS NULL, NULL, raw_value) AS raw_value"
-    return scored.selectExpr(*POSITION, "kafka_timestamp", payload, "reject_reason", *SOURCE_FIELDS, "price_text", *keep)
+    typed = (*SOURCE_FIELDS, "price_text")
+    return scored.selectExpr(*POSITION, "kafka_timestamp", payload, "reject_reason", *typed, *keep)
 
 
 def accepted(scored: DataFrame) -> DataFrame:

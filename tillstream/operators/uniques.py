@@ -34,11 +34,6 @@ def audience(members: DataFrame) -> DataFrame:
     )
 
 
-def audience_and_buyers(members: DataFrame, purchasers: DataFrame) -> DataFrame:
-    """`audience` plus ``buyers``, from purchases or from the daily buyers rollup."""
-    return side_by_side(audience(members), distinct_count(purchasers, "user_id", "buyers"))
-
-
 def daily_counts(daily_uniques: DataFrame, daily_buyers: DataFrame) -> DataFrame:
     """Users, sessions and buyers per day, from the two merged member rollups."""
     return _all_members(daily_uniques, daily_buyers).groupBy("event_date").agg(*named(**_MEMBER_COUNTS))

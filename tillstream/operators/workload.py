@@ -36,17 +36,18 @@ class Focus:
     brand: str
 
 
-def drill_downs(facts: DataFrame, focus: Focus, user_id: int | None) -> dict[str, DataFrame]:
-    """Seven questions that no rollup answers, or that show what a layout of the current facts costs."""
-    shelf = facts.where(f"primary_category = {literal(focus.primary_category)} AND brand = {literal(focus.brand)}")
+def drill_downs(focus: Focus, user_id: int | None) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """Seven questions to put to the current facts, which show what their layout costs."""
+    sold_that_day = f"{PURCHASE} AND event_date = {literal(focus.day)}"
+    shelf = f"primary_category = {literal(focus.primary_category)} AND brand = {literal(focus.brand)}"
     return {
-        "purchases_on_day": row_count(drilldown.on_days(facts, focus.day, focus.day).where(PURCHASE), "purchases"),
-        "users_of_category_and_brand": uniques.distinct_count(shelf, "user_id", "users"),
-        "users_and_sessions": uniques.audience(facts),
-        "user_journey": drilldown.journey(facts, user_id),
-        "cart_abandonment": funnels.abandonment(funnels.cart_sessions(facts)),
-        "fact_count": row_count(facts, "facts"),
-        "revenue_in_range": drilldown.purchases_on_days(facts, focus.first_day, focus.last_day),
+        "purchases_on_day": lambda facts: row_count(facts.where(sold_that_day), "purchases"),
+        "users_of_category_and_brand": lambda facts: uniques.distinct_count(facts.where(shelf), "user_id", "users"),
+        "users_and_sessions": uniques.audience,
+        "user_journey": lambda facts: drilldown.journey(facts, user_id),
+        "cart_abandonment": lambda facts: funnels.abandonment(funnels.cart_sessions(facts)),
+        "fact_count": lambda facts: row_count(facts, "facts"),
+        "revenue_in_range": lambda facts: drilldown.purchases_on_days(facts, focus.first_day, focus.last_day),
     }
 
 

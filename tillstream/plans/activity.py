@@ -62,7 +62,7 @@ JOIN (SELECT event_type, count(*) AS type_events FROM facts GROUP BY ALL) USING
 
 def events_over_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily traffic per event type, with each type's share of the whole period."""
-    return activity.daily_traffic(inputs.events(spark, sf_dir))
+    return activity.daily_traffic(inputs.counted_events(spark, sf_dir))
 
 
 HOURLY_VELOCITY_SQL = f"""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import funnels, kpis, uniques
-from tillstream.operators.rollups import SESSION_STATE
 from tillstream.plans import inputs
 from tillstream.plans import shared_sql as sql
 from tillstream.schemas import FACTS
@@ -20,7 +19,7 @@ FUNNEL_DAILY_SQL = f"WITH {sql.FACTS_CTE} SELECT event_date, {STEPS}, {RATES} FR
 
 def funnel_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's views, carts and purchases, and the three conversion rates."""
-    return funnels.daily_conversion(inputs.events(spark, sf_dir))
+    return funnels.daily_conversion(inputs.counted_events(spark, sf_dir))
 
 
 KPI_SUMMARY_SQL = f"""
@@ -82,7 +81,9 @@ def session_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 ORDERED_FUNNEL_SQL = """
-WITH steps AS (SELECT DISTINCT user_session, event_type, epoch(event_time) AS t FROM event_facts WHERE user_session <> '')
+WITH steps AS (
+    SELECT DISTINCT user_session, event_type, epoch(event_time) AS t FROM event_facts WHERE user_session <> ''
+)
 SELECT count(DISTINCT v.user_session) AS reached_view,
        count(DISTINCT v.user_session) FILTER (c.t <= v.t + 86400) AS then_cart,
        count(DISTINCT v.user_session) FILTER (p.t <= v.t + 86400) AS then_purchase
@@ -119,7 +120,7 @@ FROM sessions"""
 
 def bounce_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The share of sessions that consist of exactly one event."""
-    return funnels.bounces(SESSION_STATE.build(inputs.facts(spark, sf_dir)))
+    return funnels.bounces(funnels.sessions_for_bounces(inputs.read(spark, sf_dir, FACTS)))
 
 
 CART_ABANDONMENT_TOTAL_SQL = f"WITH {sql.SESSIONS_CTES} SELECT {ABANDONMENT} FROM sessions"
@@ -152,7 +153,8 @@ def cart_abandonment_users(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 ABANDONED_CART_RECOVERY_SQL = f"""
 WITH {sql.SESSIONS_CTES}
-SELECT {sql.day_of("first_event")} AS event_date, count(*) AS abandoned_sessions, count(p.event_time) AS recovered_sessions,
+SELECT {sql.day_of("first_event")} AS event_date, count(*) AS abandoned_sessions,
+       count(p.event_time) AS recovered_sessions,
        {sql.quotient("recovered_sessions", "abandoned_sessions")} AS recovery_rate,
        avg(date_sub('second', last_event, p.event_time)) AS avg_wait_seconds
 FROM (FROM sessions WHERE carts > 0 AND purchases = 0) s

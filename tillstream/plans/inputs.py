@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.operators.dedup import latest_versions
+from tillstream.operators.dedup import current_keys, latest_versions
 from tillstream.operators.rollups import SESSION_STATE, Rollup, event_measures, sale_measures
 from tillstream.operators.scoring import score_records
 from tillstream.schemas import FACTS, INBOX_LINES, LOG, POSITION, Table
-from tillstream.session import in_parallel, scratch_folder
+from tillstream.session import each_in_parallel, scratch_folder
 from tillstream.sources.csv_files import write_files
 from tillstream.sources.log import FileLog, Reading
 from tillstream.sources.rollup_writes import replace_rollups
@@ -61,6 +60,11 @@ def events(spark: SparkSession, sf_dir: str) -> DataFrame:
     return event_measures(facts(spark, sf_dir))
 
 
+def counted_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like `events` for a report that reads only key columns and no revenue, which spares finding the last version."""
+    return current_keys(read(spark, sf_dir, FACTS)).selectExpr("*", "1L AS events")
+
+
 def sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current purchases in the shape of a sales rollup."""
     return sale_measures(facts(spark, sf_dir))
@@ -72,13 +76,17 @@ def sessions_as_stored(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scratch_store(
-    spark: SparkSession, sf_dir: str, attach: Sequence[Table] = (), copy: Sequence[Table] = (), empty: Sequence[Table] = ()
+    spark: SparkSession,
+    sf_dir: str,
+    attach: Sequence[Table] = (),
+    copy: Sequence[Table] = (),
+    empty: Sequence[Table] = (),
 ) -> Store:
     """A new store that reads some tables in place, holds copies of others, and starts some empty."""
     store = Store(spark, scratch_folder(spark, "store"), {table: path(sf_dir, table) for table in attach})
     if copy:
         with store.change() as change:
-            in_parallel(spark, (partial(change.replace, table, read(spark, sf_dir, table)) for table in copy))
+            each_in_parallel(spark, lambda table: change.replace(table, read(spark, sf_dir, table)), copy)
     return store.create(empty)
 
 

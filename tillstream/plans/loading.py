@@ -54,7 +54,7 @@ FROM both_sides GROUP BY event_date, event_type"""
 
 def resume_load_from_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Go on with a load that stopped in mid-batch, on a copy of its store; per day and type, what that added."""
-    store = inputs.scratch_store(spark, sf_dir, copy=LOADED_TABLES)
+    store = inputs.scratch_store(spark, sf_dir, attach=LOADED_TABLES)
     # The log holds only its retained end, which need not reach back to where the ledger stops.
     return resume_load(store, inputs.log_source(sf_dir), inputs.log_reading(spark, sf_dir, fail_on_data_loss=False))
 
@@ -97,7 +97,7 @@ def stream_late_drop(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _kept_from_facts(spark: SparkSession, sf_dir: str, rollups: tuple[Rollup, ...]) -> Store:
     store = inputs.scratch_store(spark, sf_dir, empty=[rollup.table for rollup in rollups])
-    run_rollup_upkeep(store, stream_table(spark, FACTS, inputs.path(sf_dir, FACTS)))
+    run_rollup_upkeep(store, stream_table(spark, FACTS, inputs.path(sf_dir, FACTS)), spool=False)
     return store
 
 

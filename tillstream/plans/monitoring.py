@@ -22,7 +22,8 @@ WITH {sql.LOG_CTES},
 cut AS (SELECT *, to_timestamp(floor(epoch(kafka_timestamp) / 10) * 10) AS batch_start FROM judged),
 signatures AS (
     SELECT batch_start, string_agg(piece, ';' ORDER BY kafka_partition) AS signature
-    FROM (SELECT batch_start, kafka_partition, kafka_partition || ':' || min(kafka_offset) || '-' || max(kafka_offset) AS piece
+    FROM (SELECT batch_start, kafka_partition,
+                 kafka_partition || ':' || min(kafka_offset) || '-' || max(kafka_offset) AS piece
           FROM cut GROUP BY batch_start, kafka_partition)
     GROUP BY batch_start
 )
@@ -33,7 +34,7 @@ FROM cut JOIN signatures USING (batch_start) GROUP BY batch_start, signature"""
 
 
 def batch_ledger_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The log cut into ten-second batches, each with its offset signature and its valid, rejected and repeated counts."""
+    """The log cut into ten-second batches, each with its signature and its valid, rejected and repeated counts."""
     return ledger.triggered_batches(inputs.log_to_parse(spark, sf_dir))
 
 
@@ -58,7 +59,8 @@ stretches AS (
 ),
 problems AS (
     SELECT s.kafka_partition, lo, hi, if(count(first_offset) = 0, 'gap', 'overlap') AS problem
-    FROM stretches s LEFT JOIN own ON own.kafka_partition = s.kafka_partition AND lo BETWEEN first_offset AND last_offset
+    FROM stretches s
+    LEFT JOIN own ON own.kafka_partition = s.kafka_partition AND lo BETWEEN first_offset AND last_offset
     WHERE hi IS NOT NULL GROUP BY 1, 2, 3 HAVING count(first_offset) <> 1
 )
 SELECT kafka_partition, min(lo) AS first_offset, max(hi) AS last_offset, problem, max(hi) - min(lo) + 1 AS offset_count
@@ -101,8 +103,8 @@ WITH {sql.LOG_CTES}
 SELECT kafka_partition, {sql.day_of("kafka_timestamp")} AS arrival_date, count(*) AS records,
        count(*) FILTER (late_by > 0) AS out_of_order, count(*) FILTER (late_by > 600) AS beyond_limit,
        max(late_by) AS max_lateness_seconds
-FROM (SELECT *, date_sub('second', clock, max(clock) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset)) AS late_by
-      FROM scored)
+FROM (SELECT *, date_sub('second', clock, max(clock) OVER so_far) AS late_by
+      FROM scored WINDOW so_far AS (PARTITION BY kafka_partition ORDER BY kafka_offset))
 GROUP BY ALL"""
 
 
@@ -128,8 +130,9 @@ steady AS (
     GROUP BY run_name
 ),
 errors AS (
-    SELECT run_name, count(*) FILTER (regexp_matches(replace(lower(line_text), 'error=none', 'error none'),
-                                                     '(?s)exception|outofmemory|query terminated.*error=')) AS error_lines
+    SELECT run_name,
+           count(*) FILTER (regexp_matches(replace(lower(line_text), 'error=none', 'error none'),
+                                           '(?s)exception|outofmemory|query terminated.*error=')) AS error_lines
     FROM job_log_lines GROUP BY run_name
 )
 SELECT run_name, coalesce(batches, 0) AS batches, coalesce(busy, 0) AS busy_rows_s,

@@ -74,7 +74,8 @@ types AS (
     FROM prices GROUP BY event_type
 )
 SELECT event_type, min_price, {sql.quotient("total", "n * 1000000000", 2)} AS avg_price,
-       {sql.quotient("ordered[(n + 1) // 2] + ordered[n // 2 + 1]", "2000000000::BIGINT", 2)} AS median_price, max_price,
+       {sql.quotient("ordered[(n + 1) // 2] + ordered[n // 2 + 1]", "2000000000::BIGINT", 2)} AS median_price,
+       max_price,
        if(event_type = 'purchase' AND n > 0, {sql.quotient("total", "1000000000::BIGINT", 2)}, 0) AS purchase_revenue
 FROM types"""
 

@@ -18,8 +18,9 @@ _VERDICT = ("check_name", "status", "observed")
 
 
 def _reconciled_measures(rows: str) -> str:
-    counts = f"count(*), count(*), {sql.REVENUE}, {sql.REVENUE}, {sql.REVENUE}, {sql.USERS}, {sql.SESSIONS}, {sql.BUYERS}"
-    return f"unnest((SELECT [{counts}, count(nullif(user_session, ''))] FROM {rows}))"
+    sums = f"count(*), count(*), {sql.REVENUE}, {sql.REVENUE}, {sql.REVENUE}"
+    distinct = f"{sql.USERS}, {sql.SESSIONS}, {sql.BUYERS}"
+    return f"unnest((SELECT [{sums}, {distinct}, count(nullif(user_session, ''))] FROM {rows}))"
 
 
 RECONCILE_ROLLUPS_SQL = f"""
@@ -40,7 +41,8 @@ def reconcile_rollups(spark: SparkSession, sf_dir: str) -> DataFrame:
 CHECK_QUALITY_RULES_SQL = """
 WITH rules(check_name, observed) AS (
     SELECT 'events_not_empty', count(*) FROM event_facts
-    UNION ALL SELECT 'null_user_session_ratio', count(*) FILTER (user_session = '') / greatest(count(*), 1) FROM event_facts
+    UNION ALL SELECT 'null_user_session_ratio', count(*) FILTER (user_session = '') / greatest(count(*), 1)
+              FROM event_facts
     UNION ALL SELECT 'quarantine_ratio', count(*) / greatest(count(*) + (SELECT count(*) FROM event_facts), 1)
               FROM event_quarantine
     UNION ALL SELECT 'invalid_event_type_in_clean_table', count(*) FROM event_facts
@@ -71,7 +73,8 @@ CHECK_REVENUE_DUPLICATES_SQL = f"""
 WITH found(check_name, observed) AS (
     SELECT 'revenue_only_from_purchases', 0
     UNION ALL SELECT 'zero_price_purchases', {sql.PURCHASES} FROM event_facts WHERE price = 0
-    UNION ALL SELECT 'duplicate_rows_pending_merge', count(*) - count(DISTINCT ({sql.STORAGE_KEY_LIST})) FROM event_facts
+    UNION ALL SELECT 'duplicate_rows_pending_merge', count(*) - count(DISTINCT ({sql.STORAGE_KEY_LIST}))
+              FROM event_facts
 )
 SELECT check_name, if(observed = 0, 'ok', 'warn') AS status, observed::DOUBLE AS observed FROM found"""
 
@@ -141,7 +144,8 @@ WITH results(category, check_name, status, observed) AS (
     UNION ALL SELECT 'quality', * FROM ({CHECK_REVENUE_DUPLICATES_SQL})
     UNION ALL SELECT 'reconciliation', * FROM ({RECONCILE_LEDGER_SQL})
 )
-SELECT 'data_quality' AS dag_id, check_name, category, status, observed, bool_and(status <> 'fail') OVER () AS gate_passed
+SELECT 'data_quality' AS dag_id, check_name, category, status, observed,
+       bool_and(status <> 'fail') OVER () AS gate_passed
 FROM results"""
 
 
@@ -183,5 +187,5 @@ GROUP BY dag_id, run_id, checked_at"""
 
 
 def check_run_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every recorded run, whether it passes the normal and the strict gate, and the checks that stand against it."""
+    """For every recorded run, whether it passes the normal and the strict gate, and the checks that are against it."""
     return history.run_verdicts(inputs.read(spark, sf_dir, CHECK_HISTORY))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import scoring
 from tillstream.operators.checks import row_count
-from tillstream.operators.dedup import first_sent
+from tillstream.operators.dedup import current_keys, first_sent
 from tillstream.plans import inputs
 from tillstream.plans import shared_sql as sql
-from tillstream.schemas import FACTS, POSITION, QUARANTINE, SOURCE_FIELDS, STORAGE_KEY
+from tillstream.schemas import FACTS, POSITION, QUARANTINE, SOURCE_FIELDS
 
 PARSE_LOG_RECORDS_SQL = f"""
 SELECT kafka_partition, kafka_offset, coalesce({sql.FIELD_LIST}) IS NULL AS json_malformed, {sql.FIELD_LIST}
@@ -83,4 +83,4 @@ CURRENT_FACT_COUNT_SQL = f"WITH {sql.FACTS_CTE} SELECT count(*) AS facts FROM fa
 
 def current_fact_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of current facts, which is the number of storage keys."""
-    return row_count(inputs.read(spark, sf_dir, FACTS).select(*STORAGE_KEY).distinct(), "facts")
+    return row_count(current_keys(inputs.read(spark, sf_dir, FACTS)), "facts")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.jobs import reports
 from tillstream.operators import dashboard, uniques
 from tillstream.operators.dashboard import BEHAVIOR_CHARTS, OVERVIEW_CHARTS, Chart, Filters
-from tillstream.operators.rollups import ROLLUP_INPUTS
+from tillstream.operators.rollups import SESSION_STATE, inputs_of
 from tillstream.plans import activity, conversion, inputs, sales
 from tillstream.plans import shared_sql as sql
 from tillstream.session import materialize, scratch_folder
@@ -53,8 +53,12 @@ def analytics_report_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _charts(spark: SparkSession, sf_dir: str, charts: tuple[Chart, ...], filters: Filters) -> DataFrame:
-    facts = materialize(inputs.facts(spark, sf_dir).select(*ROLLUP_INPUTS))
-    return reports.load_charts(inputs.store_of_rollups(facts, dashboard.rollups_behind(charts)), filters, charts)
+    rollups, facts = dashboard.rollups_behind(charts), inputs.facts(spark, sf_dir)
+    # Every chart obeys the dates, but a session is judged on its facts of all days.
+    if SESSION_STATE not in rollups:
+        facts = facts.where(filters.condition("D"))
+    store = inputs.store_of_rollups(materialize(facts.select(*inputs_of(rollups))), rollups)
+    return reports.load_charts(store, filters, charts)
 
 
 DASHBOARD_REFRESH_SQL = f"""
@@ -83,7 +87,8 @@ _EVENTS_PER_DAY = sql.quotient("count(*)", "count(DISTINCT event_date)", 2)
 DASHBOARD_BEHAVIOR_CHARTS_SQL = f"""
 WITH {_CHOSEN_CTES},
 points(chart, label, amount) AS (
-    SELECT 'daily_events_by_weekday_and_hour', day_of_week || '|' || hour_of_day, {_EVENTS_PER_DAY} FROM chosen GROUP BY 2
+    SELECT 'daily_events_by_weekday_and_hour', day_of_week || '|' || hour_of_day, {_EVENTS_PER_DAY}
+    FROM chosen GROUP BY 2
     UNION ALL SELECT 'daily_events_by_weekday', day_of_week::VARCHAR, {_EVENTS_PER_DAY} FROM chosen GROUP BY 2
     UNION ALL SELECT 'cart_abandonment_pct', {sql.day_of("first_event")}::VARCHAR,
                      {sql.quotient("100 * count(*) FILTER (purchases = 0)", "count(*)", 2)}
@@ -101,7 +106,8 @@ _DRILLED = "FILTER (sub_category = 'handset' AND brand = 'quorendra')"
 DASHBOARD_KPI_CARDS_SQL = f"""
 WITH {_CHOSEN_CTES},
 abandonment AS (SELECT {conversion.ABANDONMENT} FROM sessions WHERE {sql.day_of("first_event")} {_CHOSEN_DAYS})
-SELECT count(*) AS events, {sql.REVENUE} AS revenue, {sql.USERS} {_DRILLED} AS users, {sql.SESSIONS} {_DRILLED} AS sessions,
+SELECT count(*) AS events, {sql.REVENUE} AS revenue,
+       {sql.USERS} {_DRILLED} AS users, {sql.SESSIONS} {_DRILLED} AS sessions,
        {conversion.STEPS}, {conversion.RATES}, (SELECT abandonment_rate FROM abandonment) AS abandonment_rate
 FROM chosen WHERE primary_category = 'electronics'"""
 

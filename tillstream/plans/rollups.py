@@ -9,9 +9,9 @@ from tillstream.operators.rollups import (
     DAILY_FUNNEL,
     DISTINCT_ROLLUPS,
     HOURLY_ACTIVITY,
-    ROLLUP_INPUTS,
     SESSION_STATE,
     Rollup,
+    inputs_of,
 )
 from tillstream.operators.uniques import DAILY_SKETCHES
 from tillstream.plans import inputs
@@ -95,7 +95,8 @@ MERGE_PERIOD_UNIQUES_SQL = f"""
 SELECT period_type,
        CASE period_type WHEN 'week' THEN date_trunc('week', event_date)::DATE::VARCHAR
                         WHEN 'month' THEN date_trunc('month', event_date)::DATE::VARCHAR ELSE 'all' END AS period_label,
-       count(DISTINCT event_date) AS active_days, {sql.USERS} AS users, {sql.SESSIONS} AS sessions, {sql.BUYERS} AS buyers
+       count(DISTINCT event_date) AS active_days,
+       {sql.USERS} AS users, {sql.SESSIONS} AS sessions, {sql.BUYERS} AS buyers
 FROM (SELECT *, unnest(['week', 'month', 'all']) AS period_type FROM event_facts) GROUP BY ALL"""
 
 
@@ -115,7 +116,8 @@ def approx_period_uniques(spark: SparkSession, sf_dir: str) -> DataFrame:
 RAW_ROLLUP_PARITY_SQL = f"""
 WITH {sql.SESSIONS_CTES},
 answers(question, item, figure) AS (
-    SELECT 'funnel', unnest(['view', 'cart', 'purchase']), unnest([{sql.VIEWS}, {sql.CARTS}, {sql.PURCHASES}]) FROM facts
+    SELECT 'funnel', unnest(['view', 'cart', 'purchase']), unnest([{sql.VIEWS}, {sql.CARTS}, {sql.PURCHASES}])
+    FROM facts
     UNION ALL SELECT 'revenue_day', event_date::VARCHAR, sum(price) FROM facts WHERE event_type = 'purchase' GROUP BY 2
     UNION ALL (SELECT 'brands', brand, sum(price) FROM facts WHERE event_type = 'purchase'
                GROUP BY 2 ORDER BY 3 DESC, 2 LIMIT 10)
@@ -128,6 +130,6 @@ SELECT question, item, figure::DECIMAL(38,2) AS from_facts, figure::DECIMAL(38,2
 
 def raw_rollup_parity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five standard questions answered from the facts and from written rollups, to show that the two agree."""
-    facts = materialize(inputs.facts(spark, sf_dir).select(*ROLLUP_INPUTS))
     rollups = [question.rollup for question in workload.QUESTIONS.values()]
+    facts = materialize(inputs.facts(spark, sf_dir).select(*inputs_of(rollups)))
     return workload.parity(facts, inputs.store_of_rollups(facts, rollups).rollups(rollups))

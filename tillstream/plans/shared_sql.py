@@ -48,7 +48,8 @@ SESSIONS_CTES = f"{FACTS_CTE}, sessions AS ({sessions_of('facts')})"
 
 def parsed_of(records: str) -> str:
     fields = ", ".join(f"json_extract_string(payload, '$.{field}') AS {field}" for field in SOURCE_FIELDS)
-    return f"(SELECT *, {fields} FROM (SELECT *, CASE WHEN json_valid(raw_value) THEN raw_value END AS payload FROM {records}))"
+    payloads = f"SELECT *, CASE WHEN json_valid(raw_value) THEN raw_value END AS payload FROM {records}"
+    return f"(SELECT *, {fields} FROM ({payloads}))"
 
 
 def time_of(text: str, pattern: str) -> str:
@@ -61,7 +62,7 @@ def scoring_ctes(fields: str) -> str:
     """From rows with the nine text fields: ``typed``, ``judged`` with reject_reason, and ``scored`` fact rows."""
     cleaned = ", ".join(f"nullif(trim({field}, ' '), '') AS given_{field}" for field in SOURCE_FIELDS)
     ids = ", ".join(
-        f"CASE WHEN regexp_full_match(given_{field}, '[+-]?[0-9]+') THEN try_cast(given_{field} AS BIGINT) END AS {field}"
+        f"if(regexp_full_match(given_{field}, '[+-]?[0-9]+'), try_cast(given_{field} AS BIGINT), NULL) AS {field}"
         for field in ("product_id", "category_id", "user_id")
     )
     return f"""
@@ -97,7 +98,8 @@ scored AS (
            coalesce(len(string_split(j.category_code, '.')), 0)::INT AS category_depth,
            coalesce(j.brand, 'unknown') AS brand, coalesce(j.user_session, '') AS user_session,
            if(j.price >= 0.001, try_cast(given_price AS DECIMAL(10,2)), 0)::DECIMAL(10,2) AS price,
-           list_filter([if(j.user_session IS NULL, 'missing_user_session', ''), if(j.brand IS NULL, 'missing_brand', ''),
+           list_filter([if(j.user_session IS NULL, 'missing_user_session', ''),
+                        if(j.brand IS NULL, 'missing_brand', ''),
                         if(j.category_code IS NULL, 'missing_category_code', ''),
                         if(j.price IS NULL, 'missing_price', ''), if(j.price = 0, 'zero_price', '')],
                        lambda flag: flag <> '') AS dq_flags

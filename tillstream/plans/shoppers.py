@@ -14,7 +14,8 @@ TRAINING_ENDS = datetime(2019, 10, 22, tzinfo=UTC)
 LINKED_USER_GROUPS_SQL = """
 WITH RECURSIVE visits AS (SELECT DISTINCT user_id, user_session FROM event_facts WHERE user_id > 0),
 links AS (
-    SELECT DISTINCT a.user_id, b.user_id AS other FROM visits a JOIN visits b USING (user_session) WHERE user_session <> ''
+    SELECT DISTINCT a.user_id, b.user_id AS other
+    FROM visits a JOIN visits b USING (user_session) WHERE user_session <> ''
 ),
 reached(user_id, other) AS (
     SELECT user_id, user_id FROM visits

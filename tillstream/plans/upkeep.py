@@ -39,7 +39,8 @@ SELECT event_date, rollup_events, fact_events, rollup_events - fact_events AS ex
        rollup_revenue, fact_revenue, rollup_revenue - fact_revenue AS excess_revenue,
        excess_events <> 0 OR excess_revenue <> 0 AS repaired
 FROM (SELECT event_date, count(*) AS rollup_events, {sql.REVENUE} AS rollup_revenue FROM event_facts GROUP BY 1)
-JOIN (SELECT event_date, count(*) AS fact_events, {sql.REVENUE} AS fact_revenue FROM facts GROUP BY 1) USING (event_date)"""
+JOIN (SELECT event_date, count(*) AS fact_events, {sql.REVENUE} AS fact_revenue FROM facts GROUP BY 1)
+    USING (event_date)"""
 
 
 def repair_rollup_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ COMPACT_FACTS_SQL = f"""
 WITH {sql.FACTS_CTE}
 SELECT event_date, rows_before, rows_after, rows_before - rows_after AS rows_removed, revenue_after
 FROM (SELECT event_date, count(*) AS rows_before FROM event_facts GROUP BY 1)
-JOIN (SELECT event_date, count(*) AS rows_after, {sql.REVENUE} AS revenue_after FROM facts GROUP BY 1) USING (event_date)"""
+JOIN (SELECT event_date, count(*) AS rows_after, {sql.REVENUE} AS revenue_after FROM facts GROUP BY 1)
+    USING (event_date)"""
 
 
 def compact_facts(spark: SparkSession, sf_dir: str) -> DataFrame:

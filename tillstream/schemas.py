@@ -184,6 +184,7 @@ DRY_RUN_REPORTS = Table(
         "duplicates": "BIGINT",
         "balanced": "BOOLEAN",
         "outcomes": "ARRAY<STRUCT<outcome: STRING, records: BIGINT, flagged_records: BIGINT>>",
+        "valid_examples": "ARRAY<STRING>",
         "reject_examples": "ARRAY<STRING>",
         "flagged_examples": "ARRAY<STRING>",
     },

@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any, TypeVar
+from functools import partial
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,8 +17,6 @@ from pyspark.sql.types import StructType
 
 from tillstream.sources.files import FileSystem
 
-T = TypeVar("T")
-
 # The library gives the same results in any session; these settings only make it faster.
 TUNING = {
     "spark.ui.enabled": "false",
@@ -62,10 +61,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that outlives any executor, lets later steps read only the columns they need, and
     tells the planner the rows' true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    return written(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+
+
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` rows that are needed only within the block, such as a micro-batch.
+
+    That takes half the time of caching them, and none of the executors' memory.
+    """
+    shared = _shared_folder(rows.sparkSession)
+    with FileSystem(rows.sparkSession, shared).temporary_folder(shared) as folder:
+        yield written(rows, f"{folder}/rows")
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new folder as they are, and read them from there."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def pin(summary: DataFrame) -> DataFrame:
@@ -79,16 +92,6 @@ def local_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: str)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema).coalesce(1)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows within the block. Lineage is kept, so what a lost executor held is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings within the block. A stream started there keeps them for life."""
@@ -103,12 +106,18 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at the same time, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
+def each_in_parallel[K, T](spark: SparkSession, action: Callable[[K], T], items: Iterable[K]) -> dict[K, T]:
+    """The action's result for each item, computed `in_parallel`."""
+    items = list(items)
+    return dict(zip(items, in_parallel(spark, (partial(action, item) for item in items)), strict=True))
+
+
 def unique_name() -> str:
     return uuid.uuid4().hex

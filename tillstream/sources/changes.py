@@ -29,12 +29,12 @@ class Change:
     ``merged`` promises that the rows hold each of the table's keys once, which spares readers from merging them.
     """
 
-    def __init__(self, spark: SparkSession, files: FileSystem, staging: str, read_only: Collection[str]):
+    def __init__(self, spark: SparkSession, files: FileSystem, staging: str, append_only: Collection[str]):
         self.spark = spark
         self.moves: list[dict] = []
         self._files = files
         self._staging = staging
-        self._read_only = read_only
+        self._append_only = append_only
         self._merged_prefix = f"{MERGED_PREFIX}{unique_name()}"
 
     def append(self, table: Table, rows: DataFrame, merged: bool = False) -> None:
@@ -67,26 +67,26 @@ class Change:
         return read_table(self.spark, table, f"{self._staging}/{table.name}")
 
     def _write(self, table: Table, rows: DataFrame, merged: bool) -> None:
-        if table.name in self._read_only:
-            raise PermissionError(f"{table.name} is attached to the store for reading only")
         write_table(rows, table, f"{self._staging}/{table.name}", self._merged_prefix if merged else "part")
 
     def _staged_partitions(self, table: Table) -> list[str]:
         return [f"{table.name}/{name}" for name in self._files.names(f"{self._staging}/{table.name}")]
 
     def _plan(self, folders: list[str], replace: bool) -> None:
+        if replace and any(folder.split("/")[0] in self._append_only for folder in folders):
+            raise PermissionError(f"{folders[0]} holds attached rows and can only be appended to")
         self.moves.extend([{"folder": folder, "replace": replace} for folder in folders])
 
 
 class Lane:
     """The pending and the finished changes of one writer."""
 
-    def __init__(self, spark: SparkSession, files: FileSystem, root: str, name: str, read_only: Collection[str] = ()):
+    def __init__(self, spark: SparkSession, files: FileSystem, root: str, name: str, append_only: Collection[str] = ()):
         self._spark = spark
         self._files = files
         self._root = root
         self._folder = f"{root}/_changes/{name}"
-        self._read_only = read_only
+        self._append_only = append_only
 
     @contextmanager
     def change(self, name: str | None = None) -> Iterator[Change]:
@@ -95,7 +95,7 @@ class Lane:
         name = name or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{unique_name()}"
         pending = f"{self._folder}/pending/{name}"
         with self._files.temporary_folder(self._folder, keep_if=lambda: self._files.exists(pending)) as staging:
-            change = Change(self._spark, self._files, staging, self._read_only)
+            change = Change(self._spark, self._files, staging, self._append_only)
             yield change
             if change.moves:
                 plan = {"staging": staging.rsplit("/", 1)[1], "moves": change.moves}

@@ -1,4 +1,4 @@
-"""Source CSV files as numbered lines and as records, and the way back from lines to files.
+"""Source CSV files as lines and as records, and the way back from lines to files.
 
 Files are read as text and parsed line by line, because Spark's CSV source cannot refuse one file for its header, and
 drops any line that repeats the header. A large file is still read by many tasks.
@@ -9,8 +9,7 @@ therefore percent-encoded on disk by `write_files` and reported decoded.
 
 import re
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from functools import partial
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -20,9 +19,12 @@ from pyspark.sql import functions as F
 from tillstream.functions.sql import named
 from tillstream.functions.text import matches
 from tillstream.schemas import SOURCE_COLUMNS, SOURCE_FIELDS, ddl
-from tillstream.session import cached, in_parallel, materialize
+from tillstream.session import each_in_parallel, materialize, overridden, spooled
 from tillstream.sources.files import FileSystem
-from tillstream.sources.tables import file_stream_options
+from tillstream.sources.tables import exactly, file_stream_options
+
+# Spark weighs every file at 4 MB or more, which among many small files would leave a large one to a single task.
+SPLIT_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
 
 _TEXT_OPTIONS = {"pathGlobFilter": "*.csv", "lineSep": "\n"}
 # Quotes are escaped by doubling. Surplus fields are dropped, but only after the parser has held them.
@@ -30,96 +32,68 @@ _CSV_OPTIONS = {"escape": '"', "maxColumns": "1000000"}
 _HEADER = ",".join(f'(?:{field}|"{field}")' for field in SOURCE_FIELDS) + r"\r*"
 
 
-class NumberedFiles(NamedTuple):
-    """``files`` has file_name, name_on_disk, accepted, lines; ``lines`` has file_name, accepted, line_no, line_text."""
+class ParsedFiles(NamedTuple):
+    """``files`` is what `describe_files` gives; ``records`` has file_name, line_no and the nine fields as text."""
 
     files: DataFrame
-    lines: DataFrame
+    records: DataFrame
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of the ``*.csv`` files at these paths, each a file or a folder, for `numbered`."""
-    return _with_origin(spark.read.options(**_TEXT_OPTIONS).text(list(paths)))
+    """The lines of the ``*.csv`` files at these paths, each a file or a folder."""
+    return _with_origin(spark.read.options(**_TEXT_OPTIONS).text([exactly(path) for path in paths]))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The lines of ``*.csv`` files as they appear in a folder, for `numbered`."""
-    return _with_origin(spark.readStream.options(**_TEXT_OPTIONS, **file_stream_options(files_per_batch)).text(folder))
+    """The lines of ``*.csv`` files as they appear in a folder."""
+    reader = spark.readStream.options(**_TEXT_OPTIONS, **file_stream_options(files_per_batch))
+    return _with_origin(reader.text(folder))
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_name AS uri_name", "_metadata.file_block_start AS split", "value AS line_text")
+def describe_files(lines: DataFrame) -> DataFrame:
+    """Per file: file_name, name_on_disk, its number of lines, and whether it is accepted, having the right header."""
+    return _files(_splits(_marked(lines)))
 
 
 @contextmanager
-def numbered(raw_lines: DataFrame) -> Iterator[NumberedFiles]:
-    """Number each file's lines from 1 and accept the files whose first line is the header. Valid within the block.
-
-    A task reads a split of a file in order, so a line's number is its place in the split plus the lines of the earlier
-    splits. Only one row per split is shuffled. Caching the lines pins how the files are split.
-    """
-    with (
-        cached(raw_lines.withColumn("read_no", F.monotonically_increasing_id())) as lines,
-        cached(_splits(lines)) as splits,
-    ):
-        # Counting fills the cache, after which Spark knows whether the splits are small enough to broadcast.
-        splits.count()
-        yield NumberedFiles(
-            files=splits.groupBy("file_name", "name_on_disk", "accepted").agg(*named(lines="sum(lines)")),
-            lines=lines.join(splits, ["uri_name", "split"]).selectExpr(
-                "file_name", "accepted", "lines_before + read_no - first_read_no + 1 AS line_no", "line_text"
-            ),
-        )
-
-
-def _splits(lines: DataFrame) -> DataFrame:
-    def decoded(name: str) -> str:
-        return f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"
-
-    file = "OVER (PARTITION BY uri_name ORDER BY split)"
-    return (
-        lines.groupBy("uri_name", "split")
-        .agg(
-            *named(
-                lines="count(*)",
-                first_read_no="min(read_no)",
-                header_read_no=f"min(IF(split = 0 AND {matches('line_text', _HEADER)}, read_no, NULL))",
-            )
-        )
-        .select(
-            "*",
-            *named(
-                name_on_disk=decoded("uri_name"),
-                file_name=decoded(decoded("uri_name")),
-                accepted=f"max(header_read_no <=> first_read_no) {file}",
-                lines_before=f"sum(lines) {file} - lines",
-            ),
-        )
-    )
-
-
-def records(lines: DataFrame) -> DataFrame:
-    """One record per non-blank data line of the accepted files: file_name, line_no and the nine fields as text.
+def parsed(lines: DataFrame) -> Iterator[ParsedFiles]:
+    """One record per non-blank data line of the accepted files. Valid within the block.
 
-    Empty and missing fields are null, surplus ones are dropped, and nothing is trimmed.
+    Empty and missing fields are null, surplus ones are dropped, and nothing is trimmed. A task reads a split of a file
+    in order, so a line's number is its place in the split plus the lines of the earlier splits. The lines are read and
+    parsed once, and only one row per split is shuffled to number them.
     """
-    data = lines.where(r"accepted AND line_no > 1 AND line_text RLIKE r'\S'")
     fields = F.from_csv(F.expr(r"trim(TRAILING '\r' FROM line_text)"), ddl(SOURCE_COLUMNS), _CSV_OPTIONS)
-    return data.select("file_name", "line_no", fields.alias("fields")).select("file_name", "line_no", "fields.*")
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The `records` of a CSV file or of a folder of them, parsed once."""
-    with numbered(read_lines(spark, [path])) as (_, lines):
-        return materialize(records(lines))
+    cells = (
+        _marked(lines)
+        .withColumn("fields", fields)
+        .selectExpr("uri_name", "split", "read_no", "is_header", r"line_text RLIKE r'\S' AS has_text", "fields.*")
+    )
+    with ExitStack() as stack:
+        with overridden(lines.sparkSession, SPLIT_SETTINGS):
+            cells = stack.enter_context(spooled(cells))
+        # As a table of known size the splits are broadcast only while they are few.
+        splits = stack.enter_context(spooled(_splits(cells)))
+        records = (
+            cells.join(splits, ["uri_name", "split"])
+            .selectExpr("*", "lines_before + read_no - first_read_no + 1 AS line_no")
+            .where("accepted AND has_text AND line_no > 1")
+        )
+        yield ParsedFiles(_files(splits), records.select("file_name", "line_no", *SOURCE_FIELDS))
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The rows of one CSV file, with their order in it as ``row_no``. Anything but one accepted file is an error."""
-    with numbered(read_lines(spark, [path])) as (files, lines):
+    with parsed(read_lines(spark, [path])) as (files, records):
         if [file.accepted for file in files.take(2)] != [True]:
             raise ValueError(f"{path} is not a single .csv file that starts with the header of the source fields")
-        return materialize(records(lines).selectExpr("line_no - 1 AS row_no", *SOURCE_FIELDS))
+        return materialize(records.selectExpr("line_no - 1 AS row_no", *SOURCE_FIELDS))
+
+
+def copy_files(lines: DataFrame, folder: str) -> None:
+    """Write the files that `read_lines` has read to another folder, as `write_files` does."""
+    place = "struct(split, read_no) AS line_no"
+    write_files(_marked(lines).selectExpr(f"{_decoded(_decoded('uri_name'))} AS file_name", place, "line_text"), folder)
 
 
 def write_files(lines: DataFrame, folder: str) -> None:
@@ -148,4 +122,38 @@ def write_files(lines: DataFrame, folder: str) -> None:
 
     with files.temporary_folder(folder) as staging:
         ordered.drop("line_no").write.partitionBy("name").text(f"{staging}/parts")
-        in_parallel(spark, (partial(publish, f"{staging}/parts/{name}") for name in files.names(f"{staging}/parts")))
+        each_in_parallel(spark, publish, [f"{staging}/parts/{name}" for name in files.names(f"{staging}/parts")])
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(*named(uri_name="_metadata.file_name", split="_metadata.file_block_start", line_text="value"))
+
+
+def _marked(lines: DataFrame) -> DataFrame:
+    is_header = f"split = 0 AND {matches('line_text', _HEADER)}"
+    return lines.select("*", *named(read_no="monotonically_increasing_id()", is_header=is_header))
+
+
+def _splits(marked: DataFrame) -> DataFrame:
+    file_so_far = "OVER (PARTITION BY uri_name ORDER BY split)"
+    return (
+        marked.groupBy("uri_name", "split")
+        .agg(*named(lines="count(*)", first_read_no="min(read_no)", header_read_no="min(IF(is_header, read_no, NULL))"))
+        .select(
+            "*",
+            *named(
+                name_on_disk=_decoded("uri_name"),
+                file_name=_decoded(_decoded("uri_name")),
+                accepted=f"max(header_read_no <=> first_read_no) {file_so_far}",
+                lines_before=f"sum(lines) {file_so_far} - lines",
+            ),
+        )
+    )
+
+
+def _files(splits: DataFrame) -> DataFrame:
+    return splits.groupBy("file_name", "name_on_disk", "accepted").agg(*named(lines="sum(lines)"))
+
+
+def _decoded(name: str) -> str:
+    return f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"

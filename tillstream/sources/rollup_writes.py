@@ -1,8 +1,7 @@
 """Bringing rollup tables in line with facts, as part of a change to the store."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,19 +9,19 @@ from tillstream.functions.sql import one_of
 from tillstream.operators.dedup import latest_versions
 from tillstream.operators.rollups import IN_SESSION, SESSION_STATE, Rollup
 from tillstream.schemas import FACTS
-from tillstream.session import in_parallel, materialize
+from tillstream.session import each_in_parallel, materialize
 from tillstream.sources.changes import Change
 from tillstream.sources.store import Store
 
 
 def add_to_rollups(change: Change, rollups: Sequence[Rollup], new_facts: DataFrame) -> None:
     """Append what newly inserted facts contribute. Nothing already stored is read."""
-    _for_each(change, rollups, lambda rollup: change.append(rollup.table, rollup.build(new_facts), merged=True))
+    each_in_parallel(change.spark, lambda each: change.append(each.table, each.build(new_facts), merged=True), rollups)
 
 
 def replace_rollups(change: Change, rollups: Sequence[Rollup], facts: DataFrame) -> None:
     """Make the rollups those of exactly these facts."""
-    _for_each(change, rollups, lambda rollup: change.replace(rollup.table, rollup.build(facts), merged=True))
+    each_in_parallel(change.spark, lambda each: change.replace(each.table, each.build(facts), merged=True), rollups)
 
 
 def refresh_days(
@@ -36,7 +35,7 @@ def refresh_days(
         else:
             change.replace_partitions(rollup.table, days, rollup.build(new_facts), merged=True)
 
-    _for_each(change, rollups, refresh)
+    each_in_parallel(change.spark, refresh, rollups)
 
 
 def _refreshed_sessions(store: Store, days: Collection[date], new_facts: DataFrame) -> DataFrame:
@@ -49,7 +48,3 @@ def _refreshed_sessions(store: Store, days: Collection[date], new_facts: DataFra
     other_days = latest_versions(stored.where(f"NOT {replaced}").join(touched, "user_session", "left_semi"))
     untouched = store.rollup(SESSION_STATE).join(touched, "user_session", "left_anti")
     return untouched.unionByName(SESSION_STATE.build(other_days.unionByName(new_facts)))
-
-
-def _for_each(change: Change, rollups: Sequence[Rollup], write: Callable[[Rollup], None]) -> None:
-    in_parallel(change.spark, (partial(write, rollup) for rollup in rollups))

@@ -6,16 +6,16 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from datetime import date
-from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.sql import one_of
+from tillstream.operators.combine import stacked
 from tillstream.operators.dedup import latest_versions
 from tillstream.operators.rollups import ROLLUPS, Rollup, RollupRows
 from tillstream.schemas import CHECK_HISTORY, FACTS, FILE_LOG, INGESTED_FILES, LEDGER, QUARANTINE, Table
-from tillstream.session import in_parallel
+from tillstream.session import each_in_parallel
 from tillstream.sources.changes import MERGED_PREFIX, Change, Lane
 from tillstream.sources.files import FileSystem
 from tillstream.sources.tables import read_table
@@ -37,7 +37,10 @@ class LoadRunningError(RuntimeError):
 
 
 class Store:
-    """``attached`` maps tables that live elsewhere to their paths; jobs can read those but never write them."""
+    """``attached`` gives tables a first content that lies elsewhere, which is a copy at no cost.
+
+    Such rows are read in place and never changed, so their table can be appended to but not replaced.
+    """
 
     def __init__(self, spark: SparkSession, root: str, attached: Mapping[Table, str] | None = None):
         self.spark = spark
@@ -49,22 +52,24 @@ class Store:
     def create(self, tables: Iterable[Table] = STANDARD_TABLES) -> "Store":
         """Add those of the tables that the store lacks, empty."""
         for table in tables:
-            self.files.make_folder(f"{self.root}/{table.name}")
+            self.files.make_folder(self.path(table))
         return self
 
     def path(self, table: Table) -> str:
-        return self._attached.get(table.name, f"{self.root}/{table.name}")
+        return f"{self.root}/{table.name}"
 
     def has(self, table: Table) -> bool:
-        files = FileSystem(self.spark, self.path(table)) if table.name in self._attached else self.files
-        return files.exists(self.path(table))
+        return table.name in self._attached or self.files.exists(self.path(table))
 
     def checkpoint(self, stream: str) -> str:
         return f"{self.root}/{CHECKPOINTS}/{stream}"
 
     def read(self, table: Table) -> DataFrame:
         """The table as stored, repeats and partial rows included."""
-        return read_table(self.spark, table, self.path(table)).selectExpr(*table.columns)
+        paths = [self._attached[table.name]] if table.name in self._attached else []
+        if not paths or self.files.exists(self.path(table)):
+            paths.append(self.path(table))
+        return stacked(read_table(self.spark, table, path).selectExpr(*table.columns) for path in paths)
 
     def stored_columns(self, table: Table) -> list[str]:
         """The columns that the table's files really have; none if it has no files."""
@@ -84,8 +89,7 @@ class Store:
         return self._read_merged(rollup.table, rollup.merge)
 
     def rollups(self, rollups: Iterable[Rollup] = ROLLUPS) -> RollupRows:
-        rollups = list(rollups)
-        return dict(zip(rollups, in_parallel(self.spark, (partial(self.rollup, rollup) for rollup in rollups))))
+        return each_in_parallel(self.spark, self.rollup, rollups)
 
     def kept_rollups(self) -> list[Rollup]:
         """The rollups that the store has, and that every job which changes facts therefore keeps current."""
@@ -96,7 +100,7 @@ class Store:
         return _days(_unmerged_folders(self.read(table)))
 
     def lane(self, name: str = EVENTS_LANE) -> Lane:
-        return Lane(self.spark, self.files, self.root, name, read_only=self._attached)
+        return Lane(self.spark, self.files, self.root, name, append_only=self._attached)
 
     def change(self, force: bool = False) -> AbstractContextManager[Change]:
         """A change to facts, quarantine, ledger or rollups by anything but the load, which must not be running."""
@@ -118,7 +122,7 @@ class Store:
 
     @contextmanager
     def loading(self) -> Iterator[None]:
-        """Hold the load's lease within the block. After a crash it lapses by itself."""
+        """Hold the load's lease within the block. After a crash it lapses, and the next holder finishes up."""
         self.require_no_load()
         ended = threading.Event()
 
@@ -133,6 +137,7 @@ class Store:
         renewer = threading.Thread(target=keep_renewing, daemon=True)
         renewer.start()
         try:
+            self.lane().finish_pending()
             yield
         finally:
             ended.set()

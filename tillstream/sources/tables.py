@@ -1,5 +1,7 @@
 """Reading and writing Parquet tables by their declared schema and layout."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.clock import utc_month
@@ -17,11 +19,16 @@ def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a Parquet file, or of a folder to which files are only ever added, as a stream."""
-    reader = spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, **file_stream_options(files_per_batch))
+    options = {"recursiveFileLookup": "true", **file_stream_options(files_per_batch)}
     if FileSystem(spark, path).is_file(path):
         # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    return spark.readStream.schema(table.ddl).options(**options).parquet(path)
+
+
+def exactly(path: str) -> str:
+    """A path as Spark's readers need it, who would take a name such as ``sales [1].csv`` for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
@@ -51,6 +58,6 @@ def write_table(rows: DataFrame, table: Table, path: str, file_prefix: str = "pa
 
 
 def idle_cores(rows: DataFrame) -> int | None:
-    """The number of cores to spread these rows over if their files would keep less than half of them busy."""
+    """The number of cores to spread these rows over if their files would leave some of them idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores if 2 * rows.rdd.getNumPartitions() < cores else None
+    return cores if rows.rdd.getNumPartitions() < cores else None

@@ -6,16 +6,15 @@ that is run again after a stop finds its receipts and just finishes moving.
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.sql import literal
+from tillstream.functions.sql import literal, named
 from tillstream.operators.ledger import batch_signatures, signed_end_offsets
 from tillstream.operators.skew import Fold, with_preceding
 from tillstream.schemas import FILE_LOG, INGESTED_FILES, SOURCE_FIELDS
-from tillstream.session import cached, in_parallel
+from tillstream.session import each_in_parallel, overridden
 from tillstream.sources import csv_files
 from tillstream.sources.files import FileSystem
 from tillstream.sources.store import LOG_LANE, Store
@@ -60,30 +59,31 @@ def start_ingest(
 ) -> StreamingQuery:
     """Stream the inbox into the log. Read files move to ``finished``, those with a foreign header to ``error``."""
 
-    def ingest(raw_lines: DataFrame, batch_id: int) -> None:
-        name = batch_name(raw_lines, batch_id)
+    def ingest(lines: DataFrame, batch_id: int) -> None:
+        name = batch_name(lines, batch_id)
         if not store.lane(LOG_LANE).has_applied(name):
-            append_files(store, raw_lines, name, log_partitions)
+            append_files(store, lines, name, log_partitions)
         _put_away(store, drop, name)
 
     FileSystem(store.spark, drop.root).make_folder(drop.inbox)
-    raw_lines = csv_files.stream_lines(store.spark, drop.inbox, files_per_batch)
-    return start_stream(raw_lines, ingest, run_name("csv_ingest"), drop.checkpoint, trigger_seconds)
+    lines = csv_files.stream_lines(store.spark, drop.inbox, files_per_batch)
+    with overridden(store.spark, csv_files.SPLIT_SETTINGS):
+        return start_stream(lines, ingest, run_name("csv_ingest"), drop.checkpoint, trigger_seconds)
 
 
-def append_files(store: Store, raw_lines: DataFrame, name: str, log_partitions: int = LOG_PARTITIONS) -> None:
+def append_files(store: Store, lines: DataFrame, name: str, log_partitions: int = LOG_PARTITIONS) -> None:
     """Add the records of these files to the log, and a receipt for each file, as the change called ``name``."""
     now = literal(datetime.now(UTC))
-    with (
-        store.lane(LOG_LANE).change(name) as change,
-        csv_files.numbered(raw_lines) as (files, lines),
-        cached(keyed(csv_files.records(lines), log_partitions)) as records,
-    ):
-        # Receipts outlive the records that the log's retention drops, so offsets are never given out twice.
-        next_offsets = dict(signed_end_offsets(store.read(INGESTED_FILES)).collect())
-        change.append(FILE_LOG, with_offsets(records, next_offsets).selectExpr("*", f"{now} AS kafka_timestamp"))
+    with store.lane(LOG_LANE).change(name) as change, csv_files.parsed(lines) as (files, records):
+        messages = with_offsets(keyed(records, log_partitions), next_offsets(store))
+        change.append(FILE_LOG, messages.select("*", *named(kafka_timestamp=now)))
         receipts = files.join(batch_signatures(change.staged(FILE_LOG), "file_name"), "file_name", "left")
-        change.append(INGESTED_FILES, receipts.selectExpr("*", f"{literal(name)} AS batch_name", f"{now} AS ingested_at"))
+        change.append(INGESTED_FILES, receipts.select("*", *named(batch_name=literal(name), ingested_at=now)))
+
+
+def next_offsets(store: Store) -> dict[int, int]:
+    """Where each partition of the store's log goes on. Receipts outlive records, so no offset is given out twice."""
+    return dict(signed_end_offsets(store.read(INGESTED_FILES)).collect())
 
 
 def keyed(records: DataFrame, log_partitions: int) -> DataFrame:
@@ -98,8 +98,8 @@ def keyed(records: DataFrame, log_partitions: int) -> DataFrame:
     )
 
 
-def with_offsets(messages: DataFrame, next_offsets: dict[int, int]) -> DataFrame:
-    """Number each partition's messages in file and line order, from its next offset on and without gaps."""
+def with_offsets(messages: DataFrame, first_offsets: dict[int, int]) -> DataFrame:
+    """Number each partition's messages in file and line order, from its first offset on and without gaps."""
     places = with_preceding(
         messages,
         keys=["kafka_partition"],
@@ -107,18 +107,20 @@ def with_offsets(messages: DataFrame, next_offsets: dict[int, int]) -> DataFrame
         order=["line_no"],
         place=Fold("sum", "1"),
     )
-    starts = ", ".join(f"{partition}, {offset}L" for partition, offset in {0: 0, **next_offsets}.items())
-    return places.selectExpr("*", f"coalesce(try_element_at(map({starts}), kafka_partition), 0) + place AS kafka_offset")
+    pairs = ", ".join(f"{partition}, {offset}L" for partition, offset in {0: 0, **first_offsets}.items())
+    first_offset = f"coalesce(try_element_at(map({pairs}), kafka_partition), 0)"
+    return places.select("*", *named(kafka_offset=f"{first_offset} + place"))
 
 
 def _put_away(store: Store, drop: DropFolder, name: str) -> None:
     files = FileSystem(store.spark, drop.root)
 
-    def move(file: str, accepted: bool) -> None:
-        target = f"{drop.finished if accepted else drop.error}/{file}"
-        if files.exists(f"{drop.inbox}/{file}"):
-            files.move(f"{drop.inbox}/{file}", f"{target}.{name}" if files.exists(target) else target)
+    def move(receipt: Row) -> None:
+        source = f"{drop.inbox}/{receipt.name_on_disk}"
+        target = f"{drop.finished if receipt.accepted else drop.error}/{receipt.name_on_disk}"
+        if files.exists(source):
+            files.move(source, f"{target}.{name}" if files.exists(target) else target)
 
     # One row per file of the batch, so at most files_per_batch.
     receipts = store.read(INGESTED_FILES).where(f"batch_name = {literal(name)}").select("name_on_disk", "accepted")
-    in_parallel(store.spark, (partial(move, *receipt) for receipt in receipts.collect()))
+    each_in_parallel(store.spark, move, receipts.collect())

@@ -31,9 +31,9 @@ class Load:
     """What to run.
 
     Mode ``clean`` validates and deduplicates each batch for its ``sink``: ``store`` loads it, ``report`` is a dry run
-    and ``noop`` only does the work. Mode ``window`` keeps the hourly funnel instead. ``trigger_seconds`` is the interval
-    between batches; without it the load drains the log and stops. ``resume`` skips the records that the ledger covers,
-    for a store whose checkpoint is lost or was never this program's.
+    and ``noop`` only does the work. Mode ``window`` keeps the hourly funnel instead. ``trigger_seconds`` is the
+    interval between batches; without it the load drains the log and stops. ``resume`` skips the records that the
+    ledger covers, for a store whose checkpoint is lost or was never this program's.
     """
 
     mode: str = "clean"
@@ -67,7 +67,6 @@ def running_load(store: Store, log: Log, load: Load = Load()) -> Iterator[Stream
     with ExitStack() as stack:
         if (load.mode, load.sink) == ("clean", "store"):
             stack.enter_context(store.loading())
-            store.lane().finish_pending()
         if load.record_progress:
             stack.enter_context(recording_progress(store, name))
         records = log.stream(store.spark, load.reading, checkpoint)

@@ -8,10 +8,9 @@ folded together on read, and for good by `jobs.maintenance.compact_rollups`.
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.operators.rollups import ROLLUP_INPUTS
-from tillstream.session import cached
+from tillstream.operators.rollups import inputs_of
+from tillstream.session import spooled
 from tillstream.sources.rollup_writes import add_to_rollups
 from tillstream.sources.store import Store
 from tillstream.streaming.batches import DRAIN, batch_name, run_name, start_stream
@@ -19,29 +18,26 @@ from tillstream.streaming.batches import DRAIN, batch_name, run_name, start_stre
 ROLLUP_STREAM = "rollups"
 
 
-def start_rollup_upkeep(store: Store, inserts: DataFrame, trigger_seconds: float | None = DRAIN) -> StreamingQuery:
+def run_rollup_upkeep(
+    store: Store, inserts: DataFrame, trigger_seconds: float | None = DRAIN, spool: bool = True
+) -> None:
     """Add every inserted row to the rollups that the store has. A batch that is run again counts once.
 
-    This is for facts that arrive from elsewhere; the store's own load updates its rollups itself.
+    This is for facts that arrive from elsewhere; the store's own load updates its rollups itself. A batch is computed
+    once for all rollups. Turn ``spool`` off when the inserts are Parquet files, of which each rollup can just as well
+    read its own few columns.
     """
-    store.lane().finish_pending()
-    rollups = store.kept_rollups()
 
-    def update(facts: DataFrame, batch_id: int) -> None:
-        lane, name = store.lane(), batch_name(facts, batch_id)
-        if lane.has_applied(name):
-            return
-        with lane.change(name) as change, cached(facts) if len(rollups) > 1 else nullcontext():
-            add_to_rollups(change, rollups, facts)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(batch, batch_id)
+        if not lane.has_applied(name):
+            with lane.change(name) as change, spooled(batch) if spool else nullcontext(batch) as facts:
+                add_to_rollups(change, rollups, facts)
 
-    facts = inserts.selectExpr(*ROLLUP_INPUTS)
-    return start_stream(facts, update, run_name(ROLLUP_STREAM), store.checkpoint(ROLLUP_STREAM), trigger_seconds)
-
-
-def run_rollup_upkeep(store: Store, inserts: DataFrame, trigger_seconds: float | None = DRAIN) -> None:
-    """Run `start_rollup_upkeep` to its end, holding the store's load lease meanwhile."""
     with store.loading():
-        query = start_rollup_upkeep(store, inserts, trigger_seconds)
+        lane, rollups = store.lane(), store.kept_rollups()
+        needed = inserts.select(*inputs_of(rollups))
+        query = start_stream(needed, update, run_name(ROLLUP_STREAM), store.checkpoint(ROLLUP_STREAM), trigger_seconds)
         try:
             query.awaitTermination()
         finally:

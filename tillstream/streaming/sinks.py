@@ -12,7 +12,7 @@ from tillstream.operators.dedup import first_sent
 from tillstream.operators.ledger import LOAD_NAME, OffsetRange
 from tillstream.operators.scoring import SOFT_FLAGS, rejects, stamped, valid_events
 from tillstream.schemas import DRY_RUN_REPORTS, FACTS, LEDGER, POSITION, QUARANTINE
-from tillstream.session import cached, in_parallel, local_rows
+from tillstream.session import each_in_parallel, in_parallel, local_rows, spooled
 from tillstream.sources.changes import Change
 from tillstream.sources.rollup_writes import add_to_rollups
 from tillstream.sources.store import Store
@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 
 # A batch whose offsets fall into more separate runs than this is signed with one span per partition instead.
 MAX_SIGNATURE_RANGES = 10_000
-REJECT_EXAMPLES, FLAGGED_EXAMPLES = 5, 3
+VALID_EXAMPLES, REJECT_EXAMPLES, FLAGGED_EXAMPLES = 5, 5, 3
 
 
 def stage_batch(
@@ -65,8 +65,8 @@ class StoreSink:
         self._on_skipped = on_skipped
         self._next_offsets: dict[int, int] | None = None
 
-    def __call__(self, scored: DataFrame, batch_id: int) -> None:
-        with self._store.lane().change() as change, cached(scored):
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with self._store.lane().change() as change, spooled(batch) as scored:
             spans, next_offsets = in_parallel(self._store.spark, [lambda: _spans(scored), self._expected_offsets])
             if not spans:
                 return
@@ -160,17 +160,23 @@ class ReportSink:
             change.append(DRY_RUN_REPORTS, local_rows(self._store.spark, [report], DRY_RUN_REPORTS.ddl))
 
 
-def batch_report(scored: DataFrame) -> dict:
-    """A batch's counts, its outcomes by falling count, and examples of rejected and of flagged records as JSON."""
+def batch_report(batch: DataFrame) -> dict:
+    """A batch's counts, its outcomes by falling count, and examples of valid, rejected and flagged records as JSON."""
     is_flagged = f"reject_reason IS NULL AND ({' OR '.join(SOFT_FLAGS.values())})"
-    with cached(scored):
-        by_outcome = scored.groupBy(*named(outcome="coalesce(reject_reason, 'valid')")).agg(
-            *named(records="count(*)", flagged_records=f"count_if({is_flagged})")
-        )
+    with spooled(batch) as scored:
         rejected = scored.where("reject_reason IS NOT NULL").select(*POSITION, "reject_reason", "raw_value")
         flagged = valid_events(scored.where(is_flagged)).select(*POSITION, "event_type", "user_id", "dq_flags")
-        counts, outcomes = in_parallel(scored.sparkSession, [ledger.batch_counts(scored).first, by_outcome.collect])
-        reject_examples, flagged_examples = _examples(rejected, REJECT_EXAMPLES), _examples(flagged, FLAGGED_EXAMPLES)
+        parts = {
+            "counts": ledger.batch_counts(scored),
+            "outcomes": scored.groupBy(*named(outcome="coalesce(reject_reason, 'valid')")).agg(
+                *named(records="count(*)", flagged_records=f"count_if({is_flagged})")
+            ),
+            "valid_examples": _examples(valid_events(scored), VALID_EXAMPLES),
+            "reject_examples": _examples(rejected, REJECT_EXAMPLES),
+            "flagged_examples": _examples(flagged, FLAGGED_EXAMPLES),
+        }
+        found = each_in_parallel(batch.sparkSession, lambda part: parts[part].collect(), parts)
+    (counts,), outcomes = found.pop("counts"), found.pop("outcomes")
     valid = sum(row.records for row in outcomes if row.outcome == "valid")
     quarantined = sum(row.records for row in outcomes if row.outcome != "valid")
     return {
@@ -180,13 +186,12 @@ def batch_report(scored: DataFrame) -> dict:
         "duplicates": counts.duplicates_removed,
         "balanced": counts.total_rows == valid + quarantined,
         "outcomes": [row.asDict() for row in sorted(outcomes, key=lambda row: (-row.records, row.outcome))],
-        "reject_examples": reject_examples,
-        "flagged_examples": flagged_examples,
+        **{kind: [row.example for row in examples] for kind, examples in found.items()},
     }
 
 
-def _examples(rows: DataFrame, count: int) -> list[str]:
-    return [text for (text,) in rows.limit(count).selectExpr("to_json(struct(*))").collect()]
+def _examples(rows: DataFrame, count: int) -> DataFrame:
+    return rows.limit(count).selectExpr("to_json(struct(*)) AS example")
 
 
 def dry_run_totals(store: Store) -> DataFrame:
@@ -196,7 +201,5 @@ def dry_run_totals(store: Store) -> DataFrame:
 
 
 def discard(scored: DataFrame, batch_id: int) -> None:
-    """Compute a batch's facts and rejects and write neither, to measure the work apart from the storage."""
-    with cached(scored):
-        outputs = (first_sent(valid_events(scored)), rejects(scored, datetime.now(UTC)))
-        in_parallel(scored.sparkSession, (rows.write.format("noop").mode("append").save for rows in outputs))
+    """Judge and deduplicate a batch but write nothing, to measure that work apart from the storage."""
+    first_sent(valid_events(scored)).write.format("noop").mode("append").save()
