@@ -87,6 +87,20 @@ def stream_hourly_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read(HOURLY_FUNNEL)
 
 
+# Spark closes a window one batch after its watermark has passed, so only the bounds of each count can be stated.
+LATE_DROP_BOUNDS_SQL = f"""
+WITH {sql.LOG_CTES},
+arrivals AS (SELECT *, {sql.day_of("kafka_timestamp")} AS batch, epoch(event_hour) + 3600 AS ends FROM scored),
+marks AS (
+    SELECT batch, lag(mark, 1, '-inf') OVER days AS last_mark, lag(mark, 2, '-inf') OVER days AS mark_before
+    FROM (SELECT batch, max(max(epoch(event_time))) OVER (ORDER BY batch) - 600 AS mark FROM arrivals GROUP BY batch)
+    WINDOW days AS (ORDER BY batch)
+)
+SELECT event_hour AS window_start, event_type, count(*) FILTER (ends > last_mark) AS least_events,
+       count(*) FILTER (ends > mark_before) AS most_events, count(*) AS sent_events
+FROM arrivals JOIN marks USING (batch) GROUP BY ALL"""
+
+
 def stream_late_drop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hourly funnel when the log arrives a day at a time, less the records that come after their window closed."""
     store, folder = inputs.scratch_store(spark, sf_dir), scratch_folder(spark, "arrivals")
