@@ -12,7 +12,7 @@ from tillstream.schemas import FILE_LOG, INBOX_LINES, POSITION
 from tillstream.session import overridden
 from tillstream.sources import csv_files
 from tillstream.sources.files import FileSystem
-from tillstream.streaming.ingest import DropFolder, start_ingest
+from tillstream.streaming.ingest import DropFolder, run_ingest
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2k"}
 
@@ -87,7 +87,7 @@ def test_files_are_logged_once_and_put_away(store, drop):
     write_csv(Path(drop.inbox, "3.csv.tmp"), events[30:])
     Path(drop.inbox, "stock.csv").write_text("shelf,units\n1,2\n")
     Path(drop.inbox, "void.csv").touch()
-    start_ingest(store, drop, files_per_batch=3).awaitTermination()
+    run_ingest(store, drop, files_per_batch=3)
     assert [names(folder) for folder in (drop.inbox, drop.finished, drop.error)] == [
         ["3.csv.tmp"],
         ["1.csv", "2.csv"],
@@ -95,7 +95,7 @@ def test_files_are_logged_once_and_put_away(store, drop):
     ]
 
     Path(drop.inbox, "3.csv.tmp").rename(Path(drop.inbox, "3.csv"))
-    start_ingest(store, drop).awaitTermination()
+    run_ingest(store, drop)
     logged = parse_payloads(store.read(FILE_LOG)).toArrow().to_pylist()
     assert sorted(map(csv_line, logged)) == sorted(map(csv_line, events))
     assert all(record["record_key"] == record["user_session"] for record in logged)
@@ -106,8 +106,8 @@ def test_files_are_logged_once_and_put_away(store, drop):
 def test_a_stop_loses_and_repeats_nothing(store, drop, step):
     write_csv(Path(drop.inbox, "1.csv"), (event(user_session=str(number)) for number in range(9)))
     with stopped_before_moving(lambda target: step in target):
-        start_ingest(store, drop).awaitTermination()
-    start_ingest(store, drop).awaitTermination()
+        run_ingest(store, drop)
+    run_ingest(store, drop)
     assert tuples(store.read(FILE_LOG), "line_no") == [(number,) for number in range(2, 11)]
     assert names(drop.finished) == ["1.csv"]
     assert_is_keyed_log(store)

@@ -83,7 +83,7 @@ def init(spark: SparkSession, args: Namespace) -> None:
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream CSV files from a drop folder into the store's log."""
     store, drop = Store(spark, args.store), ingestion.DropFolder(args.drop)
-    ingestion.start_ingest(store, drop, args.log_partitions, trigger_seconds=args.trigger_seconds).awaitTermination()
+    ingestion.run_ingest(store, drop, args.log_partitions, trigger_seconds=args.trigger_seconds)
 
 
 @command(

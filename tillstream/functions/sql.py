@@ -18,7 +18,8 @@ def literal(value: str | date | datetime) -> str:
         return f"TIMESTAMP '{(value if value.tzinfo else value.replace(tzinfo=UTC)).isoformat()}'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    # Spark expands ${name} before it parses, even inside quotes.
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"
 
 

@@ -22,7 +22,7 @@ from tillstream.session import each_in_parallel, in_parallel, local_rows, materi
 from tillstream.sources import csv_files
 from tillstream.sources.files import FileSystem
 from tillstream.sources.store import LOG_LANE, Store
-from tillstream.streaming.ingest import DropFolder, append_files, next_offsets, start_ingest
+from tillstream.streaming.ingest import DropFolder, append_files, next_offsets, run_ingest
 from tillstream.streaming.sinks import StoreSink, stage_batch
 
 FILE_ORDER = ("file_name", "line_no")
@@ -59,7 +59,7 @@ def load_files(store: Store, data_folder: str, names: Sequence[str] | None = Non
         store.lane(LOG_LANE).finish_pending()
         starts = next_offsets(store)
         files = submit(store.spark, paths, drop)
-        start_ingest(store, drop).awaitTermination()
+        run_ingest(store, drop)
         records = ledger.from_offsets(store.read(FILE_LOG), starts)
         _load_each_file(store, records)
 

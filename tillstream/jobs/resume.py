@@ -4,15 +4,18 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from tillstream.functions.numbers import total
 from tillstream.functions.sql import literal, named
-from tillstream.operators import ledger
 from tillstream.operators.combine import stacked
-from tillstream.operators.scoring import score_records, valid_events
-from tillstream.schemas import FACTS, IDENTITY, LEDGER
+from tillstream.operators.scoring import valid_events
+from tillstream.schemas import FACTS, IDENTITY
+from tillstream.session import scratch_folder
 from tillstream.sources.log import Log, Reading
 from tillstream.sources.store import Store
 from tillstream.streaming.load import Load, run_load
 
+_GRAIN = ("event_date", "event_type")
+
 
 def resume_load(store: Store, log: Log, reading: Reading = Reading()) -> DataFrame:
     """Load every log record that the ledger does not cover, gaps included.
@@ -20,24 +23,16 @@ def resume_load(store: Store, log: Log, reading: Reading = Reading()) -> DataFra
     Returns per day and event type the distinct events stored before and after, and the valid records that were not yet
     done. The events grow by less than that when records repeat, or were stored without their ledger row.
     """
-    store.require_no_load()
-    store.lane().finish_pending()
-    # Reading fixes the list of files, and a load only adds others, so this stays the ledger as it is now.
-    records, booked = log.read(store.spark), ledger.written_by(store.read(LEDGER))
+    tallies = scratch_folder(store.spark, "tallies")
+
+    def tally(scored: DataFrame) -> None:
+        valid_events(scored).groupBy(*_GRAIN).agg(*named(records="count(*)")).write.mode("append").parquet(tallies)
+
     started = datetime.now(UTC)
-    run_load(store, log, Load(reading=reading, resume=True))
+    run_load(store, log, Load(reading=reading, resume=True, on_batch=tally))
     written_now = f"ingested_at BETWEEN {literal(started)} AND {literal(datetime.now(UTC))}"
 
     events = store.read(FACTS).groupBy("event_date", *IDENTITY).agg(*named(is_new=f"every({written_now})"))
-    loaded = valid_events(score_records(ledger.pending(records, ledger.covered_stretches(booked, records))))
-    return (
-        stacked([events, loaded.select("event_date", "event_type")])
-        .groupBy("event_date", "event_type")
-        .agg(
-            *named(
-                events_before="count_if(NOT is_new)",
-                records_loaded="count_if(is_new IS NULL)",
-                events_after="count(is_new)",
-            )
-        )
-    )
+    loaded = store.spark.read.schema("event_date DATE, event_type STRING, records BIGINT").parquet(tallies)
+    counts = named(events_before="count_if(NOT is_new)", records_loaded=total("records"), events_after="count(is_new)")
+    return stacked([events, loaded]).groupBy(*_GRAIN).agg(*counts)

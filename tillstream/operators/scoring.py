@@ -4,6 +4,7 @@ Every step is a per-row projection. No row is ever dropped and no value can rais
 input; columns that a step does not know are passed through.
 """
 
+import secrets
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -54,7 +55,9 @@ SOFT_FLAGS = {
     "zero_price": "price = 0",
 }
 
-_ENVELOPE = f"payloads ARRAY<STRUCT<{ddl(SOURCE_COLUMNS)}>>, closed BOOLEAN, broken STRING"
+_ENVELOPE = f"payloads ARRAY<STRUCT<{ddl(SOURCE_COLUMNS)}>>, seal BIGINT, broken STRING"
+# Drawn at random, so that no payload can close the envelope itself.
+_SEAL = secrets.randbits(56)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -65,8 +68,8 @@ def parse_payloads(records: DataFrame) -> DataFrame:
     the object breaks the envelope or shows up as a second payload. Unpacking with a generator also keeps Catalyst
     from copying the parser into every later filter.
     """
-    envelope = F.expr("""concat('{"payloads":[', raw_value, '],"closed":true}')""")
-    sound = "envelope.broken IS NULL AND envelope.closed AND size(envelope.payloads) = 1"
+    envelope = F.concat(F.lit('{"payloads":['), "raw_value", F.lit(f'],"seal":{_SEAL}}}'))
+    sound = f"envelope.broken IS NULL AND envelope.seal = {_SEAL} AND size(envelope.payloads) = 1"
     parsed = records.withColumn("envelope", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
     fields = parsed.selectExpr("* EXCEPT (envelope)", f"inline_outer(CASE WHEN {sound} THEN envelope.payloads END)")
     return _mark_empty(fields)

@@ -15,7 +15,7 @@ from tillstream.session import scratch_folder
 from tillstream.sources.store import LOADED_TABLES, LOG_TABLES, STANDARD_TABLES, Store
 from tillstream.sources.tables import stream_table
 from tillstream.streaming import windows
-from tillstream.streaming.ingest import LOG_PARTITIONS, DropFolder, start_ingest
+from tillstream.streaming.ingest import LOG_PARTITIONS, DropFolder, run_ingest
 from tillstream.streaming.load import Load, run_load
 from tillstream.streaming.rollups import ROLLUP_STREAM, run_rollup_upkeep
 from tillstream.streaming.sinks import dry_run_totals
@@ -27,7 +27,7 @@ def ingest_csv_inbox(spark: SparkSession, sf_dir: str, log_partitions: int = LOG
     """Stream the dropped CSV files into a session-keyed log, and return its records unpacked."""
     store, drop = inputs.scratch_store(spark, sf_dir, empty=LOG_TABLES), DropFolder(scratch_folder(spark, "drop"))
     inputs.csv_folder(spark, sf_dir, drop.inbox)
-    start_ingest(store, drop, log_partitions).awaitTermination()
+    run_ingest(store, drop, log_partitions)
     return parse_payloads(store.read(FILE_LOG)).select(*POSITION, "record_key", *SOURCE_FIELDS)
 
 

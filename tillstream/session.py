@@ -1,7 +1,6 @@
 """The Spark session, its shared scratch space, and ways to reuse or overlap work within it."""
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -29,8 +28,6 @@ TUNING = {
 }
 MAX_CONCURRENT_ACTIONS = 8
 
-_OVERRIDING = threading.RLock()
-
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A tuned session. Without ``master`` it runs wherever ``spark-submit`` says."""
@@ -94,16 +91,15 @@ def local_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: str)
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings within the block. A stream started there keeps them for life."""
-    with _OVERRIDING:
-        earlier = {key: spark.conf.get(key) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in earlier.items():
-                spark.conf.set(key, value)
+    """Change session settings within the block. Of blocks that overlap, only the one that changed it restores one."""
+    earlier = {key: found for key, value in settings.items() if (found := spark.conf.get(key)) != value}
+    try:
+        for key in earlier:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
 
 
 def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -1,9 +1,10 @@
 """Folder operations on whatever file system Spark itself would use for a path (local, HDFS, cloud storage)."""
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -33,10 +34,11 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, less those that Spark treats as hidden; none if there is no folder."""
-        if not self.exists(folder):
-            return []
-        entries = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in entries if not name.startswith(("_", ".")))
+        return _visible_names(self._entries(folder))
+
+    def empty_files(self, folder: str) -> list[str]:
+        """Those of the `names` that are files of no bytes."""
+        return _visible_names(entry for entry in self._entries(folder) if entry.getLen() == 0 and entry.isFile())
 
     def make_folder(self, folder: str) -> None:
         if not self._fs.mkdirs(self._path(folder)):
@@ -98,3 +100,11 @@ class FileSystem:
         folder = f"{parent}/{label}-{uuid.uuid4().hex}"
         self.make_folder(folder)
         return folder
+
+    def _entries(self, folder: str) -> Iterable[JavaObject]:
+        return self._fs.listStatus(self._path(folder)) if self.exists(folder) else ()
+
+
+def _visible_names(entries: Iterable[JavaObject]) -> list[str]:
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if not name.startswith(("_", ".")))

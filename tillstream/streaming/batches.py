@@ -1,6 +1,7 @@
 """What all streams here share: they hand each micro-batch to a function, and either drain or run on an interval."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +32,15 @@ def start_stream(
     return writer.start(queryName=name, checkpointLocation=checkpoint)
 
 
+@contextmanager
+def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop the query when the block ends, so that an interrupt does not leave it running."""
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
 def batch_name(batch: DataFrame, batch_id: int) -> str:
     """A name for the running micro-batch that survives restarts, and differs once the checkpoint is a new one."""
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -7,8 +7,7 @@ that is run again after a stop finds its receipts and just finishes moving.
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import literal, named
 from tillstream.operators.ledger import batch_signatures, signed_end_offsets
@@ -18,7 +17,7 @@ from tillstream.session import each_in_parallel, overridden
 from tillstream.sources import csv_files
 from tillstream.sources.files import FileSystem
 from tillstream.sources.store import LOG_LANE, Store
-from tillstream.streaming.batches import DRAIN, batch_name, run_name, start_stream
+from tillstream.streaming.batches import DRAIN, batch_name, run_name, start_stream, stopping
 
 LOG_PARTITIONS = 3
 FILES_PER_BATCH = 10_000
@@ -50,14 +49,14 @@ class DropFolder:
         return f"{self.root}/_checkpoint"
 
 
-def start_ingest(
+def run_ingest(
     store: Store,
     drop: DropFolder,
     log_partitions: int = LOG_PARTITIONS,
     files_per_batch: int = FILES_PER_BATCH,
     trigger_seconds: float | None = DRAIN,
-) -> StreamingQuery:
-    """Stream the inbox into the log. Read files move to ``finished``, those with a foreign header to ``error``."""
+) -> None:
+    """Stream the inbox into the log. Read files move to ``finished``, those without the header to ``error``."""
 
     def ingest(lines: DataFrame, batch_id: int) -> None:
         name = batch_name(lines, batch_id)
@@ -68,7 +67,9 @@ def start_ingest(
     FileSystem(store.spark, drop.root).make_folder(drop.inbox)
     lines = csv_files.stream_lines(store.spark, drop.inbox, files_per_batch)
     with overridden(store.spark, csv_files.SPLIT_SETTINGS):
-        return start_stream(lines, ingest, run_name("csv_ingest"), drop.checkpoint, trigger_seconds)
+        query = start_stream(lines, ingest, run_name("csv_ingest"), drop.checkpoint, trigger_seconds)
+        with stopping(query):
+            query.awaitTermination()
 
 
 def append_files(store: Store, lines: DataFrame, name: str, log_partitions: int = LOG_PARTITIONS) -> None:
@@ -115,12 +116,15 @@ def with_offsets(messages: DataFrame, first_offsets: dict[int, int]) -> DataFram
 def _put_away(store: Store, drop: DropFolder, name: str) -> None:
     files = FileSystem(store.spark, drop.root)
 
-    def move(receipt: Row) -> None:
-        source = f"{drop.inbox}/{receipt.name_on_disk}"
-        target = f"{drop.finished if receipt.accepted else drop.error}/{receipt.name_on_disk}"
+    def move(file: str, accepted: bool) -> None:
+        source, target = f"{drop.inbox}/{file}", f"{drop.finished if accepted else drop.error}/{file}"
         if files.exists(source):
             files.move(source, f"{target}.{name}" if files.exists(target) else target)
 
     # One row per file of the batch, so at most files_per_batch.
     receipts = store.read(INGESTED_FILES).where(f"batch_name = {literal(name)}").select("name_on_disk", "accepted")
-    each_in_parallel(store.spark, move, receipts.collect())
+    each_in_parallel(store.spark, lambda receipt: move(*receipt), receipts.collect())
+    # A file of no bytes has no line by which a batch could know of it.
+    for file in files.empty_files(drop.inbox):
+        if file.endswith(".csv"):
+            move(file, accepted=False)

@@ -1,7 +1,7 @@
 """The load: read the log as a stream, score every record, and hand the batches to a sink."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +15,7 @@ from tillstream.operators.scoring import essentials, score_records
 from tillstream.schemas import LEDGER
 from tillstream.sources.log import Log, Reading
 from tillstream.sources.store import Store
-from tillstream.streaming.batches import DRAIN, BatchSink, run_name, start_stream
+from tillstream.streaming.batches import DRAIN, BatchSink, run_name, start_stream, stopping
 from tillstream.streaming.progress import recording_progress
 from tillstream.streaming.sinks import ReportSink, StoreSink, discard
 from tillstream.streaming.windows import WindowSink, start_windows
@@ -33,7 +33,8 @@ class Load:
     Mode ``clean`` validates and deduplicates each batch for its ``sink``: ``store`` loads it, ``report`` is a dry run
     and ``noop`` only does the work. Mode ``window`` keeps the hourly funnel instead. ``trigger_seconds`` is the
     interval between batches; without it the load drains the log and stops. ``resume`` skips the records that the
-    ledger covers, for a store whose checkpoint is lost or was never this program's.
+    ledger covers, for a store whose checkpoint is lost or was never this program's. ``on_batch`` is shown the scored
+    records of each batch that is stored.
     """
 
     mode: str = "clean"
@@ -43,6 +44,7 @@ class Load:
     resume: bool = False
     record_progress: bool = False
     query_name: str = LOAD_NAME
+    on_batch: Callable[[DataFrame], None] | None = None
 
     def __post_init__(self) -> None:
         if self.mode not in MODES or self.sink not in SINKS:
@@ -76,8 +78,7 @@ def running_load(store: Store, log: Log, load: Load = Load()) -> Iterator[Stream
         else:
             sink = _sink(store, log, load, checkpoint)
             query = start_stream(essentials(scored), sink, name, checkpoint, load.trigger_seconds)
-        stack.callback(query.stop)
-        yield query
+        yield stack.enter_context(stopping(query))
 
 
 def _sink(store: Store, log: Log, load: Load, checkpoint: str) -> BatchSink:
@@ -90,6 +91,7 @@ def _sink(store: Store, log: Log, load: Load, checkpoint: str) -> BatchSink:
         load.query_name,
         start_offsets=log.start_offsets(store.spark, load.reading, checkpoint),
         on_skipped=partial(log.require_retained, store.spark) if load.reading.fail_on_data_loss else _warn_of_skipped,
+        on_batch=load.on_batch,
     )
 
 

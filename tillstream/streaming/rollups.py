@@ -13,7 +13,7 @@ from tillstream.operators.rollups import inputs_of
 from tillstream.session import spooled
 from tillstream.sources.rollup_writes import add_to_rollups
 from tillstream.sources.store import Store
-from tillstream.streaming.batches import DRAIN, batch_name, run_name, start_stream
+from tillstream.streaming.batches import DRAIN, batch_name, run_name, start_stream, stopping
 
 ROLLUP_STREAM = "rollups"
 
@@ -38,7 +38,5 @@ def run_rollup_upkeep(
         lane, rollups = store.lane(), store.kept_rollups()
         needed = inserts.select(*inputs_of(rollups))
         query = start_stream(needed, update, run_name(ROLLUP_STREAM), store.checkpoint(ROLLUP_STREAM), trigger_seconds)
-        try:
+        with stopping(query):
             query.awaitTermination()
-        finally:
-            query.stop()

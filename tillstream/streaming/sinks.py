@@ -48,6 +48,7 @@ class StoreSink:
     """Commits each batch as one change: facts, rollups and quarantine, then its ledger row.
 
     ``on_skipped`` is told of offsets that lie between the ledger's end, or ``start_offsets``, and the batch.
+    ``on_batch`` is shown the records of a batch that is being stored, already computed.
     """
 
     def __init__(
@@ -57,12 +58,14 @@ class StoreSink:
         order: Sequence[str] = POSITION,
         start_offsets: Mapping[int, int] | None = None,
         on_skipped: Callable[[list[OffsetRange]], None] | None = None,
+        on_batch: Callable[[DataFrame], None] | None = None,
     ):
         self._store = store
         self._query_name = query_name
         self._order = order
         self._start_offsets = start_offsets or {}
         self._on_skipped = on_skipped
+        self._on_batch = on_batch
         self._next_offsets: dict[int, int] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -78,21 +81,26 @@ class StoreSink:
                 return
             if self._on_skipped and (skipped := _skipped(next_offsets, ranges)):
                 self._on_skipped(skipped)
-            valid = stage_batch(self._store, change, scored, self._order)
-            records, rejected = sum(span.records for span in spans), sum(span.rejected for span in spans)
-            entry = {
-                "query_name": self._query_name,
-                "batch_id": batch_id,
-                "signature": signature,
-                "total_rows": records,
-                "valid_rows": valid,
-                "quarantined_rows": rejected,
-                "duplicates_removed": records - rejected - valid,
-                "processed_at": datetime.now(UTC),
-            }
-            change.append(LEDGER, local_rows(self._store.spark, [entry], LEDGER.ddl))
+            if self._on_batch:
+                self._on_batch(scored)
+            facts = stage_batch(self._store, change, scored, self._order)
+            change.append(LEDGER, self._ledger_row(batch_id, signature, spans, facts))
         self._next_offsets = _furthest(next_offsets, {span.kafka_partition: span.last + 1 for span in spans})
-        logger.info("batch %d: %d records, %d facts, %d rejects", batch_id, records, valid, rejected)
+        logger.info("batch %d (%s) added %d facts", batch_id, signature, facts)
+
+    def _ledger_row(self, batch_id: int, signature: str, spans: list[Row], facts: int) -> DataFrame:
+        records, rejected = sum(span.records for span in spans), sum(span.rejected for span in spans)
+        entry = {
+            "query_name": self._query_name,
+            "batch_id": batch_id,
+            "signature": signature,
+            "total_rows": records,
+            "valid_rows": facts,
+            "quarantined_rows": rejected,
+            "duplicates_removed": records - rejected - facts,
+            "processed_at": datetime.now(UTC),
+        }
+        return local_rows(self._store.spark, [entry], LEDGER.ddl)
 
     def _own_ledger(self) -> DataFrame:
         return ledger.written_by(self._store.read(LEDGER), self._query_name)

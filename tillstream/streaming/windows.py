@@ -14,7 +14,7 @@ from tillstream.session import overridden
 from tillstream.sources.files import FileSystem
 from tillstream.sources.log import FileLog, Reading
 from tillstream.sources.store import Store
-from tillstream.streaming.batches import DRAIN, run_name, start_stream
+from tillstream.streaming.batches import DRAIN, run_name, start_stream, stopping
 
 # Spark starts a watermark at 1970 and would drop older events unseen, so windows run on a clock that starts in year 0.
 _CLOCK_SHIFT = 719_528 * DAY
@@ -69,9 +69,14 @@ def start_windows(
 
 
 def split_by_arrival_day(log: DataFrame, folder: str) -> None:
-    """Prepare a folder for `replay_days`: the log's records by the UTC day on which they arrived."""
-    days = log.selectExpr("*", f"{utc_date('kafka_timestamp')} AS arrival_date").hint("rebalance", "arrival_date")
-    days.write.partitionBy("arrival_date").parquet(f"{folder}/waiting")
+    """Prepare a folder for `replay_days`: the log's records by the UTC day on which they arrived.
+
+    Each day is cut into a file per core or more, because it is parsed by as many tasks as it has files.
+    """
+    shard = f"pmod(hash(kafka_offset), {log.sparkSession.sparkContext.defaultParallelism})"
+    days = log.select("*", *named(arrival_date=utc_date("kafka_timestamp"), shard=shard))
+    spread = days.hint("rebalance", "arrival_date", "shard").drop("shard")
+    spread.write.partitionBy("arrival_date").parquet(f"{folder}/waiting")
 
 
 def replay_days(store: Store, folder: str, days: int | None = None) -> None:
@@ -87,7 +92,7 @@ def replay_days(store: Store, folder: str, days: int | None = None) -> None:
     # Closed windows are then released by the next day's batch rather than by an empty batch in between.
     with overridden(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
         query = start_windows(scored, sink, run_name("window_replay"), checkpoint, trigger_seconds=0)
-    try:
+    with stopping(query):
         query.processAllAvailable()
         for day in files.names(f"{folder}/waiting")[:days]:
             batches_before = sink.batches
@@ -95,5 +100,3 @@ def replay_days(store: Store, folder: str, days: int | None = None) -> None:
             while sink.batches == batches_before:
                 query.processAllAvailable()
         query.processAllAvailable()
-    finally:
-        query.stop()
