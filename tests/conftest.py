@@ -43,5 +43,11 @@ def large_shop_folder() -> str:
 
 
 @pytest.fixture
-def store(spark: SparkSession, tmp_path: Path) -> Store:
-    return Store(spark, str(tmp_path / "store")).create()
+def bare_store(spark: SparkSession, tmp_path: Path) -> Store:
+    """A store without any table."""
+    return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def store(bare_store: Store) -> Store:
+    return bare_store.create()

@@ -1,12 +1,12 @@
-"""Looking into a store, and stopping a job at a chosen point."""
+"""Filling a store, looking into it, and stopping a job at a chosen point."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-from tests.rows import tuples
+from tests.rows import frame, tuples
 from tillstream.operators.dedup import latest_versions
 from tillstream.operators.rollups import Rollup
 from tillstream.schemas import FACTS, Table
@@ -15,6 +15,12 @@ from tillstream.sources.files import FileSystem
 from tillstream.sources.store import Store
 
 
+def put(store: Store, table: Table, rows: Iterable[dict]) -> None:
+    """Append rows to one table, leaving the rollups as they are."""
+    with store.change() as change:
+        change.append(table, frame(store.spark, table, rows))
+
+
 def data_files(store: Store, table: Table, folder: str = "") -> set[Path]:
     return set(Path(store.path(table), folder).rglob("[!.]*.parquet"))
 

@@ -21,8 +21,8 @@ COUNTS = ("signature", "total_rows", "valid_rows", "quarantined_rows", "duplicat
 
 
 @pytest.fixture
-def store(spark, tmp_path) -> Store:
-    return Store(spark, str(tmp_path / "store")).create(LOADED_TABLES)
+def store(bare_store) -> Store:
+    return bare_store.create(LOADED_TABLES)
 
 
 @pytest.fixture
