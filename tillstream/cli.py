@@ -274,6 +274,10 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.folder)
 
 
+def _purposes() -> str:
+    return "\n".join(f"{name}\n    {inspect.getdoc(function)}" for name, function in QUERIES.items())
+
+
 def parse(argv: Sequence[str] | None) -> Namespace:
     parser = argparse.ArgumentParser(prog="tillstream", description=__doc__)
     parser.add_argument("--rows", help="result rows to print", type=int, default=100)
@@ -284,6 +288,8 @@ def parse(argv: Sequence[str] | None) -> Namespace:
         subcommand.set_defaults(handler=handler)
         for name, settings in options:
             subcommand.add_argument(name, **settings)
+    subcommands.choices["query"].epilog = _purposes()
+    subcommands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
     return parser.parse_args(argv)
 
 

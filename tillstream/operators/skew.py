@@ -13,9 +13,9 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import named
+from tillstream.operators.combine import stacked
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})", "min": "least({}, {})"}
 
 
 class Fold(NamedTuple):
@@ -27,6 +27,9 @@ class Fold(NamedTuple):
     def __str__(self) -> str:
         return f"{self.function}({self.of})"
 
+    def over(self, partial_results: str, window: str) -> str:
+        return f"{self.function}({partial_results}) OVER ({window})"
+
 
 def with_preceding(rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[str], **folds: Fold) -> DataFrame:
     """Add to each row aggregates over all rows of its key that come before it.
@@ -36,25 +39,29 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], block: str, order: Sequ
     """
     blocked = rows.selectExpr("*", f"{block} AS _block")
     earlier_blocks = f"{_partition_by(keys)} ORDER BY _block {_EARLIER_ROWS}"
-    carries = {f"_{name}": f"{fold.function}({name}) OVER ({earlier_blocks})" for name, fold in folds.items()}
-    # A key's first block has nothing to carry in. Leaving it out keeps this side tiny when most keys are short.
-    carried = (
+    carries = {name: fold.over(name, earlier_blocks) for name, fold in folds.items()}
+    # All earlier blocks enter a block as one row at its head. A key's first block, often its only one, needs none.
+    heads = (
         _block_summaries(blocked, keys, folds)
-        .select(*keys, "_block", *named(**carries))
-        .where(" OR ".join(f"{name} IS NOT NULL" for name in carries))
+        .select(*keys, "_block", *named(_is_head="true", **carries))
+        .where(" OR ".join(f"{name} IS NOT NULL" for name in folds))
+    )
+    bodies = blocked.select("*", *named(_is_head="false", **{name: fold.of for name, fold in folds.items()}))
+    earlier_rows = f"{_partition_by([*keys, '_block'])} ORDER BY _is_head DESC, {', '.join(order)} {_EARLIER_ROWS}"
+    results = {name: fold.over(name, earlier_rows) for name, fold in folds.items()}
+    return (
+        stacked([bodies, heads])
+        .select(*rows.columns, "_is_head", *named(**results))
+        .where("NOT _is_head")
+        .drop("_is_head")
+        .fillna(0, [name for name, fold in folds.items() if fold.function == "sum"])
     )
-    earlier_rows = f"{_partition_by([*keys, '_block'])} ORDER BY {', '.join(order)} {_EARLIER_ROWS}"
-    results = {
-        name: _COMBINE[fold.function].format(f"{fold} OVER ({earlier_rows})", f"_{name}")
-        for name, fold in folds.items()
-    }
-    return blocked.join(carried, [*keys, "_block"], "left").select(*rows.columns, *named(**results))
 
 
 def with_key_totals(rows: DataFrame, keys: Sequence[str], block: str, **folds: Fold) -> DataFrame:
     """Add to each row aggregates over all rows of its key. ``block`` is any SQL expression that splits a key up."""
     blocked = rows.selectExpr("*", f"{block} AS _block")
-    totals = {name: f"{fold.function}({name}) OVER ({_partition_by(keys)})" for name, fold in folds.items()}
+    totals = {name: fold.over(name, _partition_by(keys)) for name, fold in folds.items()}
     per_block = _block_summaries(blocked, keys, folds).select(*keys, "_block", *named(**totals))
     return blocked.join(per_block, [*keys, "_block"]).select(*rows.columns, *folds)
 

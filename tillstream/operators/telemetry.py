@@ -13,14 +13,15 @@ from tillstream.session import materialize
 
 ALLOWED_LATENESS_SECONDS = 600
 
-# The progress line that a load prints for each batch, and the signs of an error in its console output.
+# The progress line that a load prints for each batch, and the signs of an error in its console output, in lower case.
 _NUMBER = r"(\d{1,15})"
 _PROGRESS_LINE = (
-    rf"(?i)\[progress\]\s+\S+\s+batch={_NUMBER}\s+rows={_NUMBER}\s+in/s={_NUMBER}"
+    rf"\[progress\]\s+\S+\s+batch={_NUMBER}\s+rows={_NUMBER}\s+in/s={_NUMBER}"
     rf"\s+processed/s={_NUMBER}\s+trigger_ms={_NUMBER}(?!\d)"
 )
 _PROGRESS_GROUPS = {"batch": 1, "batch_rows": 2, "processed_rate": 4, "batch_ms": 5}
-_ERROR_LINE = r"(?is)Exception|OutOfMemory|query terminated.*error=(?!none)"
+_ERROR_WORDS = ("exception", "outofmemory")
+_ENDING, _ENDING_ERROR = "query terminated", "error=(?!none)"
 
 # A run of more batches than this is judged without its warm-up, the batches numbered below WARM_FROM_BATCH.
 SHORT_RUN_BATCHES = 4
@@ -53,13 +54,7 @@ def throughput(console_lines: DataFrame) -> DataFrame:
     Whether the warm-up counts is known only once a run's batches are counted. Every figure is therefore taken both
     ways and one is picked at the end, which avoids joining that count back to a long run's lines.
     """
-    numbers = {
-        name: f"try_cast(nullif(regexp_extract(line_text, r'{_PROGRESS_LINE}', {group}), '') AS BIGINT)"
-        for name, group in _PROGRESS_GROUPS.items()
-    }
-    lines = materialize(
-        console_lines.select("run_name", *named(**numbers, is_error=f"line_text RLIKE r'{_ERROR_LINE}'"))
-    )
+    lines = materialize(_read_console(console_lines))
     populations = {"all": "batch_rows > 0", "warm": f"batch_rows > 0 AND batch >= {WARM_FROM_BATCH}"}
 
     sums = {
@@ -100,6 +95,20 @@ def throughput(console_lines: DataFrame) -> DataFrame:
     return runs.join(medians, "run_name", "left").select("run_name", "batches", *figures, "error_lines").fillna(0)
 
 
+def _read_console(console_lines: DataFrame) -> DataFrame:
+    """Each line's progress figures, null if it is no progress line, and whether it ``is_error``."""
+    groups = " ".join(f"${group}" for group in _PROGRESS_GROUPS.values())
+    progress = f"regexp_extract(text, r'{_PROGRESS_LINE}', 0)"
+    ended_badly = f"contains(text, '{_ENDING}') AND substr(text, instr(text, '{_ENDING}')) RLIKE '{_ENDING_ERROR}'"
+    found = named(
+        figures=f"split(regexp_replace({progress}, r'{_PROGRESS_LINE}', '{groups}'), ' ')",
+        is_error=" OR ".join([*(f"contains(text, '{word}')" for word in _ERROR_WORDS), ended_badly]),
+    )
+    numbers = {name: f"try_cast(get(figures, {place}) AS BIGINT)" for place, name in enumerate(_PROGRESS_GROUPS)}
+    lines = console_lines.selectExpr("run_name", "lower(line_text) AS text").select("run_name", *found)
+    return lines.select("run_name", *named(**numbers), "is_error")
+
+
 def reading_rates(samples: DataFrame) -> DataFrame:
     """Each monitor reading with the lag, and the rows per second that entered log and store since the one before."""
     readings = with_preceding(

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import one_of
-from tillstream.operators.dedup import latest_versions
 from tillstream.operators.rollups import IN_SESSION, SESSION_STATE, Rollup
 from tillstream.schemas import FACTS
 from tillstream.session import each_in_parallel, materialize
@@ -39,12 +38,14 @@ def refresh_days(
 
 
 def _refreshed_sessions(store: Store, days: Collection[date], new_facts: DataFrame) -> DataFrame:
-    """The session rollup with every session of the old or new days recomputed from all its facts."""
-    stored, replaced = store.read(FACTS), one_of("event_date", days)
-    new_facts = FACTS.align(new_facts)
-    touched = materialize(
-        stored.where(replaced).unionByName(new_facts).where(IN_SESSION).select("user_session").distinct()
-    )
-    other_days = latest_versions(stored.where(f"NOT {replaced}").join(touched, "user_session", "left_semi"))
-    untouched = store.rollup(SESSION_STATE).join(touched, "user_session", "left_anti")
-    return untouched.unionByName(SESSION_STATE.build(other_days.unionByName(new_facts)))
+    """The session rollup with every session of the old or new days recomputed from all its facts.
+
+    Both joins see one row per session, so an endless session is no hot key. While the touched sessions are few enough
+    to broadcast, Spark moves that filter down to the scan.
+    """
+    replaced, new_facts = one_of("event_date", days), FACTS.align(new_facts)
+    old_and_new = store.read(FACTS).where(replaced).unionByName(new_facts)
+    touched = materialize(old_and_new.where(IN_SESSION).select("user_session").distinct())
+    all_facts = store.current_facts().where(f"NOT {replaced}").unionByName(new_facts)
+    recomputed = SESSION_STATE.build(all_facts).join(touched, "user_session", "left_semi")
+    return store.rollup(SESSION_STATE).join(touched, "user_session", "left_anti").unionByName(recomputed)
