@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from tests.rows import frame, tuples
+from tillstream.concurrency import each_in_parallel
 from tillstream.operators.dedup import latest_versions
 from tillstream.operators.rollups import Rollup
 from tillstream.schemas import FACTS, Table
-from tillstream.session import each_in_parallel, materialize
+from tillstream.scratch import materialize
 from tillstream.sources.files import FileSystem
 from tillstream.sources.store import Store
 

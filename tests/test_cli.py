@@ -1,7 +1,9 @@
 import pytest
 
-from tests.rows import event, write_csv
+from tests.rows import DAY, event, fact, positioned, tuples, write_csv
+from tests.stores import put
 from tillstream import cli
+from tillstream.schemas import FACTS
 
 
 def test_from_dropped_files_to_answers(spark, tmp_path, capsys):
@@ -18,6 +20,14 @@ def test_from_dropped_files_to_answers(spark, tmp_path, capsys):
         assert "12.34" in capsys.readouterr().out
 
 
+def test_a_saved_cart_model_scores_by_itself(spark, bare_store, tmp_path):
+    put(bare_store, FACTS, positioned([fact(0, "cart"), fact(DAY, "cart", user_session="later")]))
+    model, scores = str(tmp_path / "model"), str(tmp_path / "scores")
+    assert cli.main(["train-cart-model", bare_store.root, "2019-10-16", model]) == 0
+    assert cli.main(["score-carts", bare_store.root, model, "2019-10-16", scores]) == 0
+    assert tuples(spark.read.parquet(scores), "user_session", "abandon_probability > 0.5") == [("later", True)]
+
+
 def test_a_ready_made_query_is_printed(spark, shop_folder, capsys):
     assert cli.main(["query", "profile_event_mix", shop_folder]) == 0
     assert "share_pct" in capsys.readouterr().out

@@ -61,7 +61,7 @@ def test_a_small_shop_from_files_to_reports(spark, bare_store, tmp_path):
     def report(name: str) -> list[tuple]:
         return tuples(spark.read.parquet(str(tmp_path / "reports" / name)))
 
-    assert reports.write_reports(bare_store.current_facts(), str(tmp_path / "reports")).count() == 15
+    assert reports.write_reports(bare_store, str(tmp_path / "reports")).count() == 15
     assert report("engagement") == [(15, 15, 5, 1.4, 0.3333, 1.0)]
     assert report("ordered_funnel") == [(9, 4, 2)]
     assert report("bounce_rate") == [(15, 11, 0.7333)]

@@ -12,6 +12,7 @@ from tillstream.schemas import FILE_LOG, INBOX_LINES, POSITION
 from tillstream.session import overridden
 from tillstream.sources import csv_files
 from tillstream.sources.files import FileSystem
+from tillstream.sources.lease import StoreBusyError
 from tillstream.streaming.ingest import DropFolder, run_ingest
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2k"}
@@ -102,6 +103,11 @@ def test_files_are_logged_once_and_put_away(store, drop):
     assert_is_keyed_log(store)
 
 
+def test_a_second_ingest_is_refused_because_it_would_give_out_the_same_offsets(store, drop):
+    with store.ingest_lease.hold(), pytest.raises(StoreBusyError):
+        run_ingest(store, drop)
+
+
 @pytest.mark.parametrize("step", ["/pending/", "/store/ingested_files/", "/finished/"])
 def test_a_stop_loses_and_repeats_nothing(store, drop, step):
     write_csv(Path(drop.inbox, "1.csv"), (event(user_session=str(number)) for number in range(9)))

@@ -77,12 +77,12 @@ def test_the_load_keeps_the_rollups_current(store, log):
 
 def test_a_load_on_an_interval_takes_new_records_and_holds_the_lease(store, log, folder):
     with running_load(store, log, Load(reading=Reading(start="latest"), trigger_seconds=0.1)) as query:
-        assert store.load_running()
+        assert store.load_lease.is_held()
         add_file(folder, records([event(9)], first_offset=5))
         while not data_files(store, LEDGER):
             query.processAllAvailable()
         query.processAllAvailable()
-    assert not store.load_running()
+    assert not store.load_lease.is_held()
     assert tuples(store.read(LEDGER), *COUNTS) == [("0:5-5", 1, 1, 0, 0)]
 
 

@@ -5,7 +5,7 @@ from tests.stores import assert_rollups_match_facts, data_files, put, stopped_be
 from tillstream.jobs import corrections, maintenance
 from tillstream.operators.rollups import DAILY_FUNNEL, SESSION_STATE
 from tillstream.schemas import CHECK_HISTORY, FACTS, LEDGER, QUARANTINE
-from tillstream.sources.store import LoadRunningError
+from tillstream.sources.lease import StoreBusyError
 
 
 def check_result(second: int) -> dict:
@@ -68,7 +68,7 @@ def test_a_reset_waits_for_the_load_and_keeps_only_the_check_history(store):
     put(store, LEDGER, [ledger_entry("0:0-0")])
     put(store, CHECK_HISTORY, [check_result(0)])
     store.files.make_folder(store.checkpoint("load"))
-    with store.loading(), pytest.raises(LoadRunningError):
+    with store.loading(), pytest.raises(StoreBusyError):
         maintenance.reset(store)
     maintenance.reset(store)
     assert (store.read(LEDGER).count(), store.read(CHECK_HISTORY).count()) == (0, 1)

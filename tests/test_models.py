@@ -9,8 +9,8 @@ import pytest
 from tests.compare import database
 from tests.rows import DAY, HOUR, at, fact, facts_frame, only_row, tuples
 from tillstream.models import abandonment, linked_users, purchase_odds, segments
-from tillstream.plans import shared_sql as sql
 from tillstream.plans import shoppers
+from tillstream.plans import shared_sql as sql
 from tillstream.schemas import EVENT_TYPES
 
 
@@ -107,4 +107,4 @@ def test_segments_are_tight_and_hold_the_buyers_nearest_to_them(spark, large_sho
 @pytest.mark.parametrize("prices", [["5"], ["-2", "5"]])
 def test_equal_buyers_share_a_segment(spark, prices):
     facts = facts_frame(spark, (fact(0, "purchase", price, user_id=user) for user, price in enumerate(prices * 3)))
-    assert len(set(tuples(segments.segment_buyers(facts, date(2019, 11, 1)), "spent", "segment"))) == len(prices)
+    assert len(set(tuples(segments.assign(facts, date(2019, 11, 1)), "spent", "segment"))) == len(prices)

@@ -7,7 +7,7 @@ from tests.stores import assert_rollups_match_facts, data_files, put
 from tillstream.jobs import corrections, repair
 from tillstream.operators.rollups import DAILY_FUNNEL, HOURLY_ACTIVITY
 from tillstream.schemas import CHECK_HISTORY, FACTS, LEDGER, LOG
-from tillstream.sources.store import LoadRunningError
+from tillstream.sources.lease import StoreBusyError
 
 WITH_A_REPEAT = [fact(0, "purchase"), fact(0, "purchase", price="4", ingested_at=at(1)), fact(DAY)]
 
@@ -19,7 +19,7 @@ def test_a_rebuild_needs_confirmation_and_during_a_load_force(spark, store):
     with pytest.raises(ValueError, match="must be confirmed"):
         repair.rebuild(store, log)
     with store.loading():
-        with pytest.raises(LoadRunningError):
+        with pytest.raises(StoreBusyError):
             repair.rebuild(store, log, confirm=True)
         outcome = repair.rebuild(store, log, confirm=True, force=True)
     assert ("daily_funnel", 2, 2, 4) in tuples(outcome.rows)

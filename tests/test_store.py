@@ -8,9 +8,10 @@ import pytest
 
 from tests.rows import DAY, START, at, fact, facts_frame, frame, ledger_entry, tuples
 from tests.stores import data_files, stopped_before_moving
-from tillstream import session
+from tillstream import scratch
 from tillstream.schemas import FACTS, LEDGER, STORAGE_KEY
-from tillstream.sources.store import LEASE_SECONDS, LoadRunningError, Store
+from tillstream.sources.lease import LEASE_SECONDS, StoreBusyError
+from tillstream.sources.store import Store
 
 
 def append_facts(store: Store, rows: list[dict], merged: bool = False) -> None:
@@ -86,17 +87,34 @@ def test_attached_rows_are_added_to_but_never_changed(spark, store, tmp_path):
 def test_a_load_excludes_other_writers_until_it_ends_or_its_lease_lapses(spark, store, monkeypatch):
     elsewhere = Store(spark, store.root)
     with store.loading():
-        with pytest.raises(LoadRunningError):
-            elsewhere.change()
+        with pytest.raises(StoreBusyError), elsewhere.change():
+            pass
         with monkeypatch.context() as patch:
             patch.setattr(time, "time", lambda now=time.time(): now + LEASE_SECONDS + 1)
-            assert not elsewhere.load_running()
-    assert not elsewhere.load_running()
+            assert not elsewhere.load_lease.is_held()
+    assert not elsewhere.load_lease.is_held()
+
+
+def test_a_job_that_changes_the_store_excludes_loads_and_other_jobs(store):
+    with store.change():
+        for writer in (store.loading(), store.change(force=True)):
+            with pytest.raises(StoreBusyError, match="running job"), writer:
+                pass
+
+
+def test_a_snapshot_copies_only_days_with_repeats_and_ignores_later_rows(store):
+    append_facts(store, [fact(brand="compact")], merged=True)
+    append_facts(store, [fact(DAY), fact(DAY, brand="corrected")])
+    snapshot = store.snapshot(["brand"])
+    append_facts(store, [fact(1), fact(DAY + 1)])
+    assert tuples(snapshot) == [("compact",), ("corrected",)]
+    (copy,) = {Path(name).parent for name in snapshot.inputFiles() if FACTS.name not in name}
+    assert tuples(store.spark.read.parquet(str(copy))) == [("corrected",)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_spooled_ones_do_not_stay(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    with session.spooled(spark.range(3).coalesce(1)) as rows:
+    with scratch.spooled(spark.range(3).coalesce(1)) as rows:
         (file,) = (Path(name.removeprefix("file:")) for name in rows.inputFiles())
         assert file.is_relative_to(shared)
         assert rows.count() == 3
@@ -106,4 +124,4 @@ def test_scratch_tables_lie_in_the_shared_folder_and_spooled_ones_do_not_stay(sp
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+        scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")

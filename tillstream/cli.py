@@ -10,7 +10,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.jobs import audit, catalog, corrections, experiments, file_loads, maintenance, repair, reports
+from tillstream.jobs import audit, catalog, corrections, experiments, file_loads, maintenance, repair, reports, studies
 from tillstream.jobs.outcome import Outcome
 from tillstream.operators import dashboard, sampling, telemetry
 from tillstream.operators.checks import Thresholds
@@ -239,7 +239,7 @@ def watch(spark: SparkSession, args: Namespace) -> DataFrame:
 @command(STORE, OUTPUT)
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the fifteen analytics reports."""
-    return reports.write_reports(Store(spark, args.store).current_facts(), args.output)
+    return reports.write_reports(Store(spark, args.store), args.output)
 
 
 @command(
@@ -261,6 +261,31 @@ def charts(spark: SparkSession, args: Namespace) -> DataFrame:
     return reports.load_charts(store, filters, dashboard.PAGES[args.page])
 
 
+@command(STORE, option("until", "train on the facts before this time", type=datetime.fromisoformat), OUTPUT)
+def train_cart_model(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Learn cart abandonment, and print how well the model does on later sessions."""
+    studies.train_cart_model(Store(spark, args.store).read(FACTS), args.until, args.output)
+    return spark.read.parquet(f"{args.output}/quality")
+
+
+@command(
+    STORE,
+    option("model", "the folder that train-cart-model wrote"),
+    option("since", "score the sessions that first cart from this time on", type=datetime.fromisoformat),
+    OUTPUT,
+)
+def score_carts(spark: SparkSession, args: Namespace) -> None:
+    """Write each recent cart's probability of being abandoned."""
+    studies.score_carts(Store(spark, args.store).read(FACTS), args.since, args.model).write.parquet(args.output)
+
+
+@command(STORE, option("as_of", "the day to measure recency from", type=date.fromisoformat), OUTPUT)
+def segment_buyers(spark: SparkSession, args: Namespace) -> None:
+    """Write five buyer segments, and each buyer's place in them."""
+    buyers = studies.segment_buyers(Store(spark, args.store).current_facts(), args.as_of, args.output)
+    buyers.write.parquet(f"{args.output}/buyers")
+
+
 @command(STORE, option("statement", "Spark SQL"))
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Query the store's tables, rollups and KPI views by name."""

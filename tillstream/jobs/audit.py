@@ -11,7 +11,7 @@ from tillstream.operators.combine import side_by_side
 from tillstream.operators.reconcile import Tolerance
 from tillstream.operators.rollups import DAILY_FUNNEL, RollupRows
 from tillstream.schemas import CHECK_HISTORY, FACTS, LEDGER, QUARANTINE
-from tillstream.session import pin
+from tillstream.scratch import pin
 from tillstream.sources.store import LOADED_TABLES, ROLLUP_TABLES, Store
 
 REQUIRED_TABLES = (*LOADED_TABLES, *ROLLUP_TABLES, CHECK_HISTORY)
@@ -74,7 +74,7 @@ def health(store: Store, log: DataFrame, strict: bool = False, load_running: boo
     Lag, or a change that is committed but not yet in place, is fine while a load runs. Whether one does is read from
     its lease unless ``load_running`` says. With ``strict`` every warning is a failure.
     """
-    idle = not (store.load_running() if load_running is None else load_running)
+    idle = not (store.load_lease.is_held() if load_running is None else load_running)
     lag = Check(
         "lag_rows",
         "health",

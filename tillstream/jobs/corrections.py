@@ -7,12 +7,13 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
+from tillstream.concurrency import in_parallel
 from tillstream.functions.sql import literal, one_of
-from tillstream.operators.dedup import TIME_FIRST_KEY, first_per_key, first_sent, latest_versions
+from tillstream.operators.dedup import TIME_FIRST_KEY, first_per_key, first_sent
 from tillstream.operators.drilldown import days_of
 from tillstream.operators.scoring import essentials, rejects, score_fields, score_records, stamped, valid_events
 from tillstream.schemas import EVENT_COLUMNS, FACTS, LEDGER, POSITION, QUARANTINE, STORAGE_KEY
-from tillstream.session import in_parallel, materialize, spooled
+from tillstream.scratch import materialize, spooled
 from tillstream.sources.rollup_writes import add_to_rollups, refresh_days
 from tillstream.sources.store import Store
 
@@ -56,7 +57,7 @@ def upsert(store: Store, records: DataFrame) -> DataFrame:
             store.spark, [lambda: days_of(events), lambda: change.append(QUARANTINE, rejects(scored, now))]
         )
         touched = one_of("event_date", days)
-        target = latest_versions(store.read(FACTS).where(touched))
+        target = store.current_facts().where(touched)
         merged = materialize(_merge(target, stamped(first_sent(events), now)))
         if days:
             change.replace_partitions(FACTS, days, merged, merged=True)

@@ -9,12 +9,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from tillstream.concurrency import each_in_parallel
 from tillstream.functions.sql import literal, named
 from tillstream.operators import drilldown, ledger
 from tillstream.operators.combine import side_by_side
 from tillstream.operators.workload import Focus, drill_downs
 from tillstream.schemas import FACTS, LEDGER, MONITOR_SAMPLES, STORAGE_KEY
-from tillstream.session import each_in_parallel, local_rows
+from tillstream.scratch import local_rows
 from tillstream.sources.log import Log, Reading, in_batches
 from tillstream.sources.store import Store
 from tillstream.streaming.load import Load, running_load

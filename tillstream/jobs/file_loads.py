@@ -4,9 +4,11 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import reduce
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.concurrency import each_in_parallel, in_parallel
 from tillstream.functions.sql import literal, named
 from tillstream.jobs.audit import rollup_results
 from tillstream.jobs.maintenance import reset
@@ -18,7 +20,7 @@ from tillstream.operators.reconcile import reconcile
 from tillstream.operators.scoring import essentials, score_records
 from tillstream.operators.skew import Fold, with_preceding
 from tillstream.schemas import FACTS, FILE_LOG, LEDGER, SOURCE_FIELDS
-from tillstream.session import each_in_parallel, in_parallel, local_rows, materialize, spooled, unique_name, written
+from tillstream.scratch import local_rows, materialize, spooled, write_and_read
 from tillstream.sources import csv_files
 from tillstream.sources.files import FileSystem
 from tillstream.sources.store import LOG_LANE, Store
@@ -54,7 +56,7 @@ def load_files(store: Store, data_folder: str, names: Sequence[str] | None = Non
     side by side in one pass rather than one after another. Returns one row per file.
     """
     paths = source_paths(store.spark, data_folder, names)
-    drop = DropFolder(f"{store.root}/_submitted/{unique_name()}")
+    drop = DropFolder(f"{store.root}/_submitted/{uuid4().hex}")
     with store.loading():
         store.lane(LOG_LANE).finish_pending()
         starts = next_offsets(store)
@@ -128,8 +130,8 @@ def run_from_files(store: Store, paths: Sequence[str]) -> DataFrame:
     """
     reset(store, with_log=True)
     store.create()
-    with store.loading():
-        append_files(store, csv_files.read_lines(store.spark, paths), name=unique_name())
+    with store.ingest_lease.hold(), store.loading():
+        append_files(store, csv_files.read_lines(store.spark, paths), name=uuid4().hex)
         scored = essentials(score_records(store.read(FILE_LOG)), *FILE_ORDER)
         StoreSink(store, order=FILE_ORDER)(scored, batch_id=0)
     rollups, stored, current = in_parallel(store.spark, [store.rollups, lambda: store.read(FACTS), store.current_facts])
@@ -158,7 +160,7 @@ def profile_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
     """
 
     def write(profile: Callable[..., DataFrame]) -> DataFrame:
-        return written(profile(records, "file_name"), f"{folder}/{profile.__name__}")
+        return write_and_read(profile(records, "file_name"), f"{folder}/{profile.__name__}")
 
     with csv_files.parsed(csv_files.read_lines(spark, [path])) as (_, records):
         reports = each_in_parallel(spark, write, profiling.PROFILES)

@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from tillstream.concurrency import each_in_parallel, in_parallel
 from tillstream.functions.numbers import money_total, total
 from tillstream.functions.sql import literal, named, one_of
 from tillstream.jobs.outcome import Outcome, conclude
@@ -14,16 +15,8 @@ from tillstream.operators.combine import side_by_side, stacked
 from tillstream.operators.dedup import latest_versions
 from tillstream.operators.rollups import REVENUE, Rollup
 from tillstream.schemas import CHECK_HISTORY, DRY_RUN_REPORTS, FACTS, HOURLY_FUNNEL, LEDGER, QUARANTINE, Table
-from tillstream.session import each_in_parallel, in_parallel, pin
-from tillstream.sources.store import (
-    CHART_CACHE,
-    CHECKPOINTS,
-    LOADED_TABLES,
-    LOG_LANE,
-    LOG_TABLES,
-    ROLLUP_TABLES,
-    Store,
-)
+from tillstream.scratch import pin
+from tillstream.sources.store import CHART_CACHE, CHECKPOINTS, LOADED_TABLES, LOG_LANE, LOG_TABLES, ROLLUP_TABLES, Store
 from tillstream.sources.tables import read_table
 
 # How long rows are kept, judged by the column that the table is split by. Other tables keep everything.
@@ -110,7 +103,7 @@ def expire(store: Store, table: Table, before: datetime) -> int:
         rows = read_table(store.spark, table, store.path(table))
         months = dict(rows.where(expired).groupBy("month").count().collect())
         if f"{datetime.now(UTC):%Y-%m}" in months:
-            store.require_no_load()
+            store.load_lease.require_free()
         if months:
             change.replace_partitions(table, months, rows.where(f"{one_of('month', months)} AND NOT {expired}"))
     return sum(months.values())
@@ -187,6 +180,8 @@ def reset(store: Store, with_log: bool = False) -> None:
 
     The tables keep their declared schemas, and what they held stays under ``_replaced``.
     """
+    if with_log:
+        store.ingest_lease.require_free()
     stream_outputs = (HOURLY_FUNNEL.name, DRY_RUN_REPORTS.name)
     tables = (*LOADED_TABLES, *ROLLUP_TABLES, *(LOG_TABLES if with_log else ()))
     with store.change() as change:

@@ -4,13 +4,14 @@ import logging
 import warnings
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from tillstream.concurrency import in_parallel
 from tillstream.functions.sql import literal
 from tillstream.operators.checks import FAIL
 from tillstream.schemas import CHECK_HISTORY
-from tillstream.session import in_parallel, unique_name
 from tillstream.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -58,7 +59,7 @@ def conclude(store: Store, job: str, rows: DataFrame, checks: DataFrame, run_id:
 def record(store: Store, job: str, checks: DataFrame, run_id: str | None = None) -> None:
     """Append check results to the history. Failing to do so must not mask the verdict, so it only warns."""
     now = datetime.now(UTC)
-    run_id = run_id or f"{now:%Y%m%dT%H%M%S}-{unique_name()[:8]}"
+    run_id = run_id or f"{now:%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
     entries = checks.selectExpr(
         "*", f"{literal(now)} AS checked_at", f"{literal(job)} AS dag_id", f"{literal(run_id)} AS run_id"
     )

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from tillstream.concurrency import each_in_parallel
 from tillstream.functions.numbers import MONEY, money_total, total
 from tillstream.functions.sql import named, one_of
 from tillstream.jobs.audit import ledger_results, rollup_results
@@ -22,7 +23,7 @@ from tillstream.operators.rollups import (
     inputs_of,
 )
 from tillstream.schemas import FACTS
-from tillstream.session import each_in_parallel, materialize, pin
+from tillstream.scratch import materialize, pin
 from tillstream.sources.rollup_writes import refresh_days, replace_rollups
 from tillstream.sources.store import Store
 
@@ -40,7 +41,7 @@ def rebuild(store: Store, log: DataFrame, confirm: bool = False, force: bool = F
     if compact:
         compact_facts(store)
     with store.change(force) as change:
-        facts = materialize(store.current_facts().select(*inputs_of(ROLLUPS)))
+        facts = store.snapshot(inputs_of(ROLLUPS))
         replace_rollups(change, ROLLUPS, facts)
     rollups = store.rollups()
     results = pin(rollup_results(rollups, facts, facts).unionByName(ledger_results(store, log)))
@@ -80,7 +81,7 @@ def repair_drift(store: Store) -> DataFrame:
             drifted = one_of("event_date", days)
             change.replace_partitions(DAILY_FUNNEL.table, days, truth.where(drifted), merged=True)
             if others := [rollup for rollup in store.kept_rollups() if rollup is not DAILY_FUNNEL]:
-                refresh_days(change, store, others, days, materialize(facts.where(drifted)))
+                refresh_days(change, store, others, days, materialize(facts.where(drifted).select(*inputs_of(others))))
     if days and not daily_drift(store.read(DAILY_FUNNEL.table), truth).where("drifted").isEmpty():
         raise RuntimeError("the daily funnel still drifts after the repair; is something else writing to it?")
     return drift.withColumnRenamed("drifted", "repaired")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillstream.concurrency import each_in_parallel
 from tillstream.functions.numbers import money_total
 from tillstream.functions.sql import literal, named
 from tillstream.jobs import catalog
@@ -23,25 +24,25 @@ from tillstream.operators.rollups import (
     inputs_of,
 )
 from tillstream.schemas import CHART_DATA
-from tillstream.session import each_in_parallel, materialize, written
+from tillstream.scratch import materialize, write_and_read
 from tillstream.sources.store import CHART_CACHE, Store
 from tillstream.sources.tables import read_table, write_table
 
 CHART_CACHE_SECONDS = 600
 
 
-def write_reports(current_facts: DataFrame, folder: str) -> DataFrame:
+def write_reports(store: Store, folder: str) -> DataFrame:
     """Write the fifteen reports to a new folder, and return each one's row count and control total as read back.
 
     All come from one snapshot of the facts, rolled up afresh, so they agree with each other even while a load runs.
-    The snapshot, its rollups and the KPI views stay queryable by name.
+    The facts, those rollups and the KPI views stay queryable by name.
     """
-    spark = current_facts.sparkSession
-    facts = materialize(current_facts.select("event_hour", *inputs_of(ROLLUPS)))
+    spark = store.spark
+    facts = store.snapshot(["event_hour", *inputs_of(ROLLUPS)])
     rollups = build_all(facts)
     shared = (DAILY_FUNNEL, HOURLY_ACTIVITY, SESSION_STATE)
     rollups |= each_in_parallel(spark, lambda rollup: materialize(rollups[rollup]), shared)
-    views = catalog.register(current_facts, rollups)
+    views = catalog.register(store.current_facts(), rollups)
     buyers = revenue.buyer_totals(facts)
     # Each report with the column whose sum is its control total.
     reports = {
@@ -65,7 +66,7 @@ def write_reports(current_facts: DataFrame, folder: str) -> DataFrame:
     def write(name: str) -> DataFrame:
         rows, control = reports[name]
         totals = named(report_name=literal(name), row_count="count(*)", control_total=money_total(control))
-        return written(rows, f"{folder}/{name}").agg(*totals)
+        return write_and_read(rows, f"{folder}/{name}").agg(*totals)
 
     return stacked(each_in_parallel(spark, write, reports).values())
 

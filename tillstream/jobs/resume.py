@@ -9,7 +9,7 @@ from tillstream.functions.sql import literal, named
 from tillstream.operators.combine import stacked
 from tillstream.operators.scoring import valid_events
 from tillstream.schemas import FACTS, IDENTITY
-from tillstream.session import scratch_folder
+from tillstream.scratch import scratch_folder
 from tillstream.sources.log import Log, Reading
 from tillstream.sources.store import Store
 from tillstream.streaming.load import Load, run_load

@@ -14,7 +14,7 @@ from tillstream.operators.dedup import latest_versions
 from tillstream.operators.rollups import IN_SESSION, PURCHASE
 from tillstream.operators.scoring import UNKNOWN
 from tillstream.operators.skew import Fold, with_key_totals
-from tillstream.session import local_rows
+from tillstream.scratch import local_rows
 
 _CARTED_PRICE = "greatest(max(IF(event_type = 'cart', price, NULL)), 0)"
 # Aggregates over a session's facts up to its first cart.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import named
 from tillstream.operators.rollups import IN_SESSION
-from tillstream.session import materialize
+from tillstream.scratch import materialize
 
 
 def user_groups(facts: DataFrame) -> DataFrame:

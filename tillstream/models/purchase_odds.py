@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.concurrency import in_parallel
 from tillstream.functions.clock import HOUR, time_slice
 from tillstream.functions.sql import named, one_of
 from tillstream.operators.combine import stacked
 from tillstream.operators.rollups import IN_SESSION
 from tillstream.operators.skew import Fold, with_preceding
 from tillstream.schemas import EVENT_TYPES, POSITION
-from tillstream.session import in_parallel, materialize
+from tillstream.scratch import materialize
 
 # Up to this many states the equations are solved directly, in a matrix of at most 32 MB; beyond it Spark iterates.
 MAX_DIRECT_STATES = 2_000

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.sql import literal, named
 from tillstream.operators.revenue import buyer_totals
-from tillstream.session import materialize
+from tillstream.scratch import materialize
 
 MEASURES = ("recency_days", "purchases", "spent")
 COORDINATES = tuple(f"{measure}_score" for measure in MEASURES)
 
 
-def segment_buyers(facts: DataFrame, as_of: date, segments: int = 5, seed: int = 1) -> DataFrame:
+def assign(facts: DataFrame, as_of: date, segments: int = 5, seed: int = 1) -> DataFrame:
     """One row per buyer of the current facts: the `MEASURES`, the buyer's point (`COORDINATES`) and its ``segment``.
 
     A coordinate is the logarithm of one plus the measure, standardized over all buyers, so that neither a few very

@@ -9,7 +9,7 @@ from tillstream.operators.ledger import OFFSET_BLOCK
 from tillstream.operators.scoring import accepted
 from tillstream.operators.skew import Fold, magnitude_block, middle_values, with_preceding
 from tillstream.schemas import POSITION
-from tillstream.session import materialize
+from tillstream.scratch import materialize
 
 ALLOWED_LATENESS_SECONDS = 600
 

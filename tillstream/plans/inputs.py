@@ -5,11 +5,12 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.concurrency import each_in_parallel
 from tillstream.operators.dedup import current_keys, latest_versions
 from tillstream.operators.rollups import SESSION_STATE, Rollup, event_measures, sale_measures
 from tillstream.operators.scoring import score_records
 from tillstream.schemas import FACTS, INBOX_LINES, LOG, POSITION, Table
-from tillstream.session import each_in_parallel, scratch_folder
+from tillstream.scratch import scratch_folder
 from tillstream.sources.csv_files import write_files
 from tillstream.sources.log import FileLog, Reading
 from tillstream.sources.rollup_writes import replace_rollups

@@ -11,7 +11,7 @@ from tillstream.operators.scoring import parse_payloads, score_records, valid_ev
 from tillstream.plans import conversion, inputs, records
 from tillstream.plans import shared_sql as sql
 from tillstream.schemas import FACTS, FILE_LOG, HOURLY_FUNNEL, LOG, POSITION, SOURCE_FIELDS
-from tillstream.session import scratch_folder
+from tillstream.scratch import scratch_folder
 from tillstream.sources.store import LOADED_TABLES, LOG_TABLES, STANDARD_TABLES, Store
 from tillstream.sources.tables import stream_table
 from tillstream.streaming import windows

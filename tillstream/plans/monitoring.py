@@ -10,7 +10,7 @@ from tillstream.operators.workload import Focus
 from tillstream.plans import inputs
 from tillstream.plans import shared_sql as sql
 from tillstream.schemas import FACTS, JOB_LOG_LINES, LEDGER, LOG, MONITOR_SAMPLES, QUARANTINE, STREAM_PROGRESS
-from tillstream.session import scratch_folder
+from tillstream.scratch import scratch_folder
 from tillstream.sources.log import in_batches
 from tillstream.sources.store import LOADED_TABLES
 from tillstream.streaming.load import Load, run_load

@@ -7,7 +7,7 @@ from tillstream.operators import profiling, sampling
 from tillstream.plans import inputs
 from tillstream.plans import shared_sql as sql
 from tillstream.schemas import EXPORT_ROWS, IDENTITY
-from tillstream.session import materialize, scratch_folder
+from tillstream.scratch import materialize, scratch_folder
 
 _TIME = sql.time_of("trim(event_time, ' ')", r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?(Z| UTC)?")
 _PRICE = f"CASE WHEN regexp_full_match(price, '{sql.NUMBER_PATTERN}|NaN|-?Infinity') THEN try_cast(price AS DOUBLE) END"

@@ -10,7 +10,8 @@ from tillstream.operators.dashboard import BEHAVIOR_CHARTS, OVERVIEW_CHARTS, Cha
 from tillstream.operators.rollups import SESSION_STATE, inputs_of
 from tillstream.plans import activity, conversion, inputs, sales
 from tillstream.plans import shared_sql as sql
-from tillstream.session import materialize, scratch_folder
+from tillstream.schemas import FACTS
+from tillstream.scratch import materialize, scratch_folder
 
 CARD_FILTERS = Filters(
     inputs.FIRST_DAY,
@@ -49,7 +50,7 @@ ANALYTICS_REPORT_RUN_SQL = "\nUNION ALL ".join(
 
 def analytics_report_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all fifteen reports from one state of the facts; one row per report with its control total."""
-    return reports.write_reports(inputs.facts(spark, sf_dir), scratch_folder(spark, "reports"))
+    return reports.write_reports(inputs.scratch_store(spark, sf_dir, attach=[FACTS]), scratch_folder(spark, "reports"))
 
 
 def _charts(spark: SparkSession, sf_dir: str, charts: tuple[Chart, ...], filters: Filters) -> DataFrame:

@@ -17,7 +17,7 @@ from tillstream.operators.uniques import DAILY_SKETCHES
 from tillstream.plans import inputs
 from tillstream.plans import shared_sql as sql
 from tillstream.schemas import FACTS
-from tillstream.session import materialize
+from tillstream.scratch import materialize
 
 
 def _written(spark: SparkSession, sf_dir: str, rollup: Rollup) -> DataFrame:

@@ -4,10 +4,11 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.models import abandonment, linked_users, purchase_odds, segments
+from tillstream.jobs import studies
+from tillstream.models import linked_users, purchase_odds
 from tillstream.plans import inputs
 from tillstream.schemas import FACTS
-from tillstream.session import materialize, scratch_folder
+from tillstream.scratch import scratch_folder
 
 TRAINING_ENDS = datetime(2019, 10, 22, tzinfo=UTC)
 
@@ -36,16 +37,9 @@ def purchase_reach_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cart_abandonment_model(spark: SparkSession, sf_dir: str, training_ends: datetime = TRAINING_ENDS) -> DataFrame:
     """Learn abandonment from earlier sessions and score later ones at their first cart. Model and quality are saved."""
-    folder = scratch_folder(spark, "abandonment")
-    carts = materialize(abandonment.examples(inputs.read(spark, sf_dir, FACTS)))
-    abandonment.train(carts, training_ends, f"{folder}/model")
-    scores = abandonment.score(carts, training_ends, f"{folder}/model")
-    abandonment.quality(scores).write.parquet(f"{folder}/quality")
-    return scores
+    return studies.train_cart_model(inputs.read(spark, sf_dir, FACTS), training_ends, scratch_folder(spark, "carts"))
 
 
 def buyer_segments(spark: SparkSession, sf_dir: str, as_of: date = inputs.AS_OF.date()) -> DataFrame:
     """Each buyer's recency, purchases, spend and one of five segments. The segments' sizes and centres are saved."""
-    buyers = segments.segment_buyers(inputs.facts(spark, sf_dir), as_of)
-    segments.describe(buyers).write.parquet(f"{scratch_folder(spark, 'segments')}/segments")
-    return buyers.drop(*segments.COORDINATES)
+    return studies.segment_buyers(inputs.facts(spark, sf_dir), as_of, scratch_folder(spark, "segments"))

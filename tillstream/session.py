@@ -1,20 +1,9 @@
-"""The Spark session, its shared scratch space, and ways to reuse or overlap work within it."""
+"""The Spark session and its settings."""
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
-from typing import Any
 
-import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from tillstream.sources.files import FileSystem
+from pyspark.sql import SparkSession
 
 # The library gives the same results in any session; these settings only make it faster.
 TUNING = {
@@ -29,7 +18,6 @@ TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
-MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -38,63 +26,9 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder that every executor can reach, below ``spark.checkpoint.dir``. It lasts as long as the JVM."""
-    shared = _shared_folder(spark)
-    return FileSystem(spark, shared).folder_until_exit(shared, label)
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
-    return context.getCheckpointDir()
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table and read them from there.
-
-    This cuts lineage in a way that outlives any executor, lets later steps read only the columns they need, and
-    tells the planner the rows' true size.
-    """
-    return written(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
-
-
-@contextmanager
-def spooled(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` rows that are needed only within the block, such as a micro-batch.
-
-    That takes half the time of caching them, and none of the executors' memory.
-    """
-    shared = _shared_folder(rows.sparkSession)
-    with FileSystem(rows.sparkSession, shared).temporary_folder(shared) as folder:
-        yield written(rows, f"{folder}/rows")
-
-
-def written(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows to a new folder as they are, and read them from there."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def pin(summary: DataFrame) -> DataFrame:
-    """Compute a summary now and hold it in memory. Only for results of a known small size, such as check results."""
-    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
-
-
-def local_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:
-    """A few Python rows as a DataFrame. Going through Arrow spares starting Python workers for them."""
-    schema = StructType.fromDDL(ddl)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema).coalesce(1)
-
-
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings within the block. Of blocks that overlap, only the one that changed it restores one."""
+    """Change session settings within the block. A block restores only what it changed itself, so blocks may overlap."""
     earlier = {key: found for key, value in settings.items() if (found := spark.conf.get(key)) != value}
     try:
         for key in earlier:
@@ -103,20 +37,3 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for key, value in earlier.items():
             spark.conf.set(key, value)
-
-
-def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent actions at the same time, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
-
-
-def each_in_parallel[K, T](spark: SparkSession, action: Callable[[K], T], items: Iterable[K]) -> dict[K, T]:
-    """The action's result for each item, computed `in_parallel`."""
-    items = list(items)
-    return dict(zip(items, in_parallel(spark, (partial(action, item) for item in items)), strict=True))
-
-
-def unique_name() -> str:
-    return uuid.uuid4().hex

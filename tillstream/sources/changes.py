@@ -11,11 +11,11 @@ import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.schemas import Table
-from tillstream.session import unique_name
 from tillstream.sources.files import FileSystem
 from tillstream.sources.tables import read_table, write_table
 
@@ -35,7 +35,7 @@ class Change:
         self._files = files
         self._staging = staging
         self._append_only = append_only
-        self._merged_prefix = f"{MERGED_PREFIX}{unique_name()}"
+        self._merged_prefix = f"{MERGED_PREFIX}{uuid4().hex}"
 
     def append(self, table: Table, rows: DataFrame, merged: bool = False) -> None:
         self._write(table, rows, merged)
@@ -92,7 +92,7 @@ class Lane:
     def change(self, name: str | None = None) -> Iterator[Change]:
         """A new change, committed if the block ends without an error. Read what it depends on inside the block."""
         self.finish_pending()
-        name = name or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{unique_name()}"
+        name = name or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex}"
         pending = f"{self._folder}/pending/{name}"
         with self._files.temporary_folder(self._folder, keep_if=lambda: self._files.exists(pending)) as staging:
             change = Change(self._spark, self._files, staging, self._append_only)

@@ -16,10 +16,12 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.concurrency import each_in_parallel
 from tillstream.functions.sql import named
 from tillstream.functions.text import matches
 from tillstream.schemas import SOURCE_COLUMNS, SOURCE_FIELDS, ddl
-from tillstream.session import each_in_parallel, materialize, overridden, spooled
+from tillstream.scratch import materialize, spooled
+from tillstream.session import overridden
 from tillstream.sources.files import FileSystem
 from tillstream.sources.tables import exactly, file_stream_options
 

@@ -5,10 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillstream.concurrency import each_in_parallel
 from tillstream.functions.sql import one_of
+from tillstream.operators.combine import stacked
 from tillstream.operators.rollups import IN_SESSION, SESSION_STATE, Rollup
 from tillstream.schemas import FACTS
-from tillstream.session import each_in_parallel, materialize
+from tillstream.scratch import materialize
 from tillstream.sources.changes import Change
 from tillstream.sources.store import Store
 
@@ -43,9 +45,9 @@ def _refreshed_sessions(store: Store, days: Collection[date], new_facts: DataFra
     Both joins see one row per session, so an endless session is no hot key. While the touched sessions are few enough
     to broadcast, Spark moves that filter down to the scan.
     """
-    replaced, new_facts = one_of("event_date", days), FACTS.align(new_facts)
-    old_and_new = store.read(FACTS).where(replaced).unionByName(new_facts)
+    replaced = one_of("event_date", days)
+    old_and_new = stacked([store.read(FACTS).where(replaced), new_facts])
     touched = materialize(old_and_new.where(IN_SESSION).select("user_session").distinct())
-    all_facts = store.current_facts().where(f"NOT {replaced}").unionByName(new_facts)
+    all_facts = stacked([store.current_facts().where(f"NOT {replaced}"), new_facts])
     recomputed = SESSION_STATE.build(all_facts).join(touched, "user_session", "left_semi")
     return store.rollup(SESSION_STATE).join(touched, "user_session", "left_anti").unionByName(recomputed)

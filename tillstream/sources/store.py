@@ -1,23 +1,23 @@
 """The store: a folder of plain Parquet tables (facts, quarantine, ledger, rollups, check history)."""
 
-import threading
-import time
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.concurrency import each_in_parallel
 from tillstream.functions.sql import one_of
 from tillstream.operators.combine import stacked
 from tillstream.operators.dedup import latest_versions
 from tillstream.operators.rollups import ROLLUPS, Rollup, RollupRows
 from tillstream.schemas import CHECK_HISTORY, FACTS, FILE_LOG, INGESTED_FILES, LEDGER, QUARANTINE, Table
-from tillstream.session import each_in_parallel
+from tillstream.scratch import materialize
 from tillstream.sources.changes import MERGED_PREFIX, Change, Lane
 from tillstream.sources.files import FileSystem
+from tillstream.sources.lease import Lease
 from tillstream.sources.tables import read_table
 
 LOG_TABLES = (FILE_LOG, INGESTED_FILES)
@@ -28,12 +28,6 @@ STANDARD_TABLES = (*LOG_TABLES, *LOADED_TABLES, *ROLLUP_TABLES, CHECK_HISTORY)
 # The lane of everything that changes facts, quarantine, ledger or rollups, and that of file ingestion.
 EVENTS_LANE, LOG_LANE = "events", "log"
 CHECKPOINTS, CHART_CACHE = "_checkpoints", "_chart_cache"
-# A load counts as running until this long after its last sign of life.
-LEASE_SECONDS = 120
-
-
-class LoadRunningError(RuntimeError):
-    """A job would rewrite tables to which a load is appending."""
 
 
 class Store:
@@ -47,7 +41,9 @@ class Store:
         self.root = root.rstrip("/")
         self.files = FileSystem(spark, self.root)
         self._attached = {table.name: path for table, path in (attached or {}).items()}
-        self._lease = f"{self.root}/_load_lease"
+        self.ingest_lease = self._lease("ingest")
+        self.load_lease = self._lease("load")
+        self.job_lease = self._lease("job")
 
     def create(self, tables: Iterable[Table] = STANDARD_TABLES) -> "Store":
         """Add those of the tables that the store lacks, empty."""
@@ -84,6 +80,13 @@ class Store:
         """The facts with repeated keys collapsed. Days that are already compact are read without a shuffle."""
         return self._read_merged(FACTS, latest_versions)
 
+    def snapshot(self, columns: Sequence[str]) -> DataFrame:
+        """Some columns of the current facts as they are now, for a job that reads them many times.
+
+        Days that may hold repeats are deduplicated once, into scratch space. Compact days are read in place.
+        """
+        return self._read_merged(FACTS, lambda rows: materialize(latest_versions(rows).select(*columns)), columns)
+
     def rollup(self, rollup: Rollup) -> DataFrame:
         """A rollup with one row per value of its grain."""
         return self._read_merged(rollup.table, rollup.merge)
@@ -102,63 +105,43 @@ class Store:
     def lane(self, name: str = EVENTS_LANE) -> Lane:
         return Lane(self.spark, self.files, self.root, name, append_only=self._attached)
 
-    def change(self, force: bool = False) -> AbstractContextManager[Change]:
-        """A change to facts, quarantine, ledger or rollups by anything but the load, which must not be running."""
+    @contextmanager
+    def change(self, force: bool = False) -> Iterator[Change]:
+        """A job's change to facts, quarantine, ledger or rollups. No other job may be changing them, nor a load."""
         if not force:
-            self.require_no_load()
-        return self.lane().change()
-
-    def append(self, table: Table, rows: DataFrame, lane: str | None = None) -> None:
-        """Add rows to a table that stands by itself, such as the check history."""
-        with self.lane(lane or table.name).change() as change:
-            change.append(table, rows)
-
-    def load_running(self) -> bool:
-        """Whether a load, in this application or another, holds the lease."""
-        if not self.files.exists(self._lease):
-            return False
-        expires = self.files.read_text(self._lease)
-        return not expires or float(expires) > time.time()
+            self.load_lease.require_free()
+        with self.job_lease.hold(), self.lane().change() as change:
+            yield change
 
     @contextmanager
     def loading(self) -> Iterator[None]:
-        """Hold the load's lease within the block. After a crash it lapses, and the next holder finishes up."""
-        self.require_no_load()
-        ended = threading.Event()
-
-        def renew() -> None:
-            self.files.write_text(self._lease, str(time.time() + LEASE_SECONDS))
-
-        def keep_renewing() -> None:
-            while not ended.wait(LEASE_SECONDS / 4):
-                renew()
-
-        renew()
-        renewer = threading.Thread(target=keep_renewing, daemon=True)
-        renewer.start()
-        try:
+        """Be the store's one load within the block, after finishing whatever a crashed writer left half done."""
+        self.job_lease.require_free()
+        with self.load_lease.hold():
             self.lane().finish_pending()
             yield
-        finally:
-            ended.set()
-            renewer.join()
-            self.files.write_text(self._lease, "0")
 
-    def require_no_load(self) -> None:
-        if self.load_running():
-            raise LoadRunningError(f"a load is writing to {self.root}; stop it first")
+    def append(self, table: Table, rows: DataFrame, lane: str | None = None) -> None:
+        """Add rows to a table that stands by itself, such as the check history."""
+        with self.lane(lane or table.name).change() as change:
+            change.append(table, rows)
+
+    def _lease(self, holder: str) -> Lease:
+        return Lease(self.files, f"{self.root}/_{holder}_lease", holder)
 
-    def _read_merged(self, table: Table, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _read_merged(
+        self, table: Table, merge: Callable[[DataFrame], DataFrame], columns: Sequence[str] = ("*",)
+    ) -> DataFrame:
         rows = self.read(table)
         if table.name in self._attached:
             return merge(rows)
         folders = _unmerged_folders(rows)
         if not folders:
-            return rows
+            return rows.select(*columns)
         if not table.split_by_day:
             return merge(rows)
         unmerged = one_of("event_date", _days(folders))
-        return rows.where(f"NOT {unmerged}").unionByName(merge(rows.where(unmerged)))
+        return rows.where(f"NOT {unmerged}").select(*columns).unionByName(merge(rows.where(unmerged)))
 
 
 def _unmerged_folders(rows: DataFrame) -> list[str]:

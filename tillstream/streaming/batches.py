@@ -2,12 +2,11 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.session import unique_name
-
 BatchSink = Callable[[DataFrame, int], None]
 
 # As a trigger: take what is waiting now, then stop.
@@ -16,7 +15,7 @@ DRAIN = None
 
 def run_name(stream: str) -> str:
     """A query name for one run of a stream. Spark refuses two running queries of one name, even on different stores."""
-    return f"{stream}.{unique_name()[:8]}"
+    return f"{stream}.{uuid4().hex[:8]}"
 
 
 def start_stream(

@@ -9,11 +9,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from tillstream.concurrency import each_in_parallel
 from tillstream.functions.sql import literal, named
 from tillstream.operators.ledger import batch_signatures, signed_end_offsets
 from tillstream.operators.skew import Fold, with_preceding
 from tillstream.schemas import FILE_LOG, INGESTED_FILES, SOURCE_FIELDS
-from tillstream.session import each_in_parallel, overridden
+from tillstream.session import overridden
 from tillstream.sources import csv_files
 from tillstream.sources.files import FileSystem
 from tillstream.sources.store import LOG_LANE, Store
@@ -66,7 +67,7 @@ def run_ingest(
 
     FileSystem(store.spark, drop.root).make_folder(drop.inbox)
     lines = csv_files.stream_lines(store.spark, drop.inbox, files_per_batch)
-    with overridden(store.spark, csv_files.SPLIT_SETTINGS):
+    with store.ingest_lease.hold(), overridden(store.spark, csv_files.SPLIT_SETTINGS):
         query = start_stream(lines, ingest, run_name("csv_ingest"), drop.checkpoint, trigger_seconds)
         with stopping(query):
             query.awaitTermination()

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
 from tillstream.schemas import STREAM_PROGRESS
-from tillstream.session import local_rows
+from tillstream.scratch import local_rows
 from tillstream.sources.store import Store
 
 logger = logging.getLogger(__name__)

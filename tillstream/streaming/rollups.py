@@ -10,7 +10,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame
 
 from tillstream.operators.rollups import inputs_of
-from tillstream.session import spooled
+from tillstream.scratch import spooled
 from tillstream.sources.rollup_writes import add_to_rollups
 from tillstream.sources.store import Store
 from tillstream.streaming.batches import DRAIN, batch_name, run_name, start_stream, stopping

@@ -6,13 +6,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row
 
+from tillstream.concurrency import each_in_parallel, in_parallel
 from tillstream.functions.sql import literal, named
 from tillstream.operators import ledger
 from tillstream.operators.dedup import first_sent
 from tillstream.operators.ledger import LOAD_NAME, OffsetRange
 from tillstream.operators.scoring import SOFT_FLAGS, rejects, stamped, valid_events
 from tillstream.schemas import DRY_RUN_REPORTS, FACTS, LEDGER, POSITION, QUARANTINE
-from tillstream.session import each_in_parallel, in_parallel, local_rows, spooled
+from tillstream.scratch import local_rows, spooled
 from tillstream.sources.changes import Change
 from tillstream.sources.rollup_writes import add_to_rollups
 from tillstream.sources.store import Store
