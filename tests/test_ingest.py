@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 
 from tests.rows import HEADER, csv_line, event, frame, tuples, write_csv
-from tests.stores import stopped_before_moving
+from tests.stores import data_files, stopped_before_moving
 from tillstream.operators.scoring import parse_payloads
-from tillstream.schemas import FILE_LOG, INBOX_LINES, POSITION
+from tillstream.schemas import FILE_LOG, INBOX_LINES, INGESTED_FILES, POSITION
 from tillstream.session import overridden
 from tillstream.sources import csv_files
 from tillstream.sources.files import FileSystem
 from tillstream.sources.lease import StoreBusyError
+from tillstream.streaming import ingest
 from tillstream.streaming.ingest import DropFolder, run_ingest
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2k"}
@@ -103,6 +104,15 @@ def test_files_are_logged_once_and_put_away(store, drop):
     assert_is_keyed_log(store)
 
 
+def test_gathering_the_receipts_keeps_the_offsets_going(store, drop, monkeypatch):
+    monkeypatch.setattr(ingest, "MAX_RECEIPT_FILES", 1)
+    for number in range(3):
+        write_csv(Path(drop.inbox, f"{number}.csv"), [event(user_session=None)])
+    run_ingest(store, drop, log_partitions=1, files_per_batch=1)
+    assert (store.read(INGESTED_FILES).count(), len(data_files(store, INGESTED_FILES))) == (3, 1)
+    assert_is_keyed_log(store)
+
+
 def test_a_second_ingest_is_refused_because_it_would_give_out_the_same_offsets(store, drop):
     with store.ingest_lease.hold(), pytest.raises(StoreBusyError):
         run_ingest(store, drop)

@@ -6,6 +6,8 @@ from tillstream.jobs import corrections, maintenance
 from tillstream.operators.rollups import DAILY_FUNNEL, SESSION_STATE
 from tillstream.schemas import CHECK_HISTORY, FACTS, LEDGER, QUARANTINE
 from tillstream.sources.lease import StoreBusyError
+from tillstream.sources.rollup_writes import add_to_rollups
+from tillstream.sources.store import LOAD_LANE
 
 
 def check_result(second: int) -> dict:
@@ -57,13 +59,37 @@ def test_compacting_rollups_folds_their_partial_rows_and_spares_the_facts(spark,
     store = bare_store.create(tables)
     for second in range(2):
         corrections.import_facts(store, facts_frame(spark, [fact(second)]))
+        put(store, LEDGER, [ledger_entry("0:0-0")])
     facts = data_files(store, FACTS)
     maintenance.compact_rollups(store)
     assert [store.read(table).count() for table in tables] == [1, 1]
+    assert (store.read(LEDGER).count(), len(data_files(store, LEDGER))) == (2, 1)
     assert data_files(store, FACTS) == facts
     assert_rollups_match_facts(store)
 
 
+def test_rows_that_a_load_adds_while_the_rollups_are_compacted_are_kept(spark, bare_store, monkeypatch):
+    store = bare_store.create([DAILY_FUNNEL.table])
+    unmerged = store.unmerged
+
+    def load_a_view() -> None:
+        with store.lane(LOAD_LANE).change() as change:
+            add_to_rollups(change, [DAILY_FUNNEL], facts_frame(spark, [fact()]))
+
+    def read_and_be_overtaken(table):
+        found = unmerged(table)
+        load_a_view()
+        return found
+
+    monkeypatch.setattr(store, "unmerged", read_and_be_overtaken)
+    with store.loading():
+        load_a_view()
+        load_a_view()
+        maintenance.compact_rollups(store)
+    assert tuples(store.read(DAILY_FUNNEL.table), "events") == [(1,), (2,)]
+    assert tuples(store.rollup(DAILY_FUNNEL), "events") == [(3,)]
+
+
 def test_a_reset_waits_for_the_load_and_keeps_only_the_check_history(store):
     put(store, LEDGER, [ledger_entry("0:0-0")])
     put(store, CHECK_HISTORY, [check_result(0)])

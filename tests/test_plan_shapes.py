@@ -58,6 +58,12 @@ def test_no_join_pairs_all_rows_or_insists_on_a_broadcast(spark, shop_folder, na
     assert not re.search("Cartesian|Broadcast", plan_of(QUERIES[name](spark, shop_folder)))
 
 
+def test_a_journey_skips_the_files_without_its_user(bare_store):
+    every_other_day = (fact(user % 2 * DAY, user_id=user) for user in range(200))
+    put(bare_store, FACTS, positioned(every_other_day))
+    assert experiments.data_read(drilldown.journey(bare_store.read(FACTS), 100))["rows_read"] == 100
+
+
 def test_one_day_is_read_from_its_own_folder_and_once_compact_without_a_shuffle(bare_store):
     put(bare_store, FACTS, positioned([fact(0, "purchase"), fact(DAY, "purchase")]))
     one_day = drilldown.purchases_on_days(bare_store.current_facts(), START.date(), START.date())

@@ -52,7 +52,9 @@ def test_a_change_stopped_at_any_rename_happens_wholly_or_not_at_all(spark, stor
     with stopped_before_moving(lambda _: next(count) == renames), store.change() as change:
         change.replace_partitions(FACTS, [START.date()], facts_frame(spark, [fact(brand="new")]))
         change.append(LEDGER, frame(spark, LEDGER, [ledger_entry("0:0-0")]))
-    store.lane().finish_pending()
+    assert len(store.unfinished_changes()) == min(renames, 1)
+    with store.loading():
+        assert not store.unfinished_changes()
     expected = ([("new",)], 1) if renames else ([("old",)], 0)
     assert (tuples(store.read(FACTS), "brand"), len(data_files(store, LEDGER))) == expected
 
@@ -97,7 +99,7 @@ def test_a_load_excludes_other_writers_until_it_ends_or_its_lease_lapses(spark,
 
 def test_a_job_that_changes_the_store_excludes_loads_and_other_jobs(store):
     with store.change():
-        for writer in (store.loading(), store.change(force=True)):
+        for writer in (store.loading(), store.change(beside_load=True)):
             with pytest.raises(StoreBusyError, match="running job"), writer:
                 pass
 

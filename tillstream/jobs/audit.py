@@ -84,7 +84,7 @@ def health(store: Store, log: DataFrame, strict: bool = False, load_running: boo
         detail=checks.sentence("%s records logged, %s loaded", "log_total", "ledger_total"),
     )
     missing = missing_tables(store)
-    unfinished = store.lane().pending()
+    unfinished = store.unfinished_changes()
     others = [
         Check("required_tables", "health", str(len(missing)), fail_if="{} > 0", detail=_listing("missing", missing)),
         Check(

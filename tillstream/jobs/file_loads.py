@@ -23,7 +23,7 @@ from tillstream.schemas import FACTS, FILE_LOG, LEDGER, SOURCE_FIELDS
 from tillstream.scratch import local_rows, materialize, spooled, write_and_read
 from tillstream.sources import csv_files
 from tillstream.sources.files import FileSystem
-from tillstream.sources.store import LOG_LANE, Store
+from tillstream.sources.store import INGEST_LANE, LOAD_LANE, Store
 from tillstream.streaming.ingest import DropFolder, append_files, next_offsets, run_ingest
 from tillstream.streaming.sinks import StoreSink, stage_batch
 
@@ -58,7 +58,7 @@ def load_files(store: Store, data_folder: str, names: Sequence[str] | None = Non
     paths = source_paths(store.spark, data_folder, names)
     drop = DropFolder(f"{store.root}/_submitted/{uuid4().hex}")
     with store.loading():
-        store.lane(LOG_LANE).finish_pending()
+        store.lane(INGEST_LANE).finish_pending()
         starts = next_offsets(store)
         files = submit(store.spark, paths, drop)
         run_ingest(store, drop)
@@ -106,7 +106,7 @@ def submit(spark: SparkSession, paths: Sequence[str], drop: DropFolder) -> DataF
 
 
 def _load_each_file(store: Store, records: DataFrame) -> None:
-    with store.lane().change() as change, spooled(essentials(score_records(records), *FILE_ORDER)) as scored:
+    with store.lane(LOAD_LANE).change() as change, spooled(essentials(score_records(records), *FILE_ORDER)) as scored:
         stage_batch(store, change, scored, order=FILE_ORDER, within=["file_name"])
         batches = with_preceding(
             ledger.batch_signatures(scored, "file_name"),

@@ -13,10 +13,18 @@ from tillstream.operators import checks, history
 from tillstream.operators.checks import Check
 from tillstream.operators.combine import side_by_side, stacked
 from tillstream.operators.dedup import latest_versions
-from tillstream.operators.rollups import REVENUE, Rollup
+from tillstream.operators.rollups import REVENUE
 from tillstream.schemas import CHECK_HISTORY, DRY_RUN_REPORTS, FACTS, HOURLY_FUNNEL, LEDGER, QUARANTINE, Table
 from tillstream.scratch import pin
-from tillstream.sources.store import CHART_CACHE, CHECKPOINTS, LOADED_TABLES, LOG_LANE, LOG_TABLES, ROLLUP_TABLES, Store
+from tillstream.sources.store import (
+    CHART_CACHE,
+    CHECKPOINTS,
+    INGEST_LANE,
+    LOADED_TABLES,
+    LOG_TABLES,
+    ROLLUP_TABLES,
+    Store,
+)
 from tillstream.sources.tables import read_table
 
 # How long rows are kept, judged by the column that the table is split by. Other tables keep everything.
@@ -160,19 +168,21 @@ def compact_facts(store: Store) -> DataFrame:
 
 
 def compact_rollups(store: Store) -> None:
-    """Fold the partial rows that batches appended to the rollups, and gather the ledger's one-row files."""
-    with store.change() as change:
+    """Fold the partial rows that batches appended to the rollups, and gather the ledger's one-row files.
+
+    Only the files that were read are replaced, so a load may go on appending meanwhile.
+    """
+    folds = {rollup.table: rollup.merge for rollup in store.kept_rollups()}
+    if store.has(LEDGER):
+        folds[LEDGER] = lambda entries: entries.hint("rebalance")
 
-        def compact(rollup: Rollup) -> None:
-            if not rollup.table.split_by_day:
-                change.replace(rollup.table, store.rollup(rollup), merged=True)
-            elif days := store.unmerged_days(rollup.table):
-                partial_rows = store.read(rollup.table).where(one_of("event_date", days))
-                change.replace_partitions(rollup.table, days, rollup.merge(partial_rows), merged=True)
+    def compact(table: Table) -> None:
+        rows, files = store.unmerged(table)
+        if files:
+            change.replace_files(table, files, folds[table](rows), merged=True)
 
-        each_in_parallel(store.spark, compact, store.kept_rollups())
-        if store.has(LEDGER):
-            change.replace(LEDGER, store.read(LEDGER).hint("rebalance"))
+    with store.change(beside_load=True) as change:
+        each_in_parallel(store.spark, compact, folds)
 
 
 def reset(store: Store, with_log: bool = False) -> None:
@@ -185,7 +195,7 @@ def reset(store: Store, with_log: bool = False) -> None:
     stream_outputs = (HOURLY_FUNNEL.name, DRY_RUN_REPORTS.name)
     tables = (*LOADED_TABLES, *ROLLUP_TABLES, *(LOG_TABLES if with_log else ()))
     with store.change() as change:
-        for lane in (*stream_outputs, *([LOG_LANE] if with_log else [])):
+        for lane in (*stream_outputs, *([INGEST_LANE] if with_log else [])):
             store.lane(lane).finish_pending()
         for folder in (*(table.name for table in tables), *stream_outputs, CHECKPOINTS, CHART_CACHE):
             if store.files.names(f"{store.root}/{folder}"):

@@ -40,7 +40,7 @@ def rebuild(store: Store, log: DataFrame, confirm: bool = False, force: bool = F
         raise ValueError("rebuilding replaces every rollup and must be confirmed")
     if compact:
         compact_facts(store)
-    with store.change(force) as change:
+    with store.change(beside_load=force) as change:
         facts = store.snapshot(inputs_of(ROLLUPS))
         replace_rollups(change, ROLLUPS, facts)
     rollups = store.rollups()

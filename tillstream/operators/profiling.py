@@ -13,6 +13,7 @@ from tillstream.functions.sql import named, one_of
 from tillstream.functions.text import is_finite, to_decimal, to_price, to_time_leniently
 from tillstream.operators.skew import Fold, magnitude_block, middle_values, with_key_totals
 from tillstream.schemas import EVENT_TYPES, IDENTITY
+from tillstream.scratch import materialize
 
 _COUNTED_FIELDS = {"unique_users": "user_id", "unique_sessions": "user_session", "unique_products": "product_id"}
 _BLANKABLE_FIELDS = ("product_id", "category_id", "category_code", "brand", "user_id", "user_session")
@@ -72,7 +73,7 @@ def price_stats(rows: DataFrame, *by: str) -> DataFrame:
     """
     keys = [*by, "event_type"]
     texts = rows.selectExpr(*by, *_raw("event_type", "price")).groupBy(*keys, "price").agg(*named(seen="count(*)"))
-    histogram = _with_finite_price(texts).select("*", *named(digits=to_decimal("price", "number", 30, 18)))
+    histogram = materialize(_with_finite_price(texts).select("*", *named(digits=to_decimal("price", "number", 30, 18))))
     # Whole and fractional parts are multiplied apart, because one product of that width would lose decimals.
     weight = "CAST(seen AS DECIMAL(15,0))"
     wholes = f"sum(CAST(floor(digits) AS DECIMAL(13,0)) * {weight})"

@@ -26,11 +26,18 @@ def distinct_count(rows: DataFrame, column: str, name: str) -> DataFrame:
     return rows.where(f"{column} IS NOT NULL").agg(*named(**{name: f"count(DISTINCT {column})"}))
 
 
-def audience(members: DataFrame) -> DataFrame:
-    """One row: the exact ``unique_users`` and ``unique_sessions`` of facts or of the daily uniques rollup."""
+def audience(facts: DataFrame) -> DataFrame:
+    """One row: the exact ``unique_users`` and ``unique_sessions``. Repeats do not matter."""
     return side_by_side(
-        distinct_count(members, "user_id", "unique_users"),
-        distinct_count(members.where(IN_SESSION), "user_session", "unique_sessions"),
+        distinct_count(facts, "user_id", "unique_users"),
+        distinct_count(facts.where(IN_SESSION), "user_session", "unique_sessions"),
+    )
+
+
+def audience_from_rollups(daily_uniques: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The same row from two merged rollups. That of the sessions holds each once, so they need only be counted."""
+    return side_by_side(
+        distinct_count(daily_uniques, "user_id", "unique_users"), sessions.agg(*named(unique_sessions="count(*)"))
     )
 
 

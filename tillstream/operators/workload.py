@@ -13,7 +13,6 @@ from tillstream.operators.checks import row_count
 from tillstream.operators.combine import stacked
 from tillstream.operators.rollups import (
     BRAND_SALES,
-    CATEGORY_SALES,
     DAILY_FUNNEL,
     DAILY_UNIQUES,
     PURCHASE,
@@ -45,7 +44,7 @@ def drill_downs(focus: Focus, user_id: int | None) -> dict[str, Callable[[DataFr
         "users_of_category_and_brand": lambda facts: uniques.distinct_count(facts.where(shelf), "user_id", "users"),
         "users_and_sessions": uniques.audience,
         "user_journey": lambda facts: drilldown.journey(facts, user_id),
-        "cart_abandonment": lambda facts: funnels.abandonment(funnels.cart_sessions(facts)),
+        "cart_abandonment": QUESTIONS["abandon"].from_facts,
         "fact_count": lambda facts: row_count(facts, "facts"),
         "revenue_in_range": lambda facts: drilldown.purchases_on_days(facts, focus.first_day, focus.last_day),
     }
@@ -53,43 +52,63 @@ def drill_downs(focus: Focus, user_id: int | None) -> dict[str, Callable[[DataFr
 
 @dataclass(frozen=True)
 class Question:
-    """A question with a fast path. ``answer`` takes either the ``rollup`` or ``prepare`` of the current facts."""
+    """A question that the current facts answer, and that the rows of some ``rollups`` answer faster.
 
-    rollup: Rollup
-    prepare: Callable[[DataFrame], DataFrame]
-    answer: Callable[[DataFrame], DataFrame]
+    ``items`` is SQL that lists an answer's figures as pairs of name and value.
+    """
+
+    from_facts: Callable[[DataFrame], DataFrame]
+    from_rollups: Callable[..., DataFrame]
+    rollups: tuple[Rollup, ...]
     items: str
 
+    def fast_answer(self, rollups: RollupRows) -> DataFrame:
+        return self.from_rollups(*(rollups[rollup] for rollup in self.rollups))
+
 
-# ``items`` lists an answer's figures as pairs of name and value.
 QUESTIONS = {
     "funnel": Question(
-        DAILY_FUNNEL, event_measures, funnels.step_totals, "'view', views, 'cart', carts, 'purchase', purchases"
+        from_facts=lambda facts: funnels.step_totals(event_measures(facts)),
+        from_rollups=funnels.step_totals,
+        rollups=(DAILY_FUNNEL,),
+        items="'view', views, 'cart', carts, 'purchase', purchases",
     ),
     "revenue_day": Question(
-        CATEGORY_SALES, sale_measures, revenue.daily_revenue, "CAST(event_date AS STRING), purchase_revenue"
+        from_facts=lambda facts: revenue.daily_revenue(sale_measures(facts)),
+        from_rollups=revenue.daily_revenue,
+        rollups=(BRAND_SALES,),
+        items="CAST(event_date AS STRING), purchase_revenue",
+    ),
+    "brands": Question(
+        from_facts=lambda facts: revenue.best_brands(sale_measures(facts)),
+        from_rollups=revenue.best_brands,
+        rollups=(BRAND_SALES,),
+        items="brand, brand_revenue",
     ),
-    "brands": Question(BRAND_SALES, sale_measures, revenue.best_brands, "brand, brand_revenue"),
     "users": Question(
-        DAILY_UNIQUES, lambda facts: facts, uniques.audience, "'users', unique_users, 'sessions', unique_sessions"
+        from_facts=uniques.audience,
+        from_rollups=uniques.audience_from_rollups,
+        rollups=(DAILY_UNIQUES, SESSION_STATE),
+        items="'users', unique_users, 'sessions', unique_sessions",
     ),
     "abandon": Question(
-        SESSION_STATE,
-        funnels.cart_sessions,
-        funnels.abandonment,
-        "'cart_sessions', cart_sessions, 'abandoned_sessions', abandoned_sessions",
+        from_facts=lambda facts: funnels.abandonment(funnels.cart_sessions(facts)),
+        from_rollups=funnels.abandonment,
+        rollups=(SESSION_STATE,),
+        items="'cart_sessions', cart_sessions, 'abandoned_sessions', abandoned_sessions",
     ),
 }
+QUESTION_ROLLUPS = tuple(dict.fromkeys(rollup for question in QUESTIONS.values() for rollup in question.rollups))
 
 
 def parity(facts: DataFrame, rollups: RollupRows) -> DataFrame:
-    """Every figure of the `QUESTIONS`, once from the current facts and once from the merged rollups."""
+    """Every figure of the `QUESTIONS`, once from the current facts and once from the merged `QUESTION_ROLLUPS`."""
 
-    def figures(name: str, rows: DataFrame, side: str) -> DataFrame:
-        items = QUESTIONS[name].answer(rows).selectExpr(f"explode(map({QUESTIONS[name].items})) AS (item, figure)")
+    def figures(name: str, answer: DataFrame, side: str) -> DataFrame:
+        items = answer.selectExpr(f"explode(map({QUESTIONS[name].items})) AS (item, figure)")
         return items.selectExpr(f"'{name}' AS question", "item", f"CAST(figure AS {MONEY}) AS {side}")
 
-    slow = (figures(name, question.prepare(facts), "from_facts") for name, question in QUESTIONS.items())
-    fast = (figures(name, rollups[question.rollup], "from_rollups") for name, question in QUESTIONS.items())
+    slow = (figures(name, question.from_facts(facts), "from_facts") for name, question in QUESTIONS.items())
+    fast = (figures(name, question.fast_answer(rollups), "from_rollups") for name, question in QUESTIONS.items())
     both = stacked([*slow, *fast])
     return both.groupBy("question", "item").agg(*named(from_facts="max(from_facts)", from_rollups="max(from_rollups)"))

@@ -130,6 +130,6 @@ SELECT question, item, figure::DECIMAL(38,2) AS from_facts, figure::DECIMAL(38,2
 
 def raw_rollup_parity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five standard questions answered from the facts and from written rollups, to show that the two agree."""
-    rollups = [question.rollup for question in workload.QUESTIONS.values()]
+    rollups = workload.QUESTION_ROLLUPS
     facts = materialize(inputs.facts(spark, sf_dir).select(*inputs_of(rollups)))
     return workload.parity(facts, inputs.store_of_rollups(facts, rollups).rollups(rollups))

@@ -38,7 +38,8 @@ class Table:
     """A table's columns and how its files are laid out in a store.
 
     ``split_by_day`` gives it one folder per ``event_date``; ``split_by_month_of`` one per month of that timestamp
-    column. ``small_days`` says that a day's rows do not grow with traffic.
+    column. ``small_days`` says that a day's rows do not grow with traffic. The ``looked_up_by`` columns get Bloom
+    filters, so that a search for one value skips the files that lack it.
     """
 
     name: str
@@ -47,6 +48,7 @@ class Table:
     split_by_month_of: str | None = None
     sort_by: tuple[str, ...] = ()
     small_days: bool = False
+    looked_up_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -115,6 +117,7 @@ FACTS = Table(
     },
     split_by_day=True,
     sort_by=STORAGE_KEY,
+    looked_up_by=("user_id",),
 )
 # A fact before it is stamped with its write time.
 EVENT_COLUMNS = tuple(name for name in FACTS.columns if name != "ingested_at")

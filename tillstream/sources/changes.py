@@ -2,13 +2,13 @@
 
 A change is first written in full to a staging folder. One rename then commits it, by putting its list of moves among
 the *pending* changes. The moves follow; each can be repeated, so whoever writes next finishes an interrupted change
-before starting their own. Folders that a change replaces are kept under ``_replaced``, as the way to undo it.
+before starting their own. What a change replaces is kept under ``_replaced``, as the way to undo it.
 
-Changes run in *lanes*, each with one writer at a time; different lanes touch different tables and may overlap.
+Changes run in *lanes*, each with one writer at a time. Lanes may overlap as long as they touch different files.
 """
 
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -32,6 +32,7 @@ class Change:
     def __init__(self, spark: SparkSession, files: FileSystem, staging: str, append_only: Collection[str]):
         self.spark = spark
         self.moves: list[dict] = []
+        self.retired: list[str] = []
         self._files = files
         self._staging = staging
         self._append_only = append_only
@@ -57,6 +58,12 @@ class Change:
             self._files.make_folder(f"{self._staging}/{emptied}")
         self._plan(sorted(chosen), replace=True)
 
+    def replace_files(self, table: Table, paths: Iterable[str], rows: DataFrame, merged: bool = False) -> None:
+        """Put these rows in place of exactly these files of the table. Files that are added meanwhile stay."""
+        self._require_replaceable(table.name)
+        self.append(table, rows, merged)
+        self.retired.extend([path[path.rindex(f"/{table.name}/") + 1 :] for path in paths])
+
     def clear(self, folder: str) -> None:
         """Leave a table's folder, or another folder of the store, empty."""
         self._files.make_folder(f"{self._staging}/{folder}")
@@ -73,9 +80,14 @@ class Change:
         return [f"{table.name}/{name}" for name in self._files.names(f"{self._staging}/{table.name}")]
 
     def _plan(self, folders: list[str], replace: bool) -> None:
-        if replace and any(folder.split("/")[0] in self._append_only for folder in folders):
-            raise PermissionError(f"{folders[0]} holds attached rows and can only be appended to")
-        self.moves.extend([{"folder": folder, "replace": replace} for folder in folders])
+        for folder in folders:
+            if replace:
+                self._require_replaceable(folder.split("/")[0])
+            self.moves.append({"folder": folder, "replace": replace})
+
+    def _require_replaceable(self, table_name: str) -> None:
+        if table_name in self._append_only:
+            raise PermissionError(f"{table_name} holds attached rows and can only be appended to")
 
 
 class Lane:
@@ -97,8 +109,8 @@ class Lane:
         with self._files.temporary_folder(self._folder, keep_if=lambda: self._files.exists(pending)) as staging:
             change = Change(self._spark, self._files, staging, self._append_only)
             yield change
-            if change.moves:
-                plan = {"staging": staging.rsplit("/", 1)[1], "moves": change.moves}
+            if change.moves or change.retired:
+                plan = {"staging": staging.rsplit("/", 1)[1], "moves": change.moves, "retired": change.retired}
                 self._files.write_text(f"{staging}/plan.json", json.dumps(plan))
                 self._files.move(f"{staging}/plan.json", pending)
                 self._finish(name)
@@ -116,18 +128,25 @@ class Lane:
             self._finish(name)
 
     def _finish(self, name: str) -> None:
-        files, pending = self._files, f"{self._folder}/pending/{name}"
-        plan = json.loads(files.read_text(pending))
+        pending = f"{self._folder}/pending/{name}"
+        plan = json.loads(self._files.read_text(pending))
         for move in plan["moves"]:
-            staged, live = f"{self._folder}/{plan['staging']}/{move['folder']}", f"{self._root}/{move['folder']}"
-            if not files.exists(staged):
-                continue
-            if not files.exists(live):
-                files.move(staged, live)
-            elif move["replace"]:
-                files.move(live, f"{self._root}/_replaced/{name}/{move['folder']}")
-                files.move(staged, live)
-            else:
-                for file in files.names(staged):
-                    files.move(f"{staged}/{file}", f"{live}/{file}")
-        files.move(pending, f"{self._folder}/done/{name}")
+            staged = f"{self._folder}/{plan['staging']}/{move['folder']}"
+            if self._files.exists(staged):
+                if move["replace"]:
+                    self._retire(move["folder"], name)
+                self._publish(staged, f"{self._root}/{move['folder']}")
+        for file in plan["retired"]:
+            self._retire(file, name)
+        self._files.move(pending, f"{self._folder}/done/{name}")
+
+    def _retire(self, path: str, change_name: str) -> None:
+        if self._files.exists(f"{self._root}/{path}"):
+            self._files.move(f"{self._root}/{path}", f"{self._root}/_replaced/{change_name}/{path}")
+
+    def _publish(self, staged: str, live: str) -> None:
+        if self._files.exists(live):
+            for file in self._files.names(staged):
+                self._files.move(f"{staged}/{file}", f"{live}/{file}")
+        else:
+            self._files.move(staged, live)

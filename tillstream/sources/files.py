@@ -25,6 +25,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def modified_at(self, path: str) -> float:
+        """When the file was last written, in seconds since 1970."""
+        return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
+
     def resolve(self, path: str) -> str:
         """The full name of a path, with ``..`` and local symbolic links followed."""
         full = self._fs.makeQualified(self._path(path))

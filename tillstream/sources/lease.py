@@ -9,6 +9,7 @@ from tillstream.sources.files import FileSystem
 
 # A writer counts as running until this long after its last sign of life.
 LEASE_SECONDS = 120
+_RELEASED = "released"
 
 
 class StoreBusyError(RuntimeError):
@@ -16,7 +17,7 @@ class StoreBusyError(RuntimeError):
 
 
 class Lease:
-    """A file that holds the time until which its ``holder`` is running, so that it lapses after a crash.
+    """A file that its ``holder`` keeps touching while it runs, so that the lease lapses after a crash.
 
     It guards against schedules that overlap. It is no lock: two writers that start in the same instant both get it.
     """
@@ -27,11 +28,11 @@ class Lease:
         self._holder = holder
 
     def is_held(self) -> bool:
-        if not self._files.exists(self._path):
-            return False
-        # The file is empty for a moment while it is being renewed.
-        expires = self._files.read_text(self._path)
-        return not expires or float(expires) > time.time()
+        return (
+            self._files.exists(self._path)
+            and self._files.read_text(self._path) != _RELEASED
+            and self._files.modified_at(self._path) + LEASE_SECONDS > time.time()
+        )
 
     def require_free(self) -> None:
         if self.is_held():
@@ -54,7 +55,7 @@ class Lease:
         finally:
             ended.set()
             renewer.join()
-            self._files.write_text(self._path, "0")
+            self._files.write_text(self._path, _RELEASED)
 
     def _renew(self) -> None:
-        self._files.write_text(self._path, str(time.time() + LEASE_SECONDS))
+        self._files.write_text(self._path, "held")

@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
+from posixpath import basename, dirname
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,8 @@ LOADED_TABLES = (FACTS, QUARANTINE, LEDGER)
 ROLLUP_TABLES = tuple(rollup.table for rollup in ROLLUPS)
 STANDARD_TABLES = (*LOG_TABLES, *LOADED_TABLES, *ROLLUP_TABLES, CHECK_HISTORY)
 
-# The lane of everything that changes facts, quarantine, ledger or rollups, and that of file ingestion.
-EVENTS_LANE, LOG_LANE = "events", "log"
+# The lanes of file ingestion, of the load, and of the other jobs that change facts, quarantine, ledger or rollups.
+INGEST_LANE, LOAD_LANE, JOB_LANE = "ingest", "load", "job"
 CHECKPOINTS, CHART_CACHE = "_checkpoints", "_chart_cache"
 
 
@@ -41,9 +42,9 @@ class Store:
         self.root = root.rstrip("/")
         self.files = FileSystem(spark, self.root)
         self._attached = {table.name: path for table, path in (attached or {}).items()}
-        self.ingest_lease = self._lease("ingest")
-        self.load_lease = self._lease("load")
-        self.job_lease = self._lease("job")
+        self.ingest_lease = self._lease(INGEST_LANE)
+        self.load_lease = self._lease(LOAD_LANE)
+        self.job_lease = self._lease(JOB_LANE)
 
     def create(self, tables: Iterable[Table] = STANDARD_TABLES) -> "Store":
         """Add those of the tables that the store lacks, empty."""
@@ -100,27 +101,41 @@ class Store:
 
     def unmerged_days(self, table: Table) -> list[date]:
         """The days of a table whose files may hold a key more than once."""
-        return _days(_unmerged_folders(self.read(table)))
+        return _days(_unmerged_files(self.read(table)))
 
-    def lane(self, name: str = EVENTS_LANE) -> Lane:
+    def unmerged(self, table: Table) -> tuple[DataFrame, list[str]]:
+        """The part of a table that may hold a key more than once: its rows, and the files that they lie in."""
+        rows = self.read(table)
+        files = _unmerged_files(rows)
+        return rows.where(_lies_in(table, files)), files
+
+    def lane(self, name: str) -> Lane:
         return Lane(self.spark, self.files, self.root, name, append_only=self._attached)
 
     @contextmanager
-    def change(self, force: bool = False) -> Iterator[Change]:
-        """A job's change to facts, quarantine, ledger or rollups. No other job may be changing them, nor a load."""
-        if not force:
-            self.load_lease.require_free()
-        with self.job_lease.hold(), self.lane().change() as change:
-            yield change
+    def change(self, beside_load: bool = False) -> Iterator[Change]:
+        """A job's change to facts, quarantine, ledger or rollups. It excludes other jobs and, by default, the load."""
+        with self.job_lease.hold():
+            if not beside_load:
+                self.load_lease.require_free()
+            if not self.load_lease.is_held():
+                self.lane(LOAD_LANE).finish_pending()
+            with self.lane(JOB_LANE).change() as change:
+                yield change
 
     @contextmanager
     def loading(self) -> Iterator[None]:
         """Be the store's one load within the block, after finishing whatever a crashed writer left half done."""
-        self.job_lease.require_free()
         with self.load_lease.hold():
-            self.lane().finish_pending()
+            self.job_lease.require_free()
+            for name in (JOB_LANE, LOAD_LANE):
+                self.lane(name).finish_pending()
             yield
 
+    def unfinished_changes(self) -> list[str]:
+        """The changes by jobs or the load that are committed but not yet wholly in place."""
+        return [*self.lane(JOB_LANE).pending(), *self.lane(LOAD_LANE).pending()]
+
     def append(self, table: Table, rows: DataFrame, lane: str | None = None) -> None:
         """Add rows to a table that stands by itself, such as the check history."""
         with self.lane(lane or table.name).change() as change:
@@ -135,23 +150,29 @@ class Store:
         rows = self.read(table)
         if table.name in self._attached:
             return merge(rows)
-        folders = _unmerged_folders(rows)
-        if not folders:
-            return rows.select(*columns)
-        if not table.split_by_day:
-            return merge(rows)
-        unmerged = one_of("event_date", _days(folders))
-        return rows.where(f"NOT {unmerged}").select(*columns).unionByName(merge(rows.where(unmerged)))
+        files = _unmerged_files(rows)
+        unmerged = _lies_in(table, files)
+        merged = rows.where(f"NOT {unmerged}").select(*columns)
+        return merged.unionByName(merge(rows.where(unmerged))) if files else merged
 
 
-def _unmerged_folders(rows: DataFrame) -> list[str]:
-    """The folders behind these rows whose files are not all from one write of merged rows."""
-    prefixes = defaultdict(set)
+def _unmerged_files(rows: DataFrame) -> list[str]:
+    """The files behind these rows, less the folders whose files are all from one write of merged rows."""
+    by_folder = defaultdict(list)
     for path in rows.inputFiles():
-        folder, file = path.split("/")[-2:]
-        prefixes[folder].add(file.split("-")[0])
-    return [folder for folder, found in prefixes.items() if len(found) > 1 or not min(found).startswith(MERGED_PREFIX)]
+        by_folder[dirname(path)].append(path)
+    return [path for paths in by_folder.values() if not _are_merged(paths) for path in paths]
+
+
+def _are_merged(paths: Iterable[str]) -> bool:
+    prefix, *others = {basename(path).split("-")[0] for path in paths}
+    return prefix.startswith(MERGED_PREFIX) and not others
+
+
+def _lies_in(table: Table, paths: Sequence[str]) -> str:
+    """SQL for whether a row lies in the same folder as one of these files."""
+    return one_of("event_date", _days(paths)) if table.split_by_day else str(bool(paths))
 
 
-def _days(folders: Iterable[str]) -> list[date]:
-    return sorted(date.fromisoformat(folder.removeprefix("event_date=")) for folder in folders)
+def _days(paths: Iterable[str]) -> list[date]:
+    return sorted({date.fromisoformat(basename(dirname(path)).removeprefix("event_date=")) for path in paths})

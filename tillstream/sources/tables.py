@@ -54,7 +54,13 @@ def write_table(rows: DataFrame, table: Table, path: str, file_prefix: str = "pa
     folders = [partition] if partition else []
     if table.sort_by:
         rows = rows.sortWithinPartitions(*dict.fromkeys([*folders, *table.sort_by]))
-    rows.write.partitionBy(folders).option("mapreduce.output.basename", file_prefix).parquet(path, compression="zstd")
+    options = {
+        "compression": "zstd",
+        "mapreduce.output.basename": file_prefix,
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        **{f"parquet.bloom.filter.enabled#{column}": "true" for column in table.looked_up_by},
+    }
+    rows.write.partitionBy(folders).options(**options).parquet(path)
 
 
 def idle_cores(rows: DataFrame) -> int | None:

@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame
 
 from tillstream.concurrency import each_in_parallel
 from tillstream.functions.sql import literal, named
+from tillstream.operators.combine import stacked
 from tillstream.operators.ledger import batch_signatures, signed_end_offsets
 from tillstream.operators.skew import Fold, with_preceding
 from tillstream.schemas import FILE_LOG, INGESTED_FILES, SOURCE_FIELDS
 from tillstream.session import overridden
 from tillstream.sources import csv_files
+from tillstream.sources.changes import Change
 from tillstream.sources.files import FileSystem
-from tillstream.sources.store import LOG_LANE, Store
+from tillstream.sources.store import INGEST_LANE, Store
 from tillstream.streaming.batches import DRAIN, batch_name, run_name, start_stream, stopping
 
 LOG_PARTITIONS = 3
 FILES_PER_BATCH = 10_000
+# Every batch reads the receipts and adds files to them, so they are gathered when there are this many.
+MAX_RECEIPT_FILES = 100
 
 
 @dataclass(frozen=True)
@@ -61,7 +65,7 @@ def run_ingest(
 
     def ingest(lines: DataFrame, batch_id: int) -> None:
         name = batch_name(lines, batch_id)
-        if not store.lane(LOG_LANE).has_applied(name):
+        if not store.lane(INGEST_LANE).has_applied(name):
             append_files(store, lines, name, log_partitions)
         _put_away(store, drop, name)
 
@@ -76,11 +80,18 @@ def run_ingest(
 def append_files(store: Store, lines: DataFrame, name: str, log_partitions: int = LOG_PARTITIONS) -> None:
     """Add the records of these files to the log, and a receipt for each file, as the change called ``name``."""
     now = literal(datetime.now(UTC))
-    with store.lane(LOG_LANE).change(name) as change, csv_files.parsed(lines) as (files, records):
+    with store.lane(INGEST_LANE).change(name) as change, csv_files.parsed(lines) as (files, records):
         messages = with_offsets(keyed(records, log_partitions), next_offsets(store))
         change.append(FILE_LOG, messages.select("*", *named(kafka_timestamp=now)))
         receipts = files.join(batch_signatures(change.staged(FILE_LOG), "file_name"), "file_name", "left")
-        change.append(INGESTED_FILES, receipts.select("*", *named(batch_name=literal(name), ingested_at=now)))
+        _add_receipts(store, change, receipts.select("*", *named(batch_name=literal(name), ingested_at=now)))
+
+
+def _add_receipts(store: Store, change: Change, receipts: DataFrame) -> None:
+    if len(store.files.names(store.path(INGESTED_FILES))) < MAX_RECEIPT_FILES:
+        change.append(INGESTED_FILES, receipts)
+    else:
+        change.replace(INGESTED_FILES, stacked([store.read(INGESTED_FILES), receipts]).hint("rebalance"))
 
 
 def next_offsets(store: Store) -> dict[int, int]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tillstream.operators.rollups import inputs_of
 from tillstream.scratch import spooled
 from tillstream.sources.rollup_writes import add_to_rollups
-from tillstream.sources.store import Store
+from tillstream.sources.store import LOAD_LANE, Store
 from tillstream.streaming.batches import DRAIN, batch_name, run_name, start_stream, stopping
 
 ROLLUP_STREAM = "rollups"
@@ -35,7 +35,7 @@ def run_rollup_upkeep(
                 add_to_rollups(change, rollups, facts)
 
     with store.loading():
-        lane, rollups = store.lane(), store.kept_rollups()
+        lane, rollups = store.lane(LOAD_LANE), store.kept_rollups()
         needed = inserts.select(*inputs_of(rollups))
         query = start_stream(needed, update, run_name(ROLLUP_STREAM), store.checkpoint(ROLLUP_STREAM), trigger_seconds)
         with stopping(query):

@@ -16,7 +16,7 @@ from tillstream.schemas import DRY_RUN_REPORTS, FACTS, LEDGER, POSITION, QUARANT
 from tillstream.scratch import local_rows, spooled
 from tillstream.sources.changes import Change
 from tillstream.sources.rollup_writes import add_to_rollups
-from tillstream.sources.store import Store
+from tillstream.sources.store import LOAD_LANE, Store
 from tillstream.streaming.batches import batch_name
 
 logger = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ class StoreSink:
         self._next_offsets: dict[int, int] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        with self._store.lane().change() as change, spooled(batch) as scored:
+        with self._store.lane(LOAD_LANE).change() as change, spooled(batch) as scored:
             spans, next_offsets = in_parallel(self._store.spark, [lambda: _spans(scored), self._expected_offsets])
             if not spans:
                 return
