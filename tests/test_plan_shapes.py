@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tests.rows import DAY, START, fact, positioned
 from tests.stores import put
 from tillstream.jobs import experiments, maintenance
+from tillstream.models import abandonment
 from tillstream.operators import drilldown
 from tillstream.operators.scoring import score_records, valid_events
 from tillstream.plans import inputs
@@ -58,6 +59,11 @@ def test_no_join_pairs_all_rows_or_insists_on_a_broadcast(spark, shop_folder, na
     assert not re.search("Cartesian|Broadcast", plan_of(QUERIES[name](spark, shop_folder)))
 
 
+def test_the_cart_model_collapses_sessions_before_every_shuffle(spark, shop_folder):
+    plan = plan_of(abandonment.examples(inputs.read(spark, shop_folder, FACTS)))
+    assert len(re.findall(r"Exchange.*\n.*(?:Partial|partial_)", plan)) == plan.count("Exchange") == 3
+
+
 def test_a_journey_skips_the_files_without_its_user(bare_store):
     every_other_day = (fact(user % 2 * DAY, user_id=user) for user in range(200))
     put(bare_store, FACTS, positioned(every_other_day))

@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from tillstream.concurrency import each_in_parallel, in_parallel
+from tillstream.functions.clock import utc_month
 from tillstream.functions.numbers import money_total, total
 from tillstream.functions.sql import literal, named, one_of
 from tillstream.jobs.outcome import Outcome, conclude
@@ -31,6 +32,12 @@ from tillstream.sources.tables import read_table
 RETENTION = {QUARANTINE: timedelta(days=30), CHECK_HISTORY: timedelta(days=180)}
 PARTITION_FILE_LIMIT = 1_000
 
+# Figures that are recorded with the checks but cannot fail.
+_READINGS = (
+    Check("disk_mb", "maintenance", "bytes_on_disk / 1e6", expected="any", detail="table_sizes"),
+    Check("quarantined_last_24h", "maintenance", "recent_rejects", expected="any", detail="reject_reasons"),
+)
+
 
 def housekeeping(
     store: Store,
@@ -46,35 +53,33 @@ def housekeeping(
     """
     as_of = as_of or datetime.now(UTC)
     present = [table for table in tables if store.has(table)]
+    expired = expire(store, [table for table in present if table in RETENTION], as_of)
     if compact:
         compact_rollups(store)
 
-    def measure(table: Table) -> DataFrame:
-        expired = expire(store, table, as_of - RETENTION[table]) if table in RETENTION else 0
-        return file_stats(store, table).selectExpr(
-            f"'{table.name}' AS table_name", f"rows_kept + {expired} AS rows_before", f"{expired}L AS rows_expired", "*"
-        )
+    file_check = _file_check(file_limit)
+    sizes = stacked(_size_row(store, table, expired.get(table, 0)) for table in present)
+    sizes = pin(sizes.select("*", *named(file_status=file_check.status)))
+    rejects = history.recent_rejects(store.read(QUARANTINE), as_of)
+    measures = side_by_side(_size_summary(sizes), _reject_summary(rejects))
+    return conclude(store, "store_maintenance", sizes, pin(checks.evaluate(measures, [file_check, *_READINGS])))
 
-    file_check = Check(
+
+def _file_check(limit: int) -> Check:
+    return Check(
         "max_files_in_a_partition",
         "maintenance",
         "max_partition_files",
-        fail_if=f"{{}} >= {file_limit:d}",
-        warn_if=f"2 * {{}} >= {file_limit:d}",
-        expected=f"below {file_limit / 2:g}",
+        fail_if=f"{{}} >= {limit:d}",
+        warn_if=f"2 * {{}} >= {limit:d}",
+        expected=f"below {limit / 2:g}",
         detail="fullest_table",
     )
-    sizes = stacked(each_in_parallel(store.spark, measure, present).values())
-    sizes = pin(sizes.selectExpr("*", f"{file_check.status} AS file_status"))
-    results = checks.evaluate(
-        side_by_side(_size_summary(sizes), _reject_summary(history.recent_rejects(store.read(QUARANTINE), as_of))),
-        [
-            file_check,
-            Check("disk_mb", "maintenance", "bytes_on_disk / 1e6", expected="any", detail="table_sizes"),
-            Check("quarantined_last_24h", "maintenance", "recent_rejects", expected="any", detail="reject_reasons"),
-        ],
-    )
-    return conclude(store, "store_maintenance", sizes, pin(results))
+
+
+def _size_row(store: Store, table: Table, expired: int) -> DataFrame:
+    before = named(table_name=literal(table.name), rows_before=f"rows_kept + {expired}", rows_expired=f"{expired}L")
+    return file_stats(store, table).select(*before, "*")
 
 
 def _by_falling(count: str, text: str) -> str:
@@ -100,21 +105,26 @@ def _reject_summary(reasons: DataFrame) -> DataFrame:
     )
 
 
-def expire(store: Store, table: Table, before: datetime) -> int:
-    """Take the rows older than ``before`` out of a table that lies in monthly folders, and count them.
+def expire(store: Store, tables: Sequence[Table], as_of: datetime) -> dict[Table, int]:
+    """Take the rows that are past their `RETENTION` out of these tables, and count them.
 
     Only months that hold such rows are rewritten. Writers append to the current month alone, so unless that is among
     them the job can run beside a load.
     """
-    expired = f"{table.split_by_month_of} < {literal(before)}"
-    with store.lane(f"retention_{table.name}").change() as change:
-        rows = read_table(store.spark, table, store.path(table))
+
+    def expire_from(table: Table) -> int:
+        limit = literal(as_of - RETENTION[table])
+        expired = f"{table.split_by_month_of} < {limit}"
+        rows = read_table(store.spark, table, store.path(table)).where(f"month <= {utc_month(limit)}")
         months = dict(rows.where(expired).groupBy("month").count().collect())
         if f"{datetime.now(UTC):%Y-%m}" in months:
             store.load_lease.require_free()
         if months:
             change.replace_partitions(table, months, rows.where(f"{one_of('month', months)} AND NOT {expired}"))
-    return sum(months.values())
+        return sum(months.values())
+
+    with store.change(beside_load=True) as change:
+        return each_in_parallel(store.spark, expire_from, tables)
 
 
 def file_stats(store: Store, table: Table) -> DataFrame:

@@ -8,41 +8,37 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import HOUR, time_slice
 from tillstream.functions.sql import literal, named
-from tillstream.operators.dedup import latest_versions
-from tillstream.operators.rollups import IN_SESSION, PURCHASE
+from tillstream.operators.dedup import first_per_key, latest_versions
+from tillstream.operators.rollups import IN_SESSION
 from tillstream.operators.scoring import UNKNOWN
-from tillstream.operators.skew import Fold, with_key_totals
+from tillstream.schemas import EVENT_TYPES
 from tillstream.scratch import local_rows
 
-_CARTED_PRICE = "greatest(max(IF(event_type = 'cart', price, NULL)), 0)"
-# Aggregates over a session's facts up to its first cart.
+# What is known of a session at its first cart. Price and brand are those of the dearest product carted at that moment.
 FEATURES = {
-    "cart_price": f"log1p({_CARTED_PRICE})",
-    "cart_unpriced": f"{_CARTED_PRICE} = 0",
-    "cart_unbranded": f"max(event_type = 'cart' AND brand = '{UNKNOWN}')",
-    "views_before": "log1p(count_if(event_type = 'view'))",
-    "seconds_before": "log1p(unix_seconds(max(event_time)) - unix_seconds(min(event_time)))",
-    "compared_products": "min(product_id) != max(product_id)",
+    "cart_price": "log1p(greatest(price, 0))",
+    "cart_unpriced": "price = 0",
+    "cart_unbranded": f"brand = '{UNKNOWN}'",
+    "seconds_before": "log1p(unix_seconds(first_cart_at) - unix_seconds(first_event_at))",
+    "viewed_before": "(first_view_at <= first_cart_at) IS TRUE",
+    "purchased_before": "(first_purchase_at <= first_cart_at) IS TRUE",
 }
 
 
 def examples(stored_facts: DataFrame) -> DataFrame:
-    """One row per session with a cart: ``first_cart_at``, ``first_purchase_at`` and the `FEATURES`."""
-    timed = with_key_totals(
-        stored_facts.where(IN_SESSION),
-        keys=["user_session"],
-        block=time_slice("event_time", HOUR),
-        first_cart_at=Fold("min", "IF(event_type = 'cart', event_time, NULL)"),
-        first_purchase_at=Fold("min", f"IF({PURCHASE}, event_time, NULL)"),
-    )
-    # Repeats do not move those two times, so only the few facts that lead up to a cart need deduplicating.
-    return (
-        latest_versions(timed.where("event_time <= first_cart_at"))
-        .groupBy("user_session", "first_cart_at", "first_purchase_at")
-        .agg(*named(**{name: f"CAST({feature} AS DOUBLE)" for name, feature in FEATURES.items()}))
-    )
+    """One row per session with a cart: ``first_cart_at``, ``first_purchase_at`` and the `FEATURES`.
+
+    Repeats do not move a first time, so only the carts are deduplicated. Both sides of the join hold each session once.
+    """
+    facts = stored_facts.where(IN_SESSION)
+    first_steps = {f"first_{step}_at": f"min(IF(event_type = '{step}', event_time, NULL))" for step in EVENT_TYPES}
+    times = facts.groupBy("user_session").agg(*named(first_event_at="min(event_time)", **first_steps))
+    carts = latest_versions(facts.where("event_type = 'cart'"))
+    first_carts = first_per_key(carts, ["user_session"], ["event_time", "price DESC", "brand"])
+    features = named(**{name: f"CAST({feature} AS DOUBLE)" for name, feature in FEATURES.items()})
+    sessions = first_carts.join(times, "user_session")
+    return sessions.select("user_session", "first_cart_at", "first_purchase_at", *features)
 
 
 def train(carts: DataFrame, until: datetime, model_path: str) -> None:
