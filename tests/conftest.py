@@ -5,6 +5,7 @@ import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import awkward_tables, write_folder
 from tillstream.session import build_session
 from tillstream.sources.store import Store
 
@@ -45,6 +46,16 @@ def large_shop_folder() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def bare_store(spark: SparkSession, tmp_path: Path) -> Store:
     """A store without any table."""

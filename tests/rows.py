@@ -64,7 +64,7 @@ def records(
     ]
 
 
-def fact(second: int = 0, event_type: str = "view", price: str = "10.00", **columns: object) -> dict:
+def fact(second: float = 0, event_type: str = "view", price: str = "10.00", **columns: object) -> dict:
     time = at(second)
     return {
         "event_time": time,

@@ -10,29 +10,34 @@ from tillstream.plans import shared_sql as sql
 from tillstream.schemas import EXPORT_ROWS
 
 
+@pytest.fixture(params=["large_shop", "awkward"])
+def folder(request) -> str:
+    return request.getfixturevalue(f"{request.param}_folder")
+
+
 def assert_close(estimated: list[tuple], exact: list[tuple], exact_columns: int) -> None:
     for found, wanted in zip(estimated, sorted(exact), strict=True):
         assert found[:exact_columns] == wanted[:exact_columns]
         assert found[exact_columns:] == pytest.approx(wanted[exact_columns:], rel=0.02, abs=2)
 
 
-def test_the_cards_are_within_two_percent(spark, large_shop_folder):
+def test_the_cards_are_within_two_percent(spark, folder):
     exact = f"""
         WITH {sql.FACTS_CTE}
         SELECT ['type_category', 'type', 'category', 'all'][1 + grouping(event_type, primary_category)],
                coalesce(event_type, '*'), coalesce(primary_category, '*'), count(*), {sql.USERS}, {sql.SESSIONS}
         FROM facts GROUP BY CUBE (event_type, primary_category)"""
-    estimated = tuples(reporting.approx_unique_cards(spark, large_shop_folder))
-    assert_close(estimated, database(large_shop_folder).sql(exact).fetchall(), exact_columns=4)
+    estimated = tuples(reporting.approx_unique_cards(spark, folder))
+    assert_close(estimated, database(folder).sql(exact).fetchall(), exact_columns=4)
 
 
-def test_trailing_weeks_are_within_two_percent(spark, large_shop_folder):
+def test_trailing_weeks_are_within_two_percent(spark, folder):
     exact = f"""
         SELECT last_day, count(DISTINCT event_date), {sql.USERS}, {sql.SESSIONS}, {sql.BUYERS}
         FROM (SELECT DISTINCT event_date AS last_day FROM event_facts)
         JOIN event_facts ON event_date BETWEEN last_day - 6 AND last_day GROUP BY last_day"""
-    estimated = tuples(rollups.approx_period_uniques(spark, large_shop_folder))
-    assert_close(estimated, database(large_shop_folder).sql(exact).fetchall(), exact_columns=2)
+    estimated = tuples(rollups.approx_period_uniques(spark, folder))
+    assert_close(estimated, database(folder).sql(exact).fetchall(), exact_columns=2)
 
 
 def test_a_week_without_sessions_or_buyers_has_none(spark):

@@ -8,7 +8,7 @@ from tillstream.operators.rollups import ROLLUPS, SESSION_STATE
 from tillstream.schemas import EVENT_TYPES
 
 
-def session(name: str, user_id: int = 1, **seconds: list[int]) -> list[dict]:
+def session(name: str, user_id: int = 1, **seconds: list[float]) -> list[dict]:
     return [fact(second, step, user_session=name, user_id=user_id) for step in seconds for second in seconds[step]]
 
 
@@ -39,6 +39,11 @@ def test_the_ordered_funnel_includes_ties_and_the_last_second_of_the_day(spark):
     assert tuples(funnels.ordered_steps(facts_frame(spark, facts))) == [(5, 4, 3)]
 
 
+def test_the_ordered_funnel_minds_fractions_of_a_second(spark):
+    facts = [*session("backwards", view=[0.7], cart=[0.2]), *session("late", view=[0.2], cart=[DAY + 0.7])]
+    assert tuples(funnels.ordered_steps(facts_frame(spark, facts))) == [(2, 0, 0)]
+
+
 def test_the_ordered_funnel_equals_trying_every_chain(spark):
     rng, window = random.Random(5), 10
     sessions = [{step: rng.sample(range(40), rng.randrange(5)) for step in EVENT_TYPES} for _ in range(400)]

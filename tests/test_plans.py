@@ -4,7 +4,6 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.awkward import awkward_tables, write_folder
 from tests.compare import assert_matches_sql
 from tillstream.plans.index import QUERIES, statement
 
@@ -22,10 +21,8 @@ OPEN_COLUMNS = {
 
 
 @pytest.fixture(scope="module", params=["shop", "awkward", "empty"])
-def folder(request, spark, shop_folder, tmp_path_factory) -> str:
-    if request.param == "shop":
-        return shop_folder
-    return write_folder(tmp_path_factory.mktemp(request.param), awkward_tables() if request.param == "awkward" else {})
+def folder(request) -> str:
+    return request.getfixturevalue(f"{request.param}_folder")
 
 
 @pytest.fixture(scope="module")

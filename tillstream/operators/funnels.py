@@ -61,25 +61,25 @@ def ordered_steps(facts: DataFrame, window_seconds: int = DAY) -> DataFrame:
 
     Time is cut into slices as long as the window, so a chain ends in the slice of its view or in the next. Carts and
     purchases, the rare events, are therefore shown to the slice before theirs as well, and each slice of a session is
-    judged alone. It holds every second at most three times, however long or busy the session is.
+    judged alone. It holds every event time at most three times, however long or busy the session is.
     """
     own_slice = time_slice("event_time", window_seconds)
     moments = (
         facts.where(f"{IN_SESSION} AND {one_of('event_type', EVENT_TYPES)}")
         .selectExpr(
             "user_session",
-            "unix_seconds(event_time) AS second",
+            "unix_micros(event_time) AS moment",
             "CASE event_type WHEN 'view' THEN 1 WHEN 'cart' THEN 2 ELSE 3 END AS step",
             f"explode(IF(event_type = 'view', array({own_slice}), array({own_slice} - 1, {own_slice}))) AS slice",
         )
         .distinct()
     )
     # The latest view is the best start for a chain, so two running maxima find the best chain that ends in each row.
-    so_far = "OVER (PARTITION BY user_session, slice ORDER BY second, step ROWS UNBOUNDED PRECEDING)"
-    chains = moments.selectExpr("*", f"max(IF(step = 1, second, NULL)) {so_far} AS last_view").selectExpr(
+    so_far = "OVER (PARTITION BY user_session, slice ORDER BY moment, step ROWS UNBOUNDED PRECEDING)"
+    chains = moments.selectExpr("*", f"max(IF(step = 1, moment, NULL)) {so_far} AS last_view").selectExpr(
         "*", f"max(IF(step = 2, last_view, NULL)) {so_far} AS last_carted_view"
     )
-    in_time = f"second - IF(step = 3, last_carted_view, last_view) <= {window_seconds:d}"
+    in_time = f"moment - IF(step = 3, last_carted_view, last_view) <= {window_seconds * 1_000_000:d}"
     depths = chains.where(in_time).groupBy("user_session").agg(*named(depth="max(step)"))
     return depths.agg(
         *named(reached_view="count(*)", then_cart="count_if(depth >= 2)", then_purchase="count_if(depth = 3)")

@@ -55,8 +55,10 @@ def period_counts(daily_uniques: DataFrame, daily_buyers: DataFrame) -> DataFram
     # A day is one more kind of member, so a single distinct step serves all four counts.
     days = daily_uniques.select("event_date").distinct().selectExpr("*", "event_date AS active_day")
     members = stacked([_all_members(daily_uniques, daily_buyers), days])
+    # A row without a member keeps the overall period in the result when there are no days.
+    overall = daily_uniques.sparkSession.range(1, numPartitions=1).selectExpr("'all' AS period_type")
     return (
-        members.selectExpr("* EXCEPT (event_date)", periods)
+        stacked([members.selectExpr("* EXCEPT (event_date)", periods), overall])
         .distinct()
         .groupBy("period_type", "period_start")
         .agg(*named(active_days="count(active_day)", **_MEMBER_COUNTS))

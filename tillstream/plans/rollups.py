@@ -97,7 +97,8 @@ SELECT period_type,
                         WHEN 'month' THEN date_trunc('month', event_date)::DATE::VARCHAR ELSE 'all' END AS period_label,
        count(DISTINCT event_date) AS active_days,
        {sql.USERS} AS users, {sql.SESSIONS} AS sessions, {sql.BUYERS} AS buyers
-FROM (SELECT *, unnest(['week', 'month', 'all']) AS period_type FROM event_facts) GROUP BY ALL"""
+FROM (SELECT *, unnest(['week', 'month', 'all']) AS period_type FROM event_facts) GROUP BY ALL
+UNION ALL SELECT 'all', 'all', 0, 0, 0, 0 WHERE NOT EXISTS (FROM event_facts)"""
 
 
 def merge_period_uniques(spark: SparkSession, sf_dir: str) -> DataFrame:
