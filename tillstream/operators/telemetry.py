@@ -98,7 +98,7 @@ def throughput(console_lines: DataFrame) -> DataFrame:
 def _read_console(console_lines: DataFrame) -> DataFrame:
     """Each line's progress figures, null if it is no progress line, and whether it ``is_error``."""
     groups = " ".join(f"${group}" for group in _PROGRESS_GROUPS.values())
-    progress = f"regexp_extract(text, r'{_PROGRESS_LINE}', 0)"
+    progress = f"regexp_substr(text, r'{_PROGRESS_LINE}')"
     ended_badly = f"contains(text, '{_ENDING}') AND substr(text, instr(text, '{_ENDING}')) RLIKE '{_ENDING_ERROR}'"
     found = named(
         figures=f"split(regexp_replace({progress}, r'{_PROGRESS_LINE}', '{groups}'), ' ')",

@@ -31,11 +31,15 @@ def read(spark: SparkSession, sf_dir: str, table: Table) -> DataFrame:
     return read_table(spark, table, path(sf_dir, table))
 
 
+def to_parse(spark: SparkSession, sf_dir: str, table: Table, key: Sequence[str]) -> DataFrame:
+    """A table of text. Parsing is heavy per byte, so one too small to occupy the cores is spread by its key first."""
+    rows = read(spark, sf_dir, table)
+    cores = idle_cores(rows)
+    return rows.repartition(cores, *key) if cores else rows
+
+
 def log_to_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The log. Parsing is heavy per byte, so a log too small to occupy the cores is spread over them first."""
-    log = read(spark, sf_dir, LOG)
-    cores = idle_cores(log)
-    return log.repartition(cores, *POSITION) if cores else log
+    return to_parse(spark, sf_dir, LOG, POSITION)
 
 
 def scored_log(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -142,7 +142,7 @@ FROM errors LEFT JOIN steady USING (run_name)"""
 
 def run_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each trial load's steady throughput and errors, from its console output."""
-    return telemetry.throughput(inputs.read(spark, sf_dir, JOB_LOG_LINES))
+    return telemetry.throughput(inputs.to_parse(spark, sf_dir, JOB_LOG_LINES, ["run_name", "line_no"]))
 
 
 MONITOR_RATES_SQL = """

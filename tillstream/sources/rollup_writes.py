@@ -43,7 +43,7 @@ def _refreshed_sessions(store: Store, days: Collection[date], new_facts: DataFra
     """The session rollup with every session of the old or new days recomputed from all its facts.
 
     Both joins see one row per session, so an endless session is no hot key. While the touched sessions are few enough
-    to broadcast, Spark moves that filter down to the scan.
+    to broadcast, Spark leaves the others out before it aggregates.
     """
     replaced = one_of("event_date", days)
     old_and_new = stacked([store.read(FACTS).where(replaced), new_facts])
