@@ -6,13 +6,27 @@ from dataclasses import replace
 
 import pytest
 
-from tests.rows import START, add_file, event, fact, facts_frame, frame, ledger_entry, only_row, records, tuples
+from tests.rows import (
+    START,
+    add_file,
+    event,
+    fact,
+    facts_frame,
+    frame,
+    ledger_entry,
+    only_row,
+    records,
+    tuples,
+    write_csv,
+)
 from tests.stores import assert_rollups_match_facts, data_files, stopped_before_moving
+from tillstream.jobs.file_loads import load_files
 from tillstream.jobs.resume import resume_load
 from tillstream.operators import telemetry
-from tillstream.schemas import DRY_RUN_REPORTS, FACTS, JOB_LOG_LINES, LEDGER, QUARANTINE, STREAM_PROGRESS
+from tillstream.schemas import DRY_RUN_REPORTS, FACTS, JOB_LOG_LINES, LEDGER, LOG, QUARANTINE, STREAM_PROGRESS
 from tillstream.sources.log import FileLog, KafkaLog, Reading
 from tillstream.sources.store import LOADED_TABLES, Store
+from tillstream.streaming import sinks
 from tillstream.streaming.load import Load, run_load, running_load
 from tillstream.streaming.sinks import dry_run_totals
 
@@ -70,6 +84,32 @@ def test_batches_in_the_ledger_are_skipped_when_the_checkpoint_is_lost(store, lo
     assert_loaded_once(store)
 
 
+def test_records_in_the_ledger_are_skipped_even_when_the_batches_are_cut_differently(store, log, folder, tmp_path):
+    run_load(store, log, FILE_BY_FILE)
+    store.files.move(store.checkpoint(FILE_BY_FILE.stream_name), str(tmp_path / "lost"))
+    add_file(folder, records([event(9)], first_offset=5))
+    run_load(store, log)
+    assert tuples(store.read(LEDGER), *COUNTS) == [*BOOKED, ("0:5-5", 1, 1, 0, 0)]
+    assert (store.read(FACTS).count(), store.read(QUARANTINE).count()) == (5, 1)
+
+
+def test_files_that_were_loaded_directly_are_not_loaded_again_from_the_log(store, tmp_path):
+    for second in range(2):
+        write_csv(tmp_path / "data" / f"{second}.csv", [event(second)])
+    load_files(store.create(), str(tmp_path / "data"))
+    run_load(store, FileLog(store.path(LOG)))
+    assert (store.read(LEDGER).count(), store.read(FACTS).count()) == (2, 2)
+
+
+@pytest.mark.parametrize("max_ranges", [sinks.MAX_SIGNATURE_RANGES, 1])
+def test_files_with_interleaved_offsets_are_loaded_whole(store, folder, monkeypatch, max_ranges):
+    monkeypatch.setattr(sinks, "MAX_SIGNATURE_RANGES", max_ranges)
+    for first in range(2):
+        add_file(folder, records(map(event, range(6)))[first::2])
+    run_load(store, FileLog(str(folder)), FILE_BY_FILE)
+    assert tuples(store.read(FACTS), "kafka_offset") == [(offset,) for offset in range(6)]
+
+
 def test_the_load_keeps_the_rollups_current(store, log):
     run_load(store.create(), log)
     assert_rollups_match_facts(store)

@@ -95,7 +95,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     option("--batch-size", "files per batch, or records for Kafka", type=int),
     option("--min-partitions", "tasks per batch", type=int),
     option("--trigger-seconds", "keep running at this interval rather than drain and stop", type=float),
-    switch("--resume", "skip the records that the ledger covers"),
+    switch("--resume", "do not even parse the records that the ledger covers"),
     switch("--allow-data-loss", "go on when unread records have left the log"),
 )
 def load(spark: SparkSession, args: Namespace) -> None:

@@ -105,6 +105,13 @@ def written_by(ledger: DataFrame, query_name: str = LOAD_NAME) -> DataFrame:
     return ledger.where(f"query_name = {literal(query_name)}")
 
 
+def without_holes(ledger: DataFrame) -> DataFrame:
+    """The ledger rows that count a record for every offset that their signature names."""
+    pieces = r"regexp_extract_all(signature, r'\d+-\d+', 0)"
+    length = "double(split_part(piece, '-', 2)) - double(split_part(piece, '-', 1)) + 1"
+    return ledger.where(f"aggregate({pieces}, 0D, (offsets, piece) -> offsets + {length}) <= total_rows")
+
+
 def signature_ranges(signed: DataFrame, *keep: str) -> DataFrame:
     """One row per well-formed range in the column ``signature``; anything else in it is ignored."""
     pieces = signed.selectExpr(*keep, "explode(split(signature, ';')) AS piece").where(matches("piece", r"\d+:\d+-\d+"))

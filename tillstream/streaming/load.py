@@ -13,6 +13,7 @@ from tillstream.operators import ledger
 from tillstream.operators.ledger import LOAD_NAME, OffsetRange
 from tillstream.operators.scoring import essentials, score_records
 from tillstream.schemas import LEDGER
+from tillstream.scratch import materialize
 from tillstream.sources.log import Log, Reading
 from tillstream.sources.store import Store
 from tillstream.streaming.batches import DRAIN, BatchSink, run_name, start_stream, stopping
@@ -32,9 +33,9 @@ class Load:
 
     Mode ``clean`` validates and deduplicates each batch for its ``sink``: ``store`` loads it, ``report`` is a dry run
     and ``noop`` only does the work. Mode ``window`` keeps the hourly funnel instead. ``trigger_seconds`` is the
-    interval between batches; without it the load drains the log and stops. ``resume`` skips the records that the
-    ledger covers, for a store whose checkpoint is lost or was never this program's. ``on_batch`` is shown the scored
-    records of each batch that is stored.
+    interval between batches; without it the load drains the log and stops. ``resume`` drops the records that the ledger
+    covers before they are even parsed, which pays off when the checkpoint is lost and much of the log is done.
+    ``on_batch`` is shown the scored records of each batch that is stored.
     """
 
     mode: str = "clean"
@@ -72,7 +73,10 @@ def running_load(store: Store, log: Log, load: Load = Load()) -> Iterator[Stream
         if load.record_progress:
             stack.enter_context(recording_progress(store, name))
         records = log.stream(store.spark, load.reading, checkpoint)
-        scored = score_records(_not_yet_loaded(store, log, load, records))
+        if load.resume:
+            entries = ledger.written_by(store.read(LEDGER), load.query_name)
+            records = ledger.pending(records, materialize(ledger.covered_stretches(entries, log.read(store.spark))))
+        scored = score_records(records)
         if load.mode == "window":
             query = start_windows(scored, WindowSink(store), name, checkpoint, load.trigger_seconds)
         else:
@@ -97,21 +101,3 @@ def _sink(store: Store, log: Log, load: Load, checkpoint: str) -> BatchSink:
 
 def _warn_of_skipped(skipped: list[OffsetRange]) -> None:
     logger.warning("the load passed over offsets %s", ledger.signature(skipped))
-
-
-def _not_yet_loaded(store: Store, log: Log, load: Load, records: DataFrame) -> DataFrame:
-    """The records less those that the ledger covered when this checkpoint was told to resume.
-
-    The coverage is written beside the checkpoint once, so a batch that is run again holds the same records. Being a
-    table of known size, it is broadcast only while it is small.
-    """
-    checkpoint = store.checkpoint(load.stream_name)
-    covered = f"{checkpoint}/covered"
-    if not store.files.exists(covered):
-        if not load.resume:
-            return records
-        own_ledger = ledger.written_by(store.read(LEDGER), load.query_name)
-        with store.files.temporary_folder(checkpoint) as staging:
-            ledger.covered_stretches(own_ledger, log.read(store.spark)).write.parquet(f"{staging}/covered")
-            store.files.move(f"{staging}/covered", covered)
-    return ledger.pending(records, store.spark.read.parquet(covered))

@@ -75,7 +75,9 @@ class ProgressRecorder(StreamingQueryListener):
 
     def _write(self) -> None:
         events, self._unwritten = self._unwritten, []
-        self._store.append(STREAM_PROGRESS, local_rows(self._store.spark, events, STREAM_PROGRESS.ddl))
+        # Streams of different modes may run side by side, so each run writes in a lane of its own.
+        lane = f"progress/{self._query_name}"
+        self._store.append(STREAM_PROGRESS, local_rows(self._store.spark, events, STREAM_PROGRESS.ddl), lane)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from tillstream.operators.dedup import first_sent
 from tillstream.operators.ledger import LOAD_NAME, OffsetRange
 from tillstream.operators.scoring import SOFT_FLAGS, rejects, stamped, valid_events
 from tillstream.schemas import DRY_RUN_REPORTS, FACTS, LEDGER, POSITION, QUARANTINE
-from tillstream.scratch import local_rows, spooled
+from tillstream.scratch import local_rows, materialize, spooled
 from tillstream.sources.changes import Change
 from tillstream.sources.rollup_writes import add_to_rollups
 from tillstream.sources.store import LOAD_LANE, Store
@@ -48,6 +48,7 @@ def stage_batch(
 class StoreSink:
     """Commits each batch as one change: facts, rollups and quarantine, then its ledger row.
 
+    A record that the ledger accounts for is not stored again, however the batches are cut.
     ``on_skipped`` is told of offsets that lie between the ledger's end, or ``start_offsets``, and the batch.
     ``on_batch`` is shown the records of a batch that is being stored, already computed.
     """
@@ -72,14 +73,14 @@ class StoreSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         with self._store.lane(LOAD_LANE).change() as change, spooled(batch) as scored:
             spans, next_offsets = in_parallel(self._store.spark, [lambda: _spans(scored), self._expected_offsets])
+            # A batch that starts at the ledger's end is new, so a healthy load never has to search the ledger.
+            if any(span.first < next_offsets.get(span.kafka_partition, span.first) for span in spans):
+                scored, spans = self._not_yet_loaded(scored, spans)
             if not spans:
+                logger.info("batch %d holds nothing new", batch_id)
                 return
             ranges = _offset_runs(scored, spans)
             signature = ledger.signature(ranges)
-            # A batch that reaches past the ledger's end is new, so a healthy load never has to search the ledger.
-            if all(last < next_offsets.get(part, last) for part, _, last in ranges) and self._in_ledger(signature):
-                logger.info("batch %d (%s) is in the ledger already", batch_id, signature)
-                return
             if self._on_skipped and (skipped := _skipped(next_offsets, ranges)):
                 self._on_skipped(skipped)
             if self._on_batch:
@@ -112,8 +113,14 @@ class StoreSink:
             self._next_offsets = _furthest(loaded, self._start_offsets)
         return self._next_offsets
 
-    def _in_ledger(self, signature: str) -> bool:
-        return not self._own_ledger().where(f"signature = {literal(signature)}").isEmpty()
+    def _not_yet_loaded(self, scored: DataFrame, spans: list[Row]) -> tuple[DataFrame, list[Row]]:
+        """The records that the ledger does not cover, and their spans; none if it has the batch's very signature."""
+        entries = self._own_ledger()
+        if not entries.where(f"signature = {literal(ledger.signature(_as_ranges(spans)))}").isEmpty():
+            return scored.limit(0), []
+        # A signature that spans holes says nothing of the records in them, which may have waited for this batch.
+        rest = ledger.pending(scored, materialize(ledger.covered_stretches(ledger.without_holes(entries), scored)))
+        return rest, _spans(rest)
 
 
 def _furthest(some: Mapping[int, int], others: Mapping[int, int]) -> dict[int, int]:
@@ -128,15 +135,18 @@ def _spans(scored: DataFrame) -> list[Row]:
     return scored.groupBy("kafka_partition").agg(*measures).collect()
 
 
+def _as_ranges(spans: list[Row]) -> list[OffsetRange]:
+    return [OffsetRange(span.kafka_partition, span.first, span.last) for span in spans]
+
+
 def _offset_runs(scored: DataFrame, spans: list[Row]) -> list[OffsetRange]:
     """The batch's runs of consecutive offsets. A batch that fills gaps must not claim what lies between them."""
-    whole = [OffsetRange(span.kafka_partition, span.first, span.last) for span in spans]
     if all(span.records == span.last - span.first + 1 for span in spans):
-        return whole
+        return _as_ranges(spans)
     singles = scored.selectExpr("kafka_partition", "kafka_offset AS first_offset", "kafka_offset AS last_offset")
     edges = ledger.net_edges(singles).orderBy(*POSITION).take(2 * MAX_SIGNATURE_RANGES + 1)
     if len(edges) > 2 * MAX_SIGNATURE_RANGES:
-        return whole
+        return _as_ranges(spans)
     return [
         OffsetRange(start.kafka_partition, start.kafka_offset, end.kafka_offset - 1)
         for start, end in zip(edges[::2], edges[1::2], strict=True)
