@@ -1,4 +1,4 @@
-"""Window-like operators that stay parallel when one key holds most of the rows.
+"""Windows and joins that stay parallel when one key holds most of the rows.
 
 A plain window sends all rows of a key to one task, and a kiosk's endless session or a log partition can be a third of
 a table. Here every key is cut into *blocks* (a slice of time, a range of offsets). Rows only ever meet within a
@@ -11,10 +11,15 @@ from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.functions.sql import named
 from tillstream.operators.combine import stacked
 
+# A join splits this many of its most frequent keys. Any other key holds less than that share of the rows.
+SPLIT_KEYS = 20_000
+ROWS_PER_SALT = 200
+
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -66,6 +71,30 @@ def with_key_totals(rows: DataFrame, keys: Sequence[str], block: str, **folds: F
     return blocked.join(per_block, [*keys, "_block"]).select(*rows.columns, *folds)
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which one key may have very many, to a table that has few rows per key; inner or left.
+
+    A frequent key's rows are dealt out by a hash of the SQL expressions ``spread_by``, and each share meets its own
+    copy of the table's row. Only the `SPLIT_KEYS` most frequent keys are broadcast.
+    """
+    frequent = F.broadcast(
+        rows.groupBy(*keys)
+        .agg(*named(_salts=f"int(least(ceil(count(*) / {ROWS_PER_SALT}), {SPLIT_KEYS}))"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), *keys)
+        .limit(SPLIT_KEYS)
+    )
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(frequent, list(keys), "left").selectExpr("*", f"{salt} AS _salt").drop("_salts")
+
+    shares = salted(rows, f"int(pmod(xxhash64({spread_by}), coalesce(_salts, 1)))")
+    copies = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return shares.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def block_ranks(blocked: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
     """Per key and value of the column ``block``: ``block_rows``, the key's ``rows_before`` it, and ``key_rows``."""
     sizes = blocked.groupBy(*keys, "block").agg(*named(block_rows=f"sum({weight})"))
