@@ -71,28 +71,20 @@ def with_key_totals(rows: DataFrame, keys: Sequence[str], block: str, **folds: F
     return blocked.join(per_block, [*keys, "_block"]).select(*rows.columns, *folds)
 
 
+def salted(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Add ``_salt``, which deals out the rows of a frequent key by a hash of the SQL ``spread_by``, and is else 0."""
+    return _with_salt(rows, rows, keys, f"int(pmod(xxhash64({spread_by}), coalesce(_salts, 1)))")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join rows, of which one key may have very many, to a table that has few rows per key; inner or left.
 
-    A frequent key's rows are dealt out by a hash of the SQL expressions ``spread_by``, and each share meets its own
-    copy of the table's row. Only the `SPLIT_KEYS` most frequent keys are broadcast.
+    The rows are `salted`, and each share of a key meets its own copy of the table's row.
     """
-    frequent = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(*named(_salts=f"int(least(ceil(count(*) / {ROWS_PER_SALT}), {SPLIT_KEYS}))"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(SPLIT_KEYS)
-    )
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(frequent, list(keys), "left").selectExpr("*", f"{salt} AS _salt").drop("_salts")
-
-    shares = salted(rows, f"int(pmod(xxhash64({spread_by}), coalesce(_salts, 1)))")
-    copies = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return shares.join(copies, [*keys, "_salt"], how).drop("_salt")
+    copies = _with_salt(table, rows, keys, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return salted(rows, keys, spread_by).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def block_ranks(blocked: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
@@ -135,6 +127,18 @@ def magnitude_block(number: str) -> str:
     return f"floor(sign({number}) * log1p(abs({number})) * 1000)"
 
 
+def _with_salt(side: DataFrame, rows: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+    """Add the SQL ``salt``, given the number of ``_salts`` that the key's rows need. The limit bounds the broadcast."""
+    frequent = (
+        rows.groupBy(*keys)
+        .agg(*named(_salts=f"int(least(ceil(count(*) / {ROWS_PER_SALT}), {SPLIT_KEYS}))"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), *keys)
+        .limit(SPLIT_KEYS)
+    )
+    return side.join(F.broadcast(frequent), list(keys), "left").selectExpr("*", f"{salt} AS _salt").drop("_salts")
+
+
 def _block_summaries(blocked: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
     return blocked.groupBy(*keys, "_block").agg(*named(**{name: str(fold) for name, fold in folds.items()}))
 
