@@ -6,15 +6,18 @@ from tillstream.llm import (
     licenses,
     line_dedup,
     minhash,
+    packing,
     passage_dedup,
     piece_codec,
     quality,
     token_counts,
+    toxicity,
     vector_search,
 )
 from tillstream.llm.piece_model import tokenizer_file
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 1
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -105,3 +108,19 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that every document declares."""
     return licenses.scan_licenses(documents(spark, sf_dir))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has seen neither text nor label of the held-out fifth."""
+    docs, is_held_out = documents(spark, sf_dir), "crc32(string(doc_id)) % 5 = 0"
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(f"NOT ({is_held_out})")
+    # Documents labelled clean are no examples. They only help to estimate the class prior.
+    (toxic_share,) = labels.selectExpr("coalesce(avg(toxic), 0)").first()
+    model = toxicity.train(docs.where(f"NOT ({is_held_out})"), labels.where("toxic = 1"), toxic_share)
+    return toxicity.score(docs, model).selectExpr("doc_id", f"{is_held_out} AS held_out", "score", "predicted")
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 4096 tokens, with a checksum of its ids."""
+    pieces = packing.token_pieces(documents(spark, sf_dir), tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
+    return packing.pack(pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"))
