@@ -32,8 +32,8 @@ def dedup_passages(docs: DataFrame, **settings: int) -> DataFrame:
     unchanged. Rows with the same id count as one document and lose the same word numbers. Other columns pass through,
     except that those named ``passages`` or ``removed_words`` are replaced.
     """
-    passage = f"struct(start, end, {', '.join(_SOURCE)}, similarity)"
-    found = repeated_passages(docs, **settings).groupBy("doc_id").agg(*named(cuts=f"sort_array(collect_set({passage}))"))
+    cuts = f"sort_array(collect_list(struct(start, end, {', '.join(_SOURCE)}, similarity)))"
+    found = repeated_passages(docs, **settings).groupBy("doc_id").agg(*named(cuts=cuts))
     places = "flatten(transform(cuts, cut -> sequence(cut.start, cut.end - 1)))"
     indent = f"regexp_extract(doc.text, r'^[{SPACE}]*', 0)"
     remaining = without_places(f"regexp_extract_all(doc.text, r'[^{SPACE}]+[{SPACE}]*', 0)", places)
@@ -73,7 +73,9 @@ def repeated_passages(
         pairs = salted_join(stretches.join(excerpts, _COPY), excerpts.toDF(*_SOURCE, "source_text"), _SOURCE, "doc_id")
         verify = partial(_verify, Resemblance(shingle_words, percent), least_words)
         ddl = f"{stretches.schema.toDDL()}, similarity DOUBLE"
-        return materialize(map_chunks(pairs.select(*_COPY[:2], "text", *_SOURCE[:2], "source_text"), verify, ddl))
+        passages = map_chunks(pairs.select(*_COPY[:2], "text", *_SOURCE[:2], "source_text"), verify, ddl)
+        earliest = passages.groupBy(*_COPY).agg(*named(source=f"min(struct({', '.join(_SOURCE)}, similarity))"))
+        return materialize(earliest.select(*_COPY, "source.*"))
 
 
 def _excerpts(keep: Keep, stretches: DataFrame, texts: DataFrame) -> DataFrame:
@@ -127,7 +129,8 @@ def _similar_parts(
     if len(here) < width * likeness.percent // 100:
         return
     gaps = np.maximum(np.diff(here) - 1, np.abs(np.diff(there) - 1))
-    chains = list(pairwise([0, *np.flatnonzero(gaps > 3 * likeness.shingle_words) + 1, len(here)]))
+    is_break = (gaps > 3 * likeness.shingle_words) & (np.diff(here) > 1)
+    chains = list(pairwise([0, *np.flatnonzero(is_break) + 1, len(here)]))
     while chains:
         first, after = chains.pop()
         if first == after or here[after - 1] + 1 - here[first] < width:

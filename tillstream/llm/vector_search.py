@@ -54,9 +54,8 @@ def approximate(vectors: DataFrame, bits: int = 6, block_rows: int = 16_384) ->
 
     def build(block: pa.Table) -> pa.Table:
         ids, exact = _matrix(block)
-        marks = np.sort(exact, axis=0)[np.linspace(0, len(ids) - 1, 2**bits + 1).astype(np.int64)]
-        cells = [np.searchsorted(edges[1:-1], values, "right") for edges, values in zip(marks.T, exact.T, strict=True)]
-        return _block_row(block, ids=ids, marks=marks, cells=np.stack(cells, axis=1).astype(np.uint8), exact=exact)
+        marks, cells = quantised(exact, bits)
+        return _block_row(block, ids=ids, marks=marks, cells=cells, exact=exact)
 
     blocks, dealt = _dealt(vectors, block_rows)
     ddl = "block INT, ids BINARY, marks BINARY, cells BINARY, exact BINARY"
@@ -86,6 +85,13 @@ def top_k(index: ApproximationFiles, queries: DataFrame, k: int, block_queries:
     return found.selectExpr("query_id", f"{rank} AS rank", "vec_id", "score").where(f"rank <= {k}")
 
 
+def quantised(exact: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The marks that bound the cells of each dimension, and the cell of every component."""
+    marks = np.sort(exact, axis=0)[np.linspace(0, len(exact) - 1, 2**bits + 1).astype(np.int64)]
+    cells = [np.searchsorted(edges[1:-1], values, "right") for edges, values in zip(marks.T, exact.T, strict=True)]
+    return marks, np.stack(cells, axis=1).astype(np.uint8)
+
+
 class FileSearch:
     """The two phases of the search in one file. ``reads`` counts the exact vectors that it had to look at."""
 
