@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.sql import named
 from tillstream.llm.arrays import run_heads, smallest_reachable
 from tillstream.llm.chunks import as_numpy
-from tillstream.operators.skew import salted_join
+from tillstream.operators.skew import salted, salted_join
 from tillstream.scratch import pin, spooled
 from tillstream.session import overridden
 
@@ -59,21 +59,21 @@ def later_rows(keep: Keep, rows: DataFrame, keys: Sequence[str], order: Sequence
 def components(keep: Keep, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, seed: int = 0) -> DataFrame:
     """For each ``node`` of the edges (a, b), its ``component``: the smallest node that it is connected to.
 
-    Every task contracts its share of the edges to one root per connected part. Roots that have a node in common form
-    a smaller graph, which is treated likewise. Edges are shared out by whichever end hashes higher, so even a chain
-    shrinks geometrically, and by range, so a hub's edges go to several tasks. The edges are read more than once.
+    The edges are dealt into shares of about ``edges_per_task``, and each share is contracted to one root per connected
+    part. Roots that have a node in common form a smaller graph, which is treated likewise. An edge goes with whichever
+    end hashes higher, so even a chain shrinks geometrically; a hub's edges are salted. They are read more than once.
     """
-    tasks = max(1, math.ceil(edges.count() / edges_per_task))
-    owner = F.greatest(F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b"))
-    shares = edges.select("a", "b").repartitionByRange(tasks, owner, "a", "b")
-    rooted = keep(shares.mapInArrow(_contract, "node BIGINT, root BIGINT"))
-    rooted = keep(rooted.selectExpr("*", "min(root) OVER (PARTITION BY node) AS least_root").distinct())
-    bridges = rooted.where("root != least_root").selectExpr("root AS a", "least_root AS b")
-    nodes = rooted.where("root = least_root").select("node", "root")
+    shares = max(1, math.ceil(edges.count() / edges_per_task))
+    owned = edges.selectExpr("a", "b", f"greatest(xxhash64({seed}, a), xxhash64({seed}, b)) AS owner")
+    dealt = salted(owned, ["owner"], "a, b").selectExpr("a", "b", f"pmod(xxhash64(owner, _salt), {shares}) AS share")
+    contracted = dealt.groupBy("share").applyInArrow(_contract, "node BIGINT, root BIGINT")
+    # A node has at most one root per share.
+    rooted = keep(contracted.groupBy("node").agg(*named(root="min(root)", roots="collect_set(root)")))
+    bridges = rooted.selectExpr("explode(array_remove(roots, root)) AS a", "root AS b")
     if bridges.isEmpty():
-        return nodes.toDF("node", "component")
+        return rooted.selectExpr("node", "root AS component")
     merged = components(keep, keep(bridges.distinct()), edges_per_task, seed + 1).toDF("root", "component")
-    labelled = salted_join(nodes, merged, ["root"], "node", "left")
+    labelled = salted_join(rooted, merged, ["root"], "node", "left")
     return keep(labelled.selectExpr("node", "coalesce(component, root) AS component"))
 
 
@@ -98,7 +98,5 @@ def _shared_runs(
         yield marked(head, head, True)
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if share := list(batches):
-        edges = pa.concat_batches(share)
-        yield pa.record_batch(list(smallest_reachable(as_numpy(edges["a"]), as_numpy(edges["b"]))), ["node", "root"])
+def _contract(edges: pa.Table) -> pa.Table:
+    return pa.table(list(smallest_reachable(as_numpy(edges["a"]), as_numpy(edges["b"]))), ["node", "root"])
