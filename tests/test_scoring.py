@@ -42,6 +42,12 @@ def test_anything_but_one_object_with_a_known_member_is_malformed(spark):
     assert in_log_order(parsed, "raw_value", "json_malformed", "brand") == [(each, True, None) for each in payloads]
 
 
+def test_a_payload_cannot_pass_by_closing_or_reopening_what_it_is_parsed_in(spark):
+    good = json.dumps(event())
+    payloads = [f'{good}],"x":[1', f'],"payloads":[{good}', f'{good},{{"seal":true}}]}}', '{"brand":"\\q,' + good[1:]]
+    assert in_log_order(scored(spark, payloads), "reject_reason") == [("malformed_json",)] * len(payloads)
+
+
 def test_each_rule_has_its_reason(spark):
     verdicts = [
         ("oops", "malformed_json"),

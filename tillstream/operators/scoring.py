@@ -55,24 +55,24 @@ SOFT_FLAGS = {
     "zero_price": "price = 0",
 }
 
-_ENVELOPE = f"payloads ARRAY<STRUCT<{ddl(SOURCE_COLUMNS)}>>, seal BIGINT, broken STRING"
-# Drawn at random, so that no payload can close the envelope itself.
-_SEAL = secrets.randbits(56)
+# The envelope's members are named at random, so that no payload can end or reopen it.
+_SEAL = f"seal_{secrets.token_hex(7)}"
+_ENVELOPE = f"{_SEAL} ARRAY<STRUCT<{ddl(SOURCE_COLUMNS)}, {_SEAL} BOOLEAN>>, broken STRING"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
 def parse_payloads(records: DataFrame) -> DataFrame:
     """Unpack ``raw_value`` into the nine source fields as text, and add ``json_malformed``.
 
-    Spark stops reading after the first JSON value, so the payload is parsed inside an envelope: anything that trails
-    the object breaks the envelope or shows up as a second payload. Unpacking with a generator also keeps Catalyst
-    from copying the parser into every later filter.
+    Spark stops reading after the first JSON value, so the payload is parsed inside an envelope, as the first of an
+    array's two elements. Anything but one object breaks the envelope or displaces the second, the seal. Unpacking with
+    a generator also keeps Catalyst from copying the parser into every later filter.
     """
-    envelope = F.concat(F.lit('{"payloads":['), "raw_value", F.lit(f'],"seal":{_SEAL}}}'))
-    sound = f"envelope.broken IS NULL AND envelope.seal = {_SEAL} AND size(envelope.payloads) = 1"
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), "raw_value", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    elements = f"envelope.{_SEAL}"
+    payload = f"CASE WHEN envelope.broken IS NULL AND get({elements}, 1).{_SEAL} THEN slice({elements}, 1, 1) END"
     parsed = records.withColumn("envelope", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
-    fields = parsed.selectExpr("* EXCEPT (envelope)", f"inline_outer(CASE WHEN {sound} THEN envelope.payloads END)")
-    return _mark_empty(fields)
+    return _mark_empty(parsed.selectExpr("* EXCEPT (envelope)", f"inline_outer({payload})").drop(_SEAL))
 
 
 def _mark_empty(fields: DataFrame) -> DataFrame:
