@@ -21,6 +21,20 @@ def test_price_statistics_round_the_decimal_digits_and_skip_what_is_not_a_finite
     ]
 
 
+def test_huge_prices_count_and_do_not_swallow_the_cents_of_others(spark):
+    prices = {
+        "cart": ["1e308", "1e308"],
+        "purchase": ["1e17", "-1e17", "1.005"],
+        "view": ["1e300", f"-{'9' * 300}", "0.0005e1", "1e-999999999"],
+    }
+    rows = frame(spark, EXPORT_ROWS, (event(0, step, price=price) for step in prices for price in prices[step]))
+    assert tuples(profiling.price_stats(rows)) == [
+        ("cart", 1e308, 1e308, 1e308, 1e308, 0),
+        ("purchase", -1e17, 0.34, 1.01, 1e17, 1.01),
+        ("view", -1e300, 0.25, 0, 1e300, 0),
+    ]
+
+
 def test_not_a_number_is_readable_but_neither_negative_nor_zero(spark):
     rows = frame(spark, EXPORT_ROWS, (event(price=price) for price in ("NaN", "-Infinity", "-0.0", "0e5", " 1", None)))
     assert tuples(profiling.quality_counters(rows), "unparsable_price", "negative_price", "zero_price") == [(2, 1, 2)]

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import utc_date
-from tillstream.functions.numbers import percent, ratio, total
+from tillstream.functions.long_decimals import quotient_in_cents, to_limbs
+from tillstream.functions.numbers import percent, total
 from tillstream.functions.sql import named, one_of
-from tillstream.functions.text import is_finite, to_decimal, to_price, to_time_leniently
+from tillstream.functions.text import is_finite, to_price, to_time_leniently
 from tillstream.operators.skew import Fold, magnitude_block, middle_values, with_key_totals
 from tillstream.schemas import EVENT_TYPES, IDENTITY
 from tillstream.scratch import materialize
@@ -68,45 +69,37 @@ def quality_counters(rows: DataFrame, *by: str) -> DataFrame:
 def price_stats(rows: DataFrame, *by: str) -> DataFrame:
     """Per event type the least, mean, exact median and greatest finite price, and the purchases' revenue.
 
-    Everything is read off a histogram of the price texts. Sums use the decimal digits, so cents round as they would on
-    paper; prices too large for that have no cents to speak of and fall back to doubles.
+    Everything is read off a histogram of the price texts. Sums use the decimal digits, however large a price is, so
+    cents round as they would on paper.
     """
     keys = [*by, "event_type"]
     texts = rows.selectExpr(*by, *_raw("event_type", "price")).groupBy(*keys, "price").agg(*named(seen="count(*)"))
-    histogram = materialize(_with_finite_price(texts).select("*", *named(digits=to_decimal("price", "number", 30, 18))))
-    # Whole and fractional parts are multiplied apart, because one product of that width would lose decimals.
-    weight = "CAST(seen AS DECIMAL(15,0))"
-    wholes = f"sum(CAST(floor(digits) AS DECIMAL(13,0)) * {weight})"
-    fractions = f"sum(CAST(digits - floor(digits) AS DECIMAL(18,18)) * {weight})"
-    exact_sum = f"try_cast({wholes} AS DECIMAL(19,0)) + CAST({fractions} AS DECIMAL(36,18))"
-    totals = histogram.groupBy(*keys).agg(
+    histogram = materialize(_with_finite_price(texts).select("*", *named(limbs=to_limbs("price", "number"))))
+    limbs = histogram.selectExpr("*", "posexplode_outer(limbs) AS (place, limb)")
+    places = limbs.groupBy(*keys, "place").agg(
+        *named(limb="sum(decimal(limb) * seen)", seen="sum(seen)", low="min(number)", high="max(number)")
+    )
+    totals = places.groupBy(*keys).agg(
         *named(
-            priced_rows="sum(IF(number IS NULL, 0, seen))",
-            min_price="min(number)",
-            max_price="max(number)",
-            exact_sum=f"IF(count(digits) = count(number), {exact_sum}, NULL)",
-            rough_sum="sum(number * seen)",
+            priced_rows="sum(IF(place = 0, seen, 0))",
+            min_price="min(low)",
+            max_price="max(high)",
+            sums="map_from_entries(collect_list(struct(place, limb)) FILTER (WHERE place IS NOT NULL))",
         )
     )
     prices = histogram.where("number IS NOT NULL").selectExpr(
-        *keys, "struct(number, digits) AS value", "seen AS occurrences"
+        *keys, "struct(number, limbs) AS value", "seen AS occurrences"
     )
     middles = middle_values(prices, keys, magnitude_block("value.number"))
-
-    def cents(exact: str, rough: str, count: str) -> str:
-        in_range = f"abs({exact}) < 1e15 * {count}"
-        return f"IF({in_range}, {ratio(exact, count, places=2)}, round(try_divide({rough}, {count}), 2))"
-
+    both_middles = " + ".join(f"coalesce(get({side}_middle.limbs, place), 0)" for side in ("lower", "upper"))
     return totals.join(middles, keys, "left").select(
         *keys,
         *named(
             min_price="min_price",
-            avg_price=cents("exact_sum", "rough_sum", "priced_rows"),
-            median_price=cents(
-                "lower_middle.digits + upper_middle.digits", "lower_middle.number + upper_middle.number", "2"
-            ),
+            avg_price=quotient_in_cents("sums[place]", "priced_rows"),
+            median_price=quotient_in_cents(both_middles, "IF(priced_rows > 0, 2, 0)"),
             max_price="max_price",
-            purchase_revenue=f"coalesce(IF(event_type = 'purchase', {cents('exact_sum', 'rough_sum', '1')}, 0), 0)",
+            purchase_revenue=f"IF(event_type = 'purchase', {quotient_in_cents('sums[place]', '1')}, 0)",
         ),
     )
 
