@@ -38,25 +38,26 @@ def walk_by_hand(facts: list[dict]) -> list[tuple]:
             moves[state].append(target)
     moves.pop("purchase", None)
     worth = defaultdict(float, purchase=1.0)
-    for _ in range(500):
-        worth.update({state: np.mean([worth[target] for target in targets]) for state, targets in moves.items()})
+    for _ in range(200):
+        worth.update({state: sum(worth[end] for end in ends) / len(ends) for state, ends in moves.items()})
     return [(*state, len(moves[state]), pytest.approx(worth[state], abs=1e-9)) for state in sorted(moves)]
 
 
-@pytest.mark.parametrize("max_direct_states", [purchase_odds.MAX_DIRECT_STATES, 0])
-def test_purchase_odds_equal_walking_the_sessions_by_hand(spark, max_direct_states):
-    rng = random.Random(3)
+@pytest.mark.parametrize(("categories", "events"), [(3, 120), (1_500, 6_000)])
+def test_purchase_odds_equal_walking_the_sessions_by_hand(spark, categories, events):
+    rng, names = random.Random(3), ["garden", "Garden", "", *map(str, range(3, categories))]
     facts = [
         fact(
             rng.choice([0, 1, HOUR, DAY]),
             rng.choice(EVENT_TYPES),
-            user_session=f"s{rng.randrange(150)}",
-            primary_category=rng.choice(["garden", "Garden", ""]),
+            user_session=f"s{rng.randrange(2 * events)}",
+            primary_category=rng.choice(names),
         )
-        for _ in range(120)
+        for _ in range(events)
     ]
     ignored = [fact(0, "wish"), fact(0, "cart", user_session="")]
-    odds = purchase_odds.purchase_probabilities(facts_frame(spark, facts + ignored), max_direct_states)
+    odds = purchase_odds.purchase_probabilities(facts_frame(spark, facts + ignored))
+    assert odds.count() > 1.35 * categories
     assert tuples(odds) == walk_by_hand(facts)
 
 

@@ -8,7 +8,15 @@ import pytest
 
 from tests.rows import frame, tuples
 from tillstream.operators import sampling
-from tillstream.operators.skew import Fold, magnitude_block, middle_values, with_key_totals, with_preceding
+from tillstream.operators.skew import (
+    Fold,
+    magnitude_block,
+    middle_values,
+    salted_join,
+    with_key_totals,
+    with_preceding,
+)
+from tillstream.session import overridden
 
 RNG = random.Random(3)
 ROWS = [
@@ -64,3 +72,14 @@ def test_sample_blocks_are_consecutive_and_evenly_spaced(spark, count, cap, size
     assert tuples(sampling.contiguous_blocks(rows, max_block_rows=cap)) == [
         (block, number) for block in range(5) for number in sorted(numbers)[block * (count // 5) :][:size]
     ]
+
+
+def test_a_salted_join_spreads_a_hub_over_the_tasks_and_equals_the_plain_join(spark):
+    visits = spark.range(12_000).selectExpr("IF(id % 4 = 0, id % 100, 0) AS session", "id AS user")
+    sessions = spark.range(50).selectExpr("id AS session", "-id AS label")
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = salted_join(visits, sessions, ["session"], "user", "left")
+        rows = tuples(joined, "*", "spark_partition_id()")
+    assert [row[:-1] for row in rows] == tuples(visits.join(sessions, "session", "left"))
+    hub = Counter(task for session, *_, task in rows if session == 0)
+    assert max(hub.values()) < hub.total() / 3

@@ -5,14 +5,14 @@ Todor, "In-database connected component analysis", 2020). Each pass merges every
 and drops the edges that became loops, so the graph shrinks geometrically and even a long chain takes a logarithmic
 number of passes.
 
-Both sides of each join here are plain tables. That lets Spark broadcast one that it knows to be small and otherwise
-split the partitions of a hub, such as a kiosk that everyone has used.
+Every join on a key that may be a hub, such as a kiosk that everyone has used, is salted.
 """
 
 from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import named
 from tillstream.operators.rollups import IN_SESSION
+from tillstream.operators.skew import salted_join
 from tillstream.scratch import materialize
 
 
@@ -26,10 +26,10 @@ def user_groups(facts: DataFrame) -> DataFrame:
         .where("first_user < last_user")
     )
     # Linking everyone to the session's first user connects them all with as many edges as users.
-    links = visits.join(shared_sessions, "user_session").selectExpr("first_user AS a", "user_id AS b")
-    members = materialize(components(links))
+    links = salted_join(visits.where(IN_SESSION), shared_sessions, ["user_session"], "user_id")
+    members = materialize(components(links.selectExpr("first_user AS a", "user_id AS b")))
     groups = materialize(members.groupBy("component").agg(*named(group_id="min(node)", group_users="count(*)")))
-    linked = members.join(groups, "component").withColumnRenamed("node", "user_id")
+    linked = salted_join(members, groups, ["component"], "node").withColumnRenamed("node", "user_id")
     return (
         visits.select("user_id")
         .distinct()
@@ -46,10 +46,8 @@ def components(edges: DataFrame, seed: int = 0) -> DataFrame:
     neighbourhoods = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
     picked = f"min_by(neighbour, xxhash64({seed}, neighbour))"
     merges = materialize(neighbourhoods.groupBy("node").agg(*named(into=picked)))
-    contracted = (
-        edges.join(merges.toDF("a", "merged_a"), "a")
-        .join(merges.toDF("b", "merged_b"), "b")
-        .selectExpr("merged_a AS a", "merged_b AS b")
-    )
-    later = components(contracted, seed + 1).toDF("into", "component")
-    return merges.join(later, "into", "left").selectExpr("node", "coalesce(component, `into`) AS component")
+    half_merged = materialize(salted_join(edges, merges.toDF("a", "merged_a"), ["a"], "b"))
+    merged = salted_join(half_merged, merges.toDF("b", "merged_b"), ["b"], "a")
+    later = components(merged.selectExpr("merged_a AS a", "merged_b AS b"), seed + 1).toDF("into", "component")
+    labelled = salted_join(merges, later, ["into"], "node", "left")
+    return labelled.selectExpr("node", "coalesce(component, `into`) AS component")

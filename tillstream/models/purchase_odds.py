@@ -2,43 +2,54 @@
 
 Sessions are read as walks over the states (top category, view or cart) that end at their first purchase or when they
 leave. The observed moves make an absorbing Markov chain, and the chances are its absorption probabilities.
+
+The states are dealt into blocks. In each pass a task solves a block's equations exactly, given bounds on the chances
+outside it (block Jacobi iteration). That pushes a lower bound up from 0 and an upper one down from 1 until they meet.
 """
 
+import math
+from contextlib import ExitStack
+
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillstream.concurrency import in_parallel
 from tillstream.functions.clock import HOUR, time_slice
 from tillstream.functions.sql import named, one_of
 from tillstream.operators.combine import stacked
 from tillstream.operators.rollups import IN_SESSION
-from tillstream.operators.skew import Fold, with_preceding
+from tillstream.operators.skew import Fold, salted_join, with_preceding
 from tillstream.schemas import EVENT_TYPES, POSITION
-from tillstream.scratch import materialize
+from tillstream.scratch import materialize, spooled
 
-# Up to this many states the equations are solved directly, in a matrix of at most 32 MB; beyond it Spark iterates.
-MAX_DIRECT_STATES = 2_000
+# The equations of a block of this many states take 8 MB.
+BLOCK_STATES = 1_000
 TOLERANCE = 1e-10
 
 _STATE = ["primary_category", "step"]
 _PURCHASE_STEP = 3
 
 
-def purchase_probabilities(facts: DataFrame, max_direct_states: int = MAX_DIRECT_STATES) -> DataFrame:
+def purchase_probabilities(facts: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
     """Per visited state of the current facts: its ``visits`` and its ``purchase_probability``."""
     arrivals = materialize(_arrivals(facts))
-    states = _states(arrivals)
-    moves = arrivals.where(f"from_step IS NOT NULL AND step < {_PURCHASE_STEP}")
-    few_states = states.limit(max_direct_states + 1).toArrow()
-    if few_states.num_rows <= max_direct_states:
-        solved = _solve_directly(few_states, moves)
-    else:
-        solved = _solve_by_iteration(states, moves)
-    return solved.selectExpr(
-        "primary_category", "IF(step = 1, 'view', 'cart') AS event_type", "visits", "purchase_probability"
+    states = materialize(_states(arrivals))
+    block_of = f"pmod(xxhash64({{}}), {max(1, math.ceil(states.count() / block_states))})".format
+    states = states.selectExpr("*", f"{block_of('primary_category')} AS block")
+    moves = arrivals.where(f"from_step IS NOT NULL AND step < {_PURCHASE_STEP}").selectExpr(
+        "*", f"{block_of('from_category')} AS block", f"block = {block_of('primary_category')} AS is_inner"
     )
+    inner, outer = moves.where("is_inner"), moves.where("NOT is_inner")
+    with ExitStack() as latest_pass:
+        onward = outer.selectExpr("*", "0D AS low", "1D AS high")
+        while True:
+            with latest_pass.pop_all():
+                bounds = latest_pass.enter_context(spooled(_solve_blocks(states, inner, onward)))
+            if bounds.where(f"high - low > {TOLERANCE}").isEmpty():
+                break
+            onward = salted_join(outer, bounds, _STATE, "from_category")
+        step_name, chance = "IF(step = 1, 'view', 'cart') AS event_type", "(low + high) / 2 AS purchase_probability"
+        return materialize(bounds.selectExpr("primary_category", step_name, "visits", chance))
 
 
 def _arrivals(facts: DataFrame) -> DataFrame:
@@ -77,44 +88,24 @@ def _states(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _solve_directly(states: pa.Table, moves: DataFrame) -> DataFrame:
-    """Solve visits(s) * p(s) - sum of moves(s, t) * p(t) = purchases(s). ``moves`` has one row per pair of states."""
-    number = {state: index for index, state in enumerate(zip(*(states[name].to_pylist() for name in _STATE)))}
-    pairs = moves.toArrow()
-
-    def numbers(category: str, step: str) -> list[int]:
-        return [number[state] for state in zip(pairs[category].to_pylist(), pairs[step].to_pylist())]
-
-    system = np.diag(states["visits"].to_numpy().astype(float))
-    system[numbers("from_category", "from_step"), numbers(*_STATE)] -= pairs["times"].to_numpy()
-    chances = np.linalg.solve(system, states["purchases"].to_numpy()).clip(0, 1)
-    return moves.sparkSession.createDataFrame(states.append_column("purchase_probability", pa.array(chances)))
-
-
-def _solve_by_iteration(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """Push a lower bound up from 0 and an upper bound down from 1 until they meet.
-
-    Staying in a state changes nothing about where a walk ends, so such moves are left out, which speeds this up.
-    """
-    stays = "from_category = primary_category AND from_step = step"
-    exits, moves = in_parallel(
-        states.sparkSession,
-        [
-            lambda: materialize(
-                states.join(moves.where(stays), _STATE, "left").selectExpr(
-                    *_STATE, "visits", "purchases", "visits - coalesce(times, 0) AS departures"
-                )
-            ),
-            lambda: materialize(moves.where(f"NOT ({stays})")),
-        ],
+def _solve_blocks(states: DataFrame, inner: DataFrame, onward: DataFrame) -> DataFrame:
+    """Per block and bound, solve visits(s) p(s) - sum of inner(s, t) p(t) = purchases(s) + the worth of onward(s)."""
+
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        own, moves = rows[rows["times"].isna()].set_index(_STATE), rows[rows["times"].notna()]
+        ends = (["from_category", "from_step"], _STATE)
+        system = np.diag(own["visits"].to_numpy(float))
+        system[tuple(own.index.get_indexer(pd.MultiIndex.from_frame(moves[end])) for end in ends)] -= moves["times"]
+        own[["low", "high"]] = np.linalg.solve(system, own[["low", "high"]]).clip(0, 1)
+        return own[["visits", "low", "high"]].reset_index()
+
+    gains = onward.select(
+        "block", *named(primary_category="from_category", step="from_step", low="times * low", high="times * high")
+    )
+    constants = (
+        stacked([states.selectExpr("*", "double(purchases) AS low", "double(purchases) AS high"), gains])
+        .groupBy("block", *_STATE)
+        .agg(*named(visits="sum(visits)", low="sum(low)", high="sum(high)"))
     )
-    bounds = exits.selectExpr(*_STATE, "visits", "0D AS low", "1D AS high")
-    while bounds.agg(F.expr("max(high - low)")).first()[0] > TOLERANCE:
-        onward = (
-            moves.join(bounds, _STATE)
-            .groupBy(*named(primary_category="from_category", step="from_step"))
-            .agg(*named(low="sum(times * low)", high="sum(times * high)"))
-        )
-        improved = {bound: f"(purchases + coalesce({bound}, 0)) / departures" for bound in ("low", "high")}
-        bounds = materialize(exits.join(onward, _STATE, "left").select(*_STATE, "visits", *named(**improved)))
-    return bounds.selectExpr("*", "(low + high) / 2 AS purchase_probability")
+    ddl = "primary_category STRING, step INT, visits BIGINT, low DOUBLE, high DOUBLE"
+    return stacked([constants, inner]).groupBy("block").applyInPandas(solve, ddl)
