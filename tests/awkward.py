@@ -3,12 +3,14 @@
 import json
 import random
 from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from tests.rows import DAY, HEADER, arrow_table, at, event, fact, ledger_entry
 from tillstream import schemas
+from tillstream.operators.rollups import ROLLUPS
 from tillstream.plans.inputs import AS_OF
 
 TABLES = (
@@ -22,6 +24,10 @@ TABLES = (
     schemas.JOB_LOG_LINES,
     schemas.MONITOR_SAMPLES,
 )
+PARTIAL_ROLLUPS = tuple(
+    schemas.Table(f"partial_{rollup.table.name}", {name: rollup.table.columns[name] for name in rollup.columns})
+    for rollup in ROLLUPS
+)
 
 ODD_FIELDS = {
     "event_time": [
@@ -53,7 +59,7 @@ FILE_NAMES = ["b.csv", "a b+c%41.csv", "_hidden.csv", "../up.csv", "ü:[x]*.csv"
 
 def write_folder(folder: Path, tables: dict[schemas.Table, list[dict]]) -> str:
     """Write each table as a folder of three files, so that no result can lean on row order or on a single file."""
-    for table in TABLES:
+    for table in (*TABLES, *PARTIAL_ROLLUPS):
         (folder / f"{table.name}.parquet").mkdir()
         for part in range(3):
             rows = arrow_table(table.ddl, tables.get(table, [])[part::3])
@@ -64,7 +70,14 @@ def write_folder(folder: Path, tables: dict[schemas.Table, list[dict]]) -> str:
 def awkward_tables(seed: int = 7) -> dict[schemas.Table, list[dict]]:
     rng = random.Random(seed)
     builders = (_log, _inbox, _export, _facts, _quarantine, _ledger, _history, _console, _readings)
-    return {table: build(rng) for table, build in zip(TABLES, builders, strict=True)}
+    tables = {table: build(rng) for table, build in zip(TABLES, builders, strict=True)}
+    return tables | dict.fromkeys(PARTIAL_ROLLUPS, [_partial_row(rng, row) for row in tables[schemas.FACTS]] * 2)
+
+
+def _partial_row(rng: random.Random, row: dict) -> dict:
+    counts = {name: rng.choice([0, 1, 2**40]) for name in ("events", "views", "carts", "purchases")}
+    times = {"first_event": row["event_time"], "last_event": row["event_time"] + timedelta(days=rng.choice([0, 3]))}
+    return {**row, **counts, **times, "revenue": Decimal(rng.choice(["0", "-0.01", "1e25"]))}
 
 
 def _second(rng: random.Random) -> int:

@@ -30,7 +30,8 @@ def assert_rollups_match_facts(store: Store) -> None:
     facts = materialize(latest_versions(store.read(FACTS)))
 
     def compare(rollup: Rollup) -> None:
-        columns = rollup.table.columns
+        types = rollup.table.columns
+        columns = [f"hll_sketch_estimate({name})" if types[name] == "BINARY" else name for name in rollup.columns]
         assert tuples(store.rollup(rollup), *columns) == tuples(rollup.build(facts), *columns), rollup.table.name
 
     each_in_parallel(store.spark, compare, store.kept_rollups())

@@ -2,13 +2,14 @@ from datetime import date
 
 import pytest
 
-from tests.rows import event, fact, facts_frame, frame, ledger_entry, only_row, positioned, records, tuples
+from tests.rows import add_file, event, fact, facts_frame, frame, ledger_entry, only_row, positioned, records, tuples
 from tests.stores import put
 from tillstream.jobs import audit, corrections
 from tillstream.jobs.outcome import ChecksFailed
 from tillstream.operators import reconcile
 from tillstream.operators.checks import Thresholds
 from tillstream.schemas import CHECK_HISTORY, FACTS, LEDGER, LOG
+from tillstream.sources.log import FileLog
 from tillstream.sources.store import Store
 
 
@@ -59,6 +60,15 @@ def test_lag_is_fine_while_a_load_runs_and_otherwise_fails_only_the_strict_check
         assert not audit.health(store, log, strict=True).failed_checks
 
 
+def test_a_repeated_reading_looks_only_at_new_records(bare_store, tmp_path):
+    log = FileLog(str(tmp_path / "log"))
+    old = add_file(tmp_path / "log", records([event()], first_offset=900) + records([event()] * 5, partition=1))
+    assert tuples(audit.last_positions(bare_store, log, "health")) == [(0, 900), (1, 4)]
+    old.write_text("corrupted on purpose, so that reading it fails")
+    add_file(tmp_path / "log", records([event()], 5, partition=1) + records([event()], partition=2))
+    assert tuples(audit.last_positions(bare_store, log, "health")) == [(0, 900), (1, 5), (2, 0)]
+
+
 def test_missing_tables_are_named(bare_store, log):
     bare_store.create(table for table in audit.REQUIRED_TABLES if table.name not in ("batch_ledger", "daily_buyers"))
     failure = only_row(audit.health(bare_store, log).checks.where("status = 'fail'"))

@@ -1,8 +1,10 @@
 """Changing stored facts. Payloads that are plain text stand for corrupted records and are made up."""
 
+import pytest
+
 from tests.rows import DAY, START, at, event, fact, facts_frame, frame, ledger_entry, only_row, records, tuples
 from tests.stores import assert_rollups_match_facts, data_files, put
-from tillstream.jobs import corrections
+from tillstream.jobs import audit, corrections, maintenance
 from tillstream.operators.ledger import ledger_totals
 from tillstream.operators.rollups import DAILY_FUNNEL, SESSION_STATE
 from tillstream.schemas import EXPORT_ROWS, FACTS, LEDGER, LOG, QUARANTINE
@@ -25,6 +27,39 @@ def test_reloading_a_day_redoes_its_facts_rollups_and_sessions_and_nothing_else(
     assert_rollups_match_facts(store)
 
 
+@pytest.mark.parametrize("folded", [False, True])
+def test_reloading_a_day_neither_reads_nor_rewrites_unrelated_days(spark, bare_store, folded):
+    store = bare_store.create(FEW_TABLES)
+    strangers = [fact(day * DAY, user_session=f"day{day}") for day in (-5, -1, 5)]
+    corrections.import_facts(store, facts_frame(spark, [fact(-DAY), fact(0), fact(DAY, "purchase"), *strangers]))
+    maintenance.compact_rollups(store, across_days=folded)
+    # Only a session that was folded into one row needs its facts of the neighbouring days.
+    unrelated = [f"event_date={at(day * DAY).date()}" for day in ((-5, 5) if folded else (-5, -1, 1, 5))]
+    sessions = [data_files(store, SESSION_STATE.table, day) for day in unrelated]
+    facts = {file: file.read_bytes() for day in unrelated for file in data_files(store, FACTS, day)}
+    for file in facts:
+        file.write_text("corrupted on purpose, so that reading it fails")
+
+    corrections.reload_day(store, frame(spark, EXPORT_ROWS, [{"row_no": 1, **event(5, "cart")}]), START.date())
+    assert [data_files(store, SESSION_STATE.table, day) for day in unrelated] == sessions
+    for file, content in facts.items():
+        file.write_bytes(content)
+    assert_rollups_match_facts(store)
+
+
+def test_corrections_are_booked_and_repeating_them_adds_nothing(spark, bare_store):
+    store = bare_store.create(LOADED_TABLES)
+    corrections.import_facts(store, facts_frame(spark, [fact(0), fact(0), fact(DAY)]))
+    put(store, LEDGER, [ledger_entry("0:0-2", valid=3)])
+    batch = frame(spark, LOG, records([event(0, price="7"), event(1), event(1), "junk"], first_offset=3))
+    export = frame(spark, EXPORT_ROWS, ({"row_no": second, **event(DAY + second)} for second in range(5)))
+    for _ in range(2):
+        corrections.upsert(store, batch)
+        corrections.reload_day(store, export, at(DAY).date())
+        assert tuples(audit.ledger_results(store, batch), "observed") == [(0,)] * 4
+        assert (store.read(QUARANTINE).count(), store.read(LEDGER).count()) == (1, 4)
+
+
 def test_a_day_without_valid_export_rows_becomes_empty(spark, bare_store):
     store = bare_store.create(FEW_TABLES)
     corrections.import_facts(store, facts_frame(spark, [fact(0), fact(DAY)]))

@@ -1,8 +1,13 @@
+import pytest
+
+from tests.compare import database
 from tests.rows import DAY, START, fact, facts_frame, only_row, tuples
 from tillstream.jobs import corrections, reports
 from tillstream.operators import dashboard
 from tillstream.operators.dashboard import OVERVIEW_CHARTS, Filters
 from tillstream.operators.rollups import DAILY_FUNNEL, SESSION_STATE, build_all
+from tillstream.plans import reporting
+from tillstream.sources.rollup_writes import add_to_rollups
 
 TRAFFIC = [fact(0), fact(1, "cart", brand="other"), fact(DAY, "purchase"), fact(2, "cart", user_session="s2")]
 
@@ -37,3 +42,29 @@ def test_chart_data_is_reused_per_choice_of_filters_until_it_is_too_old(spark, b
     assert views() == 1
     corrections.import_facts(store, facts_frame(spark, [fact(1)]))
     assert [views(), views(Filters(event_types=("view",))), views(max_age_seconds=0), views()] == [1, 2, 2, 2]
+
+
+def test_cards_are_served_without_facts_and_a_second_load_computes_nothing(spark, bare_store):
+    facts, filters = facts_frame(spark, TRAFFIC), Filters(last_day=START.date(), event_types=("cart", "view"))
+    with bare_store.change() as change:
+        add_to_rollups(change, dashboard.CARD_ROLLUPS, facts)
+    exact = only_row(dashboard.kpi_cards(facts, SESSION_STATE.build(facts), filters))
+    assert only_row(reports.load_cards(bare_store, filters)) == {"scope": "all", "primary_category": "*", **exact}
+
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    last_job = max(jobs())
+    again = reports.load_cards(bare_store, filters)
+    assert max(jobs()) == last_job
+    assert only_row(again)["events"] == 3
+
+
+def test_cards_for_a_brand_come_from_the_facts(spark, store):
+    corrections.import_facts(store, facts_frame(spark, TRAFFIC))
+    assert tuples(reports.load_cards(store, Filters(brands=("other",))), "events", "sessions") == [(4, 1)]
+
+
+def test_streamed_cards_estimate_users_and_sessions_within_two_percent(spark, large_shop_folder):
+    columns = ("period", "scope", "primary_category", "users", "sessions")
+    exact = database(large_shop_folder).sql(reporting.EXACT_CARDS_SQL).select(*columns).fetchall()
+    close = [(*row[:3], *(pytest.approx(count, rel=0.02, abs=2) for count in row[3:])) for row in sorted(exact)]
+    assert tuples(reporting.stream_kpi_cards(spark, large_shop_folder), *columns) == close

@@ -8,7 +8,7 @@ import pytest
 from tests.rows import HEADER, HOUR, csv_line, event, frame, only_row, tuples, write_csv
 from tillstream.jobs import file_loads, reports
 from tillstream.operators.profiling import PROFILES
-from tillstream.schemas import CHECK_HISTORY, EXPORT_ROWS, FACTS, LEDGER, QUARANTINE
+from tillstream.schemas import CHECK_HISTORY, EXPORT_ROWS, FACTS, FILE_LOG, LEDGER, QUARANTINE
 
 FAULTS = {
     "invalid_timestamp": event(event_time="yesterday"),
@@ -89,6 +89,21 @@ def test_each_file_is_its_own_batch_and_passes_only_if_every_line_is_accounted_f
     assert store.read(CHECK_HISTORY).select("run_id").distinct().count() == 2
 
 
+def test_a_file_that_is_still_being_copied_is_not_logged(store, tmp_path, monkeypatch):
+    source, stage_files = tmp_path / "data" / "growing.csv", file_loads.stage_files
+
+    def read_and_grow(*arguments):
+        stage_files(*arguments)
+        with source.open("a") as file:
+            print(csv_line(event(1)), file=file)
+
+    write_csv(source, [event(0)])
+    monkeypatch.setattr(file_loads, "stage_files", read_and_grow)
+    with pytest.raises(OSError, match="growing.csv changed"):
+        file_loads.load_files(store, str(source.parent))
+    assert store.read(FILE_LOG).isEmpty()
+
+
 @pytest.mark.parametrize("name", ["absent.csv", "notes.txt", "../outside.csv", "link.csv"])
 def test_only_csv_files_inside_the_data_folder_are_accepted(spark, tmp_path, name):
     write_csv(tmp_path / "outside.csv", [])

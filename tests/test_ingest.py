@@ -1,6 +1,8 @@
 """The files here are made up, and some of their lines are corrupted on purpose."""
 
+import os
 from collections import defaultdict
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -29,14 +31,17 @@ def names(folder: str) -> list[str]:
 
 
 def assert_is_keyed_log(store) -> None:
-    """Offsets are dense from 0, and a key stays in one partition and in the order of its files and lines."""
-    offsets, by_key = defaultdict(list), defaultdict(list)
-    for partition, offset, key, *line in tuples(store.read(FILE_LOG), *POSITION, "record_key", "file_name", "line_no"):
+    """Offsets are dense from 0, and a key stays in one partition and, within each file, in the order of its lines."""
+    offsets, partitions, lines = defaultdict(list), defaultdict(set), defaultdict(list)
+    columns = (*POSITION, "record_key", "file_name", "line_no")
+    for partition, offset, key, file, line in tuples(store.read(FILE_LOG), *columns):
         offsets[partition].append(offset)
-        by_key[key].append((partition, *line))
-    by_key.pop(None, None)
+        if key is not None:
+            partitions[key].add(partition)
+            lines[key, file].append(line)
     assert all(found == list(range(len(found))) for found in offsets.values())
-    assert all(places == sorted(places) and places[0][0] == places[-1][0] for places in by_key.values())
+    assert all(len(found) == 1 for found in partitions.values())
+    assert all(found == sorted(found) for found in lines.values())
 
 
 def test_each_non_blank_line_is_one_untrimmed_record(spark, tmp_path):
@@ -56,16 +61,14 @@ def test_an_export_needs_the_header(spark, tmp_path):
         csv_files.read_export(spark, str(tmp_path / "stock.csv"))
 
 
-def test_a_file_read_by_many_tasks_is_numbered_and_copied_in_order(spark, tmp_path):
+def test_a_file_read_by_many_tasks_is_numbered_in_order(spark, tmp_path):
     source = tmp_path / "large.csv"
     write_csv(source, (event(product_id=str(number)) for number in range(1, 301)))
     with overridden(spark, SMALL_SPLITS):
         lines = csv_files.read_lines(spark, [str(source)])
         assert lines.select("split").distinct().count() > 5
         rows = csv_files.read_export(spark, str(source))
-        csv_files.copy_files(lines, str(tmp_path / "copies"))
     assert tuples(rows, "row_no", "product_id") == [(number, str(number)) for number in range(1, 301)]
-    assert (tmp_path / "copies" / "large.csv").read_bytes() == source.read_bytes()
 
 
 @pytest.mark.parametrize("can_join", [True, False])
@@ -82,14 +85,17 @@ def test_lines_are_laid_out_as_files_that_stay_inside_the_folder(spark, tmp_path
     assert (tmp_path / "a.csv").read_bytes().decode() == "".join(f"{text}\n" for text in texts)
 
 
-def test_files_are_logged_once_and_put_away(store, drop):
+@pytest.mark.parametrize("times", [(5, 5, 5), (9, 7, 5), (5, 7, 9)])
+def test_files_are_logged_once_and_put_away(store, drop, times):
     events = [event(second, user_session=[None, "x", "y", "z", "w"][second % 5]) for second in range(40)]
     write_csv(Path(drop.inbox, "1.csv"), events[:15])
     write_csv(Path(drop.inbox, "2.csv"), events[15:30])
     write_csv(Path(drop.inbox, "3.csv.tmp"), events[30:])
     Path(drop.inbox, "stock.csv").write_text("shelf,units\n1,2\n")
     Path(drop.inbox, "void.csv").touch()
-    run_ingest(store, drop, files_per_batch=3)
+    for name, time in zip(("1.csv", "2.csv", "stock.csv"), times, strict=True):
+        os.utime(Path(drop.inbox, name), (time, time))
+    run_ingest(store, drop, files_per_batch=2)
     assert [names(folder) for folder in (drop.inbox, drop.finished, drop.error)] == [
         ["3.csv.tmp"],
         ["1.csv", "2.csv"],
@@ -104,6 +110,27 @@ def test_files_are_logged_once_and_put_away(store, drop):
     assert_is_keyed_log(store)
 
 
+@pytest.mark.parametrize(("files_per_batch", "order"), [(1, ["b.csv", "a.csv"]), (2, ["a.csv", "b.csv"])])
+def test_older_files_come_first_and_within_a_batch_names_decide(store, drop, files_per_batch, order):
+    for name, time in (("a.csv", 9), ("b.csv", 5)):
+        write_csv(Path(drop.inbox, name), [event()])
+        os.utime(Path(drop.inbox, name), (time, time))
+    run_ingest(store, drop, files_per_batch=files_per_batch)
+    assert tuples(store.read(FILE_LOG), "kafka_offset", "file_name") == list(enumerate(order))
+
+
+@pytest.mark.parametrize("stop_at", [None, "/pending/", "/finished/"])
+def test_a_file_under_a_used_name_is_a_new_delivery(store, drop, stop_at):
+    write_csv(Path(drop.inbox, "day~1.csv"), [event(brand="first")])
+    with stopped_before_moving(lambda target: stop_at in target) if stop_at else nullcontext():
+        run_ingest(store, drop)
+    write_csv(Path(drop.inbox, "day~1.csv"), [event(brand="second"), event(brand="third")])
+    run_ingest(store, drop)
+    logged = tuples(parse_payloads(store.read(FILE_LOG)), "kafka_offset", "file_name", "brand")
+    assert logged == [(offset, "day~1.csv", brand) for offset, brand in enumerate(["first", "second", "third"])]
+    assert [len(names(folder)) for folder in (drop.inbox, drop.claimed, drop.finished)] == [0, 0, 2]
+
+
 def test_gathering_the_receipts_keeps_the_offsets_going(store, drop, monkeypatch):
     monkeypatch.setattr(ingest, "MAX_RECEIPT_FILES", 1)
     for number in range(3):

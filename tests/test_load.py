@@ -1,5 +1,6 @@
 """The streaming load. Payloads that are plain text stand for corrupted records and are made up."""
 
+import itertools
 import json
 import logging
 from dataclasses import replace
@@ -21,16 +22,16 @@ from tests.rows import (
 )
 from tests.stores import assert_rollups_match_facts, data_files, stopped_before_moving
 from tillstream.jobs.file_loads import load_files
-from tillstream.jobs.resume import resume_load
-from tillstream.operators import telemetry
+from tillstream.jobs.resume import drain, resume_load
+from tillstream.operators import ledger, telemetry
 from tillstream.schemas import DRY_RUN_REPORTS, FACTS, JOB_LOG_LINES, LEDGER, LOG, QUARANTINE, STREAM_PROGRESS
 from tillstream.sources.log import FileLog, KafkaLog, Reading
 from tillstream.sources.store import LOADED_TABLES, Store
-from tillstream.streaming import sinks
+from tillstream.streaming import progress
 from tillstream.streaming.load import Load, run_load, running_load
 from tillstream.streaming.sinks import dry_run_totals
 
-FILE_BY_FILE = Load(reading=Reading(batch_size=1))
+FILE_BY_FILE = Load(reading=Reading(files_per_trigger=1))
 COUNTS = ("signature", "total_rows", "valid_rows", "quarantined_rows", "duplicates_removed")
 
 
@@ -101,15 +102,60 @@ def test_files_that_were_loaded_directly_are_not_loaded_again_from_the_log(store
     assert (store.read(LEDGER).count(), store.read(FACTS).count()) == (2, 2)
 
 
-@pytest.mark.parametrize("max_ranges", [sinks.MAX_SIGNATURE_RANGES, 1])
-def test_files_with_interleaved_offsets_are_loaded_whole(store, folder, monkeypatch, max_ranges):
-    monkeypatch.setattr(sinks, "MAX_SIGNATURE_RANGES", max_ranges)
+def test_files_with_interleaved_offsets_are_loaded_whole(store, folder):
     for first in range(2):
         add_file(folder, records(map(event, range(6)))[first::2])
     run_load(store, FileLog(str(folder)), FILE_BY_FILE)
     assert tuples(store.read(FACTS), "kafka_offset") == [(offset,) for offset in range(6)]
 
 
+def test_a_batch_of_very_many_runs_claims_none_of_the_offsets_between_them(spark, store, folder):
+    everything, log = records(map(event, range(20_003))), FileLog(str(folder))
+    add_file(folder, everything[::2])
+    run_load(store, log, Load(reading=Reading(fail_on_data_loss=False)))
+    add_file(folder, everything[1::2])
+    assert tuples(ledger.backlog(log.read(spark), store.read(LEDGER)), "pending_records") == [(10_001,)]
+    resume_load(store, log)
+    assert tuples(store.read(FACTS), "kafka_offset") == [(offset,) for offset in range(20_003)]
+
+
+def test_one_large_file_is_drained_in_bounded_batches_across_a_stop(store, folder):
+    add_file(folder, records([event(0), "junk", event(0), event(0), event(1)]) + records([event(1), event(2)], 7, 1))
+    commits = itertools.count()
+    with stopped_before_moving(lambda target: "/pending/" in target and next(commits) == 1):
+        drain(store, FileLog(str(folder)), Reading(batch_size=3))
+    first_batch = data_files(store, FACTS)
+    assert tuples(drain(store, FileLog(str(folder)), Reading(batch_size=3))) == [
+        (0, 0, 0, None, True),
+        (0, 1, 0, "malformed_json", False),
+        (0, 2, 0, None, False),
+        (0, 3, 1, None, True),
+        (0, 4, 1, None, True),
+        (1, 7, 1, None, False),
+        (1, 8, 2, None, True),
+    ]
+    assert first_batch and first_batch < data_files(store, FACTS)
+    assert tuples(store.read(LEDGER), "batch_id", "signature") == [(0, "0:0-2"), (1, "0:3-4;1:7-7"), (2, "1:8-8")]
+
+
+@pytest.mark.parametrize("reading", [Reading(), Reading(batch_size=10), Reading(files_per_trigger=1)])
+def test_a_hole_fails_the_load_however_the_batches_are_cut(store, folder, reading):
+    for first_offset in (10, 30):
+        add_file(folder, records(map(event, range(10)), first_offset))
+    with pytest.raises(Exception, match="10 unread records"):
+        run_load(store, FileLog(str(folder)), Load(reading=reading))
+    assert store.read(FACTS).where("kafka_offset >= 30").isEmpty()
+
+
+@pytest.mark.parametrize(("step", "nth"), [("/pending/", 1), ("/done/", 0), ("/_replaced/", 0)])
+def test_a_further_stop_does_not_change_what_resuming_reports(store, folder, step, nth):
+    add_file(folder, records(map(event, range(5))))
+    seen = itertools.count()
+    with stopped_before_moving(lambda target: step in target and next(seen) == nth):
+        resume_load(store, FileLog(str(folder)), Reading(batch_size=3))
+    assert tuples(resume_load(store, FileLog(str(folder)), Reading(batch_size=3))) == [(START.date(), "view", 0, 5, 5)]
+
+
 def test_the_load_keeps_the_rollups_current(store, log):
     run_load(store.create(), log)
     assert_rollups_match_facts(store)
@@ -134,7 +180,7 @@ def test_start_offsets_apply_per_partition(store, log):
 def test_records_that_vanished_unread_stop_the_load_unless_that_is_allowed(store, log, folder):
     run_load(store, log)
     add_file(folder, records([event(9)], first_offset=8))
-    with pytest.raises(Exception, match="3 unread records within 0:5-7"):
+    with pytest.raises(Exception, match="3 unread records within 0:5-8"):
         run_load(store, log)
     run_load(store, log, Load(reading=Reading(fail_on_data_loss=False)))
     assert tuples(store.read(LEDGER), "signature") == [("0:0-4;1:0-0",), ("0:8-8",)]
@@ -179,6 +225,13 @@ def test_progress_is_recorded_and_logged_in_the_form_that_throughput_reads(spark
     assert tuples(telemetry.throughput(console), "batches", "error_lines") == [(2, 0)]
 
 
+def test_progress_that_never_ends_is_reported(store, log, monkeypatch):
+    monkeypatch.setattr(progress, "LAST_EVENT_TIMEOUT_SECONDS", 0.1)
+    monkeypatch.setattr(progress.ProgressRecorder, "onQueryTerminated", lambda *_: None)
+    with pytest.warns(progress.IncompleteProgress):
+        run_load(store, log, Load(sink="noop", record_progress=True))
+
+
 def test_unknown_modes_and_sinks_are_refused():
     for settings in ({"mode": "fast"}, {"sink": "printer"}):
         with pytest.raises(ValueError, match="must be one of"):

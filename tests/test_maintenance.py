@@ -1,3 +1,6 @@
+import itertools
+from contextlib import suppress
+
 import pytest
 
 from tests.rows import DAY, START, at, fact, facts_frame, ledger_entry, only_row, positioned, records, tuples
@@ -7,7 +10,7 @@ from tillstream.operators.rollups import DAILY_FUNNEL, SESSION_STATE
 from tillstream.schemas import CHECK_HISTORY, FACTS, LEDGER, QUARANTINE
 from tillstream.sources.lease import StoreBusyError
 from tillstream.sources.rollup_writes import add_to_rollups
-from tillstream.sources.store import LOAD_LANE
+from tillstream.sources.store import LOAD_LANE, UnfinishedChangeError
 
 
 def check_result(second: int) -> dict:
@@ -54,6 +57,46 @@ def test_compaction_survives_a_stop_and_leaves_compact_days_alone(bare_store):
     assert data_files(bare_store, FACTS) == files
 
 
+@pytest.mark.parametrize("renames", range(1, 4))
+@pytest.mark.parametrize("job", [maintenance.compact_facts, maintenance.compact_rollups])
+def test_after_a_stop_a_reader_gets_right_totals_or_an_error(spark, bare_store, monkeypatch, job, renames):
+    def revenues() -> list[list[tuple]]:
+        return [tuples(store.current_facts(), "sum(price)"), tuples(store.rollup(DAILY_FUNNEL), "sum(revenue)")]
+
+    monkeypatch.setattr("tillstream.sources.store.SETTLING_SECONDS", 0)
+    store, count = bare_store.create([DAILY_FUNNEL.table]), itertools.count()
+    for second in range(2):
+        corrections.import_facts(store, facts_frame(spark, [fact(second, "purchase")]))
+    with stopped_before_moving(lambda _: next(count) >= renames):
+        job(store)
+    with suppress(UnfinishedChangeError):
+        assert revenues() == [[(20,)]] * 2
+    store.recover()
+    assert revenues() == [[(20,)]] * 2
+
+
+def test_files_that_jobs_set_aside_are_reported(store):
+    def waste() -> tuple:
+        results = maintenance.housekeeping(store, START, tables=[FACTS]).checks
+        return tuples(results.where("check_name = 'reclaimable_mb'"), "observed > 0", "status")[0]
+
+    put(store, FACTS, positioned([fact()]))
+    assert waste() == (False, "ok")
+    maintenance.reset(store)
+    assert waste() == (True, "warn")
+
+
+def test_folding_leaves_one_row_per_session_is_recorded_and_can_be_repeated(spark, store):
+    for seconds in ([0, DAY], [1]):
+        corrections.import_facts(store, facts_frame(spark, map(fact, seconds)))
+    assert ("session_state", 3, 1, 3, 1, 3, 0) in tuples(maintenance.fold_rollups(store).rows)
+    files = data_files(store, SESSION_STATE.table) | data_files(store, DAILY_FUNNEL.table)
+    assert ("session_state", 1, 1, 1, 1, 3, 0) in tuples(maintenance.fold_rollups(store).rows)
+    assert data_files(store, SESSION_STATE.table) | data_files(store, DAILY_FUNNEL.table) == files
+    assert tuples(store.read(CHECK_HISTORY), "check_name", "observed") == [("rollup_rows_folded", n) for n in (0, 6)]
+    assert_rollups_match_facts(store)
+
+
 def test_compacting_rollups_folds_their_partial_rows_and_spares_the_facts(spark, bare_store):
     tables = (DAILY_FUNNEL.table, SESSION_STATE.table)
     store = bare_store.create(tables)

@@ -16,6 +16,7 @@ from tillstream.operators.scoring import score_records, valid_events
 from tillstream.plans import inputs
 from tillstream.plans.index import QUERIES
 from tillstream.schemas import FACTS, LOG
+from tillstream.scratch import materialize
 from tillstream.session import overridden
 
 
@@ -59,6 +60,18 @@ def test_no_join_pairs_all_rows_or_insists_on_a_broadcast(spark, shop_folder, na
     assert not re.search("Cartesian|Broadcast", plan_of(QUERIES[name](spark, shop_folder)))
 
 
+def test_reconciliation_reads_the_facts_five_times_in_all(spark, shop_folder, monkeypatch):
+    plans = []
+
+    def noting_the_plan(rows: DataFrame) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr("tillstream.sources.rollup_writes.materialize", noting_the_plan)
+    noting_the_plan(QUERIES["reconcile_rollups"](spark, shop_folder))
+    assert "".join(plans).count(f"{FACTS.name}.parquet") == 5
+
+
 def test_the_cart_model_collapses_sessions_before_every_shuffle(spark, shop_folder):
     plan = plan_of(abandonment.examples(inputs.read(spark, shop_folder, FACTS)))
     assert len(re.findall(r"Exchange.*\n.*(?:Partial|partial_)", plan)) == plan.count("Exchange") == 3

@@ -9,14 +9,17 @@ from tillstream.plans.index import QUERIES, statement
 
 pytestmark = pytest.mark.filterwarnings("ignore::tillstream.jobs.outcome.ChecksFailed")
 
-# Columns that depend on the clock, on file sizes or on wording, and that the statements therefore leave out.
+# Columns that depend on the clock, on file sizes, on wording or on sketches, and that the statements leave out.
 OPEN_COLUMNS = {
     "compact_facts": ("files_after",),
+    "compact_rollups": ("files_before", "files_after"),
     "daily_maintenance": ("file_count", "bytes_on_disk", "max_partition_files", "file_status"),
     "daily_quality_gate": ("expected", "detail"),
     "ingest_csv_inbox": ("kafka_partition", "kafka_offset"),
+    "publish_export_to_topic": ("raw_value",),
     "quarantine_rejects": ("quarantined_at",),
     "stream_clean_load": ("ingested_at",),
+    "stream_kpi_cards": ("users", "sessions"),
 }
 
 

@@ -10,6 +10,7 @@ from tests.rows import DAY, START, at, fact, facts_frame, frame, ledger_entry, t
 from tests.stores import data_files, stopped_before_moving
 from tillstream import scratch
 from tillstream.schemas import FACTS, LEDGER, STORAGE_KEY
+from tillstream.session import overridden
 from tillstream.sources.lease import LEASE_SECONDS, StoreBusyError
 from tillstream.sources.store import Store
 
@@ -38,6 +39,14 @@ def test_a_quiet_day_is_one_compressed_file_sorted_by_storage_key(store):
     assert file.metadata.row_group(0).column(0).compression == "ZSTD"
 
 
+def test_a_busy_days_files_hold_disjoint_ranges_of_the_storage_key(spark, store):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        append_facts(store, [fact(product_id=product * 7919 % 1000) for product in range(1000)])
+    products = sorted(pq.ParquetFile(file).read()["product_id"].to_pylist() for file in data_files(store, FACTS))
+    assert len(products) > 4
+    assert sum(products, []) == list(range(1000))
+
+
 def test_a_change_that_fails_while_writing_leaves_nothing_behind(spark, store):
     with pytest.raises(ValueError, match="outside the partitions"), store.change() as change:
         change.append(LEDGER, frame(spark, LEDGER, [ledger_entry("0:0-0")]))

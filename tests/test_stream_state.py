@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import database
 from tests.rows import DAY, HOUR, add_file, at, event, fact, frame, positioned, records, tuples
-from tests.stores import stopped_before_moving
+from tests.stores import data_files, stopped_before_moving
 from tillstream.operators import funnels
 from tillstream.operators.rollups import DAILY_UNIQUES, SESSION_STATE
 from tillstream.plans import loading
@@ -16,7 +16,7 @@ from tillstream.streaming import windows
 from tillstream.streaming.load import Load, run_load, running_load
 from tillstream.streaming.rollups import run_rollup_upkeep
 
-WINDOWS = Load(mode="window", reading=Reading(batch_size=1))
+WINDOWS = Load(mode="window", reading=Reading(files_per_trigger=1))
 
 
 def test_windows_are_upserted_once_and_closed_ones_are_released(store, tmp_path):
@@ -30,13 +30,24 @@ def test_windows_are_upserted_once_and_closed_ones_are_released(store, tmp_path)
     add_file(folder, records([event(9, "purchase"), event(HOUR)], first_offset=4))
     with running_load(store, FileLog(str(folder)), WINDOWS) as query:
         query.awaitTermination()
-    assert tuples(store.read(HOURLY_FUNNEL)) == [
+    assert tuples(windows.stored_windows(store)) == [
         (at(0), at(HOUR), "purchase", 2, 1.125),
         (at(HOUR), at(2 * HOUR), "view", 3, 0),
     ]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_a_batch_rewrites_only_the_days_of_its_windows(store, tmp_path):
+    folder = tmp_path / "log"
+    add_file(folder, records([event(0), event(DAY)]))
+    run_load(store, FileLog(str(folder)), WINDOWS)
+    first_day = data_files(store, HOURLY_FUNNEL, f"event_date={at(0).date()}")
+    add_file(folder, records([event(DAY + 1)], first_offset=2))
+    run_load(store, FileLog(str(folder)), WINDOWS)
+    assert first_day and first_day < data_files(store, HOURLY_FUNNEL)
+    assert tuples(store.read(HOURLY_FUNNEL), "window_start", "events") == [(at(0), 1), (at(DAY), 2)]
+
+
 def test_a_replay_keeps_its_lateness_limit_across_a_restart(spark, store, tmp_path):
     seconds_by_day = [[0, 2 * HOUR], [2 * HOUR], [1, 2 * HOUR]]
     log = [

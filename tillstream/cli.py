@@ -11,10 +11,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import audit, catalog, corrections, experiments, file_loads, maintenance, repair, reports, studies
+from tillstream.jobs import publish as publishing
 from tillstream.jobs.outcome import Outcome
 from tillstream.operators import dashboard, sampling, telemetry
 from tillstream.operators.checks import Thresholds
-from tillstream.operators.rollups import SESSION_STATE
 from tillstream.plans.index import QUERIES
 from tillstream.schemas import FACTS, LOG
 from tillstream.session import build_session
@@ -92,7 +92,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     option("--mode", "clean the records, or keep the hourly funnel", choices=MODES, default=Load.mode),
     option("--sink", "where clean batches go", choices=SINKS, default=Load.sink),
     option("--start", 'earliest, latest or offsets such as {"0": 120}', type=start_offsets, default=Reading.start),
-    option("--batch-size", "files per batch, or records for Kafka", type=int),
+    option("--batch-size", "the most records per batch", type=int, default=Reading.batch_size),
+    option("--files-per-trigger", "the most log files taken in at once (default: all)", type=int),
     option("--min-partitions", "tasks per batch", type=int),
     option("--trigger-seconds", "keep running at this interval rather than drain and stop", type=float),
     switch("--resume", "do not even parse the records that the ledger covers"),
@@ -100,7 +101,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 )
 def load(spark: SparkSession, args: Namespace) -> None:
     """Stream the log through validation and deduplication."""
-    reading = Reading(args.start, args.batch_size, args.min_partitions, not args.allow_data_loss)
+    reading = Reading(args.start, args.batch_size, args.min_partitions, not args.allow_data_loss, args.files_per_trigger)
     settings = Load(args.mode, args.sink, reading, args.trigger_seconds, args.resume, record_progress=True)
     run_load(*_store_and_log(spark, args), settings)
 
@@ -129,6 +130,20 @@ def sample(spark: SparkSession, args: Namespace) -> None:
     file_loads.write_sample(sampling.contiguous_blocks(csv_files.read_export(spark, args.path)), args.output)
 
 
+@command(
+    STORE,
+    option("path", "a CSV export"),
+    option("topic", "the topic to send it to"),
+    option("--servers", "a Kafka cluster (default: the store's outbox table)"),
+    option("--batch-size", "messages between two notes of progress", type=int, default=publishing.BATCH_MESSAGES),
+)
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Send an export's rows as keyed JSON messages, going on from where an earlier run stopped."""
+    destination = publishing.Broker(args.servers) if args.servers else publishing.Outbox()
+    export = csv_files.read_export(spark, args.path)
+    publishing.publish(Store(spark, args.store), export, args.topic, destination, args.batch_size)
+
+
 @command(STORE, option("facts", "a Parquet file or folder of fact rows"))
 def import_facts(spark: SparkSession, args: Namespace) -> None:
     """Insert finished fact rows."""
@@ -163,7 +178,7 @@ def replay_quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
 def rebuild(spark: SparkSession, args: Namespace) -> Outcome:
     """Rebuild and verify all rollups."""
     store, log = _store_and_log(spark, args)
-    return repair.rebuild(store, log.read(spark), args.confirm, args.force, args.compact)
+    return repair.rebuild(store, audit.last_positions(store, log, "rebuild"), args.confirm, args.force, args.compact)
 
 
 @command(STORE)
@@ -184,6 +199,18 @@ def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.compact_facts(Store(spark, args.store))
 
 
+@command(STORE)
+def compact_rollups(spark: SparkSession, args: Namespace) -> Outcome:
+    """Fold the rollups' partial rows, and report rows and files before and after."""
+    return maintenance.fold_rollups(Store(spark, args.store))
+
+
+@command(STORE)
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Finish the changes that stopped writers left half done."""
+    Store(spark, args.store).recover()
+
+
 @command(
     STORE,
     option("--as-of", "the time to judge age by (default: now)", type=datetime.fromisoformat),
@@ -214,14 +241,14 @@ def quality(spark: SparkSession, args: Namespace) -> Outcome:
     """Run the daily quality gate."""
     store, log = _store_and_log(spark, args)
     thresholds = Thresholds(args.first_day, args.last_day, args.max_sessionless, args.max_quarantined)
-    return audit.quality_gate(store, log.read(spark), thresholds, run_id=args.run_id)
+    return audit.quality_gate(store, audit.last_positions(store, log, "quality"), thresholds, run_id=args.run_id)
 
 
 @command(STORE, *LOG_OPTIONS, switch("--strict", "treat warnings as failures"))
 def health(spark: SparkSession, args: Namespace) -> Outcome:
     """Check the load's lag and the required tables."""
     store, log = _store_and_log(spark, args)
-    return audit.health(store, log.read(spark), args.strict)
+    return audit.health(store, audit.last_positions(store, log, "health"), args.strict)
 
 
 @command(
@@ -257,7 +284,7 @@ def charts(spark: SparkSession, args: Namespace) -> DataFrame:
     store, chosen = Store(spark, args.store), (args.types, args.categories, args.sub_categories, args.brands)
     filters = dashboard.Filters(args.first_day, args.last_day, *map(tuple, chosen))
     if args.page == "cards":
-        return dashboard.kpi_cards(store.current_facts(), store.rollup(SESSION_STATE), filters)
+        return reports.load_cards(store, filters)
     return reports.load_charts(store, filters, dashboard.PAGES[args.page])
 
 

@@ -1,5 +1,8 @@
 """The two scheduled audits: the daily quality gate and the frequent health check."""
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import literal
@@ -10,12 +13,37 @@ from tillstream.operators.checks import FAIL, Check, Thresholds
 from tillstream.operators.combine import side_by_side
 from tillstream.operators.reconcile import Tolerance
 from tillstream.operators.rollups import DAILY_FUNNEL, RollupRows
-from tillstream.schemas import CHECK_HISTORY, FACTS, LEDGER, QUARANTINE
-from tillstream.scratch import pin
+from tillstream.schemas import CHECK_HISTORY, FACTS, LEDGER, POSITION, QUARANTINE
+from tillstream.scratch import local_rows, pin
+from tillstream.sources.log import Log, Reading
 from tillstream.sources.store import LOADED_TABLES, ROLLUP_TABLES, Store
+from tillstream.streaming.batches import run_name, start_stream, stopping
 
 REQUIRED_TABLES = (*LOADED_TABLES, *ROLLUP_TABLES, CHECK_HISTORY)
 
+_POSITIONS_AT_ONCE = 10**10
+
+
+def last_positions(store: Store, log: Log, reader: str) -> DataFrame:
+    """The position of each log partition's last record, which is all that the audits need of a log.
+
+    Each ``reader`` follows the log as a stream of its own, so after its first reading it looks only at new records.
+    """
+
+    def advance(positions: DataFrame, _: int) -> None:
+        for partition, end in ledger.end_offsets(positions).collect():
+            ends[partition] = max(end, ends.get(partition, end))
+        store.files.write_text(note, json.dumps(sorted(ends.items())))
+
+    checkpoint = store.checkpoint(f"{reader}_{hashlib.sha256(repr(log).encode()).hexdigest()[:16]}")
+    note = f"{checkpoint}/end_offsets.json"
+    ends = dict(json.loads(store.files.read_text(note))) if store.files.exists(note) else {}
+    new = log.stream(store.spark, Reading(batch_size=_POSITIONS_AT_ONCE, fail_on_data_loss=False), checkpoint)
+    with stopping(start_stream(new.select(*POSITION), advance, run_name(reader), checkpoint)) as query:
+        query.awaitTermination()
+    rows = [{"kafka_partition": partition, "kafka_offset": end - 1} for partition, end in ends.items()]
+    return local_rows(store.spark, rows, "kafka_partition INT, kafka_offset BIGINT")
+
 
 def quality_gate(
     store: Store,
@@ -95,7 +123,7 @@ def health(store: Store, log: DataFrame, strict: bool = False, load_running: boo
             detail=_listing("waiting for the next writer", unfinished),
         ),
     ]
-    entries = store.read(LEDGER) if store.has(LEDGER) else store.spark.createDataFrame([], LEDGER.ddl)
+    entries = store.read_unchecked(LEDGER) if store.has(LEDGER) else store.spark.createDataFrame([], LEDGER.ddl)
     totals = pin(side_by_side(ledger.log_totals(log), ledger.ledger_totals(entries)))
     results = checks.evaluate(totals, [lag, *others])
     row = totals.selectExpr(

@@ -1,6 +1,7 @@
 """Changing stored facts outside the regular load: importing, reloading a day, merging a batch, replaying rejects.
 
-Each job is one change to the store, so the facts and whichever rollups the store keeps move together.
+Each job is one change to the store, so the facts and whichever rollups the store keeps move together. The three that
+correct facts also book what they did, which keeps the ledger in balance with the tables.
 """
 
 from datetime import UTC, date, datetime
@@ -8,7 +9,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 
 from tillstream.concurrency import in_parallel
-from tillstream.functions.sql import literal, one_of
+from tillstream.functions.sql import literal, named, one_of
+from tillstream.operators import ledger
+from tillstream.operators.combine import stacked
 from tillstream.operators.dedup import TIME_FIRST_KEY, first_per_key, first_sent
 from tillstream.operators.drilldown import days_of
 from tillstream.operators.scoring import essentials, rejects, score_fields, score_records, stamped, valid_events
@@ -19,7 +22,9 @@ from tillstream.sources.store import Store
 
 # Facts that came from an export rather than from the log have this partition, and their row number as offset.
 EXPORT_PARTITION = -1
-REPLAY_NAME = "quarantine_replay"
+RELOAD_NAME, UPSERT_NAME, REPLAY_NAME = "day_reload", "upsert", "quarantine_replay"
+# An upsert is booked in one ledger row per so many offsets, which bounds a signature however scattered they are.
+BOOKED_OFFSETS = 1 << 20
 
 
 def import_facts(store: Store, facts: DataFrame) -> None:
@@ -39,29 +44,40 @@ def reload_day(store: Store, export: DataFrame, day: date) -> None:
         "*", f"{EXPORT_PARTITION} AS kafka_partition", "row_no AS kafka_offset"
     )
     events = first_sent(valid_events(score_fields(rows)).where(f"event_date = {literal(day)}"))
+    now = datetime.now(UTC)
     with store.change() as change:
-        change.replace_partitions(FACTS, [day], stamped(events, datetime.now(UTC)), merged=True)
+        change.replace_partitions(FACTS, [day], stamped(events, now), merged=True)
         refresh_days(change, store, store.kept_rollups(), [day], change.staged(FACTS))
+        if store.has(LEDGER):
+            replaced = store.read(FACTS).where(f"event_date = {literal(day)}")
+            moves = [_counted(change.staged(FACTS), "valid_rows"), _counted(replaced, "valid_rows", -1)]
+            change.append(LEDGER, _adjustment(RELOAD_NAME, moves, now))
 
 
 def upsert(store: Store, records: DataFrame) -> DataFrame:
     """Merge a batch of log records into the facts, the batch winning per storage key; rejects go to the quarantine.
 
-    Only days that the batch touches are rewritten. Returns the current facts with their ``merge_action``: ``inserted``,
-    ``updated`` or ``kept``.
+    Only days that the batch touches are rewritten. A position is quarantined and booked only once, so the job can be
+    repeated. Returns the current facts with their ``merge_action``: ``inserted``, ``updated`` or ``kept``.
     """
     now = datetime.now(UTC)
     with store.change() as change, spooled(essentials(score_records(records))) as scored:
         events = valid_events(scored)
-        days, _ = in_parallel(
-            store.spark, [lambda: days_of(events), lambda: change.append(QUARANTINE, rejects(scored, now))]
-        )
+        new_rejects = rejects(scored, now).join(store.read(QUARANTINE), list(POSITION), "left_anti")
+        days, _ = in_parallel(store.spark, [lambda: days_of(events), lambda: change.append(QUARANTINE, new_rejects)])
         touched = one_of("event_date", days)
         target = store.current_facts().where(touched)
         merged = materialize(_merge(target, stamped(first_sent(events), now)))
         if days:
             change.replace_partitions(FACTS, days, merged, merged=True)
             refresh_days(change, store, store.kept_rollups(), days, merged)
+        if store.has(LEDGER):
+            moves = [
+                _counted(merged, "valid_rows"),
+                _counted(store.read(FACTS).where(touched), "valid_rows", -1),
+                _counted(change.staged(QUARANTINE), "quarantined_rows"),
+            ]
+            change.append(LEDGER, _upsert_entries(store, scored, moves, now))
     untouched = store.current_facts().where(f"NOT {touched}").selectExpr("*", "'kept' AS merge_action")
     return merged.unionByName(untouched).select(*EVENT_COLUMNS, "merge_action")
 
@@ -97,23 +113,37 @@ def replay_quarantine(store: Store) -> DataFrame:
         ]
         in_parallel(store.spark, writes)
         if store.has(LEDGER):
-            change.append(LEDGER, _replay_entry(quarantine, scored, now))
+            still_rejected = _counted(change.staged(QUARANTINE), "quarantined_rows")
+            moves = [_counted(recovered, "valid_rows"), still_rejected, _counted(quarantine, "quarantined_rows", -1)]
+            change.append(LEDGER, _adjustment(REPLAY_NAME, moves, now))
     return recovered
 
 
-def _replay_entry(quarantine: DataFrame, scored: DataFrame, now: datetime) -> DataFrame:
-    """A ledger row of no records that moves rows from quarantined to valid, or to duplicate; none if nothing moved."""
-    moves = scored.selectExpr(
-        "IF(reject_reason IS NULL, 1, 0) AS valid", "IF(reject_reason IS NULL, 0, 1) AS quarantined"
-    ).unionByName(quarantine.selectExpr("0 AS valid", "-1 AS quarantined"))
-    entry = moves.selectExpr(
-        f"'{REPLAY_NAME}' AS query_name",
+def _upsert_entries(store: Store, scored: DataFrame, moves: list[DataFrame], now: datetime) -> DataFrame:
+    """Ledger rows that book the batch's new positions as the load would have, and one for the rest of the ``moves``."""
+    loaded = materialize(ledger.covered_stretches(ledger.written_by(store.read(LEDGER)), scored))
+    new = ledger.pending(scored, loaded).selectExpr("*", f"kafka_offset DIV {BOOKED_OFFSETS} AS stretch")
+    booked = materialize(ledger.exact_signatures(new, "stretch").join(ledger.batch_counts(new, "stretch"), "stretch"))
+    taken_back = booked.selectExpr("-valid_rows AS valid_rows", "-quarantined_rows AS quarantined_rows")
+    entries = booked.select("*", *named(query_name=literal(ledger.LOAD_NAME), batch_id="0", processed_at=literal(now)))
+    return stacked([entries, _adjustment(UPSERT_NAME, [*moves, taken_back], now)])
+
+
+def _counted(rows: DataFrame, counter: str, sign: int = 1) -> DataFrame:
+    """One row in which the ledger's ``counter`` moves by the number of rows."""
+    return rows.agg(*named(**{"valid_rows": "0L", "quarantined_rows": "0L", counter: f"{sign} * count(*)"}))
+
+
+def _adjustment(name: str, moves: list[DataFrame], now: datetime) -> DataFrame:
+    """A ledger row of no records that books these moves against the duplicates; none if they come to nothing."""
+    entry = stacked(moves).selectExpr(
+        f"{literal(name)} AS query_name",
         "0 AS batch_id",
         "'' AS signature",
         "0 AS total_rows",
-        "sum(valid) AS valid_rows",
-        "sum(quarantined) AS quarantined_rows",
-        "-sum(valid + quarantined) AS duplicates_removed",
+        "sum(valid_rows) AS valid_rows",
+        "sum(quarantined_rows) AS quarantined_rows",
+        "-sum(valid_rows + quarantined_rows) AS duplicates_removed",
         f"{literal(now)} AS processed_at",
     )
-    return entry.where("quarantined_rows != 0")
+    return entry.where("valid_rows != 0 OR quarantined_rows != 0")

@@ -10,15 +10,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from tillstream.concurrency import each_in_parallel
+from tillstream.functions.numbers import total, whole_rate
 from tillstream.functions.sql import literal, named
+from tillstream.jobs.audit import last_positions
 from tillstream.operators import drilldown, ledger
 from tillstream.operators.combine import side_by_side
 from tillstream.operators.workload import Focus, drill_downs
-from tillstream.schemas import FACTS, LEDGER, MONITOR_SAMPLES, STORAGE_KEY
+from tillstream.schemas import FACTS, LEDGER, MONITOR_SAMPLES, STORAGE_KEY, STREAM_PROGRESS
 from tillstream.scratch import local_rows
 from tillstream.sources.log import Log, Reading, in_batches
 from tillstream.sources.store import Store
-from tillstream.streaming.load import Load, running_load
+from tillstream.streaming.load import Load, run_load
 
 _TRIAL_RESULT = (
     "planned_batches INT, tasks INT, batches BIGINT, records BIGINT, max_batch_rows BIGINT, "
@@ -40,25 +42,25 @@ def scoring_throughput(
 
     def trial(batches: int, tasks: int) -> dict:
         store = Store(spark, f"{folder}/{batches}_batches_{tasks}_tasks")
-        reading = Reading(batch_size=files_per_piece * pieces // batches, min_partitions=tasks)
-        with running_load(store, segments, Load(sink="noop", reading=reading)) as query:
-            query.awaitTermination()
-        worked = [batch for batch in query.recentProgress if batch.numInputRows]
-        sizes = [batch.numInputRows for batch in worked]
-        busy_ms = sum(batch.durationMs["triggerExecution"] for batch in worked)
-        return {
-            "planned_batches": batches,
-            "tasks": tasks,
-            "batches": len(sizes),
-            "records": sum(sizes),
-            "max_batch_rows": max(sizes, default=0),
-            "busy_ms": busy_ms,
-            "rows_per_second": round(1000 * sum(sizes) / busy_ms) if busy_ms else None,
-        }
+        reading = Reading(files_per_trigger=files_per_piece * pieces // batches, min_partitions=tasks)
+        run_load(store, segments, Load(sink="noop", reading=reading, record_progress=True))
+        figures = named(
+            batches="count(*)",
+            records=total("input_rows"),
+            max_batch_rows="coalesce(max(input_rows), 0)",
+            busy_ms=total("trigger_ms"),
+            rows_per_second=whole_rate("sum(input_rows)", "sum(trigger_ms)", 1000),
+        )
+        measured = store.read(STREAM_PROGRESS).where("input_rows > 0").agg(*figures).first()
+        return {"planned_batches": batches, "tasks": tasks, **measured.asDict()}
 
     return local_rows(spark, [trial(*each) for each in itertools.product(batch_counts, task_counts)], _TRIAL_RESULT)
 
 
+# A reader skips whole pages by their least and greatest values, so small pages show what an order is worth.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
+
+
 @dataclass(frozen=True)
 class Layout:
     """A way to store the facts: the column that names their folders, the order within files, and Parquet options."""
@@ -72,8 +74,8 @@ class Layout:
         if self.folders == "event_month":
             facts = facts.selectExpr("*", "trunc(event_date, 'month') AS event_month")
         order = dict.fromkeys([self.folders, *self.order])
-        ordered = facts.hint("rebalance", self.folders).sortWithinPartitions(*order)
-        ordered.write.options(**self.options).partitionBy(self.folders).parquet(path)
+        ordered = facts.repartitionByRange(*order).sortWithinPartitions(*order)
+        ordered.write.options(**_SMALL_PAGES, **self.options).partitionBy(self.folders).parquet(path)
         return facts.sparkSession.read.schema(FACTS.ddl).parquet(path)
 
 
@@ -125,7 +127,8 @@ def watch(store: Store, log: Log, readings: int, interval_seconds: float = 10) -
     for sample_no in range(readings):
         if sample_no:
             time.sleep(interval_seconds)
-        reading = side_by_side(ledger.log_totals(log.read(store.spark)), ledger.ledger_totals(store.read(LEDGER)))
+        logged = ledger.log_totals(last_positions(store, log, "watch"))
+        reading = side_by_side(logged, ledger.ledger_totals(store.read(LEDGER)))
         labels = named(
             monitor_id=f"{monitor_id}L",
             sample_no=str(sample_no),

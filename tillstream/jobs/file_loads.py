@@ -1,6 +1,6 @@
 """Jobs that start from CSV files: a verified load, the full run to the headline figures, and profiling."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import reduce
 from urllib.parse import unquote
@@ -24,7 +24,7 @@ from tillstream.scratch import local_rows, materialize, spooled, write_and_read
 from tillstream.sources import csv_files
 from tillstream.sources.files import FileSystem
 from tillstream.sources.store import INGEST_LANE, LOAD_LANE, Store
-from tillstream.streaming.ingest import DropFolder, append_files, next_offsets, run_ingest
+from tillstream.streaming.ingest import next_offsets, stage_files
 from tillstream.streaming.sinks import StoreSink, stage_batch
 
 FILE_ORDER = ("file_name", "line_no")
@@ -56,13 +56,10 @@ def load_files(store: Store, data_folder: str, names: Sequence[str] | None = Non
     side by side in one pass rather than one after another. Returns one row per file.
     """
     paths = source_paths(store.spark, data_folder, names)
-    drop = DropFolder(f"{store.root}/_submitted/{uuid4().hex}")
-    store.ingest_lease.require_free()
-    with store.loading():
+    with store.ingest_lease.hold(), store.loading():
         store.lane(INGEST_LANE).finish_pending()
         starts = next_offsets(store)
-        files = submit(store.spark, paths, drop)
-        run_ingest(store, drop)
+        files = submit(store, paths)
         records = ledger.from_offsets(store.read(FILE_LOG), starts)
         _load_each_file(store, records)
 
@@ -97,13 +94,23 @@ def source_paths(spark: SparkSession, data_folder: str, names: Sequence[str] | N
     return paths
 
 
-def submit(spark: SparkSession, paths: Sequence[str], drop: DropFolder) -> DataFrame:
-    """Copy files into the inbox, where each appears only once it is whole. Returns the originals' line counts."""
+def submit(store: Store, paths: Sequence[str]) -> DataFrame:
+    """Add files to the log from where they lie, all or none, and return their independently counted lines.
+
+    A file whose size changes meanwhile is still being copied. That is an error, and nothing is logged.
+    """
+    spark, name = store.spark, uuid4().hex
+    source = FileSystem(spark, paths[0]) if paths else store.files
+    sizes = each_in_parallel(spark, source.size, paths)
     lines = csv_files.read_lines(spark, paths)
     # An empty file has no line to speak for it.
     names = local_rows(spark, [{"file_name": unquote(path.rsplit("/", 1)[1])} for path in paths], "file_name STRING")
     files = names.join(csv_files.describe_files(lines), "file_name", "left").fillna({"accepted": False})
-    return in_parallel(spark, [lambda: materialize(files), lambda: csv_files.copy_files(lines, drop.inbox)])[0]
+    with store.lane(INGEST_LANE).change(name) as change:
+        counted, _ = in_parallel(spark, [lambda: materialize(files), lambda: stage_files(store, change, lines, name)])
+        if changed := dict(each_in_parallel(spark, source.size, paths).items() - sizes.items()):
+            raise OSError(f"{', '.join(changed)} changed while being read")
+    return counted
 
 
 def _load_each_file(store: Store, records: DataFrame) -> None:
@@ -131,10 +138,9 @@ def run_from_files(store: Store, paths: Sequence[str]) -> DataFrame:
     """
     reset(store, with_log=True)
     store.create()
-    with store.ingest_lease.hold(), store.loading():
-        append_files(store, csv_files.read_lines(store.spark, paths), name=uuid4().hex)
-        scored = essentials(score_records(store.read(FILE_LOG)), *FILE_ORDER)
-        StoreSink(store, order=FILE_ORDER)(scored, batch_id=0)
+    with store.ingest_lease.hold(), store.lane(INGEST_LANE).change() as change:
+        stage_files(store, change, csv_files.read_lines(store.spark, paths), name=uuid4().hex)
+    load_as_one_batch(store, first_offsets={})
     rollups, stored, current = in_parallel(store.spark, [store.rollups, lambda: store.read(FACTS), store.current_facts])
     figures = kpis.summary_from_rollups(*map(rollups.get, kpis.KPI_ROLLUPS)).select(
         "total_events",
@@ -153,6 +159,13 @@ def run_from_files(store: Store, paths: Sequence[str]) -> DataFrame:
     return side_by_side(ledger.ledger_totals(store.read(LEDGER)), figures, failures)
 
 
+def load_as_one_batch(store: Store, first_offsets: Mapping[int, int]) -> None:
+    """Load the store's own log from these offsets on. Of repeated events the first by file name and line is kept."""
+    with store.loading():
+        records = ledger.from_offsets(store.read(FILE_LOG), first_offsets)
+        StoreSink(store, order=FILE_ORDER)(essentials(score_records(records), *FILE_ORDER))
+
+
 def profile_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
     """Profile a CSV file, or each one in a folder, without loading it.
 

@@ -7,15 +7,24 @@ from pyspark.sql import DataFrame
 
 from tillstream.concurrency import each_in_parallel, in_parallel
 from tillstream.functions.clock import utc_month
-from tillstream.functions.numbers import money_total, total
+from tillstream.functions.numbers import MONEY, money_total, total
 from tillstream.functions.sql import literal, named, one_of
 from tillstream.jobs.outcome import Outcome, conclude
-from tillstream.operators import checks, history
+from tillstream.operators import checks, funnels, history
 from tillstream.operators.checks import Check
 from tillstream.operators.combine import side_by_side, stacked
 from tillstream.operators.dedup import latest_versions
-from tillstream.operators.rollups import REVENUE
-from tillstream.schemas import CHECK_HISTORY, DRY_RUN_REPORTS, FACTS, HOURLY_FUNNEL, LEDGER, QUARANTINE, Table
+from tillstream.operators.rollups import CARD_SKETCHES, REVENUE, ROLLUPS, Rollup, RollupRows
+from tillstream.schemas import (
+    CHECK_HISTORY,
+    DRY_RUN_REPORTS,
+    FACTS,
+    HOURLY_FUNNEL,
+    LEDGER,
+    QUARANTINE,
+    RESUME_TALLIES,
+    Table,
+)
 from tillstream.scratch import pin
 from tillstream.sources.store import (
     CHART_CACHE,
@@ -23,8 +32,10 @@ from tillstream.sources.store import (
     INGEST_LANE,
     LOADED_TABLES,
     LOG_TABLES,
+    REPLACED,
     ROLLUP_TABLES,
     Store,
+    is_folded,
 )
 from tillstream.sources.tables import read_table
 
@@ -32,6 +43,22 @@ from tillstream.sources.tables import read_table
 RETENTION = {QUARANTINE: timedelta(days=30), CHECK_HISTORY: timedelta(days=180)}
 PARTITION_FILE_LIMIT = 1_000
 
+_JOB = "store_maintenance"
+_WASTE_CHECK = Check(
+    "reclaimable_mb",
+    "maintenance",
+    "set_aside / 1e6",
+    warn_if="set_aside > bytes_on_disk",
+    expected="at most the size of the tables",
+    detail=literal(f"in {REPLACED} and {CHART_CACHE}, which a lifecycle rule should empty"),
+)
+_FOLD_CHECK = Check(
+    "rollup_rows_folded",
+    "maintenance",
+    "rows_before - rows_after",
+    expected="any",
+    detail=checks.sentence("%s files became %s", "files_before", "files_after"),
+)
 # Figures that are recorded with the checks but cannot fail.
 _READINGS = (
     Check("disk_mb", "maintenance", "bytes_on_disk / 1e6", expected="any", detail="table_sizes"),
@@ -49,20 +76,22 @@ def housekeeping(
     """Expire old rows, then report each table's rows, bytes and files, and the last day's rejects.
 
     The file check warns when some partition holds half of ``file_limit`` files and fails at the limit. ``compact``
-    also compacts the rollups and the ledger, never the facts.
+    also compacts the rollups within their days, and the ledger, never the facts. Another check warns when the files
+    that jobs have set aside outweigh the tables.
     """
     as_of = as_of or datetime.now(UTC)
     present = [table for table in tables if store.has(table)]
     expired = expire(store, [table for table in present if table in RETENTION], as_of)
     if compact:
-        compact_rollups(store)
+        compact_rollups(store, across_days=False)
 
     file_check = _file_check(file_limit)
     sizes = stacked(_size_row(store, table, expired.get(table, 0)) for table in present)
     sizes = pin(sizes.select("*", *named(file_status=file_check.status)))
     rejects = history.recent_rejects(store.read(QUARANTINE), as_of)
-    measures = side_by_side(_size_summary(sizes), _reject_summary(rejects))
-    return conclude(store, "store_maintenance", sizes, pin(checks.evaluate(measures, [file_check, *_READINGS])))
+    set_aside = sum(store.files.size(f"{store.root}/{folder}") for folder in (REPLACED, CHART_CACHE))
+    measures = side_by_side(_size_summary(sizes), _reject_summary(rejects)).selectExpr("*", f"{set_aside} AS set_aside")
+    return conclude(store, _JOB, sizes, pin(checks.evaluate(measures, [file_check, _WASTE_CHECK, *_READINGS])))
 
 
 def _file_check(limit: int) -> Check:
@@ -177,22 +206,68 @@ def compact_facts(store: Store) -> DataFrame:
     )
 
 
-def compact_rollups(store: Store) -> None:
+def compact_rollups(store: Store, across_days: bool = True) -> None:
     """Fold the partial rows that batches appended to the rollups, and gather the ledger's one-row files.
 
-    Only the files that were read are replaced, so a load may go on appending meanwhile.
+    Only days that were appended to are rewritten, and only the files that were read are replaced, so a load may go on
+    meanwhile. ``across_days`` also makes one row of each session's days. That rewrites the whole session table, and
+    until the next append spares its readers a shuffle.
     """
-    folds = {rollup.table: rollup.merge for rollup in store.kept_rollups()}
-    if store.has(LEDGER):
-        folds[LEDGER] = lambda entries: entries.hint("rebalance")
 
-    def compact(table: Table) -> None:
-        rows, files = store.unmerged(table)
-        if files:
-            change.replace_files(table, files, folds[table](rows), merged=True)
+    def compact(rollup: Rollup) -> None:
+        if rollup.spans_days and across_days:
+            if not is_folded(rows := store.read(rollup.table)):
+                change.replace_files(rollup.table, rows.inputFiles(), funnels.dated(rollup.merge(rows)), folded=True)
+        else:
+            rows, files = store.unmerged(rollup.table)
+            if files:
+                change.replace_files(rollup.table, files, rollup.merge_by_day(rows))
 
     with store.change(beside_load=True) as change:
-        each_in_parallel(store.spark, compact, folds)
+        each_in_parallel(store.spark, compact, store.kept_rollups())
+        if store.has(LEDGER):
+            entries, files = store.unmerged(LEDGER)
+            if files:
+                change.replace_files(LEDGER, files, entries.hint("rebalance"))
+
+
+def fold_rollups(store: Store) -> Outcome:
+    """`compact_rollups` as a recorded job. Per rollup: its rows and files before and after, and its totals."""
+
+    def measured(when: str) -> DataFrame:
+        def counts(rollup: Rollup) -> DataFrame:
+            figures = {f"rows_{when}": "rows_kept", f"files_{when}": "file_count"}
+            return file_stats(store, rollup.table).select(*named(rollup_name=literal(rollup.table.name), **figures))
+
+        return pin(stacked(each_in_parallel(store.spark, counts, ROLLUPS).values()))
+
+    with store.change(beside_load=True):
+        before = measured("before")
+    compact_rollups(store)
+    after, totals = in_parallel(store.spark, [lambda: measured("after"), lambda: pin(rollup_sizes(store.rollups()))])
+    counts = ("rows_before", "rows_after", "files_before", "files_after")
+    report = before.join(after, "rollup_name").join(totals, "rollup_name")
+    results = checks.evaluate(report.agg(*named(**{count: total(count) for count in counts})), [_FOLD_CHECK])
+    return conclude(store, _JOB, report.select("rollup_name", *counts, "total", "revenue"), pin(results))
+
+
+def rollup_sizes(rollups: RollupRows) -> DataFrame:
+    """Per merged rollup: its groups, the total of its main measure, and its revenue."""
+
+    def size(rollup: Rollup, rows: DataFrame) -> DataFrame:
+        if rollup.measures:
+            count = "events" if "events" in rollup.measures else "purchases"
+            figures = named(group_count="count(*)", total=total(count), revenue=money_total("revenue"))
+        else:
+            rows = rows.where("user_id IS NOT NULL")
+            figures = named(
+                group_count="count(DISTINCT event_date)",
+                total="count(DISTINCT user_id)",
+                revenue=f"CAST(NULL AS {MONEY})",
+            )
+        return rows.agg(*named(rollup_name=f"'{rollup.table.name}'"), *figures)
+
+    return stacked(size(rollup, rows) for rollup, rows in rollups.items())
 
 
 def reset(store: Store, with_log: bool = False) -> None:
@@ -203,7 +278,7 @@ def reset(store: Store, with_log: bool = False) -> None:
     if with_log:
         store.ingest_lease.require_free()
     stream_outputs = (HOURLY_FUNNEL.name, DRY_RUN_REPORTS.name)
-    tables = (*LOADED_TABLES, *ROLLUP_TABLES, *(LOG_TABLES if with_log else ()))
+    tables = (*LOADED_TABLES, *ROLLUP_TABLES, CARD_SKETCHES.table, RESUME_TALLIES, *(LOG_TABLES if with_log else ()))
     with store.change() as change:
         for lane in (*stream_outputs, *([INGEST_LANE] if with_log else [])):
             store.lane(lane).finish_pending()

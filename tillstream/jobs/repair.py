@@ -5,23 +5,15 @@ import logging
 from pyspark.sql import DataFrame
 
 from tillstream.concurrency import each_in_parallel
-from tillstream.functions.numbers import MONEY, money_total, total
+from tillstream.functions.numbers import money_total, total
 from tillstream.functions.sql import named, one_of
 from tillstream.jobs.audit import ledger_results, rollup_results
-from tillstream.jobs.maintenance import compact_facts
+from tillstream.jobs.maintenance import compact_facts, rollup_sizes
 from tillstream.jobs.outcome import Outcome, conclude
 from tillstream.operators.combine import stacked
 from tillstream.operators.drilldown import days_of
 from tillstream.operators.reconcile import daily_drift
-from tillstream.operators.rollups import (
-    DAILY_BUYERS,
-    DAILY_FUNNEL,
-    HOURLY_ACTIVITY,
-    ROLLUPS,
-    Rollup,
-    RollupRows,
-    inputs_of,
-)
+from tillstream.operators.rollups import CARD_SKETCHES, DAILY_BUYERS, DAILY_FUNNEL, HOURLY_ACTIVITY, ROLLUPS, inputs_of
 from tillstream.schemas import FACTS
 from tillstream.scratch import materialize, pin
 from tillstream.sources.rollup_writes import refresh_days, replace_rollups
@@ -40,31 +32,18 @@ def rebuild(store: Store, log: DataFrame, confirm: bool = False, force: bool = F
         raise ValueError("rebuilding replaces every rollup and must be confirmed")
     if compact:
         compact_facts(store)
-    with store.change(beside_load=force) as change:
-        facts = store.snapshot(inputs_of(ROLLUPS))
-        replace_rollups(change, ROLLUPS, facts)
+    facts = replace_all_rollups(store, force)
     rollups = store.rollups()
     results = pin(rollup_results(rollups, facts, facts).unionByName(ledger_results(store, log)))
     return conclude(store, "rebuild_aggregates", rollup_sizes(rollups), results)
 
 
-def rollup_sizes(rollups: RollupRows) -> DataFrame:
-    """Per merged rollup: its groups, the total of its main measure, and its revenue."""
-
-    def size(rollup: Rollup, rows: DataFrame) -> DataFrame:
-        if rollup.measures:
-            count = "events" if "events" in rollup.measures else "purchases"
-            figures = named(group_count="count(*)", total=total(count), revenue=money_total("revenue"))
-        else:
-            rows = rows.where("user_id IS NOT NULL")
-            figures = named(
-                group_count="count(DISTINCT event_date)",
-                total="count(DISTINCT user_id)",
-                revenue=f"CAST(NULL AS {MONEY})",
-            )
-        return rows.agg(*named(rollup_name=f"'{rollup.table.name}'"), *figures)
-
-    return stacked(size(rollup, rows) for rollup, rows in rollups.items())
+def replace_all_rollups(store: Store, beside_load: bool = False) -> DataFrame:
+    """Build the seven rollups and the card sketches afresh, from a snapshot of the current facts, which is returned."""
+    with store.change(beside_load) as change:
+        facts = store.snapshot(inputs_of(ROLLUPS))
+        replace_rollups(change, [*ROLLUPS, CARD_SKETCHES], facts)
+    return facts
 
 
 def repair_drift(store: Store) -> DataFrame:

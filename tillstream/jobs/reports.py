@@ -1,8 +1,8 @@
-"""What analysts read: the set of fifteen reports, and the dashboard's chart data."""
+"""What analysts read: the set of fifteen reports, and the dashboard's charts and cards."""
 
 import hashlib
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +23,7 @@ from tillstream.operators.rollups import (
     build_all,
     inputs_of,
 )
-from tillstream.schemas import CHART_DATA
+from tillstream.schemas import CARDS, CHART_DATA, Table
 from tillstream.scratch import materialize, write_and_read
 from tillstream.sources.store import CHART_CACHE, Store
 from tillstream.sources.tables import read_table, write_table
@@ -78,13 +78,38 @@ def load_charts(
     max_age_seconds: float = CHART_CACHE_SECONDS,
 ) -> DataFrame:
     """Chart data from the store's rollups. It is kept in the store, so that for a while any viewer gets it for free."""
-    request = hashlib.sha256(repr((filters, [chart.name for chart in charts])).encode()).hexdigest()
-    folder = f"{store.root}/{CHART_CACHE}/{request}"
+
+    def compute() -> DataFrame:
+        return dashboard.chart_data(store.rollups(dashboard.rollups_behind(charts)), charts, filters)
+
+    return _cached(store, CHART_DATA, (filters, [chart.name for chart in charts]), compute, max_age_seconds)
+
+
+def load_cards(
+    store: Store, filters: Filters, per_category: bool = False, max_age_seconds: float = CHART_CACHE_SECONDS
+) -> DataFrame:
+    """`dashboard.cards_from_rollups`, kept in the store like the charts.
+
+    Only a drill-down to sub-categories or brands, which the sketches do not carry, is answered from the facts.
+    """
+
+    def compute() -> DataFrame:
+        if per_category or not filters.ignored("DTP"):
+            return dashboard.cards_from_rollups(store.rollups(dashboard.CARD_ROLLUPS), filters, per_category)
+        exact = dashboard.kpi_cards(store.current_facts(), store.rollup(SESSION_STATE), filters)
+        return exact.selectExpr("'all' AS scope", "'*' AS primary_category", "*")
+
+    return _cached(store, CARDS, (filters, per_category), compute, max_age_seconds)
+
+
+def _cached(
+    store: Store, table: Table, request: object, compute: Callable[[], DataFrame], max_age_seconds: float
+) -> DataFrame:
+    folder = f"{store.root}/{CHART_CACHE}/{hashlib.sha256(repr((table.name, request)).encode()).hexdigest()}"
     computed_at = max(map(int, store.files.names(folder)), default=0)
     if time.time_ns() - computed_at >= max_age_seconds * 1e9:
         computed_at = time.time_ns()
-        data = dashboard.chart_data(store.rollups(dashboard.rollups_behind(charts)), charts, filters)
         with store.files.temporary_folder(folder) as staging:
-            write_table(data, CHART_DATA, f"{staging}/charts")
-            store.files.move(f"{staging}/charts", f"{folder}/{computed_at}")
-    return read_table(store.spark, CHART_DATA, f"{folder}/{computed_at}")
+            write_table(compute(), table, f"{staging}/rows")
+            store.files.move(f"{staging}/rows", f"{folder}/{computed_at}")
+    return read_table(store.spark, table, f"{folder}/{computed_at}")

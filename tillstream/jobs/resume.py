@@ -1,17 +1,20 @@
-"""Taking over a store that a stopped load left behind."""
+"""Catching up with the log: taking over a store that a stopped load left behind, and working off a backlog."""
 
-from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import total
-from tillstream.functions.sql import literal, named
+from tillstream.functions.sql import named
+from tillstream.operators import ledger
 from tillstream.operators.combine import stacked
 from tillstream.operators.scoring import valid_events
-from tillstream.schemas import FACTS, IDENTITY
-from tillstream.scratch import scratch_folder
+from tillstream.schemas import FACTS, IDENTITY, LEDGER, POSITION, QUARANTINE, RESUME_TALLIES
+from tillstream.scratch import pin
+from tillstream.sources.changes import Change
 from tillstream.sources.log import Log, Reading
-from tillstream.sources.store import Store
+from tillstream.sources.store import REPLACED, Store
 from tillstream.streaming.load import Load, run_load
 
 _GRAIN = ("event_date", "event_type")
@@ -22,17 +25,38 @@ def resume_load(store: Store, log: Log, reading: Reading = Reading()) -> DataFra
 
     Returns per day and event type the distinct events stored before and after, and the valid records that were not yet
     done. The events grow by less than that when records repeat, or were stored without their ledger row.
+
+    Each batch commits its tally with its rows, and the tallies stay in the store until the job ends. So if it is
+    stopped and run again, it still reports on everything since its first start.
     """
-    tallies = scratch_folder(store.spark, "tallies")
 
-    def tally(scored: DataFrame) -> None:
-        valid_events(scored).groupBy(*_GRAIN).agg(*named(records="count(*)")).write.mode("append").parquet(tallies)
+    def tally(change: Change, scored: DataFrame) -> None:
+        written_at = change.staged(FACTS).agg(F.max("ingested_at")).scalar()
+        records = valid_events(scored).groupBy(*_GRAIN).agg(*named(records="count(*)"))
+        change.append(RESUME_TALLIES, records.withColumn("ingested_at", written_at))
 
-    started = datetime.now(UTC)
     run_load(store, log, Load(reading=reading, resume=True, on_batch=tally))
-    written_now = f"ingested_at BETWEEN {literal(started)} AND {literal(datetime.now(UTC))}"
-
-    events = store.read(FACTS).groupBy("event_date", *IDENTITY).agg(*named(is_new=f"every({written_now})"))
-    loaded = store.spark.read.schema("event_date DATE, event_type STRING, records BIGINT").parquet(tallies)
+    tallies = store.create([RESUME_TALLIES]).read(RESUME_TALLIES)
+    first, last = tallies.selectExpr("min(unix_micros(ingested_at))", "max(unix_micros(ingested_at))").first()
+    is_new = f"unix_micros(ingested_at) BETWEEN {first} AND {last}" if first else "false"
+    events = store.read(FACTS).groupBy("event_date", *IDENTITY).agg(*named(is_new=f"every({is_new})"))
     counts = named(events_before="count_if(NOT is_new)", records_loaded=total("records"), events_after="count(is_new)")
-    return stacked([events, loaded]).groupBy(*_GRAIN).agg(*counts)
+    added = pin(stacked([events, tallies]).groupBy(*_GRAIN).agg(*counts))
+    store.files.move(store.path(RESUME_TALLIES), f"{store.root}/{REPLACED}/{uuid4().hex}/{RESUME_TALLIES.name}")
+    return added
+
+
+def drain(store: Store, log: Log, reading: Reading = Reading()) -> DataFrame:
+    """Load all that is waiting, in batches of at most ``reading.batch_size`` records, and trace every record.
+
+    Returns per position in the ledger its ``batch_id``, its ``reject_reason`` if it was quarantined, and whether it was
+    ``stored`` as a fact. After a stop, records of finished batches are not even parsed again.
+    """
+    run_load(store, log, Load(reading=reading, resume=True))
+    traces = [
+        ledger.positions(ledger.written_by(store.read(LEDGER)), "batch_id"),
+        store.read(QUARANTINE).select(*POSITION, "reject_reason"),
+        store.read(FACTS).selectExpr(*POSITION, "true AS stored"),
+    ]
+    fates = named(batch_id="max(batch_id)", reject_reason="max(reject_reason)", stored="count(stored) > 0")
+    return stacked(traces).groupBy(*POSITION).agg(*fates).where("batch_id IS NOT NULL")

@@ -17,6 +17,7 @@ from tillstream.operators import activity, funnels, revenue
 from tillstream.operators.combine import side_by_side, stacked
 from tillstream.operators.rollups import (
     BRAND_SALES,
+    CARD_SKETCHES,
     CATEGORY_SALES,
     DAILY_FUNNEL,
     HOURLY_ACTIVITY,
@@ -25,10 +26,11 @@ from tillstream.operators.rollups import (
     SESSION_STATE,
     Rollup,
     RollupRows,
+    estimate_from,
     event_measures,
 )
 from tillstream.operators.scoring import UNKNOWN
-from tillstream.schemas import CHART_DATA
+from tillstream.schemas import CARDS, CHART_DATA
 
 
 @dataclass(frozen=True)
@@ -121,6 +123,7 @@ BEHAVIOR_CHARTS = (
     ),
 )
 PAGES = {"overview": OVERVIEW_CHARTS, "behavior": BEHAVIOR_CHARTS}
+CARD_ROLLUPS = (DAILY_FUNNEL, CARD_SKETCHES, SESSION_STATE)
 
 
 def rollups_behind(charts: Iterable[Chart]) -> tuple[Rollup, ...]:
@@ -146,7 +149,7 @@ def chart_data(rollups: RollupRows, charts: Iterable[Chart], filters: Filters) -
 
 
 def kpi_cards(facts: DataFrame, sessions: DataFrame, filters: Filters) -> DataFrame:
-    """The eleven cards as one row.
+    """The eleven cards as one row, exactly, from the facts.
 
     Event counts, revenue and conversion obey DTP; users and sessions obey every filter; abandonment obeys the dates
     only, and judges a session that starts within them on all its events.
@@ -174,3 +177,30 @@ def kpi_cards(facts: DataFrame, sessions: DataFrame, filters: Filters) -> DataFr
     )
     carts = funnels.abandonment(funnels.dated(sessions).where(filters.condition("D")))
     return side_by_side(counts.select("*", *named(**funnels.STEP_RATES)), carts.select("abandonment_rate"))
+
+
+def cards_from_rollups(rollups: RollupRows, filters: Filters, per_category: bool = False) -> DataFrame:
+    """`kpi_cards` from the `CARD_ROLLUPS` alone, with users and sessions estimated to within 2%.
+
+    The row has ``scope`` 'all' and the category '*'. ``per_category`` adds one of scope 'category' for every top
+    category ever seen. The sketches know neither sub-category nor brand, so those cannot be filtered by.
+    """
+    if filters.ignored("DTP"):
+        raise ValueError("cards by sub-category or brand need the facts")
+    funnel, sketches, sessions = map(rollups.get, CARD_ROLLUPS)
+    cells = stacked([funnel, sketches]).where(filters.condition("DTP"))
+    # Rows without measures keep a choice in the result when nothing passes the filters.
+    overall = stacked([cells, funnel.sparkSession.range(1, numPartitions=1)]).drop("primary_category")
+    scopes = [overall.selectExpr("*", "'all' AS scope", "'*' AS primary_category")]
+    if per_category:
+        scopes.append(stacked([cells, funnel.select("primary_category")]).selectExpr("*", "'category' AS scope"))
+    counts = named(
+        events=total("events"),
+        revenue=money_total("revenue"),
+        users=estimate_from("users"),
+        sessions=estimate_from("sessions"),
+        **funnels.STEP_COUNTS,
+    )
+    cards = stacked(scopes).groupBy("scope", "primary_category").agg(*counts).select("*", *named(**funnels.STEP_RATES))
+    carts = funnels.abandonment(funnels.dated(sessions).where(filters.condition("D")))
+    return CARDS.align(cards.withColumn("abandonment_rate", carts.select("abandonment_rate").scalar()))

@@ -5,7 +5,7 @@ answered by sweeping over the ranges' *edges* (+1 where one starts, -1 just past
 number of ranges and records, never on how long the ranges are or how often they overlap.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -38,12 +38,18 @@ def signature(ranges: Iterable[OffsetRange]) -> str:
 
 def batch_signatures(records: DataFrame, batch: str) -> DataFrame:
     """Per value of the column ``batch``, the ``signature`` that spans its records, and their number."""
-    spans = records.groupBy(batch, "kafka_partition").agg(
-        *named(piece="concat(kafka_partition, ':', min(kafka_offset), '-', max(kafka_offset))", records="count(*)")
-    )
-    # The list holds one entry per log partition.
-    pieces = "sort_array(collect_list(struct(kafka_partition, piece))).piece"
-    return spans.groupBy(batch).agg(*named(signature=f"array_join({pieces}, ';')", records="sum(records)"))
+    return _signatures(records.selectExpr("*", "0 AS run"), [batch])
+
+
+def exact_signatures(records: DataFrame, *batch: str) -> DataFrame:
+    """Like `batch_signatures`, but naming each run of consecutive offsets, and so nothing that lies between them."""
+    places = with_places(records.select(*batch, *POSITION), *batch)
+    return _signatures(places.selectExpr("*", "kafka_offset - place AS run"), batch)
+
+
+def with_places(records: DataFrame, *batch: str) -> DataFrame:
+    """Add each record's ``place``, from 0, among those of its log partition and batch."""
+    return with_preceding(records, [*batch, "kafka_partition"], OFFSET_BLOCK, ["kafka_offset"], place=Fold("sum", "1"))
 
 
 def batch_counts(scored: DataFrame, *batch: str) -> DataFrame:
@@ -105,13 +111,6 @@ def written_by(ledger: DataFrame, query_name: str = LOAD_NAME) -> DataFrame:
     return ledger.where(f"query_name = {literal(query_name)}")
 
 
-def without_holes(ledger: DataFrame) -> DataFrame:
-    """The ledger rows that count a record for every offset that their signature names."""
-    pieces = r"regexp_extract_all(signature, r'\d+-\d+', 0)"
-    length = "double(split_part(piece, '-', 2)) - double(split_part(piece, '-', 1)) + 1"
-    return ledger.where(f"aggregate({pieces}, 0D, (offsets, piece) -> offsets + {length}) <= total_rows")
-
-
 def signature_ranges(signed: DataFrame, *keep: str) -> DataFrame:
     """One row per well-formed range in the column ``signature``; anything else in it is ignored."""
     pieces = signed.selectExpr(*keep, "explode(split(signature, ';')) AS piece").where(matches("piece", r"\d+:\d+-\d+"))
@@ -124,6 +123,15 @@ def signature_ranges(signed: DataFrame, *keep: str) -> DataFrame:
     return ranges.where("kafka_partition IS NOT NULL AND first_offset <= last_offset")
 
 
+def positions(signed: DataFrame, *keep: str) -> DataFrame:
+    """One row for each position that the signatures name. A long range is spelled out block by block, by many tasks."""
+    starts = f"explode(sequence(first_offset, last_offset, {BLOCK_OFFSETS})) AS start"
+    offsets = f"explode(sequence(start, start + least(last_offset - start, {BLOCK_OFFSETS - 1}))) AS kafka_offset"
+    blocks = signature_ranges(signed, *keep).selectExpr("*", starts)
+    spread = blocks.repartition(signed.sparkSession.sparkContext.defaultParallelism, "kafka_partition", "start")
+    return spread.selectExpr("kafka_partition", offsets, *keep)
+
+
 def signed_end_offsets(signed: DataFrame) -> DataFrame:
     """Per log partition, the ``end_offset`` just past everything that the signatures name."""
     past_the_last = "coalesce(try_add(max(last_offset), 1), max(last_offset))"
@@ -230,6 +238,15 @@ def write_audit(ledger: DataFrame, stored_facts: DataFrame, quarantine: DataFram
     )
 
 
+def _signatures(records: DataFrame, batch: Sequence[str]) -> DataFrame:
+    runs = records.groupBy(*batch, "kafka_partition", "run").agg(
+        *named(piece="concat(kafka_partition, ':', min(kafka_offset), '-', max(kafka_offset))", records="count(*)")
+    )
+    # The list is one ledger value, and no longer than a batch.
+    pieces = "sort_array(collect_list(struct(kafka_partition, run, piece))).piece"
+    return runs.groupBy(*batch).agg(*named(signature=f"array_join({pieces}, ';')", records="sum(records)"))
+
+
 def _disjoint(ranges: DataFrame) -> DataFrame:
     """Each batch's ranges, trimmed so that no offset lies in two of them."""
     reached = (

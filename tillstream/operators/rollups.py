@@ -1,4 +1,4 @@
-"""The seven rollups of the fact table.
+"""The seven rollups of the fact table, and the sketches behind the dashboard's cards.
 
 Each is defined by what a single fact contributes and by how two rows of the same grain merge. That one definition
 serves a full rebuild, the partial rows that a micro-batch appends, and folding those partial rows together on read.
@@ -19,35 +19,49 @@ PURCHASE = "event_type = 'purchase'"
 REVENUE = f"IF({PURCHASE}, price, 0.00)"
 IN_SESSION = "user_session != ''"
 
+# A sketch of 2^16 registers takes at most 64 KB and errs by about 0.4%, so 2% is five standard errors away.
+SKETCH_BITS = 16
+SKETCHED = {"users": "user_id", "sessions": "nullif(user_session, '')", "buyers": f"IF({PURCHASE}, user_id, NULL)"}
+
 
 @dataclass(frozen=True, eq=False)
 class Rollup:
     """``contributions`` turns facts, of which it reads the ``inputs``, into rows with the table's columns.
 
-    ``measures`` names the aggregate that merges each measure.
+    ``measures`` names the aggregate that merges each measure. If a group ``spans_days``, the table's ``event_date``
+    only says in which day's folder a part of it is stored.
     """
 
     table: Table
     inputs: tuple[str, ...]
     contributions: Callable[[DataFrame], DataFrame]
     measures: dict[str, str] = field(default_factory=dict)
+    spans_days: bool = False
 
     @property
-    def grain(self) -> list[str]:
-        return [column for column in self.table.columns if column not in self.measures]
+    def columns(self) -> list[str]:
+        return [column for column in self.table.columns if not (self.spans_days and column == "event_date")]
 
     def merge(self, partial_rows: DataFrame) -> DataFrame:
-        """One row per value of the grain."""
-        if not self.measures:
-            return partial_rows.select(*self.grain).distinct()
-        types = self.table.columns
-        merged = {name: f"CAST({function}({name}) AS {types[name]})" for name, function in self.measures.items()}
-        return partial_rows.groupBy(*self.grain).agg(*named(**merged))
+        """One row per group."""
+        return self._merged(partial_rows, self.columns)
+
+    def merge_by_day(self, partial_rows: DataFrame) -> DataFrame:
+        """One row per day and group, which is how rollups are stored: a day can then be redone from its own facts."""
+        return self._merged(partial_rows, self.table.columns)
 
     def build(self, facts: DataFrame) -> DataFrame:
         """The rollup of exactly these facts; a row that is given twice counts twice."""
         return self.merge(self.contributions(facts))
 
+    def build_by_day(self, facts: DataFrame) -> DataFrame:
+        return self.merge_by_day(self.contributions(facts))
+
+    def _merged(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+        grain, types = [column for column in columns if column not in self.measures], self.table.columns
+        merged = {name: f"CAST({function}({name}) AS {types[name]})" for name, function in self.measures.items()}
+        return rows.groupBy(*grain).agg(*named(**merged)) if merged else rows.select(*grain).distinct()
+
 
 def event_measures(facts: DataFrame) -> DataFrame:
     """Facts as the finest rollup of ``events`` and ``revenue``, so that a report on a rollup also runs on facts."""
@@ -62,6 +76,7 @@ def sale_measures(facts: DataFrame) -> DataFrame:
 def session_measures(facts: DataFrame) -> DataFrame:
     """Each fact as a session of one event."""
     return facts.selectExpr(
+        "event_date",
         "user_session",
         "user_id",
         "event_time AS first_event",
@@ -74,6 +89,15 @@ def session_measures(facts: DataFrame) -> DataFrame:
     )
 
 
+def sketch_of(members: str) -> str:
+    """SQL for a mergeable sketch of one of the `SKETCHED` kinds of members."""
+    return f"hll_sketch_agg({SKETCHED[members]}, {SKETCH_BITS})"
+
+
+def estimate_from(sketches: str) -> str:
+    return f"hll_sketch_estimate(hll_union_agg({sketches}))"
+
+
 def _members(facts: DataFrame) -> DataFrame:
     """A row for each fact's user and one for its session; the other column is null."""
     user = "named_struct('user_id', user_id, 'user_session', CAST(NULL AS STRING))"
@@ -101,12 +125,17 @@ CATEGORY_SALES = _additive(
 BRAND_SALES = _additive("brand_sales", {"brand": "STRING"}, "purchases", sale_measures)
 
 DAILY_UNIQUES = Rollup(
-    Table("daily_uniques", {"event_date": "DATE", "user_id": "BIGINT", "user_session": "STRING"}, split_by_day=True),
+    Table(
+        "daily_uniques",
+        {"event_date": "DATE", "user_id": "BIGINT", "user_session": "STRING"},
+        split_by_day=True,
+        sort_by=("user_id", "user_session"),
+    ),
     ("event_date", "user_id", "user_session"),
     _members,
 )
 DAILY_BUYERS = Rollup(
-    Table("daily_buyers", {"event_date": "DATE", "user_id": "BIGINT"}, split_by_day=True),
+    Table("daily_buyers", {"event_date": "DATE", "user_id": "BIGINT"}, split_by_day=True, sort_by=("user_id",)),
     ("event_date", "event_type", "user_id"),
     lambda facts: facts.where(PURCHASE),
 )
@@ -115,6 +144,7 @@ SESSION_STATE = Rollup(
     Table(
         "session_state",
         {
+            "event_date": "DATE",
             "user_session": "STRING",
             "user_id": "BIGINT",
             "first_event": "TIMESTAMP",
@@ -122,8 +152,10 @@ SESSION_STATE = Rollup(
             **dict.fromkeys(("events", "views", "carts", "purchases"), "BIGINT"),
             "revenue": MONEY,
         },
+        split_by_day=True,
+        sort_by=("user_session",),
     ),
-    ("user_session", "user_id", "event_time", "event_type", "price"),
+    ("event_date", "user_session", "user_id", "event_time", "event_type", "price"),
     lambda facts: session_measures(facts.where(IN_SESSION)),
     {
         "user_id": "max",
@@ -131,6 +163,17 @@ SESSION_STATE = Rollup(
         "last_event": "max",
         **dict.fromkeys(("events", "views", "carts", "purchases", "revenue"), "sum"),
     },
+    spans_days=True,
+)
+
+_CARD_GRAIN = {"event_date": "DATE", "event_type": "STRING", "primary_category": "STRING"}
+CARD_SKETCHES = Rollup(
+    Table(
+        "card_sketches", {**_CARD_GRAIN, "users": "BINARY", "sessions": "BINARY"}, split_by_day=True, small_days=True
+    ),
+    (*_CARD_GRAIN, "user_id", "user_session"),
+    lambda facts: facts.groupBy(*_CARD_GRAIN).agg(*named(users=sketch_of("users"), sessions=sketch_of("sessions"))),
+    dict.fromkeys(("users", "sessions"), "hll_union_agg"),
 )
 
 ADDITIVE_ROLLUPS = (DAILY_FUNNEL, HOURLY_ACTIVITY, CATEGORY_SALES, BRAND_SALES)

@@ -7,17 +7,13 @@ from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import named
 from tillstream.operators.combine import side_by_side, stacked
-from tillstream.operators.rollups import IN_SESSION, PURCHASE
+from tillstream.operators.rollups import IN_SESSION, SKETCHED, estimate_from, sketch_of
 from tillstream.schemas import Table
 
-# A sketch of 2^16 registers takes at most 64 KB and errs by about 0.4%, so 2% is five standard errors away.
-SKETCH_BITS = 16
-
 DAILY_SKETCHES = Table(
     "daily_sketches", {"event_date": "DATE", "users": "BINARY", "sessions": "BINARY", "buyers": "BINARY"}
 )
 
-_SKETCHED = {"users": "user_id", "sessions": "nullif(user_session, '')", "buyers": f"IF({PURCHASE}, user_id, NULL)"}
 _MEMBER_COUNTS = {"users": "count(user_id)", "sessions": "count(user_session)", "buyers": "count(buyer_id)"}
 
 
@@ -85,14 +81,14 @@ def estimated_cards(facts: DataFrame) -> DataFrame:
     The facts are sketched once, at the finest level; the coarser levels merge those sketches.
     """
     cells = facts.groupBy("event_type", "primary_category").agg(
-        *named(events="count(*)", users=_sketch("users"), sessions=_sketch("sessions"))
+        *named(events="count(*)", users=sketch_of("users"), sessions=sketch_of("sessions"))
     )
     levels = cells.cube("event_type", "primary_category").agg(
         *named(
             scope="elt(CAST(grouping_id() AS INT) + 1, 'type_category', 'type', 'category', 'all')",
             events="sum(events)",
-            approx_users=_estimate("users"),
-            approx_sessions=_estimate("sessions"),
+            approx_users=estimate_from("users"),
+            approx_sessions=estimate_from("sessions"),
         )
     )
     return levels.selectExpr("scope", "* EXCEPT (scope)").fillna("*", ["event_type", "primary_category"])
@@ -100,7 +96,7 @@ def estimated_cards(facts: DataFrame) -> DataFrame:
 
 def daily_sketches(facts: DataFrame) -> DataFrame:
     """Per day, mergeable sketches of its users, sessions and buyers. Repeats do not matter."""
-    return facts.groupBy("event_date").agg(*named(**{name: _sketch(name) for name in _SKETCHED}))
+    return facts.groupBy("event_date").agg(*named(**{name: sketch_of(name) for name in SKETCHED}))
 
 
 def trailing_estimates(sketches: DataFrame, days: int = 7) -> DataFrame:
@@ -108,14 +104,6 @@ def trailing_estimates(sketches: DataFrame, days: int = 7) -> DataFrame:
     shifted = sketches.selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS age").selectExpr(
         "date_add(event_date, age) AS event_date", "* EXCEPT (event_date)"
     )
-    estimates = {f"approx_{name}": _estimate(name) for name in _SKETCHED}
+    estimates = {f"approx_{name}": estimate_from(name) for name in SKETCHED}
     periods = shifted.groupBy("event_date").agg(*named(youngest="min(age)", active_days="count(*)", **estimates))
     return periods.where("youngest = 0").drop("youngest")
-
-
-def _sketch(name: str) -> str:
-    return f"hll_sketch_agg({_SKETCHED[name]}, {SKETCH_BITS})"
-
-
-def _estimate(sketch: str) -> str:
-    return f"hll_sketch_estimate(hll_union_agg({sketch}))"

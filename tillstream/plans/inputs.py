@@ -21,6 +21,7 @@ from tillstream.sources.tables import idle_cores, read_table
 FOCUS_DAY = date(2019, 10, 15)
 FIRST_DAY, LAST_DAY = date(2019, 10, 10), date(2019, 10, 20)
 AS_OF = datetime(2019, 11, 1, 3, tzinfo=UTC)
+RECORDS_PER_CORE = 250_000
 
 
 def path(sf_dir: str, table: Table) -> str:
@@ -51,8 +52,9 @@ def log_source(sf_dir: str) -> FileLog:
 
 
 def log_reading(spark: SparkSession, sf_dir: str, fail_on_data_loss: bool = True) -> Reading:
-    """Stream settings that take all that is waiting as one batch, on all cores."""
-    return Reading(min_partitions=idle_cores(read(spark, sf_dir, LOG)), fail_on_data_loss=fail_on_data_loss)
+    """Stream settings for working off a table: large batches, parsed on all cores."""
+    batch_size, tasks = RECORDS_PER_CORE * spark.sparkContext.defaultParallelism, idle_cores(read(spark, sf_dir, LOG))
+    return Reading(batch_size=batch_size, min_partitions=tasks, fail_on_data_loss=fail_on_data_loss)
 
 
 def facts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,18 +1,22 @@
 """The streams and the end-to-end loads."""
 
+import math
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.jobs import file_loads
-from tillstream.jobs.resume import resume_load
+from tillstream.jobs import drills, file_loads, publish
+from tillstream.jobs.resume import drain, resume_load
 from tillstream.operators import funnels, uniques
 from tillstream.operators.dedup import first_sent
 from tillstream.operators.rollups import DAILY_FUNNEL, DISTINCT_ROLLUPS, ROLLUPS, SESSION_STATE, Rollup
 from tillstream.operators.scoring import parse_payloads, score_records, valid_events
 from tillstream.plans import conversion, inputs, records
 from tillstream.plans import shared_sql as sql
-from tillstream.schemas import FACTS, FILE_LOG, HOURLY_FUNNEL, LOG, POSITION, SOURCE_FIELDS
+from tillstream.schemas import EXPORT_ROWS, FACTS, FILE_LOG, LOG, OUTBOX, POSITION, SOURCE_FIELDS
 from tillstream.scratch import scratch_folder
-from tillstream.sources.store import LOADED_TABLES, LOG_TABLES, STANDARD_TABLES, Store
+from tillstream.sources.store import LOADED_TABLES, LOG_TABLES, ROLLUP_TABLES, STANDARD_TABLES, Store
 from tillstream.sources.tables import stream_table
 from tillstream.streaming import windows
 from tillstream.streaming.ingest import LOG_PARTITIONS, DropFolder, run_ingest
@@ -34,13 +38,40 @@ def ingest_csv_inbox(spark: SparkSession, sf_dir: str, log_partitions: int = LOG
 STREAM_CLEAN_LOAD_SQL = records.DEDUP_LOG_EVENTS_SQL
 
 
-def stream_clean_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The main job: stream the log into facts, quarantine and ledger. Returns the stored facts, each event once."""
+def stream_clean_load(spark: SparkSession, sf_dir: str, gapless: bool = False) -> DataFrame:
+    """The main job: stream the log into facts, quarantine and ledger. Returns the stored facts, each event once.
+
+    A file that vanishes unread fails the load. So does a missing offset if the table is ``gapless`` and not an extract.
+    """
     store = inputs.scratch_store(spark, sf_dir, empty=LOADED_TABLES)
-    run_load(store, inputs.log_source(sf_dir), Load(reading=inputs.log_reading(spark, sf_dir)))
+    run_load(store, inputs.log_source(sf_dir), Load(reading=inputs.log_reading(spark, sf_dir, gapless)))
     return first_sent(store.read(FACTS))
 
 
+MOST_BACKLOG_RECORDS = 600_000
+
+DRAIN_LOG_BACKLOG_SQL = f"""
+WITH {sql.LOG_CTES},
+cut AS (
+    SELECT *, (row_number() OVER (ORDER BY kafka_partition, kafka_offset) - 1)
+              // least((count(*) OVER () + 3) // 4, {MOST_BACKLOG_RECORDS}) AS batch_id
+    FROM judged
+)
+SELECT kafka_partition, kafka_offset, batch_id, reject_reason,
+       reject_reason IS NULL AND row_number() OVER (
+           PARTITION BY batch_id, reject_reason, {sql.IDENTITY_LIST} ORDER BY kafka_partition, kafka_offset
+       ) = 1 AS stored
+FROM cut"""
+
+
+def drain_log_backlog(spark: SparkSession, sf_dir: str, gapless: bool = False) -> DataFrame:
+    """Work off the log in batches of a quarter of its records, at most 600,000; each record's batch and fate."""
+    quarter = math.ceil(inputs.read(spark, sf_dir, LOG).count() / 4)
+    reading = replace(inputs.log_reading(spark, sf_dir, gapless), batch_size=min(max(quarter, 1), MOST_BACKLOG_RECORDS))
+    store = inputs.scratch_store(spark, sf_dir, empty=[*LOADED_TABLES, *ROLLUP_TABLES])
+    return drain(store, inputs.log_source(sf_dir), reading)
+
+
 RESUME_LOAD_FROM_LEDGER_SQL = f"""
 WITH {sql.LOG_CTES}, {sql.RANGES_CTE},
 both_sides AS (
@@ -84,7 +115,7 @@ def stream_hourly_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep events and purchase revenue per event-time hour and type current from the log; the resulting table."""
     store = inputs.scratch_store(spark, sf_dir)
     run_load(store, inputs.log_source(sf_dir), Load(mode="window", reading=inputs.log_reading(spark, sf_dir)))
-    return store.read(HOURLY_FUNNEL)
+    return windows.stored_windows(store)
 
 
 # Spark closes a window one batch after its watermark has passed, so only the bounds of each count can be stated.
@@ -106,7 +137,7 @@ def stream_late_drop(spark: SparkSession, sf_dir: str) -> DataFrame:
     store, folder = inputs.scratch_store(spark, sf_dir), scratch_folder(spark, "arrivals")
     windows.split_by_arrival_day(inputs.read(spark, sf_dir, LOG), folder)
     windows.replay_days(store, folder)
-    return store.read(HOURLY_FUNNEL)
+    return windows.stored_windows(store)
 
 
 def _kept_from_facts(spark: SparkSession, sf_dir: str, rollups: tuple[Rollup, ...]) -> Store:
@@ -178,3 +209,37 @@ FROM facts"""
 def csv_to_kpi_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The full run from a clean slate: CSV files to log, facts, rollups and one row of headline figures."""
     return file_loads.run_from_files(inputs.scratch_store(spark, sf_dir), [inputs.csv_folder(spark, sf_dir)])
+
+
+REDELIVERY_RECOVERY_RUN_SQL = f"""
+WITH {_SCORED_FILES_CTES}, facts AS ({sql.first_of_each_event("file_name, line_no")}),
+delivery AS (
+    SELECT (SELECT count(*) FROM judged) AS records, (SELECT count(reject_reason) FROM judged) AS rejects,
+           count(*) AS events, {sql.REVENUE} AS revenue, {sql.USERS} AS users, {sql.SESSIONS} AS sessions
+    FROM facts
+),
+stages(stage, stored, counted) AS (VALUES ('loaded', 1, 1), ('redelivered', 2, 2), ('repaired', 2, 1))
+SELECT stage, stored * records AS log_records, stored * rejects AS quarantined_rows, stored * events AS stored_facts,
+       stored * records AS ledger_total, counted * events AS rollup_events,
+       (counted * revenue)::DECIMAL(38,2) AS rollup_revenue, events AS current_events, users AS unique_users,
+       ((counted - 1) * (2 * sign(events) + 3 * sign(revenue) + sign(sessions)))::BIGINT AS reconcile_failures
+FROM stages, delivery"""
+
+
+def redelivery_recovery_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The drift drill: load the dropped files, receive them again, and rebuild the rollups; the store at each stage."""
+    store, drop = inputs.scratch_store(spark, sf_dir, empty=STANDARD_TABLES), DropFolder(scratch_folder(spark, "drop"))
+    return drills.redelivery_drill(store, drop, partial(inputs.csv_folder, spark, sf_dir))
+
+
+TOPIC = "shop_events_stream"
+
+PUBLISH_EXPORT_TO_TOPIC_SQL = f"""
+SELECT row_no, '{TOPIC}' AS topic, nullif(user_session, '') AS record_key FROM export_rows"""
+
+
+def publish_export_to_topic(spark: SparkSession, sf_dir: str, topic: str = TOPIC) -> DataFrame:
+    """Send every export row as a session-keyed JSON message to an outbox; the messages in it."""
+    store = inputs.scratch_store(spark, sf_dir)
+    publish.publish(store, inputs.read(spark, sf_dir, EXPORT_ROWS), topic, publish.Outbox())
+    return store.read(OUTBOX).selectExpr("row_no", "topic", "string(key) AS record_key", "string(value) AS raw_value")

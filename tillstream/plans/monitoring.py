@@ -163,7 +163,7 @@ def stream_progress_metrics(spark: SparkSession, sf_dir: str, batches: int = 2)
     """Load the log in a few batches; the recorded start, each batch's rows, rates and trigger time, and the end."""
     store = inputs.scratch_store(spark, sf_dir, empty=LOADED_TABLES)
     log, files_per_batch = in_batches(inputs.read(spark, sf_dir, LOG), f"{scratch_folder(spark, 'log')}/log", batches)
-    reading = replace(inputs.log_reading(spark, sf_dir, fail_on_data_loss=False), batch_size=files_per_batch)
+    reading = replace(inputs.log_reading(spark, sf_dir, fail_on_data_loss=False), files_per_trigger=files_per_batch)
     run_load(store, log, Load(reading=reading, record_progress=True))
     return store.read(STREAM_PROGRESS)
 

@@ -8,10 +8,11 @@ from tillstream.jobs import audit
 from tillstream.operators import checks, history, ledger, reconcile
 from tillstream.operators.checks import Thresholds
 from tillstream.operators.combine import side_by_side
-from tillstream.operators.rollups import DAILY_FUNNEL, build_all
+from tillstream.operators.rollups import DAILY_FUNNEL
 from tillstream.plans import inputs
 from tillstream.plans import shared_sql as sql
 from tillstream.schemas import CHECK_HISTORY, FACTS, LEDGER, LOG, QUARANTINE
+from tillstream.sources.rollup_writes import written_rollups
 from tillstream.sources.store import LOADED_TABLES
 
 _VERDICT = ("check_name", "status", "observed")
@@ -35,7 +36,7 @@ FROM (SELECT unnest({list(reconcile.COMPARISONS)}) AS check_name,
 def reconcile_rollups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nine comparisons of the rollups as kept on insert, which count every stored row, with the current facts."""
     stored = inputs.read(spark, sf_dir, FACTS)
-    return reconcile.reconcile(build_all(stored), stored, inputs.facts(spark, sf_dir))
+    return reconcile.reconcile(written_rollups(stored), stored, inputs.facts(spark, sf_dir))
 
 
 CHECK_QUALITY_RULES_SQL = """
@@ -153,7 +154,7 @@ def daily_quality_gate(spark: SparkSession, sf_dir: str, thresholds: Thresholds
     """Run and record all 23 checks, on the rollups as kept on insert. Failed checks are named in a warning."""
     store = inputs.scratch_store(spark, sf_dir, attach=LOADED_TABLES)
     log = inputs.read(spark, sf_dir, LOG)
-    return audit.quality_gate(store, log, thresholds, rollups=build_all(store.read(FACTS))).rows_with_warning()
+    return audit.quality_gate(store, log, thresholds, rollups=written_rollups(store.read(FACTS))).rows_with_warning()
 
 
 QUARANTINE_LAST_DAY_SQL = f"""

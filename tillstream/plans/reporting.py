@@ -1,17 +1,23 @@
 """The report run and the dashboard."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.concurrency import each_in_parallel
+from tillstream.functions.sql import literal
 from tillstream.jobs import reports
 from tillstream.operators import dashboard, uniques
+from tillstream.operators.combine import stacked
 from tillstream.operators.dashboard import BEHAVIOR_CHARTS, OVERVIEW_CHARTS, Chart, Filters
 from tillstream.operators.rollups import SESSION_STATE, inputs_of
 from tillstream.plans import activity, conversion, inputs, sales
 from tillstream.plans import shared_sql as sql
 from tillstream.schemas import FACTS
 from tillstream.scratch import materialize, scratch_folder
+from tillstream.sources.tables import stream_table
+from tillstream.streaming.rollups import run_rollup_upkeep
 
 CARD_FILTERS = Filters(
     inputs.FIRST_DAY,
@@ -118,6 +124,33 @@ def dashboard_kpi_cards(spark: SparkSession, sf_dir: str, filters: Filters = CAR
     return dashboard.kpi_cards(inputs.facts(spark, sf_dir), inputs.sessions_as_stored(spark, sf_dir), filters)
 
 
+CARD_PERIODS = {"all": Filters(), "range": Filters(inputs.FIRST_DAY, inputs.LAST_DAY)}
+
+# With the exact users and sessions, which the streamed cards only estimate.
+EXACT_CARDS_SQL = f"""
+WITH sessions AS ({sql.sessions_of("event_facts")}),
+periods(period, abandonment_rate) AS (
+    SELECT 'all', abandonment_rate FROM (SELECT {conversion.ABANDONMENT} FROM sessions)
+    UNION ALL SELECT 'range', abandonment_rate
+    FROM (SELECT {conversion.ABANDONMENT} FROM sessions WHERE {sql.day_of("first_event")} {_CHOSEN_DAYS})
+),
+choices(scope, choice) AS (SELECT 'all', '*' UNION SELECT 'category', primary_category FROM event_facts)
+SELECT period, scope, choice AS primary_category, count(event_type) AS events, {sql.REVENUE} AS revenue,
+       {sql.USERS} AS users, {sql.SESSIONS} AS sessions, {conversion.STEPS}, {conversion.RATES}, abandonment_rate
+FROM periods CROSS JOIN choices LEFT JOIN event_facts
+    ON (scope = 'all' OR event_facts.primary_category = choice) AND (period = 'all' OR event_date {_CHOSEN_DAYS})
+GROUP BY period, scope, choice, abandonment_rate"""
+STREAM_KPI_CARDS_SQL = f"SELECT * EXCLUDE (users, sessions) FROM ({EXACT_CARDS_SQL})"
+
+
+def stream_kpi_cards(spark: SparkSession, sf_dir: str, periods: Mapping[str, Filters] = CARD_PERIODS) -> DataFrame:
+    """Keep rollups and sketches current as facts arrive; the cards that they serve, per period and top category."""
+    store = inputs.scratch_store(spark, sf_dir, empty=[rollup.table for rollup in dashboard.CARD_ROLLUPS])
+    run_rollup_upkeep(store, stream_table(spark, FACTS, inputs.path(sf_dir, FACTS)), spool=False)
+    cards = each_in_parallel(spark, lambda name: reports.load_cards(store, periods[name], per_category=True), periods)
+    return stacked(rows.selectExpr(f"{literal(name)} AS period", "*") for name, rows in cards.items())
+
+
 def approx_unique_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Users and sessions estimated in bounded memory, for every choice of event type and top category."""
     return uniques.estimated_cards(inputs.facts(spark, sf_dir))

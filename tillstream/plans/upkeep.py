@@ -4,9 +4,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.concurrency import each_in_parallel
 from tillstream.jobs import corrections, maintenance, repair
+from tillstream.operators import funnels
 from tillstream.operators.reconcile import stored_and_current
-from tillstream.operators.rollups import DAILY_FUNNEL
+from tillstream.operators.rollups import DAILY_FUNNEL, ROLLUPS, Rollup
 from tillstream.plans import inputs
 from tillstream.plans import shared_sql as sql
 from tillstream.schemas import CHECK_HISTORY, EXPORT_ROWS, FACTS, LOG, QUARANTINE
@@ -64,6 +66,35 @@ def compact_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return maintenance.compact_facts(inputs.scratch_store(spark, sf_dir, copy=[FACTS]))
 
 
+COMPACT_ROLLUPS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS rollup_name, count(*) AS rows_before, count(DISTINCT ({group})) AS rows_after,"
+    f" coalesce({total}, 0)::BIGINT AS total, {revenue}::DECIMAL(38,2) AS revenue FROM partial_{name}"
+    for name, group, total in [
+        ("daily_funnel", "event_date, event_type, primary_category", "sum(events)"),
+        ("hourly_activity", "event_date, hour_of_day, day_of_week, event_type", "sum(events)"),
+        ("category_sales", "event_date, primary_category, sub_category", "sum(purchases)"),
+        ("brand_sales", "event_date, brand", "sum(purchases)"),
+        ("daily_uniques", "event_date, user_id, user_session", sql.USERS),
+        ("daily_buyers", "event_date, user_id", sql.USERS),
+        ("session_state", "user_session", "sum(events)"),
+    ]
+    for revenue in ["NULL" if total == sql.USERS else "coalesce(sum(revenue), 0)"]
+)
+
+
+def compact_rollups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fold a copy of the folder's ``partial_`` rollups; per rollup, rows and files before and after, and its totals."""
+
+    def copy(rollup: Rollup) -> None:
+        rows = spark.read.schema(rollup.table.ddl).parquet(f"{sf_dir}/partial_{rollup.table.name}.parquet")
+        change.replace(rollup.table, funnels.dated(rows.select(*rollup.columns)) if rollup.spans_days else rows)
+
+    store = inputs.scratch_store(spark, sf_dir)
+    with store.change() as change:
+        each_in_parallel(spark, copy, ROLLUPS)
+    return maintenance.fold_rollups(store).rows_with_warning()
+
+
 RELOAD_DAY_SQL = f"""
 WITH {sql.scoring_ctes("export_rows")},
 stored AS (

@@ -132,7 +132,7 @@ QUARANTINE = Table(
         "raw_value": "STRING",
     },
     split_by_month_of="quarantined_at",
-    sort_by=("reject_reason", "quarantined_at"),
+    sort_by=("reject_reason", "quarantined_at", *POSITION),
 )
 
 LEDGER = Table(
@@ -174,9 +174,20 @@ HOURLY_FUNNEL = Table(
         "event_type": "STRING",
         "events": "BIGINT",
         "revenue": "DOUBLE",
+        "event_date": "DATE",
     },
+    split_by_day=True,
+    small_days=True,
 )
 
+# What the batches of a resumed load have added so far, each under its write time.
+RESUME_TALLIES = Table(
+    "resume_tallies", {"event_date": "DATE", "event_type": "STRING", "records": "BIGINT", "ingested_at": "TIMESTAMP"}
+)
+
+OUTBOX = Table("outbox", {"row_no": "BIGINT", "topic": "STRING", "key": "BINARY", "value": "BINARY"})
+SENT_BATCHES = Table("sent_batches", {"topic": "STRING", "last_row_no": "BIGINT", "sent_at": "TIMESTAMP"})
+
 DRY_RUN_REPORTS = Table(
     "dry_run_reports",
     {
@@ -210,6 +221,17 @@ STREAM_PROGRESS = Table(
 )
 
 CHART_DATA = Table("chart_data", {"chart": "STRING", "label": "STRING", "amount": MONEY, "ignored_filters": "STRING"})
+CARDS = Table(
+    "cards",
+    {
+        "scope": "STRING",
+        "primary_category": "STRING",
+        "events": "BIGINT",
+        "revenue": MONEY,
+        **dict.fromkeys(("users", "sessions", "views", "carts", "purchases"), "BIGINT"),
+        **dict.fromkeys(("view_to_cart", "cart_to_purchase", "view_to_purchase", "abandonment_rate"), "DOUBLE"),
+    },
+)
 
 MONITOR_SAMPLES = Table(
     "monitor_samples",

@@ -14,6 +14,8 @@ TUNING = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Listing a year of daily folders is quicker on the spot than as a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # A batch that updates seven rollups needs more generated classes than Spark keeps or shares by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -2,31 +2,39 @@
 
 A change is first written in full to a staging folder. One rename then commits it, by putting its list of moves among
 the *pending* changes. The moves follow; each can be repeated, so whoever writes next finishes an interrupted change
-before starting their own. What a change replaces is kept under ``_replaced``, as the way to undo it.
+before starting their own; until then its tables cannot be read. What a change replaces is kept under ``_replaced``,
+as the way to undo it.
 
 Changes run in *lanes*, each with one writer at a time. Lanes may overlap as long as they touch different files.
 """
 
 import json
 from collections.abc import Collection, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import groupby
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.schemas import Table
 from tillstream.sources.files import FileSystem
 from tillstream.sources.tables import read_table, write_table
 
-# Files whose rows hold each key once are named after this and the change that wrote them.
+# Files whose rows hold each key once within their folder are named after this and the change that wrote them. The
+# second prefix is for files that hold each key once across folders too.
 MERGED_PREFIX = "merged_"
+FOLDED_PREFIX = f"{MERGED_PREFIX}folded_"
+
+CONCURRENT_RENAMES = 8
 
 
 class Change:
     """Writes that become visible when the block ends, in the order in which they were made; one per table.
 
-    ``merged`` promises that the rows hold each of the table's keys once, which spares readers from merging them.
+    ``merged`` promises that each folder's rows hold a key only once, which spares readers from merging them.
     """
 
     def __init__(self, spark: SparkSession, files: FileSystem, staging: str, append_only: Collection[str]):
@@ -36,11 +44,11 @@ class Change:
         self._files = files
         self._staging = staging
         self._append_only = append_only
-        self._merged_prefix = f"{MERGED_PREFIX}{uuid4().hex}"
+        self._mark = uuid4().hex
 
     def append(self, table: Table, rows: DataFrame, merged: bool = False) -> None:
         self._write(table, rows, merged)
-        self._plan(self._staged_partitions(table) if table.partition_column else [table.name], replace=False)
+        self._plan_append(table)
 
     def replace(self, table: Table, rows: DataFrame, merged: bool = False) -> None:
         """Make these rows the whole table, which need not exist yet."""
@@ -58,10 +66,14 @@ class Change:
             self._files.make_folder(f"{self._staging}/{emptied}")
         self._plan(sorted(chosen), replace=True)
 
-    def replace_files(self, table: Table, paths: Iterable[str], rows: DataFrame, merged: bool = False) -> None:
-        """Put these rows in place of exactly these files of the table. Files that are added meanwhile stay."""
+    def replace_files(self, table: Table, paths: Iterable[str], merged_rows: DataFrame, folded: bool = False) -> None:
+        """Put merged rows in place of exactly these files of the table. Files that are added meanwhile stay.
+
+        ``folded`` promises that no key occurs in two folders either.
+        """
         self._require_replaceable(table.name)
-        self.append(table, rows, merged)
+        self._write(table, merged_rows, merged=True, prefix=FOLDED_PREFIX if folded else MERGED_PREFIX)
+        self._plan_append(table)
         self.retired.extend([path[path.rindex(f"/{table.name}/") + 1 :] for path in paths])
 
     def clear(self, folder: str) -> None:
@@ -73,8 +85,11 @@ class Change:
         """What this change has written to the table; readable until the block ends."""
         return read_table(self.spark, table, f"{self._staging}/{table.name}")
 
-    def _write(self, table: Table, rows: DataFrame, merged: bool) -> None:
-        write_table(rows, table, f"{self._staging}/{table.name}", self._merged_prefix if merged else "part")
+    def _write(self, table: Table, rows: DataFrame, merged: bool, prefix: str = MERGED_PREFIX) -> None:
+        write_table(rows, table, f"{self._staging}/{table.name}", prefix + self._mark if merged else "part")
+
+    def _plan_append(self, table: Table) -> None:
+        self._plan(self._staged_partitions(table) if table.partition_column else [table.name], replace=False)
 
     def _staged_partitions(self, table: Table) -> list[str]:
         return [f"{table.name}/{name}" for name in self._files.names(f"{self._staging}/{table.name}")]
@@ -82,7 +97,7 @@ class Change:
     def _plan(self, folders: list[str], replace: bool) -> None:
         for folder in folders:
             if replace:
-                self._require_replaceable(folder.split("/")[0])
+                self._require_replaceable(_table_of(folder))
             self.moves.append({"folder": folder, "replace": replace})
 
     def _require_replaceable(self, table_name: str) -> None:
@@ -123,22 +138,42 @@ class Lane:
     def pending(self) -> list[str]:
         return self._files.names(f"{self._folder}/pending")
 
+    def is_changing(self, table: Table) -> bool:
+        """Whether a pending change touches the table, whose files may then be part old and part new."""
+        for name in self.pending():
+            try:
+                plan = self._plan_of(name)
+            except Py4JJavaError:
+                if name in self.pending():
+                    raise
+                continue
+            if table.name in map(_table_of, [*(move["folder"] for move in plan["moves"]), *plan["retired"]]):
+                return True
+        return False
+
     def finish_pending(self) -> None:
         for name in self.pending():
             self._finish(name)
 
+    def _plan_of(self, name: str) -> dict:
+        return json.loads(self._files.read_text(f"{self._folder}/pending/{name}"))
+
     def _finish(self, name: str) -> None:
-        pending = f"{self._folder}/pending/{name}"
-        plan = json.loads(self._files.read_text(pending))
-        for move in plan["moves"]:
-            staged = f"{self._folder}/{plan['staging']}/{move['folder']}"
+        """Put the tables into place in their order, the folders of each at the same time."""
+
+        def put_into_place(folder: str, replace: bool) -> None:
+            staged = f"{self._folder}/{plan['staging']}/{folder}"
             if self._files.exists(staged):
-                if move["replace"]:
-                    self._retire(move["folder"], name)
-                self._publish(staged, f"{self._root}/{move['folder']}")
-        for file in plan["retired"]:
-            self._retire(file, name)
-        self._files.move(pending, f"{self._folder}/done/{name}")
+                if replace:
+                    self._retire(folder, name)
+                self._publish(staged, f"{self._root}/{folder}")
+
+        plan = self._plan_of(name)
+        with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+            for _, moves in groupby(plan["moves"], lambda move: _table_of(move["folder"])):
+                list(pool.map(lambda move: put_into_place(**move), moves))
+            list(pool.map(lambda file: self._retire(file, name), plan["retired"]))
+        self._files.move(f"{self._folder}/pending/{name}", f"{self._folder}/done/{name}")
 
     def _retire(self, path: str, change_name: str) -> None:
         if self._files.exists(f"{self._root}/{path}"):
@@ -150,3 +185,7 @@ class Lane:
                 self._files.move(f"{staged}/{file}", f"{live}/{file}")
         else:
             self._files.move(staged, live)
+
+
+def _table_of(path: str) -> str:
+    return path.split("/")[0]

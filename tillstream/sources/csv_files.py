@@ -27,6 +27,8 @@ from tillstream.sources.tables import exactly, file_stream_options
 
 # Spark weighs every file at 4 MB or more, which among many small files would leave a large one to a single task.
 SPLIT_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+# Ends the tag in front of a streamed file's name, which tells deliveries of the same name apart.
+TAG_END = "~"
 
 _TEXT_OPTIONS = {"pathGlobFilter": "*.csv", "lineSep": "\n"}
 # Quotes are escaped by doubling. Surplus fields are dropped, but only after the parser has held them.
@@ -47,9 +49,10 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The lines of ``*.csv`` files as they appear in a folder."""
+    """The lines of ``*.csv`` files as they appear in a folder. A file's name is what follows its first `TAG_END`."""
     reader = spark.readStream.options(**_TEXT_OPTIONS, **file_stream_options(files_per_batch))
-    return _with_origin(reader.text(folder))
+    untagged = f"substring(uri_name, instr(uri_name, '{TAG_END}') + 1)"
+    return _with_origin(reader.text(folder)).withColumn("given_name", F.expr(untagged))
 
 
 def describe_files(lines: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def parsed(lines: DataFrame) -> Iterator[ParsedFiles]:
     cells = (
         _marked(lines)
         .withColumn("fields", fields)
-        .selectExpr("uri_name", "split", "read_no", "is_header", r"line_text RLIKE r'\S' AS has_text", "fields.*")
+        .selectExpr("* EXCEPT (line_text, fields)", r"line_text RLIKE r'\S' AS has_text", "fields.*")
     )
     with ExitStack() as stack:
         with overridden(lines.sparkSession, SPLIT_SETTINGS):
@@ -92,12 +95,6 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         return materialize(records.selectExpr("line_no - 1 AS row_no", *SOURCE_FIELDS))
 
 
-def copy_files(lines: DataFrame, folder: str) -> None:
-    """Write the files that `read_lines` has read to another folder, as `write_files` does."""
-    place = "struct(split, read_no) AS line_no"
-    write_files(_marked(lines).selectExpr(f"{_decoded(_decoded('uri_name'))} AS file_name", place, "line_text"), folder)
-
-
 def write_files(lines: DataFrame, folder: str) -> None:
     """Write rows of file_name, line_no and line_text as files. Each appears in the folder whole, by a rename.
 
@@ -128,7 +125,8 @@ def write_files(lines: DataFrame, folder: str) -> None:
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(*named(uri_name="_metadata.file_name", split="_metadata.file_block_start", line_text="value"))
+    name = "_metadata.file_name"
+    return text.select(*named(uri_name=name, given_name=name, split="_metadata.file_block_start", line_text="value"))
 
 
 def _marked(lines: DataFrame) -> DataFrame:
@@ -139,13 +137,13 @@ def _marked(lines: DataFrame) -> DataFrame:
 def _splits(marked: DataFrame) -> DataFrame:
     file_so_far = "OVER (PARTITION BY uri_name ORDER BY split)"
     return (
-        marked.groupBy("uri_name", "split")
+        marked.groupBy("uri_name", "given_name", "split")
         .agg(*named(lines="count(*)", first_read_no="min(read_no)", header_read_no="min(IF(is_header, read_no, NULL))"))
         .select(
             "*",
             *named(
                 name_on_disk=_decoded("uri_name"),
-                file_name=_decoded(_decoded("uri_name")),
+                file_name=_decoded(_decoded("given_name")),
                 accepted=f"max(header_read_no <=> first_read_no) {file_so_far}",
                 lines_before=f"sum(lines) {file_so_far} - lines",
             ),

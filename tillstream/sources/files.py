@@ -38,11 +38,16 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, less those that Spark treats as hidden; none if there is no folder."""
-        return _visible_names(self._entries(folder))
+        return _visible(entry.getPath().getName() for entry in self._entries(folder))
 
-    def empty_files(self, folder: str) -> list[str]:
-        """Those of the `names` that are files of no bytes."""
-        return _visible_names(entry for entry in self._entries(folder) if entry.getLen() == 0 and entry.isFile())
+    def file_sizes(self, folder: str) -> dict[str, int]:
+        """The bytes of those of the `names` that are files."""
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in self._entries(folder) if entry.isFile()}
+        return {name: sizes[name] for name in _visible(sizes)}
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder; 0 if there is neither."""
+        return self._fs.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
 
     def make_folder(self, folder: str) -> None:
         if not self._fs.mkdirs(self._path(folder)):
@@ -109,6 +114,5 @@ class FileSystem:
         return self._fs.listStatus(self._path(folder)) if self.exists(folder) else ()
 
 
-def _visible_names(entries: Iterable[JavaObject]) -> list[str]:
-    names = (entry.getPath().getName() for entry in entries)
+def _visible(names: Iterable[str]) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))

@@ -15,6 +15,8 @@ from tillstream.sources.tables import read_table, stream_table
 
 Start = Literal["earliest", "latest"] | Mapping[int, int]
 
+BATCH_RECORDS = 20_000
+
 
 class RecordsVanishedError(RuntimeError):
     """Records left the log before they were read."""
@@ -25,14 +27,16 @@ class Reading:
     """How to read a log as a stream.
 
     ``start`` applies to a new checkpoint only; a mapping gives the first offset to read per partition. ``batch_size``
-    counts records for Kafka and files for a folder; without it a batch takes all that is waiting. ``min_partitions``
-    spreads a batch over more tasks than the log has partitions.
+    is the most records that are stored as one batch, however large the log's files are. A folder is taken in
+    ``files_per_trigger`` at a time, by default all that are waiting. ``min_partitions`` spreads the parsing over more
+    tasks than the log has partitions.
     """
 
     start: Start = "earliest"
-    batch_size: int | None = None
+    batch_size: int = BATCH_RECORDS
     min_partitions: int | None = None
     fail_on_data_loss: bool = True
+    files_per_trigger: int | None = None
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,7 @@ class FileLog:
         return read_table(spark, LOG, self.path)
 
     def stream(self, spark: SparkSession, reading: Reading, checkpoint: str) -> DataFrame:
-        records = stream_table(spark, LOG, self.path, reading.batch_size)
+        records = stream_table(spark, LOG, self.path, reading.files_per_trigger)
         records = from_offsets(records, self.start_offsets(spark, reading, checkpoint))
         return records.repartition(reading.min_partitions, *POSITION) if reading.min_partitions else records
 
@@ -61,7 +65,7 @@ class FileLog:
         return first
 
     def require_retained(self, spark: SparkSession, unread: Sequence[OffsetRange]) -> None:
-        """Fail unless every record of these ranges is still in the log, waiting for a later batch."""
+        """Fail unless every record of these ranges, one per partition, is still in the log."""
         inside = " ".join(f"WHEN {part} THEN kafka_offset BETWEEN {first} AND {last}" for part, first, last in unread)
         retained = self.read(spark).where(f"CASE kafka_partition {inside} END").count()
         if lost := sum(last - first + 1 for _, first, last in unread) - retained:
@@ -110,7 +114,7 @@ Log = FileLog | KafkaLog
 
 
 def in_batches(log: DataFrame, folder: str, batches: int) -> tuple[FileLog, int]:
-    """Copy log records to a new folder that a stream can take in that many batches; the copy and its batch size.
+    """Copy records to a new folder that a stream can take in that many batches; the copy and its files per batch.
 
     The files are of about equal size, and each holds a stretch of consecutive positions.
     """

@@ -1,15 +1,32 @@
 """Bringing rollup tables in line with facts, as part of a change to the store."""
 
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
 
-from tillstream.concurrency import each_in_parallel
-from tillstream.functions.sql import one_of
+from tillstream.concurrency import each_in_parallel, in_parallel
+from tillstream.functions.clock import utc_date
+from tillstream.functions.sql import literal, named, one_of
 from tillstream.operators.combine import stacked
-from tillstream.operators.rollups import IN_SESSION, SESSION_STATE, Rollup
-from tillstream.schemas import FACTS
+from tillstream.operators.drilldown import days_of, on_days
+from tillstream.operators.rollups import (
+    ADDITIVE_ROLLUPS,
+    BRAND_SALES,
+    CATEGORY_SALES,
+    DAILY_BUYERS,
+    DAILY_FUNNEL,
+    DAILY_UNIQUES,
+    HOURLY_ACTIVITY,
+    IN_SESSION,
+    PURCHASE,
+    SESSION_STATE,
+    Rollup,
+    RollupRows,
+    event_measures,
+    inputs_of,
+    session_measures,
+)
 from tillstream.scratch import materialize
 from tillstream.sources.changes import Change
 from tillstream.sources.store import Store
@@ -17,37 +34,80 @@ from tillstream.sources.store import Store
 
 def add_to_rollups(change: Change, rollups: Sequence[Rollup], new_facts: DataFrame) -> None:
     """Append what newly inserted facts contribute. Nothing already stored is read."""
-    each_in_parallel(change.spark, lambda each: change.append(each.table, each.build(new_facts), merged=True), rollups)
+
+    def add(rollup: Rollup) -> None:
+        change.append(rollup.table, rollup.build_by_day(new_facts), merged=True)
+
+    each_in_parallel(change.spark, add, rollups)
 
 
 def replace_rollups(change: Change, rollups: Sequence[Rollup], facts: DataFrame) -> None:
     """Make the rollups those of exactly these facts."""
-    each_in_parallel(change.spark, lambda each: change.replace(each.table, each.build(facts), merged=True), rollups)
+
+    def replace(rollup: Rollup) -> None:
+        change.replace(rollup.table, rollup.build_by_day(facts), merged=True)
+
+    each_in_parallel(change.spark, replace, rollups)
 
 
 def refresh_days(
     change: Change, store: Store, rollups: Sequence[Rollup], days: Collection[date], new_facts: DataFrame
 ) -> None:
-    """Redo some days, and the sessions that they touch. ``new_facts`` are those days' current facts from now on."""
+    """Redo some days. ``new_facts`` are those days' current facts from now on."""
 
     def refresh(rollup: Rollup) -> None:
+        redone, rows = days, rollup.build_by_day(new_facts)
         if rollup is SESSION_STATE:
-            change.replace(rollup.table, _refreshed_sessions(store, days, new_facts), merged=True)
-        else:
-            change.replace_partitions(rollup.table, days, rollup.build(new_facts), merged=True)
+            redone, rows = _with_unfolded_sessions(store, days, rows)
+        change.replace_partitions(rollup.table, redone, rows, merged=True)
 
     each_in_parallel(change.spark, refresh, rollups)
 
 
-def _refreshed_sessions(store: Store, days: Collection[date], new_facts: DataFrame) -> DataFrame:
-    """The session rollup with every session of the old or new days recomputed from all its facts.
+def written_rollups(facts: DataFrame) -> RollupRows:
+    """The seven merged rollups as scratch tables. They derive from two finer aggregates, so facts are read twice."""
+    dimensions = [column for column in inputs_of(ADDITIVE_ROLLUPS) if column != "price"]
+    cube = event_measures(facts).groupBy(*dimensions).agg(*named(events="sum(events)", revenue="sum(revenue)"))
+    measures = named(**{name: f"{function}({name})" for name, function in SESSION_STATE.measures.items()})
+    visits = session_measures(facts).groupBy("event_date", "user_session", *named(visitor="user_id")).agg(*measures)
+    cube, visits = in_parallel(facts.sparkSession, [lambda: materialize(cube), lambda: materialize(visits)])
+    partial_rows = {
+        **dict.fromkeys((DAILY_FUNNEL, HOURLY_ACTIVITY), cube),
+        **dict.fromkeys((CATEGORY_SALES, BRAND_SALES), cube.where(PURCHASE).withColumnRenamed("events", "purchases")),
+        DAILY_UNIQUES: DAILY_UNIQUES.contributions(visits),
+        DAILY_BUYERS: visits.where("purchases > 0"),
+        SESSION_STATE: visits.where(IN_SESSION),
+    }
+    return each_in_parallel(facts.sparkSession, lambda each: materialize(each.merge(partial_rows[each])), partial_rows)
 
-    Both joins see one row per session, so an endless session is no hot key. While the touched sessions are few enough
-    to broadcast, Spark leaves the others out before it aggregates.
+
+def _with_unfolded_sessions(
+    store: Store, days: Collection[date], new_rows: DataFrame
+) -> tuple[Collection[date], DataFrame]:
+    """The days of the session rollup to replace, and their rows.
+
+    As a rule those are just the given ones. But where compaction has folded a session's days into one row, one day
+    cannot be taken out of it. Such sessions are split up again, from the facts of the days that they span.
     """
-    replaced = one_of("event_date", days)
-    old_and_new = stacked([store.read(FACTS).where(replaced), new_facts])
-    touched = materialize(old_and_new.where(IN_SESSION).select("user_session").distinct())
-    all_facts = stacked([store.current_facts().where(f"NOT {replaced}"), new_facts])
-    recomputed = SESSION_STATE.build(all_facts).join(touched, "user_session", "left_semi")
-    return store.rollup(SESSION_STATE).join(touched, "user_session", "left_anti").unionByName(recomputed)
+    stored, replaced = store.read(SESSION_STATE.table), one_of("event_date", days)
+    reach = stored.selectExpr("user_session", "event_date", "last_event", f"{utc_date('last_event')} AS last_day")
+    start = datetime.combine(min(days), time(), UTC)
+    folded = reach.where(f"event_date <= {literal(max(days))} AND last_event >= {literal(start)}").where(
+        f"event_date < last_day AND exists(array({', '.join(map(literal, days))}), day -> "
+        "event_date <= day AND day <= last_day)"
+    )
+    first_day, last_day = folded.selectExpr("min(event_date)", "max(last_day)").first()
+    if first_day is None:
+        return days, new_rows
+
+    def other_days(rows: DataFrame) -> DataFrame:
+        return on_days(rows, first_day, last_day).where(f"NOT {replaced}")
+
+    # Both joins see aggregated rows, so an endless session is no hot key.
+    sessions = materialize(folded.select("user_session", "event_date"))
+    names = sessions.select("user_session")
+    all_parts = SESSION_STATE.build_by_day(other_days(store.current_facts()))
+    parts = materialize(all_parts.join(names, "user_session", "semi"))
+    touched = days_of(stacked([parts, sessions]))
+    others = other_days(stored).where(one_of("event_date", touched)).join(names, "user_session", "anti")
+    return {*days, *touched}, stacked([new_rows, parts, SESSION_STATE.merge_by_day(others)])

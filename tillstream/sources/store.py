@@ -1,5 +1,6 @@
 """The store: a folder of plain Parquet tables (facts, quarantine, ledger, rollups, check history)."""
 
+import time
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -13,22 +14,29 @@ from tillstream.concurrency import each_in_parallel
 from tillstream.functions.sql import one_of
 from tillstream.operators.combine import stacked
 from tillstream.operators.dedup import latest_versions
-from tillstream.operators.rollups import ROLLUPS, Rollup, RollupRows
+from tillstream.operators.rollups import CARD_SKETCHES, ROLLUPS, Rollup, RollupRows
 from tillstream.schemas import CHECK_HISTORY, FACTS, FILE_LOG, INGESTED_FILES, LEDGER, QUARANTINE, Table
 from tillstream.scratch import materialize
-from tillstream.sources.changes import MERGED_PREFIX, Change, Lane
+from tillstream.sources.changes import FOLDED_PREFIX, MERGED_PREFIX, Change, Lane
 from tillstream.sources.files import FileSystem
-from tillstream.sources.lease import Lease
+from tillstream.sources.lease import LEASE_SECONDS, Lease
 from tillstream.sources.tables import read_table
 
 LOG_TABLES = (FILE_LOG, INGESTED_FILES)
 LOADED_TABLES = (FACTS, QUARANTINE, LEDGER)
 ROLLUP_TABLES = tuple(rollup.table for rollup in ROLLUPS)
-STANDARD_TABLES = (*LOG_TABLES, *LOADED_TABLES, *ROLLUP_TABLES, CHECK_HISTORY)
+STANDARD_TABLES = (*LOG_TABLES, *LOADED_TABLES, *ROLLUP_TABLES, CARD_SKETCHES.table, CHECK_HISTORY)
 
 # The lanes of file ingestion, of the load, and of the other jobs that change facts, quarantine, ledger or rollups.
 INGEST_LANE, LOAD_LANE, JOB_LANE = "ingest", "load", "job"
-CHECKPOINTS, CHART_CACHE = "_checkpoints", "_chart_cache"
+CHECKPOINTS, CHART_CACHE, REPLACED = "_checkpoints", "_chart_cache", "_replaced"
+
+# How long a reader waits for a writer that holds no lease to put a change into place.
+SETTLING_SECONDS = 1
+
+
+class UnfinishedChangeError(RuntimeError):
+    """A writer stopped while it was moving a change into place, so a table's files cannot be trusted yet."""
 
 
 class Store:
@@ -62,7 +70,19 @@ class Store:
         return f"{self.root}/{CHECKPOINTS}/{stream}"
 
     def read(self, table: Table) -> DataFrame:
-        """The table as stored, repeats and partial rows included."""
+        """The table as stored, repeats and partial rows included. A half-changed one is waited for, or refused."""
+        began = time.monotonic()
+        while True:
+            if not (lane := self._changing_lane(table)):
+                rows = self.read_unchecked(table)
+                if not (lane := self._changing_lane(table)):
+                    return rows
+            if time.monotonic() - began > (LEASE_SECONDS if self._lease(lane).is_held() else SETTLING_SECONDS):
+                raise UnfinishedChangeError(f"a change to {table.name} is unfinished; run its job again, or recover")
+            time.sleep(0.05)
+
+    def read_unchecked(self, table: Table) -> DataFrame:
+        """The files that the table has right now, even in the middle of a change."""
         paths = [self._attached[table.name]] if table.name in self._attached else []
         if not paths or self.files.exists(self.path(table)):
             paths.append(self.path(table))
@@ -90,14 +110,17 @@ class Store:
 
     def rollup(self, rollup: Rollup) -> DataFrame:
         """A rollup with one row per value of its grain."""
-        return self._read_merged(rollup.table, rollup.merge)
+        if not rollup.spans_days:
+            return self._read_merged(rollup.table, rollup.merge)
+        rows = self.read(rollup.table)
+        return rows.select(*rollup.columns) if is_folded(rows) else rollup.merge(rows)
 
     def rollups(self, rollups: Iterable[Rollup] = ROLLUPS) -> RollupRows:
         return each_in_parallel(self.spark, self.rollup, rollups)
 
     def kept_rollups(self) -> list[Rollup]:
         """The rollups that the store has, and that every job which changes facts therefore keeps current."""
-        return [rollup for rollup in ROLLUPS if self.has(rollup.table)]
+        return [rollup for rollup in (*ROLLUPS, CARD_SKETCHES) if self.has(rollup.table)]
 
     def unmerged_days(self, table: Table) -> list[date]:
         """The days of a table whose files may hold a key more than once."""
@@ -136,11 +159,21 @@ class Store:
         """The changes by jobs or the load that are committed but not yet wholly in place."""
         return [*self.lane(JOB_LANE).pending(), *self.lane(LOAD_LANE).pending()]
 
+    def recover(self) -> None:
+        """Finish every change that a stopped writer left half done. No writer may be running."""
+        with self.ingest_lease.hold(), self.change():
+            for name in self.files.names(f"{self.root}/_changes"):
+                self.lane(name).finish_pending()
+
     def append(self, table: Table, rows: DataFrame, lane: str | None = None) -> None:
         """Add rows to a table that stands by itself, such as the check history."""
         with self.lane(lane or table.name).change() as change:
             change.append(table, rows)
 
+    def _changing_lane(self, table: Table) -> str | None:
+        lanes = (JOB_LANE, INGEST_LANE if table in LOG_TABLES else LOAD_LANE, table.name)
+        return next((name for name in lanes if self.lane(name).is_changing(table)), None)
+
     def _lease(self, holder: str) -> Lease:
         return Lease(self.files, f"{self.root}/_{holder}_lease", holder)
 
@@ -156,6 +189,12 @@ class Store:
         return merged.unionByName(merge(rows.where(unmerged))) if files else merged
 
 
+def is_folded(rows: DataFrame) -> bool:
+    """Whether the files behind these rows are all from one write in which no key spans folders."""
+    paths = rows.inputFiles()
+    return not paths or _are_merged(paths, FOLDED_PREFIX)
+
+
 def _unmerged_files(rows: DataFrame) -> list[str]:
     """The files behind these rows, less the folders whose files are all from one write of merged rows."""
     by_folder = defaultdict(list)
@@ -164,9 +203,9 @@ def _unmerged_files(rows: DataFrame) -> list[str]:
     return [path for paths in by_folder.values() if not _are_merged(paths) for path in paths]
 
 
-def _are_merged(paths: Iterable[str]) -> bool:
+def _are_merged(paths: Iterable[str], kind: str = MERGED_PREFIX) -> bool:
     prefix, *others = {basename(path).split("-")[0] for path in paths}
-    return prefix.startswith(MERGED_PREFIX) and not others
+    return prefix.startswith(kind) and not others
 
 
 def _lies_in(table: Table, paths: Sequence[str]) -> str:

@@ -40,8 +40,8 @@ def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
 def write_table(rows: DataFrame, table: Table, path: str, file_prefix: str = "part") -> None:
     """Write rows to a new folder in the table's layout: aligned to its schema, split, sorted and compressed.
 
-    Rebalancing lets Spark cut a busy day into as many files as its size calls for and leave a quiet one as a single
-    file, where a plain repartition by day would give each day one task.
+    Rows are dealt out by ranges of folder and sort order. A busy day thus goes to as many tasks as its size calls for,
+    and its files hold disjoint stretches of the key, which lets a search skip most of them.
     """
     rows = table.align(rows)
     partition = table.partition_column
@@ -50,7 +50,7 @@ def write_table(rows: DataFrame, table: Table, path: str, file_prefix: str = "pa
     if table.small_days:
         rows = rows.repartition(min(SMALL_DAY_WRITERS, rows.sparkSession.sparkContext.defaultParallelism), partition)
     elif partition:
-        rows = rows.hint("rebalance", partition)
+        rows = rows.repartitionByRange(*dict.fromkeys([partition, *table.sort_by]))
     folders = [partition] if partition else []
     if table.sort_by:
         rows = rows.sortWithinPartitions(*dict.fromkeys([*folders, *table.sort_by]))

@@ -1,9 +1,13 @@
 """From CSV files in a drop folder to the store's keyed log, each record once.
 
+Spark reads a path only once, but senders reuse names. So each arrival is first *claimed*, by a rename that gives it
+a name of its own, and the stream reads the claimed files: oldest first, and by name within a batch.
+
 A batch's records and one receipt per file are committed together, and only then are the files moved away. A batch
 that is run again after a stop finds its receipts and just finishes moving.
 """
 
+import secrets
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -32,7 +36,7 @@ MAX_RECEIPT_FILES = 100
 class DropFolder:
     """Senders copy a file into ``inbox`` under another ending, such as ``.tmp``, and rename it to ``.csv`` when whole.
 
-    A name is read once: a later file needs a name of its own.
+    A file that comes under a name used before is a new delivery.
     """
 
     root: str
@@ -41,6 +45,10 @@ class DropFolder:
     def inbox(self) -> str:
         return f"{self.root}/inbox"
 
+    @property
+    def claimed(self) -> str:
+        return f"{self.root}/claimed"
+
     @property
     def finished(self) -> str:
         return f"{self.root}/finished"
@@ -66,21 +74,28 @@ def run_ingest(
     def ingest(lines: DataFrame, batch_id: int) -> None:
         name = batch_name(lines, batch_id)
         if not store.lane(INGEST_LANE).has_applied(name):
-            append_files(store, lines, name, log_partitions)
-        _put_away(store, drop, name)
+            with store.lane(INGEST_LANE).change(name) as change:
+                stage_files(store, change, lines, name, log_partitions)
+        _put_away(store, files, drop, name)
 
-    FileSystem(store.spark, drop.root).make_folder(drop.inbox)
-    lines = csv_files.stream_lines(store.spark, drop.inbox, files_per_batch)
+    files = FileSystem(store.spark, drop.root)
+    for folder in (drop.inbox, drop.claimed):
+        files.make_folder(folder)
     with store.ingest_lease.hold(), overridden(store.spark, csv_files.SPLIT_SETTINGS):
-        query = start_stream(lines, ingest, run_name("csv_ingest"), drop.checkpoint, trigger_seconds)
-        with stopping(query):
+        _claim(store, files, drop)
+        lines = csv_files.stream_lines(store.spark, drop.claimed, files_per_batch)
+        with stopping(start_stream(lines, ingest, run_name("csv_ingest"), drop.checkpoint, trigger_seconds)) as query:
+            while trigger_seconds is not DRAIN and not query.awaitTermination(max(trigger_seconds, 0.1)):
+                _claim(store, files, drop)
             query.awaitTermination()
 
 
-def append_files(store: Store, lines: DataFrame, name: str, log_partitions: int = LOG_PARTITIONS) -> None:
-    """Add the records of these files to the log, and a receipt for each file, as the change called ``name``."""
+def stage_files(
+    store: Store, change: Change, lines: DataFrame, name: str, log_partitions: int = LOG_PARTITIONS
+) -> None:
+    """Add the records of these files to the log, and for each file a receipt under the batch's ``name``."""
     now = literal(datetime.now(UTC))
-    with store.lane(INGEST_LANE).change(name) as change, csv_files.parsed(lines) as (files, records):
+    with csv_files.parsed(lines) as (files, records):
         messages = with_offsets(keyed(records, log_partitions), next_offsets(store))
         change.append(FILE_LOG, messages.select("*", *named(kafka_timestamp=now)))
         receipts = files.join(batch_signatures(change.staged(FILE_LOG), "file_name"), "file_name", "left")
@@ -125,18 +140,29 @@ def with_offsets(messages: DataFrame, first_offsets: dict[int, int]) -> DataFram
     return places.select("*", *named(kafka_offset=f"{first_offset} + place"))
 
 
-def _put_away(store: Store, drop: DropFolder, name: str) -> None:
-    files = FileSystem(store.spark, drop.root)
+def _claim(store: Store, files: FileSystem, drop: DropFolder) -> None:
+    sizes, tag = files.file_sizes(drop.inbox), secrets.token_hex(8)
 
-    def move(file: str, accepted: bool) -> None:
-        source, target = f"{drop.inbox}/{file}", f"{drop.finished if accepted else drop.error}/{file}"
-        if files.exists(source):
-            files.move(source, f"{target}.{name}" if files.exists(target) else target)
+    def claim(file: str) -> None:
+        # A file of no bytes has no line by which a batch could know of it.
+        if sizes[file]:
+            files.move(f"{drop.inbox}/{file}", f"{drop.claimed}/{tag}{csv_files.TAG_END}{file}")
+        else:
+            _file_away(files, f"{drop.inbox}/{file}", f"{drop.error}/{file}", tag)
+
+    each_in_parallel(store.spark, claim, [file for file in sizes if file.endswith(".csv")])
+
+
+def _put_away(store: Store, files: FileSystem, drop: DropFolder, name: str) -> None:
+    def move(claimed_name: str, accepted: bool) -> None:
+        tag, file = claimed_name.split(csv_files.TAG_END, 1)
+        if files.exists(source := f"{drop.claimed}/{claimed_name}"):
+            _file_away(files, source, f"{drop.finished if accepted else drop.error}/{file}", tag)
 
     # One row per file of the batch, so at most files_per_batch.
     receipts = store.read(INGESTED_FILES).where(f"batch_name = {literal(name)}").select("name_on_disk", "accepted")
     each_in_parallel(store.spark, lambda receipt: move(*receipt), receipts.collect())
-    # A file of no bytes has no line by which a batch could know of it.
-    for file in files.empty_files(drop.inbox):
-        if file.endswith(".csv"):
-            move(file, accepted=False)
+
+
+def _file_away(files: FileSystem, source: str, target: str, tag: str) -> None:
+    files.move(source, f"{target}.{tag}" if files.exists(target) else target)

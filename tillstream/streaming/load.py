@@ -1,12 +1,11 @@
 """The load: read the log as a stream, score every record, and hand the batches to a sink."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators import ledger
@@ -18,7 +17,7 @@ from tillstream.sources.log import Log, Reading
 from tillstream.sources.store import Store
 from tillstream.streaming.batches import DRAIN, BatchSink, run_name, start_stream, stopping
 from tillstream.streaming.progress import recording_progress
-from tillstream.streaming.sinks import ReportSink, StoreSink, discard
+from tillstream.streaming.sinks import BatchHook, ReportSink, StoreSink, discard
 from tillstream.streaming.windows import WindowSink, start_windows
 
 logger = logging.getLogger(__name__)
@@ -35,7 +34,7 @@ class Load:
     and ``noop`` only does the work. Mode ``window`` keeps the hourly funnel instead. ``trigger_seconds`` is the
     interval between batches; without it the load drains the log and stops. ``resume`` drops the records that the ledger
     covers before they are even parsed, which pays off when the checkpoint is lost and much of the log is done.
-    ``on_batch`` is shown the scored records of each batch that is stored.
+    ``on_batch`` can add to the change by which a batch is stored, given its scored records.
     """
 
     mode: str = "clean"
@@ -45,7 +44,7 @@ class Load:
     resume: bool = False
     record_progress: bool = False
     query_name: str = LOAD_NAME
-    on_batch: Callable[[DataFrame], None] | None = None
+    on_batch: BatchHook | None = None
 
     def __post_init__(self) -> None:
         if self.mode not in MODES or self.sink not in SINKS:
@@ -93,6 +92,7 @@ def _sink(store: Store, log: Log, load: Load, checkpoint: str) -> BatchSink:
     return StoreSink(
         store,
         load.query_name,
+        batch_size=load.reading.batch_size,
         start_offsets=log.start_offsets(store.spark, load.reading, checkpoint),
         on_skipped=partial(log.require_retained, store.spark) if load.reading.fail_on_data_loss else _warn_of_skipped,
         on_batch=load.on_batch,
@@ -100,4 +100,4 @@ def _sink(store: Store, log: Log, load: Load, checkpoint: str) -> BatchSink:
 
 
 def _warn_of_skipped(skipped: list[OffsetRange]) -> None:
-    logger.warning("the load passed over offsets %s", ledger.signature(skipped))
+    logger.warning("the load may have passed over offsets within %s", ledger.signature(skipped))

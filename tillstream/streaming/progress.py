@@ -3,6 +3,7 @@
 import logging
 import math
 import threading
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -21,6 +22,10 @@ EVENTS_PER_WRITE = 50
 LAST_EVENT_TIMEOUT_SECONDS = 30
 
 
+class IncompleteProgress(RuntimeWarning):
+    """The progress table lacks the end of a stream, and perhaps its last batches."""
+
+
 class ProgressRecorder(StreamingQueryListener):
     """Keeps the events of the query with this name in the store's progress table.
 
@@ -66,8 +71,11 @@ class ProgressRecorder(StreamingQueryListener):
     def close(self) -> None:
         """Wait for the stopped query's last event, which Spark delivers a little later, and write what is left."""
         if self._run_id:
-            self._ended.wait(LAST_EVENT_TIMEOUT_SECONDS)
+            has_ended = self._ended.wait(LAST_EVENT_TIMEOUT_SECONDS)
             self._write()
+            if not has_ended:
+                message = f"the last events of {self._query_name} did not arrive in time and are not recorded"
+                warnings.warn(message, IncompleteProgress, stacklevel=2)
 
     def _note(self, event: str, occurred_at: datetime, **details: object) -> None:
         identity = {"query_name": self._query_name, "run_id": self._run_id}

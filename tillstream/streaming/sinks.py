@@ -1,8 +1,11 @@
 """What a load can do with each batch of scored records: store it, only report on it, or throw it away."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 
@@ -21,10 +24,10 @@ from tillstream.streaming.batches import batch_name
 
 logger = logging.getLogger(__name__)
 
-# A batch whose offsets fall into more separate runs than this is signed with one span per partition instead.
-MAX_SIGNATURE_RANGES = 10_000
 VALID_EXAMPLES, REJECT_EXAMPLES, FLAGGED_EXAMPLES = 5, 5, 3
 
+BatchHook = Callable[[Change, DataFrame], None]
+
 
 def stage_batch(
     store: Store, change: Change, scored: DataFrame, order: Sequence[str] = POSITION, within: Sequence[str] = ()
@@ -48,9 +51,11 @@ def stage_batch(
 class StoreSink:
     """Commits each batch as one change: facts, rollups and quarantine, then its ledger row.
 
-    A record that the ledger accounts for is not stored again, however the batches are cut.
-    ``on_skipped`` is told of offsets that lie between the ledger's end, or ``start_offsets``, and the batch.
-    ``on_batch`` is shown the records of a batch that is being stored, already computed.
+    A record that the ledger accounts for is not stored again. The others are cut, in the order of their positions, into
+    batches of at most ``batch_size``, which the ledger numbers without gaps.
+
+    ``on_skipped`` is told, per partition, of a range of new offsets in which some may not have come. It starts at the
+    ledger's end or at ``start_offsets``. ``on_batch`` can add to a batch's change, given its computed records.
     """
 
     def __init__(
@@ -58,109 +63,118 @@ class StoreSink:
         store: Store,
         query_name: str = LOAD_NAME,
         order: Sequence[str] = POSITION,
+        batch_size: int | None = None,
         start_offsets: Mapping[int, int] | None = None,
         on_skipped: Callable[[list[OffsetRange]], None] | None = None,
-        on_batch: Callable[[DataFrame], None] | None = None,
+        on_batch: BatchHook | None = None,
     ):
         self._store = store
         self._query_name = query_name
         self._order = order
-        self._start_offsets = start_offsets or {}
+        self._batch_size = batch_size
         self._on_skipped = on_skipped
         self._on_batch = on_batch
-        self._next_offsets: dict[int, int] | None = None
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        with self._store.lane(LOAD_LANE).change() as change, spooled(batch) as scored:
-            spans, next_offsets = in_parallel(self._store.spark, [lambda: _spans(scored), self._expected_offsets])
-            # A batch that starts at the ledger's end is new, so a healthy load never has to search the ledger.
-            if any(span.first < next_offsets.get(span.kafka_partition, span.first) for span in spans):
-                scored, spans = self._not_yet_loaded(scored, spans)
+        self._next_offsets = dict(start_offsets or {})
+        self._next_batch_id: int | None = None
+
+    def __call__(self, records: DataFrame, trigger_id: int = 0) -> None:
+        self._store.lane(LOAD_LANE).finish_pending()
+        with spooled(records) as scored:
+            spans, _ = in_parallel(self._store.spark, [lambda: _spans(scored), self._find_ledger_end])
+            # Records from the ledger's end on are new, so a healthy load never has to search the ledger.
+            if any(span.first < self._next_offsets.get(span.kafka_partition, span.first) for span in spans):
+                scored = ledger.pending(scored, materialize(ledger.covered_stretches(self._own_ledger(), scored)))
+                spans = _spans(scored)
             if not spans:
-                logger.info("batch %d holds nothing new", batch_id)
+                logger.info("trigger %d holds nothing new", trigger_id)
                 return
-            ranges = _offset_runs(scored, spans)
-            signature = ledger.signature(ranges)
-            if self._on_skipped and (skipped := _skipped(next_offsets, ranges)):
-                self._on_skipped(skipped)
-            if self._on_batch:
-                self._on_batch(scored)
+            if self._on_skipped and (incomplete := _incomplete(self._next_offsets, spans)):
+                self._on_skipped(incomplete)
+            with _in_batches(scored, spans, self._batch_size) as batches:
+                for batch, batch_spans in batches:
+                    self._commit(batch, batch_spans)
+
+    def _commit(self, scored: DataFrame, spans: list[Row]) -> None:
+        with self._store.lane(LOAD_LANE).change() as change:
             facts = stage_batch(self._store, change, scored, self._order)
-            change.append(LEDGER, self._ledger_row(batch_id, signature, spans, facts))
-        self._next_offsets = _furthest(next_offsets, {span.kafka_partition: span.last + 1 for span in spans})
-        logger.info("batch %d (%s) added %d facts", batch_id, signature, facts)
+            if self._on_batch:
+                self._on_batch(change, scored)
+            change.append(LEDGER, self._ledger_row(scored, spans, facts))
+        logger.info("batch %d added %d facts", self._next_batch_id, facts)
+        self._advance({span.kafka_partition: span.last + 1 for span in spans})
+        self._next_batch_id += 1
 
-    def _ledger_row(self, batch_id: int, signature: str, spans: list[Row], facts: int) -> DataFrame:
+    def _ledger_row(self, scored: DataFrame, spans: list[Row], facts: int) -> DataFrame:
         records, rejected = sum(span.records for span in spans), sum(span.rejected for span in spans)
-        entry = {
-            "query_name": self._query_name,
-            "batch_id": batch_id,
-            "signature": signature,
-            "total_rows": records,
-            "valid_rows": facts,
-            "quarantined_rows": rejected,
-            "duplicates_removed": records - rejected - facts,
-            "processed_at": datetime.now(UTC),
-        }
-        return local_rows(self._store.spark, [entry], LEDGER.ddl)
+        entry = named(
+            query_name=literal(self._query_name),
+            batch_id=str(self._next_batch_id),
+            total_rows=str(records),
+            valid_rows=str(facts),
+            quarantined_rows=str(rejected),
+            duplicates_removed=str(records - rejected - facts),
+            processed_at=literal(datetime.now(UTC)),
+        )
+        return _signature(scored, spans).select("signature", *entry)
 
     def _own_ledger(self) -> DataFrame:
         return ledger.written_by(self._store.read(LEDGER), self._query_name)
 
-    def _expected_offsets(self) -> dict[int, int]:
-        if self._next_offsets is None:
-            loaded = dict(ledger.signed_end_offsets(self._own_ledger()).collect())
-            self._next_offsets = _furthest(loaded, self._start_offsets)
-        return self._next_offsets
-
-    def _not_yet_loaded(self, scored: DataFrame, spans: list[Row]) -> tuple[DataFrame, list[Row]]:
-        """The records that the ledger does not cover, and their spans; none if it has the batch's very signature."""
-        entries = self._own_ledger()
-        if not entries.where(f"signature = {literal(ledger.signature(_as_ranges(spans)))}").isEmpty():
-            return scored.limit(0), []
-        # A signature that spans holes says nothing of the records in them, which may have waited for this batch.
-        rest = ledger.pending(scored, materialize(ledger.covered_stretches(ledger.without_holes(entries), scored)))
-        return rest, _spans(rest)
-
+    def _find_ledger_end(self) -> None:
+        if self._next_batch_id is None:
+            entries = self._own_ledger()
+            self._advance(dict(ledger.signed_end_offsets(entries).collect()))
+            (self._next_batch_id,) = entries.selectExpr("coalesce(max(batch_id) + 1, 0)").first()
 
-def _furthest(some: Mapping[int, int], others: Mapping[int, int]) -> dict[int, int]:
-    return {partition: max(some.get(partition, 0), others.get(partition, 0)) for partition in {*some, *others}}
+    def _advance(self, end_offsets: Mapping[int, int]) -> None:
+        for partition, end in end_offsets.items():
+            self._next_offsets[partition] = max(end, self._next_offsets.get(partition, end))
 
 
 def _spans(scored: DataFrame) -> list[Row]:
-    """One row per log partition of the batch."""
+    """One row per log partition of the records, in order."""
     measures = named(
         first="min(kafka_offset)", last="max(kafka_offset)", records="count(*)", rejected="count(reject_reason)"
     )
-    return scored.groupBy("kafka_partition").agg(*measures).collect()
-
-
-def _as_ranges(spans: list[Row]) -> list[OffsetRange]:
-    return [OffsetRange(span.kafka_partition, span.first, span.last) for span in spans]
-
-
-def _offset_runs(scored: DataFrame, spans: list[Row]) -> list[OffsetRange]:
-    """The batch's runs of consecutive offsets. A batch that fills gaps must not claim what lies between them."""
-    if all(span.records == span.last - span.first + 1 for span in spans):
-        return _as_ranges(spans)
-    singles = scored.selectExpr("kafka_partition", "kafka_offset AS first_offset", "kafka_offset AS last_offset")
-    edges = ledger.net_edges(singles).orderBy(*POSITION).take(2 * MAX_SIGNATURE_RANGES + 1)
-    if len(edges) > 2 * MAX_SIGNATURE_RANGES:
-        return _as_ranges(spans)
-    return [
-        OffsetRange(start.kafka_partition, start.kafka_offset, end.kafka_offset - 1)
-        for start, end in zip(edges[::2], edges[1::2], strict=True)
-    ]
-
-
-def _skipped(next_offsets: Mapping[int, int], ranges: list[OffsetRange]) -> list[OffsetRange]:
-    """Per partition, the offsets from the next expected one up to the first that the batch has from there on."""
-    resumes_at: dict[int, int] = {}
-    for partition, first, last in sorted(ranges):
-        if partition in next_offsets and last >= next_offsets[partition]:
-            resumes_at.setdefault(partition, first)
-    holes = (OffsetRange(partition, next_offsets[partition], first - 1) for partition, first in resumes_at.items())
-    return [hole for hole in holes if hole.first <= hole.last]
+    return sorted(scored.groupBy("kafka_partition").agg(*measures).collect())
+
+
+def _is_gapless(span: Row) -> bool:
+    return span.records == span.last - span.first + 1
+
+
+def _signature(scored: DataFrame, spans: list[Row]) -> DataFrame:
+    """One row with the exact ``signature``. Spans without gaps are the runs already."""
+    if not all(map(_is_gapless, spans)):
+        return ledger.exact_signatures(scored)
+    signature = ledger.signature(OffsetRange(span.kafka_partition, span.first, span.last) for span in spans)
+    return local_rows(scored.sparkSession, [{"signature": signature}], "signature STRING")
+
+
+def _incomplete(next_offsets: Mapping[int, int], spans: list[Row]) -> list[OffsetRange]:
+    """Per partition, the offsets from the next expected one to the last that came, unless just those came."""
+    ranges = []
+    for span in spans:
+        expected = next_offsets.get(span.kafka_partition, span.first)
+        if expected <= span.last and not (expected == span.first and _is_gapless(span)):
+            ranges.append(OffsetRange(span.kafka_partition, expected, span.last))
+    return ranges
+
+
+@contextmanager
+def _in_batches(
+    scored: DataFrame, spans: list[Row], size: int | None
+) -> Iterator[Iterable[tuple[DataFrame, list[Row]]]]:
+    """The records in batches of ``size`` and a last one that may be smaller, each with its spans."""
+    *before, total = accumulate((span.records for span in spans), initial=0)
+    if size is None or total <= size:
+        yield [(scored, spans)]
+        return
+    pairs = ", ".join(f"{span.kafka_partition}, {count}L" for span, count in zip(spans, before, strict=True))
+    number = f"(map({pairs})[kafka_partition] + place) DIV {size:d} AS cut"
+    with spooled(ledger.with_places(scored).selectExpr("*", number), "cut") as cut:
+        batches = (cut.where(f"cut = {number}") for number in range(math.ceil(total / size)))
+        yield ((batch, _spans(batch)) for batch in batches)
 
 
 class ReportSink:

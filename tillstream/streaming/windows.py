@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import DAY, utc_date
-from tillstream.functions.sql import named
+from tillstream.functions.sql import named, one_of
+from tillstream.operators.combine import stacked
 from tillstream.operators.dedup import first_per_key
+from tillstream.operators.drilldown import days_of
 from tillstream.operators.scoring import accepted, score_records
 from tillstream.operators.telemetry import ALLOWED_LATENESS_SECONDS
 from tillstream.schemas import HOURLY_FUNNEL
+from tillstream.scratch import pin
 from tillstream.session import overridden
 from tillstream.sources.files import FileSystem
 from tillstream.sources.log import FileLog, Reading
@@ -45,7 +48,7 @@ def hourly_windows(scored: DataFrame, lateness_seconds: int = ALLOWED_LATENESS_S
 
 
 class WindowSink:
-    """Upserts the windows that a batch changed. The table has three rows per hour, so it is rewritten whole."""
+    """Upserts the windows that a batch changed, rewriting only their days."""
 
     def __init__(self, store: Store):
         self._store = store
@@ -54,13 +57,20 @@ class WindowSink:
         store.create([HOURLY_FUNNEL])
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        with self._store.lane(HOURLY_FUNNEL.name).change() as change:
-            stored = self._store.read(HOURLY_FUNNEL).selectExpr("*", "false AS is_new")
-            both = changed.selectExpr("*", "true AS is_new").unionByName(stored)
-            change.replace(HOURLY_FUNNEL, first_per_key(both, ["window_start", "event_type"], ["is_new DESC"]))
+        # Three rows per hour, whatever the traffic.
+        changed = pin(changed.select("*", *named(event_date=utc_date("window_start"), is_new="true")))
+        if days := days_of(changed):
+            with self._store.lane(HOURLY_FUNNEL.name).change() as change:
+                stored = self._store.read(HOURLY_FUNNEL).where(one_of("event_date", days))
+                current = first_per_key(stacked([changed, stored]), ["window_start", "event_type"], ["is_new DESC"])
+                change.replace_partitions(HOURLY_FUNNEL, days, current)
         self.batches += 1
 
 
+def stored_windows(store: Store) -> DataFrame:
+    return store.read(HOURLY_FUNNEL).drop("event_date")
+
+
 def start_windows(
     scored: DataFrame, sink: WindowSink, name: str, checkpoint: str, trigger_seconds: float | None = DRAIN
 ) -> StreamingQuery:
