@@ -2,7 +2,6 @@
 
 import math
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +13,9 @@ from tillstream.operators.rollups import DAILY_FUNNEL, DISTINCT_ROLLUPS, ROLLUPS
 from tillstream.operators.scoring import parse_payloads, score_records, valid_events
 from tillstream.plans import conversion, inputs, records
 from tillstream.plans import shared_sql as sql
-from tillstream.schemas import EXPORT_ROWS, FACTS, FILE_LOG, LOG, OUTBOX, POSITION, SOURCE_FIELDS
+from tillstream.schemas import EXPORT_ROWS, FACTS, FILE_LOG, INBOX_LINES, LOG, OUTBOX, POSITION, SOURCE_FIELDS
 from tillstream.scratch import scratch_folder
+from tillstream.sources.csv_files import write_files
 from tillstream.sources.store import LOADED_TABLES, LOG_TABLES, ROLLUP_TABLES, STANDARD_TABLES, Store
 from tillstream.sources.tables import stream_table
 from tillstream.streaming import windows
@@ -228,8 +228,14 @@ FROM stages, delivery"""
 
 def redelivery_recovery_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The drift drill: load the dropped files, receive them again, and rebuild the rollups; the store at each stage."""
+
+    def deliver(inbox: str) -> None:
+        # The second time, the half-copied files are still there.
+        lines = inputs.read(spark, sf_dir, INBOX_LINES)
+        write_files(lines.where("file_name LIKE '%.csv'") if store.files.exists(inbox) else lines, inbox)
+
     store, drop = inputs.scratch_store(spark, sf_dir, empty=STANDARD_TABLES), DropFolder(scratch_folder(spark, "drop"))
-    return drills.redelivery_drill(store, drop, partial(inputs.csv_folder, spark, sf_dir))
+    return drills.redelivery_drill(store, drop, deliver)
 
 
 TOPIC = "shop_events_stream"
