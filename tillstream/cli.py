@@ -93,7 +93,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     option("--sink", "where clean batches go", choices=SINKS, default=Load.sink),
     option("--start", 'earliest, latest or offsets such as {"0": 120}', type=start_offsets, default=Reading.start),
     option("--batch-size", "the most records per batch", type=int, default=Reading.batch_size),
-    option("--files-per-trigger", "the most log files taken in at once (default: all)", type=int),
+    option("--files-per-trigger", "the most log files taken in at once (default: 64 GB of them)", type=int),
     option("--min-partitions", "tasks per batch", type=int),
     option("--trigger-seconds", "keep running at this interval rather than drain and stop", type=float),
     switch("--resume", "do not even parse the records that the ledger covers"),
@@ -101,7 +101,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 )
 def load(spark: SparkSession, args: Namespace) -> None:
     """Stream the log through validation and deduplication."""
-    reading = Reading(args.start, args.batch_size, args.min_partitions, not args.allow_data_loss, args.files_per_trigger)
+    is_strict = not args.allow_data_loss
+    reading = Reading(args.start, args.batch_size, args.min_partitions, is_strict, args.files_per_trigger)
     settings = Load(args.mode, args.sink, reading, args.trigger_seconds, args.resume, record_progress=True)
     run_load(*_store_and_log(spark, args), settings)
 

@@ -1,5 +1,6 @@
 """Catching up with the log: taking over a store that a stopped load left behind, and working off a backlog."""
 
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -52,7 +53,8 @@ def drain(store: Store, log: Log, reading: Reading = Reading()) -> DataFrame:
     Returns per position in the ledger its ``batch_id``, its ``reject_reason`` if it was quarantined, and whether it was
     ``stored`` as a fact. After a stop, records of finished batches are not even parsed again.
     """
-    run_load(store, log, Load(reading=reading, resume=True))
+    # Taken in as a whole, the backlog is cut in the order of its positions, whichever files they lie in.
+    run_load(store, log, Load(reading=replace(reading, files_per_trigger=None, bytes_per_trigger=None), resume=True))
     traces = [
         ledger.positions(ledger.written_by(store.read(LEDGER)), "batch_id"),
         store.read(QUARANTINE).select(*POSITION, "reject_reason"),

@@ -5,19 +5,26 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.sql import named
 from tillstream.operators.skew import block_ranks
+from tillstream.scratch import materialize
 
-# Rows are located through chunks of this many row numbers.
-_CHUNK_ROWS = 1 << 14
+# Rows are located through chunks of this many.
+_CHUNK_ROWS = 1 << 16
 
 
 def contiguous_blocks(rows: DataFrame, blocks: int = 5, max_block_rows: int = 20_000, one_in: int = 50) -> DataFrame:
     """Evenly spaced runs of consecutive rows in ``row_no`` order, each with its ``block_no``.
 
     A run holds one in ``one_in`` of all rows, but no more than ``max_block_rows``. ``row_no`` must be unique and may
-    have gaps. The table is never sorted: counts per chunk of row numbers tell where each run lies, and only those
+    have gaps. Only the row numbers are sorted: counts per chunk of them tell where each run lies, and just those
     stretches are read in full.
     """
-    chunks = block_ranks(rows.selectExpr(f"row_no & {-_CHUNK_ROWS} AS block"), keys=[])
+    ordered = rows.select("row_no").repartitionByRange("row_no").sortWithinPartitions("row_no")
+    extents = materialize(
+        ordered.selectExpr("row_no", f"monotonically_increasing_id() DIV {_CHUNK_ROWS} AS block")
+        .groupBy("block")
+        .agg(*named(size="count(*)", first_row="min(row_no)", last_row="max(row_no)"))
+    )
+    chunks = block_ranks(extents, keys=[], weight="size").join(extents.drop("size"), "block")
     stride = f"(key_rows DIV {blocks:d})"
     runs = (
         chunks.selectExpr("*", f"explode(sequence(0, {blocks - 1:d})) AS block_no")
@@ -28,7 +35,7 @@ def contiguous_blocks(rows: DataFrame, blocks: int = 5, max_block_rows: int = 20
         )
         .where("size > 0 AND rows_before < start + size AND start < rows_before + block_rows")
         .groupBy("block_no", "size")
-        .agg(*named(low="min(block)", high=f"max(block) + {_CHUNK_ROWS - 1}", skip="max(start - rows_before)"))
+        .agg(*named(low="min(first_row)", high="max(last_row)", skip="max(start - rows_before)"))
         .collect()
     )
     if not runs:

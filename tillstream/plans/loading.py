@@ -114,7 +114,9 @@ FROM judged WHERE reject_reason IS NULL GROUP BY ALL"""
 def stream_hourly_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep events and purchase revenue per event-time hour and type current from the log; the resulting table."""
     store = inputs.scratch_store(spark, sf_dir)
-    run_load(store, inputs.log_source(sf_dir), Load(mode="window", reading=inputs.log_reading(spark, sf_dir)))
+    # All that is waiting forms the first batch, in which no record can be late.
+    reading = replace(inputs.log_reading(spark, sf_dir), bytes_per_trigger=None)
+    run_load(store, inputs.log_source(sf_dir), Load(mode="window", reading=reading))
     return windows.stored_windows(store)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.operators.ledger import OffsetRange, end_offsets, from_offsets, signature
 from tillstream.schemas import LOG, POSITION
 from tillstream.sources.files import FileSystem
-from tillstream.sources.tables import read_table, stream_table
+from tillstream.sources.tables import TRIGGER_BYTES, read_table, stream_table
 
 Start = Literal["earliest", "latest"] | Mapping[int, int]
 
@@ -28,8 +28,8 @@ class Reading:
 
     ``start`` applies to a new checkpoint only; a mapping gives the first offset to read per partition. ``batch_size``
     is the most records that are stored as one batch, however large the log's files are. A folder is taken in
-    ``files_per_trigger`` at a time, by default all that are waiting. ``min_partitions`` spreads the parsing over more
-    tasks than the log has partitions.
+    ``files_per_trigger`` at a time, or else ``bytes_per_trigger``, or else whole. ``min_partitions`` spreads the
+    parsing over more tasks than the log has partitions.
     """
 
     start: Start = "earliest"
@@ -37,6 +37,7 @@ class Reading:
     min_partitions: int | None = None
     fail_on_data_loss: bool = True
     files_per_trigger: int | None = None
+    bytes_per_trigger: int | None = TRIGGER_BYTES
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ class FileLog:
         return read_table(spark, LOG, self.path)
 
     def stream(self, spark: SparkSession, reading: Reading, checkpoint: str) -> DataFrame:
-        records = stream_table(spark, LOG, self.path, reading.files_per_trigger)
+        records = stream_table(spark, LOG, self.path, reading.files_per_trigger, reading.bytes_per_trigger)
         records = from_offsets(records, self.start_offsets(spark, reading, checkpoint))
         return records.repartition(reading.min_partitions, *POSITION) if reading.min_partitions else records
 

@@ -10,6 +10,8 @@ from tillstream.sources.files import FileSystem
 
 # Days that do not grow with traffic are written whole, by at most this many tasks.
 SMALL_DAY_WRITERS = 32
+# By default a stream takes in this much at a time, which bounds its scratch space and what a failure makes it redo.
+TRIGGER_BYTES = 64 << 30
 
 
 def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
@@ -17,9 +19,11 @@ def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
     return spark.read.schema(f"{table.ddl}, month STRING" if table.split_by_month_of else table.ddl).parquet(path)
 
 
-def stream_table(spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, table: Table, path: str, most_files: int | None = None, most_bytes: int | None = TRIGGER_BYTES
+) -> DataFrame:
     """The rows of a Parquet file, or of a folder to which files are only ever added, as a stream."""
-    options = {"recursiveFileLookup": "true", **file_stream_options(files_per_batch)}
+    options = {"recursiveFileLookup": "true", **file_stream_options(most_files, most_bytes)}
     if FileSystem(spark, path).is_file(path):
         # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
         path = f"{path[:-1]}[{path[-1]}]"
@@ -31,10 +35,17 @@ def exactly(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
-    """Options under which Spark's file source never passes over a file, be it missing, broken or old."""
+def file_stream_options(most_files: int | None, most_bytes: int | None = None) -> dict[str, str]:
+    """Options under which Spark's file source never passes over a file, be it missing, broken or old.
+
+    A trigger takes in at most so many files or, without that limit, about so many bytes.
+    """
     options = {"ignoreMissingFiles": "false", "ignoreCorruptFiles": "false", "maxFileAge": "36500d"}
-    return {**options, "maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else options
+    if most_files:
+        options["maxFilesPerTrigger"] = str(most_files)
+    elif most_bytes:
+        options["maxBytesPerTrigger"] = str(most_bytes)
+    return options
 
 
 def write_table(rows: DataFrame, table: Table, path: str, file_prefix: str = "part") -> None:
