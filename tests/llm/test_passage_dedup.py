@@ -27,7 +27,7 @@ def test_the_tree_has_one_node_for_each_minimum_of_a_long_enough_subsequence():
 
 def test_later_copies_lose_exactly_the_passage(spark):
     shortest, too_short, long = prose(1, 50), prose(2, 49), prose(3, 200)
-    passages = [shortest, shortest.upper().replace("Ó", "ó").replace("Ü", "ü").replace("Ç", "ç"), too_short, too_short]
+    passages = [shortest, shortest.encode().upper().decode(), too_short, too_short]
     passages += [long, edited(long, 45, 90, 135, 170), edited(long, *range(0, 200, 12))]
     found = passage_dedup.dedup_passages(documents(spark, [around(*each) for each in enumerate(passages)]))
     assert found.columns == ["doc_id", "text", *CLASHING, "removed_words", "passages"]
@@ -48,12 +48,11 @@ def test_a_passage_in_very_many_documents_is_traced_to_the_first(spark):
 
 def test_earlier_documents_with_parts_of_a_passage_do_not_hide_its_repeat(spark):
     texts = []
-    for seed in range(20):
-        passage = prose(seed, 60).split()
-        parts = [passage[start : start + 20] for start in range(0, 50, 10)]
-        texts += [" ".join(part) for part in (*parts, passage, passage)]
+    for seed in range(40):
+        passage = prose(seed, 50).split()
+        texts += [" ".join(part) for part in (passage[:20], passage[10:45], passage[1:], passage, passage)]
     found = passage_dedup.repeated_passages(documents(spark, [around(*each) for each in enumerate(texts)]))
-    assert tuples(found, "doc_id", "source_id", "end - start") == [(last, last - 1, 60) for last in range(6, 140, 7)]
+    assert tuples(found) == [(last, 30, 80, last - 1, 30, 80, 1.0) for last in range(4, 200, 5)]
 
 
 def test_long_and_repetitive_texts_count_only_against_other_documents(spark):
@@ -64,7 +63,8 @@ def test_long_and_repetitive_texts_count_only_against_other_documents(spark):
 
 def test_white_space_outside_a_passage_stays(spark):
     passage = prose(7, 55)
-    found = passage_dedup.dedup_passages(documents(spark, [passage, f" \tone\n{passage.replace(' ', '\n')} two  end\n"]))
+    copy = " \tone\n" + passage.replace(" ", "\n") + " two  end\n"
+    found = passage_dedup.dedup_passages(documents(spark, [passage, copy]))
     assert tuples(found, "doc_id", "text") == [(0, passage), (1, " \tone\ntwo  end\n")]
 
 

@@ -27,20 +27,24 @@ _GATHER = pow(_SCATTER, -1, 1 << 32)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
-def candidate_stretches(
-    keep: Keep, texts: DataFrame, least_words: int, shingle_words: int, hash_count: int, least_votes: int
-) -> DataFrame:
-    """Stretches ``start`` to ``end`` of a ``doc_id`` that may repeat ``source_start`` to ``source_end`` of a source.
+def shared_windows(keep: Keep, texts: DataFrame, least_words: int, shingle_words: int, hash_count: int) -> DataFrame:
+    """The windows, under all hashes, whose ``min_hash`` another window has too, each with the ``first`` of these.
 
-    Every window is matched with the first one that has its min-hash, so a passage with many copies yields as many
-    matches and not their square. A stretch needs overlapping matches with one ``source_id`` under ``least_votes``
-    hashes. Earlier texts that hold only parts of a passage could split those votes, so a subsequence is also matched
-    with the first one that has its whole signature.
+    A window also has the ``signature`` of all min-hashes that the subsequences starting at ``low`` to ``until`` share.
+    A signature changes only where some window begins, so these intervals leave out no subsequence.
     """
-    ddl = "min_hash BIGINT, doc_id BIGINT, centre INT, low INT, high INT, signature BIGINT"
+    ddl = "min_hash BIGINT, doc_id BIGINT, centre INT, low INT, high INT, until INT, signature BIGINT"
     windows = map_chunks(texts, partial(_windows, least_words, shingle_words, hash_count), ddl)
-    shared = with_first(keep, windows, ["min_hash"], ["doc_id", "centre", "low", "high"])
-    by_hash = (
+    return with_first(keep, windows, ["min_hash"], ["doc_id", "centre", "low", "high"])
+
+
+def candidate_stretches(keep: Keep, shared: DataFrame, least_words: int, least_votes: int) -> DataFrame:
+    """Stretches ``start`` to ``end`` of a ``doc_id`` that may repeat ``source_start`` to ``source_end`` of a source.
+
+    Each of the `shared_windows` is matched with its first, so a passage with many copies yields as many matches and not
+    their square. A stretch needs matches with one ``source_id`` that overlap under ``least_votes`` hashes.
+    """
+    pairs = (
         shared.selectExpr("*", "first.centre - centre AS shift")
         .selectExpr(
             "doc_id",
@@ -48,20 +52,12 @@ def candidate_stretches(
             "greatest(low, first.low - shift) AS low",
             "least(high, first.high - shift) AS high",
             "shift",
-            "1 AS votes",
         )
-        .where("low <= high")
-    )
-    by_signature = with_first(keep, shared.select("signature", "doc_id", "low"), ["signature"], ["doc_id", "low"])
-    by_signature = by_signature.selectExpr("doc_id", "first.doc_id", "low", "low", "first.low - low", str(hash_count))
-    pairs = (
-        by_hash.union(by_signature)
-        .where("source_id < doc_id")
+        .where("source_id < doc_id AND low <= high")
         .repartition("doc_id", "source_id")
         .groupBy("doc_id", "source_id")
-        .agg(*named(matches="collect_list(struct(low, high, shift, votes))", votes="sum(votes)"))
-        .where(f"votes >= {least_votes}")
-        .drop("votes")
+        .agg(*named(matches="collect_list(struct(low, high, shift))"))
+        .where(f"size(matches) >= {least_votes}")
     )
     ddl = "doc_id BIGINT, start INT, end INT, source_id BIGINT, source_start INT, source_end INT"
     return keep(map_chunks(pairs, partial(_join_intervals, least_words, least_votes), ddl))
@@ -102,20 +98,22 @@ def _windows(least_words: int, shingle_words: int, hash_count: int, ids: pa.Arra
         low, high = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
         trees.append((mix(values[centre]).view(np.int64), centre, low, high))
     min_hash, centre, low, high = map(np.concatenate, zip(*trees, strict=True))
-    # A signature changes only where some window begins, so those of the windows' first subsequences are all there are.
-    signature = sum(keys[np.searchsorted(lows, low, "right") - 1] for keys, _, lows, _ in trees)
+    signature, until = np.zeros_like(min_hash), high
+    for min_hashes, _, lows, highs in trees:
+        holder = np.searchsorted(lows, low, "right") - 1
+        signature, until = signature + min_hashes[holder], np.minimum(until, highs[holder])
     row = np.searchsorted(bounds, centre, "right") - 1
-    return min_hash, ids.take(row), centre - bounds[row], low - bounds[row], high - bounds[row], signature
+    return min_hash, ids.take(row), *(places - bounds[row] for places in (centre, low, high, until)), signature
 
 
 def _join_intervals(least_words: int, least_votes: int, ids: pa.Array, sources: pa.Array, matches: pa.Array) -> Columns:
     """Sweep over the matches of each pair of documents, and chain those that overlap enough others into stretches."""
-    low, high, shift, votes = (as_numpy(field).astype(np.int64) for field in matches.flatten().flatten())
+    low, high, shift = (as_numpy(field).astype(np.int64) for field in matches.flatten().flatten())
     # Each pair gets its own part of one axis, so a single sweep serves them all.
     pair = owners(list_lengths(matches))
     begins, ends = (pair << 32) + low, (pair << 32) + high + 1
     edges, edge = np.unique(np.concatenate([begins, ends]), return_inverse=True)
-    is_backed = np.cumsum(np.bincount(edge, np.concatenate([votes, -votes]))) >= least_votes
+    is_backed = np.cumsum(np.bincount(edge, np.repeat([1, -1], len(pair)))) >= least_votes
     backed_before = np.cumsum(is_backed) - is_backed
     backed = np.flatnonzero(backed_before[edge[len(pair) :]] > backed_before[edge[: len(pair)]])
     backed = backed[np.argsort(begins[backed])]
@@ -129,4 +127,10 @@ def _join_intervals(least_words: int, least_votes: int, ids: pa.Array, sources:
         return np.maximum(start, 0), np.maximum.reduceat(highs[backed], heads) + 2 * least_words
 
     row = pair[backed[heads]]
-    return ids.take(row), *stretch(low, high), sources.take(row), *stretch(low + shift, high + shift)
+    return ids.take(row), *stretch(low, high), sources.take(row), *_widened(*stretch(low + shift, high + shift))
+
+
+def _widened(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Round stretches outwards by up to an eighth, so a source has few distinct ones however often it is copied."""
+    step = 1 << np.log2(np.maximum((end - start) // 8, 1)).astype(np.int64)
+    return start // step * step, -(-end // step) * step

@@ -1,4 +1,9 @@
-"""Removing passages that repeat, exactly or nearly, a passage of an earlier document."""
+"""Removing passages that repeat, exactly or nearly, a passage of an earlier document.
+
+`compact_windows` proposes stretches, which are verified on their words. It compares a window only with the first one
+that has its min-hash, so earlier texts that hold parts of a passage can split the votes for it. A second, much smaller
+step therefore settles word for word the subsequences that share their whole signature and were not cut.
+"""
 
 from collections.abc import Iterator
 from functools import partial
@@ -9,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import named
-from tillstream.llm.arrays import gram_hashes, sorted_set
-from tillstream.llm.chunks import Columns, as_numpy, map_chunks
-from tillstream.llm.compact_windows import candidate_stretches
-from tillstream.llm.grouping import Keep, workspace
+from tillstream.llm.arrays import GOLDEN, gram_hashes, owners, sorted_set, spans
+from tillstream.llm.chunks import Columns, as_numpy, list_lengths, map_chunks
+from tillstream.llm.compact_windows import candidate_stretches, shared_windows
+from tillstream.llm.grouping import Keep, with_first, workspace
 from tillstream.llm.minhash import Resemblance
 from tillstream.llm.texts import SPACE, amended, identified_texts, let, without_places, word_hashes, words_of
 from tillstream.operators.skew import salted_join
@@ -61,21 +66,62 @@ def repeated_passages(
     ``similarity`` of at least ``percent``, verified on the texts. Passages may overlap. Repeats within one document
     do not count.
 
-    An exact repeat agrees with its source under all hashes. With the defaults, a shortest passage at the least
-    similarity agrees under enough of them 98 times in a hundred, and a longer one more often.
+    No exact repeat is missed. With the defaults, a shortest passage at the least similarity agrees with its source
+    under enough hashes 98 times in a hundred, and a longer one more often.
     """
     if not (0 < shingle_words <= least_words and 0 < least_votes <= hash_count):
         raise ValueError("a passage must hold a shingle, and need no more votes than there are hashes")
     texts = identified_texts(docs)
     with workspace(docs.sparkSession) as keep:
-        stretches = candidate_stretches(keep, texts, least_words, shingle_words, hash_count, least_votes)
+        shared = shared_windows(keep, texts, least_words, shingle_words, hash_count)
+        stretches = candidate_stretches(keep, shared, least_words, least_votes)
         excerpts = _excerpts(keep, stretches.select(*_COPY).union(stretches.select(*_SOURCE)), texts)
         pairs = salted_join(stretches.join(excerpts, _COPY), excerpts.toDF(*_SOURCE, "source_text"), _SOURCE, "doc_id")
         verify = partial(_verify, Resemblance(shingle_words, percent), least_words)
         ddl = f"{stretches.schema.toDDL()}, similarity DOUBLE"
         passages = map_chunks(pairs.select(*_COPY[:2], "text", *_SOURCE[:2], "source_text"), verify, ddl)
         earliest = passages.groupBy(*_COPY).agg(*named(source=f"min(struct({', '.join(_SOURCE)}, similarity))"))
-        return materialize(earliest.select(*_COPY, "source.*"))
+        verified = keep(earliest.select(*_COPY, "source.*"))
+        return materialize(verified.union(_exact_rest(keep, shared, verified, texts, least_words)))
+
+
+def _exact_rest(keep: Keep, shared: DataFrame, verified: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """Passages of ``length`` words that cover the exact repeats which the ``verified`` ones do not."""
+
+    def not_cut(rows: DataFrame, first_start: str, last_start: str) -> DataFrame:
+        is_cut = f"exists(cuts, cut -> cut.start <= {first_start} AND {last_start} + {length} <= cut.end)"
+        later = rows.where("first.doc_id < doc_id").join(cuts.hint("shuffle_hash"), "doc_id", "left")
+        return later.where(f"cuts IS NULL OR NOT {is_cut}")
+
+    cuts = verified.groupBy("doc_id").agg(*named(cuts="collect_list(struct(start, end))"))
+    alike = with_first(keep, shared.select("signature", "doc_id", "low", "until"), ["signature"], ["doc_id"])
+    unsettled = not_cut(alike, "low", "until").select("signature").distinct()
+    members = salted_join(alike.drop("first"), unsettled, ["signature"], "doc_id")
+    wanted = members.groupBy("doc_id").agg(*named(intervals="collect_set(struct(signature, low, until))"))
+    holders = texts.join(wanted.hint("shuffle_hash"), "doc_id")
+    ddl = "signature BIGINT, wording BIGINT, doc_id BIGINT, start INT"
+    wordings = keep(map_chunks(holders, partial(_wordings, length), ddl))
+    repeats = not_cut(with_first(keep, wordings, ["wording", "signature"], ["doc_id", "start"]), "start", "start")
+    neighbour = "{}(start) OVER (PARTITION BY doc_id ORDER BY start)".format
+    return (
+        repeats.selectExpr("*", f"({neighbour('lag')}, {neighbour('lead')}) <=> (start - 1, start + 1) AS is_inner")
+        .where(f"NOT is_inner OR start % {length} = 0")
+        .selectExpr("doc_id", "start", f"start + {length}", "first.*", f"first.start + {length}", "1D")
+    )
+
+
+def _wordings(length: int, ids: pa.Array, texts: pa.Array, intervals: pa.Array) -> Columns:
+    """A hash of the ``length`` words from every start in the intervals."""
+    signature, low, until = map(as_numpy, intervals.flatten().flatten())
+    interval, start = owners(until - low + 1), spans(low, until - low + 1)
+    row = owners(list_lengths(intervals))[interval]
+    words, bounds = word_hashes(texts)
+    fits = start + length <= np.diff(bounds)[row]
+    interval, start, row = interval[fits], start[fits], row[fits]
+    wording, first_word = np.zeros(len(start), np.uint64), bounds[row] + start
+    for place in range(length):
+        wording = wording * GOLDEN + words[first_word + place]
+    return signature[interval], wording.view(np.int64), ids.take(row), start
 
 
 def _excerpts(keep: Keep, stretches: DataFrame, texts: DataFrame) -> DataFrame:
