@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, smallest_linked
 from tests.rows import tuples
 from tillstream.llm import line_dedup, queries
+from tillstream.llm.edit_distance import within_edits
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -31,8 +32,17 @@ def blocks_of(line: str) -> set[int]:
 @given(st.text("abé", max_size=80), st.text("abé", max_size=80))
 def test_the_edit_limit_is_exact(a, b):
     distance = levenshtein(a, b)
-    assert line_dedup.within_edits(a, b, distance)
-    assert not line_dedup.within_edits(a, b, distance - 1)
+    assert within_edits(a, b, distance)
+    assert not within_edits(a, b, distance - 1)
+
+
+def test_the_bounds_for_long_strings_change_no_answer():
+    for seed in range(40):
+        draw, a = random.Random(seed), prose(seed, 60)
+        b = " ".join(draw.choices([word, "", word * 2], [20, 1, 1])[0] for word in a.split())
+        assert [within_edits(a, b, levenshtein(a, b) - less) for less in (0, 1, 9)] == [True, False, False]
+    huge = prose(1, 300_000)
+    assert within_edits(huge, "y" + with_typos(huge, 7, 900_000, len(huge) - 2), 4)
 
 
 def test_a_form_keeps_only_letters_and_digits():
@@ -40,7 +50,7 @@ def test_a_form_keeps_only_letters_and_digits():
     assert line_dedup.forms_of(pa.array(lines)) == ["hello world 42", "", "", "é é", "日本 語"]
 
 
-@pytest.mark.parametrize(("words", "least_found"), [(10, 0.9), (30, 0.99), (700, 0.99)])
+@pytest.mark.parametrize(("words", "least_found"), [(6, 0.85), (10, 0.95), (30, 0.99), (700, 0.99)])
 def test_a_typo_leaves_a_block_in_common_and_other_lines_have_none(words, least_found):
     lines = [prose(seed, words) for seed in range(200)]
     assert np.mean([bool(blocks_of(line) & blocks_of(with_typos(line, 20))) for line in lines]) >= least_found
@@ -92,7 +102,8 @@ def test_odd_texts_repeated_rows_null_ids_and_empty_tables(spark):
 
 
 def test_a_realistic_corpus_keeps_no_line_twice_and_nearly_all_distinct_ones(spark, shop_folder, sample_texts):
-    kept = [line for (text,) in tuples(queries.fuzzy_line_dedup(spark, shop_folder), "text") for line in text.splitlines()]
+    texts = tuples(queries.fuzzy_line_dedup(spark, shop_folder), "text")
+    kept = [line for (text,) in texts for line in text.splitlines()]
     distinct = {line for text in sample_texts.values() for line in text.splitlines()}
     assert set(kept) < distinct
     assert len(kept) == len(set(kept)) > 0.9 * len(distinct)

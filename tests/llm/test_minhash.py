@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, shingles, smallest_linked
 from tests.rows import tuples
-from tillstream.llm import minhash, queries
+from tillstream.llm import linkage, minhash, queries
 from tillstream.llm.arrays import seeds
 
 
@@ -22,7 +22,8 @@ def test_groups_of_a_realistic_corpus_equal_brute_force(spark, shop_folder, samp
 
 def test_odd_short_and_long_texts(spark):
     long = prose(1, 40_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "A b", "a\tB ", "b a", "É b", "é b", "a b " * 9, "a b " * 5, long, edited(long, 7)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "A b", "a\tB ", "b a", "É b", "é b", "a b " * 9, "a b " * 5]
+    texts += [long, edited(long, 7)]
     assert tuples(minhash.near_duplicates(documents(spark, texts))) == brute_force(dict(enumerate(texts)), 5, 80)
 
 
@@ -46,6 +47,19 @@ def test_no_link_is_lost_among_members_that_differ_from_their_buckets_centre(spa
     assert tuples(found) == brute_force(dict(enumerate(texts)), 3, 85)
 
 
+def test_a_long_chain_of_overlapping_texts_is_searched_bucket_by_bucket(spark, monkeypatch):
+    def noting_the_largest_family(keep, members, *rest, search=linkage.remaining_links):
+        largest.append(max(members.groupBy("family").count().toArrow()["count"].to_pylist()))
+        return search(keep, members, *rest)
+
+    largest, story = [], prose(4, 4_000).split()
+    monkeypatch.setattr(linkage, "remaining_links", noting_the_largest_family)
+    texts = [" ".join(story[start : start + 100]) for start in random.Random(5).sample(range(3_900), 500)]
+    found = minhash.near_duplicates(documents(spark, texts), 3, 85, block_bytes=1 << 13)
+    assert tuples(found) == brute_force(dict(enumerate(texts)), 3, 85)
+    assert largest[0] < len(texts) / 2
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     docs = documents(spark, ["a b", "a b", "a b", "a b", "c"], ids=[-4, -4, None, 9, 9])
     assert tuples(minhash.near_duplicates(docs)) == [(-4, 1, -4, True), (9, 1, -4, False)]

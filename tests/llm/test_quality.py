@@ -63,7 +63,8 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
 
 def test_a_realistic_corpus_matches_the_statement_and_its_labels(spark, shop_folder):
     found = queries.quality_rules(spark, shop_folder)
-    assert_matches_sql(found.select(*BASE_COUNTS, "base_failed").toArrow(), queries.QUALITY_BASE_COUNTS_SQL, shop_folder)
+    base = found.select(*BASE_COUNTS, "base_failed").toArrow()
+    assert_matches_sql(base, queries.QUALITY_BASE_COUNTS_SQL, shop_folder)
     labelled = found.where("NOT base_failed").join(spark.read.parquet(f"{shop_folder}/labels.parquet"), "doc_id")
     assert labelled.selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.99
 

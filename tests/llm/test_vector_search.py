@@ -10,7 +10,8 @@ from tillstream.llm import queries, vector_search
 
 
 def search(spark, embeddings: list[tuple], k: int, **settings: int):
-    rows = frame(spark, "vec_id BIGINT, embedding ARRAY<DOUBLE>", ({"vec_id": i, "embedding": v} for i, v in embeddings))
+    listed = ({"vec_id": id_, "embedding": vector} for id_, vector in embeddings)
+    rows = frame(spark, "vec_id BIGINT, embedding ARRAY<DOUBLE>", listed)
     vectors = vector_search.integer_vectors(rows.selectExpr("*", "1 AS vector", "2 AS block", "3 AS x"))
     return vector_search.top_k(vector_search.approximate(vectors, **settings), vectors, k, block_queries=100)
 

@@ -18,16 +18,18 @@ from pyspark.sql import DataFrame
 from tillstream.functions.sql import named
 from tillstream.llm import linkage
 from tillstream.llm.arrays import bounds_of, code_points, gram_hashes, mix, owners, run_heads, sorted_set, spans
-from tillstream.llm.chunks import Columns, as_lists, list_lengths, map_chunks
+from tillstream.llm.chunks import Columns, as_lists, as_numpy, list_lengths, map_chunks
+from tillstream.llm.edit_distance import within_edits
 from tillstream.llm.grouping import Keep, components, later_rows, workspace
 from tillstream.llm.texts import amended, hashes, identified_texts, let, without_places
 from tillstream.scratch import materialize
 
 GRAM_CHARS = 4
 BLOCKS, BLOCK_BITS = 8, 48
-# A block on which fewer grams voted says too little about its line to be joined on.
+# A block on which fewer grams voted says too little about its line to be joined on alone.
 LEAST_VOTERS = 5
 
+_FIRST_OF_PAIR, _SECOND_OF_PAIR = np.triu_indices(BLOCKS, 1)
 _LINES = r"split({}, '\n', -1)"
 _PLACE = ["doc_id", "line_no"]
 _CHUNK_BYTES = 1 << 18
@@ -48,7 +50,7 @@ class EditSimilarity:
         forms = forms_of(texts)
         line, block = simhash_blocks(forms)
         share_block = np.zeros_like(wanted)
-        for number in range(BLOCKS):
+        for number in np.unique(block >> BLOCK_BITS):
             present = block >> BLOCK_BITS == number
             share_block[np.ix_(line[present], line[present])] |= np.equal.outer(block[present], block[present])
         groups, found = groups.copy(), []
@@ -66,8 +68,8 @@ def dedup_lines(docs: DataFrame, percent: int = 90, block_bytes: int = linkage.B
     """The rows of ``docs`` with repeated lines cut from ``text``, and their numbers, from 0, in ``removed_lines``.
 
     Lines are grouped if their forms are equal, as told by a 64-bit hash, or linked by `EditSimilarity`, directly or
-    through others. Of a group only the first line by (doc_id, line number) stays. One typo is nearly always bridged
-    in a line of sixty characters or more; lines under about thirty are mostly grouped by equal forms alone.
+    through others. Of a group only the first line by (doc_id, line number) stays. Two forms that differ by one typo
+    share a key half the time at twenty characters, and over 90% of the time from forty. Scattered edits lower that.
 
     Lines without letters or digits stay. A text that loses all its lines becomes empty, and a null text stays null.
     Rows without an id take no part and are unchanged. Rows with the same id count as one document and lose the same
@@ -90,13 +92,15 @@ def repeated_lines(docs: DataFrame, percent: int = 90, block_bytes: int = linkag
         lines = keep(map_chunks(texts, _fingerprints, ddl, _CHUNK_BYTES))
         copies = later_rows(keep, lines, ["node"], _PLACE)
         forms = lines.select("node", "blocks").distinct()
-        stars = linkage.star_edges(keep, forms.selectExpr("explode(blocks) AS bucket", "node"))
+        buckets = linkage.shared_buckets(keep, forms.selectExpr("explode(blocks) AS bucket", "node"))
+        stars = linkage.star_edges(keep, buckets)
 
         firsts = lines.groupBy("node").agg(*named(first="min(struct(doc_id, line_no))")).select("node", "first.*")
         candidates = _with_text(keep, firsts.join(linkage.ends(stars), "node"), texts)
         wording = candidates.select("node", "text")
         links = linkage.verified(keep, stars, wording, likeness)
-        more = linkage.remaining_links(keep, linkage.unsettled(keep, stars, links, wording), likeness, block_bytes)
+        members = keep(linkage.families(keep, buckets, stars, links, block_bytes).join(wording, "node"))
+        more = linkage.remaining_links(keep, members, likeness, block_bytes)
         variants = later_rows(keep, candidates.join(components(keep, links.union(more)), "node"), ["component"], _PLACE)
 
         removed = copies.select(*_PLACE).union(variants.select(*_PLACE))
@@ -104,7 +108,7 @@ def repeated_lines(docs: DataFrame, percent: int = 90, block_bytes: int = linkag
 
 
 def forms_of(lines: pa.Array) -> list[str]:
-    points = code_points("\n".join(["", *lines.to_pylist(), ""]))
+    points = code_points("\n".join(["", *as_numpy(lines), ""]))
     counts = np.bincount(points)
     folded, present = np.zeros(len(counts), np.uint32), np.flatnonzero(counts)
     folded[present] = [_fold(chr(point)) for point in present.tolist()]
@@ -115,9 +119,13 @@ def forms_of(lines: pa.Array) -> list[str]:
 
 
 def simhash_blocks(forms: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The blocks with enough voters, in the order of the forms: whose each is, and its number above its bits."""
-    lengths = np.fromiter(map(len, forms), np.int64)
-    grams, bounds = gram_hashes(code_points("".join(forms)), bounds_of(lengths), GRAM_CHARS)
+    """The join keys in the order of the forms: whose each is, and its number above its bits.
+
+    A block with enough voters is a key. So is any pair of the others, as in a short line, that has enough together.
+    """
+    # With a space on either side, a form's first and last word make the same grams as any other.
+    padded, lengths = f" {'  '.join(forms)} ", 2 + np.fromiter(map(len, forms), np.int64)
+    grams, bounds = gram_hashes(code_points(padded), bounds_of(lengths), GRAM_CHARS)
     # A ballot is the form's number above 40 bits of the gram's hash, of which the top three name the block.
     ballots = sorted_set(owners(np.diff(bounds)).view(np.uint64) << 40 | grams >> 24)
     box, votes = (ballots >> 37).view(np.int64), mix(ballots << 24)
@@ -127,33 +135,13 @@ def simhash_blocks(forms: list[str]) -> tuple[np.ndarray, np.ndarray]:
     for byte in range(BLOCK_BITS // 8):
         majority = _lane_counts((votes >> byte) & _BYTE_LANES, starts, voters) > voters[:, None] // 2
         bits[:, byte] = np.packbits(majority.ravel())
-    telling = voters >= LEAST_VOTERS
-    form, number = np.divmod(box[starts[telling]], BLOCKS)
-    return form, number << BLOCK_BITS | bits.view("<i8")[telling, 0]
-
-
-def within_edits(a: str, b: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit``, by the bit-parallel method of Myers (1999)."""
-    if abs(len(a) - len(b)) > limit:
-        return False
-    for _ in ("front", "back"):
-        shorter = min(len(a), len(b))
-        same = np.append(code_points(a[:shorter]) == code_points(b[:shorter]), False).argmin()
-        a, b = a[same:][::-1], b[same:][::-1]
-    if max(len(a), len(b)) <= limit:
-        return True
-    places: dict[str, int] = {}
-    for place, char in enumerate(a):
-        places[char] = places.get(char, 0) | 1 << place
-    # Bit i of `up` or `down` is set where the current column of the distance table rises or falls from row i to i + 1.
-    every = up = (1 << len(a)) - 1
-    down = 0
-    for char in b:
-        equal = places.get(char, 0)
-        level = (((equal & up) + up) ^ up) | equal | down
-        gained, lost = (down | every ^ (level | up)) << 1 | 1, (up & level) << 1
-        up, down = (lost | every ^ (level | gained)) & every, gained & level & every
-    return len(b) + up.bit_count() - down.bit_count() <= limit
+    blocks, counts = np.zeros((2, len(forms), BLOCKS), np.int64)
+    blocks.flat[box[starts]], counts.flat[box[starts]] = bits.view("<i8"), voters
+    is_thin = counts < LEAST_VOTERS
+    pairs = (3 * blocks[:, _FIRST_OF_PAIR] + blocks[:, _SECOND_OF_PAIR]) & (1 << BLOCK_BITS) - 1
+    pair_counts = (counts * is_thin)[:, _FIRST_OF_PAIR] + (counts * is_thin)[:, _SECOND_OF_PAIR]
+    form, number = np.nonzero(np.hstack([counts, pair_counts]) >= LEAST_VOTERS)
+    return form, number << BLOCK_BITS | np.hstack([blocks, pairs])[form, number]
 
 
 def _fold(char: str) -> int:

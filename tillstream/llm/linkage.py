@@ -2,9 +2,12 @@
 
 Every member of a bucket is first compared with the bucket's smallest member, its centre. These *star edges* are as
 many as the members, and where they all hold the bucket is connected and done. Where one fails, two members may still
-resemble each other. So the texts that star edges tie together, verified or not, form a *family*; its largest verified
-group is the *core*, and the other members are compared with the whole family. That runs in tiles of two blocks of
-bounded size, each of which reports only a spanning forest of its links. No link within a bucket is thus lost.
+resemble each other. So the largest verified group of such an *open* bucket is its core, and the other members are
+compared with all. That runs in tiles of two blocks of bounded size, each of which reports only a spanning forest of its
+links. No link within a bucket is thus lost.
+
+Near copies meet in many buckets. Where it is less work, the open buckets that star edges tie together are therefore
+searched as one. Either way, what is searched together is called a *family*.
 """
 
 from functools import partial
@@ -17,12 +20,13 @@ from pyspark.sql import DataFrame
 from tillstream.functions.sql import named
 from tillstream.llm.arrays import smallest_reachable
 from tillstream.llm.chunks import Columns, as_numpy, map_chunks
-from tillstream.llm.grouping import Keep, components, later_rows
+from tillstream.llm.grouping import Keep, components, with_first
 from tillstream.operators.skew import salted_join
 
 # A block holds about this much text. Short texts weigh more than their bytes, which also bounds their number.
 BLOCK_BYTES = 1 << 20
-WEIGHT = "greatest(octet_length(text), 2048)"
+_LEAST_WEIGHT = 2048
+WEIGHT = f"greatest(octet_length(text), {_LEAST_WEIGHT})"
 
 
 class Likeness(Protocol):
@@ -35,9 +39,14 @@ class Likeness(Protocol):
         """Linked pairs (i, j) among those that ``wanted[i, j]`` marks, enough to connect all groups that they can."""
 
 
-def star_edges(keep: Keep, members: DataFrame) -> DataFrame:
-    """An edge from each ``node`` (a) to the smallest one (b) of every ``bucket`` that it is in."""
-    return keep(later_rows(keep, members, ["bucket"], ["node"]).selectExpr("node AS a", "first.node AS b").distinct())
+def shared_buckets(keep: Keep, members: DataFrame) -> DataFrame:
+    """The rows of ``bucket`` and ``node`` whose bucket has other members, with the ``centre`` of each."""
+    return with_first(keep, members, ["bucket"], ["node"]).selectExpr("bucket", "node", "first.node AS centre")
+
+
+def star_edges(keep: Keep, buckets: DataFrame) -> DataFrame:
+    """An edge from each node (a) to the centre (b) of every one of the `shared_buckets` that it is in."""
+    return keep(buckets.where("node != centre").selectExpr("node AS a", "centre AS b").distinct())
 
 
 def ends(edges: DataFrame) -> DataFrame:
@@ -51,23 +60,27 @@ def verified(keep: Keep, stars: DataFrame, texts: DataFrame, likeness: Likeness)
     return keep(map_chunks(pairs, partial(_verify, likeness), "a BIGINT, b BIGINT"))
 
 
-def unsettled(keep: Keep, stars: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
-    """The members of the families in which more links may hide: ``node``, ``text``, ``family`` and ``group``."""
-    members = keep(
+def families(keep: Keep, buckets: DataFrame, stars: DataFrame, links: DataFrame, block_bytes: int) -> DataFrame:
+    """Each ``node`` of an open bucket, with its verified ``group``, once for every ``family`` that it belongs to."""
+    blocks = f"ceil({{}} * {_LEAST_WEIGHT} / {block_bytes})".format
+    groups = (
         components(keep, stars)
-        .toDF("node", "family")
+        .toDF("node", "tied")
         .join(components(keep, links), "node", "left")
-        .selectExpr("node", "family", "coalesce(component, node) AS group")
+        .selectExpr("node", "tied", "coalesce(component, node) AS group")
     )
-    sizes = members.groupBy("family").agg(*named(is_open="count(*) > 2 AND min(group) < max(group)"))
-    open_members = salted_join(members, sizes.where("is_open").select("family"), ["family"], "node")
-    return keep(open_members.join(texts, "node"))
+    members = keep(buckets.join(groups, "node").drop("centre"))
+    sizes = members.groupBy("bucket").agg(*named(size="count(*)", is_split="min(group) < max(group)"))
+    opened = keep(salted_join(members, sizes.where("is_split AND size > 2"), ["bucket"], "node"))
+    as_one = f"count(DISTINCT node) * {blocks('count(DISTINCT node)')} <= sum({blocks('size')})"
+    chosen = salted_join(opened, opened.groupBy("tied").agg(*named(as_one=as_one)), ["tied"], "node")
+    return chosen.selectExpr("node", "group", "IF(as_one, tied, bucket) AS family").distinct()
 
 
-def remaining_links(keep: Keep, members: DataFrame, likeness: Likeness, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Edges (a, b) that connect all groups of `unsettled` members between which there is a link."""
+def remaining_links(keep: Keep, members: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
+    """Edges (a, b) that connect all linked groups, given the members of the `families` with their ``text``."""
     groups = members.groupBy("family", "group").agg(*named(bytes=f"sum({WEIGHT})"))
-    families = groups.groupBy("family").agg(
+    layouts = groups.groupBy("family").agg(
         *named(
             core="max_by(group, struct(bytes, group))",
             core_blocks=f"ceil(max(bytes) / {block_bytes})",
@@ -78,7 +91,7 @@ def remaining_links(keep: Keep, members: DataFrame, likeness: Likeness, block_by
     block = "IF(group = core, outer_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), outer_blocks))"
     partners = "sequence(0, outer_blocks + IF(group = core, 0, core_blocks) - 1)"
     tiles = (
-        salted_join(members, families.where("outer_blocks > 0"), ["family"], "node")
+        salted_join(members, layouts.where("outer_blocks > 0"), ["family"], "node")
         .selectExpr("family", "group", "text", f"{block} AS block", f"explode({partners}) AS partner")
         .where("block != partner")
         .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")

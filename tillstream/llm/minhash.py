@@ -86,12 +86,14 @@ def near_duplicates(
         filled, same_set = sketches.where("n_shingles > 0"), ["set_sum", "mixed_sum"]
         copies = later_rows(keep, filled, same_set, ["node"]).selectExpr("node AS a", "first.node AS b")
         originals = filled.groupBy(*same_set, "buckets").agg(*named(node="min(node)"))
-        stars = linkage.star_edges(keep, originals.selectExpr("explode(buckets) AS bucket", "node"))
+        buckets = linkage.shared_buckets(keep, originals.selectExpr("explode(buckets) AS bucket", "node"))
+        stars = linkage.star_edges(keep, buckets)
 
         needed = texts.join(linkage.ends(stars).hint("shuffle_hash"), "node")
         candidates = keep(needed.groupBy("node").agg(*named(text="max(text)")))
         links = linkage.verified(keep, stars, candidates, likeness)
-        members = _without_loners(keep, linkage.unsettled(keep, stars, links, candidates), likeness, block_bytes)
+        members = keep(linkage.families(keep, buckets, stars, links, block_bytes).join(candidates, "node"))
+        members = _without_loners(keep, members, likeness, block_bytes)
         edges = copies.union(links).union(linkage.remaining_links(keep, members, likeness, block_bytes))
 
         sizes = sketches.groupBy("node").agg(*named(n_shingles="max(n_shingles)"))
@@ -156,11 +158,11 @@ def _without_loners(keep: Keep, members: DataFrame, likeness: Resemblance, block
         .groupBy("family", "shingle")
         .agg(*named(holders="count(*)", node="min(node)", size="min(size)"))
         .where("holders = 1")
-        .groupBy("node", "size")
+        .groupBy("family", "node", "size")
         .count()
         .where(f"100 * (size - count) < {likeness.percent} * size")
     )
-    return keep(members.join(loners, "node", "left_anti"))
+    return keep(members.join(loners, ["family", "node"], "left_anti"))
 
 
 def _overlaps(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
