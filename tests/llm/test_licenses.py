@@ -23,10 +23,15 @@ def test_spelling_wrapping_comments_and_holders_make_no_difference(spark):
         "\n".join([*(f" * {line}" for line in textwrap.wrap(reworded, 60)), " */", prose(3, 20_000)]),
         "RELEASED  under the mit licence!\r\nCopyright (c) 2019 Made Up Ltd. All rights reserved.",
         "We discussed whether the MIT License suits the project.",
+        f"{prose(4, 40)}. Licensed under CC BY-SA 4.0. {prose(5, 40)}",
     ]
     found = tuples(licenses.scan_licenses(documents(spark, texts)), "doc_id", "license", "dice < 1", "licenses")
-    both = ["All-Rights-Reserved", "MIT"]
-    assert found == [(0, "MIT", True, ["MIT"]), (1, both[0], False, both), (2, None, None, [])]
+    assert found == [
+        (0, "MIT", True, ["MIT"]),
+        (1, "All-Rights-Reserved", False, ["All-Rights-Reserved", "MIT"]),
+        (2, None, None, []),
+        (3, "CC-BY-SA-4.0", False, ["CC-BY-SA-4.0"]),
+    ]
 
 
 @pytest.mark.parametrize("percent", [40, 80, 100])

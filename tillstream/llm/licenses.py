@@ -1,13 +1,13 @@
 """Recognising licence texts and notices by their word bigrams, in DataFrame functions only.
 
-Every line, every paragraph and the whole of a text are compared with templates by the Dice coefficient of their sets
-of bigrams, 2 |A & B| / (|A| + |B|). It can reach t only if |A| lies between |B| t / (2 - t) and |B| (2 - t) / t, so a
-passage is joined on its size to the few templates that it could match.
+Every sentence, line and paragraph and the whole of a text are compared with templates by the Dice coefficient of their
+sets of bigrams, 2 |A & B| / (|A| + |B|). It can reach t only if |A| lies between |B| t / (2 - t) and |B| (2 - t) / t,
+so a passage is joined on its size to the few templates that it could match.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.sql import literal, named
@@ -18,6 +18,7 @@ from tillstream.llm.texts import ids_and_texts, let
 COPYRIGHT = r"(copyright +(\(c\) *|© *)?|© *)[0-9]{4}[^.\n]*"
 # A line without letters or digits, which ends a paragraph even inside a comment block.
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+SENTENCE_BREAK = r"[.!?] +|\n"
 WORD = r"[\p{L}\p{N}]+"
 
 
@@ -38,7 +39,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
 
 
 def license_matches(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, percent: int = 80) -> DataFrame:
-    """Each distinct normalised ``passage`` of a ``doc_id`` with a ``dice`` of at least ``percent``, and its ``license``.
+    """Each distinct normalised ``passage`` of a ``doc_id`` whose ``dice`` reaches ``percent``, and its ``license``.
 
     ``templates`` are pairs of a licence and a wording; they are broadcast, and their size does not depend on the data.
     Case, punctuation, the spelling "licence" and copyright statements make no difference.
@@ -54,7 +55,8 @@ def license_matches(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMP
         .where("size > 0")
         .selectExpr("license", "template", f"explode(sequence({sizes})) AS size")
     )
-    parts = rf"array_distinct(concat(split(text, '\n'), split(text, {literal(PARAGRAPH_BREAK)}), array(text)))"
+    splits = ", ".join(f"split(text, {literal(at)})" for at in (SENTENCE_BREAK, r"\n", PARAGRAPH_BREAK))
+    parts = f"array_distinct(concat({splits}, array(text)))"
     passages = (
         ids_and_texts(docs)
         .selectExpr("doc_id", f"explode({let('text', _normalised('text'), parts)}) AS passage")
@@ -72,7 +74,7 @@ def license_matches(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMP
     )
 
 
-def _best_match() -> list:
+def _best_match() -> list[Column]:
     return named(license="min_by(license, struct(-dice, license)) FILTER (WHERE dice IS NOT NULL)", dice="max(dice)")
 
 
