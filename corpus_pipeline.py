@@ -4,6 +4,7 @@ Each stage takes the session, all documents that the stage before it kept, and t
 result is written to the shared folder and read back, so a lost executor never costs more than one stage.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tillstream.llm.piece_model import tokenizer_file
 from tillstream.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER, documents
 from tillstream.llm.texts import SPACE
 from tillstream.scratch import materialize
+from tillstream.session import build_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -69,6 +71,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last_stage(spark, docs, sf_dir))
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the training sequences")
+    args = parser.parse_args()
+    packing.sequences(run(build_session("corpus pipeline"), args.folder)).write.parquet(args.output)
+
+
 def _only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     kept = verdicts.where("kept").select("doc_id").hint("shuffle_hash")
     return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi")
@@ -83,3 +93,7 @@ def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> D
     # Filtering inside a generator keeps Catalyst from cutting each text a second time for the condition.
     remaining = f"explode(filter(array(text), rest -> rest RLIKE r'[^{SPACE}]')) AS remaining"
     return cleaned.selectExpr("original", remaining).select(doc.alias("doc")).select("doc.*")
+
+
+if __name__ == "__main__":
+    main()
