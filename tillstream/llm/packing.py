@@ -6,22 +6,25 @@ per possible length, into patterns. Spark then numbers the pieces of each length
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillstream.functions.sql import named
 from tillstream.llm.arrays import owners, spans
-from tillstream.llm.chunks import Columns, as_binary, flat_bytes, map_chunks
+from tillstream.llm.chunks import Columns, as_binary, as_numpy, flat_bytes, map_chunks
 from tillstream.llm.cutting_plan import Plan, cutting_plan
-from tillstream.llm.texts import ids_and_texts, split_words
+from tillstream.llm.texts import Words, ids_and_texts, split_words
 from tillstream.operators.skew import Fold, with_preceding
 from tillstream.scratch import local_rows, materialize
 
 CAPACITY = 4096
+# How a vocabulary marks the last token of a word.
+WORD_END = "</w>"
 REMEMBERED_WORDS = 600_000
-# The pieces of one length are numbered in this many parts, for one length may be very common.
-PARTS_PER_LENGTH = 1024
+# One length may be very common, so its pieces are numbered in at least this many parts of at most about this size.
+LEAST_PARTS, PIECES_PER_PART = 1024, 20_000
 
 _WORDS_AT_ONCE = 256
 
@@ -33,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     ``ids`` as little-endian 32-bit integers. The file is one of the tokenizers library and must drop white space, so
     that words can be encoded on their own.
 
-    Every row yields its own pieces, repeated rows and those without an id too. A null or empty text has only the end id.
+    Every row yields its own pieces, repeated rows and those without an id too. A null or empty text is just the end id.
     """
     encoder = _WordEncoder(tokenizer_path)
 
@@ -62,10 +65,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         raise ValueError(f"{histogram[0]} pieces do not have a length from 1 to {capacity}")
     slots = _slots(cutting_plan(histogram, capacity))
     ddl = "length BIGINT, first BIGINT, after BIGINT, first_sequence BIGINT, first_offset BIGINT, copies BIGINT"
+    parts = max([LEAST_PARTS, *(count // PIECES_PER_PART for count in histogram.values())])
     numbered = with_preceding(
         pieces.select("length", "doc_id", "piece", F.struct("*").alias("row")),
         ["length"],
-        f"pmod(xxhash64(doc_id, piece), {PARTS_PER_LENGTH})",
+        f"pmod(xxhash64(doc_id, piece), {parts})",
         ["doc_id", "piece"],
         number=Fold("sum", "1L"),
     )
@@ -95,7 +99,10 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def _slots(plan: Plan) -> list[dict[str, int]]:
-    """One row per pattern and length in it: which numbers of that length it takes, and where they begin."""
+    """One row per pattern and length in it: which numbers of that length it takes, and where they begin.
+
+    The rows can be broadcast: a plan has at most a few patterns per length and pricing round, whatever the counts.
+    """
     slots, taken, sequence = [], {}, 0
     for pattern, uses in sorted(plan.items()):
         offset = 0
@@ -110,28 +117,56 @@ def _slots(plan: Plan) -> list[dict[str, int]]:
 
 
 class _WordEncoder:
-    """Has the library encode each distinct word once, and remembers about `REMEMBERED_WORDS` of them per task."""
+    """Has the library encode each distinct word once, and remembers about `REMEMBERED_WORDS` of them per task.
+
+    If the tokenizer ignores case and splits off punctuation anyway, that is done first, which leaves fewer words.
+    """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
+        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._ends_word[[id_ for token, id_ in self._tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+        probe = " Two  Words,\n\tit's 42. The End."
         self._known: dict[str, bytes] = {}
-        probe = " Two  words,\n\tit's 42. "
-        ids, _ = self.encode(pa.array([probe]))
-        if ids.tolist() != self._tokenizer.encode(probe, add_special_tokens=False).ids:
-            raise ValueError(f"{path} does not encode the words of a text independently")
+        for folds in (True, False):
+            self._folds = folds
+            ids, _ = self.encode(pa.array([probe]))
+            if ids.tolist() == self._tokenizer.encode(probe, add_special_tokens=False).ids:
+                return
+        raise ValueError(f"{path} does not encode the words of a text independently")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        distinct = words.distinct.to_pylist()
+        parts = split_words(_folded(words.distinct) if self._folds else words.distinct)
+        distinct = as_numpy(parts.distinct).tolist()
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        new = [word for word in distinct if word not in self._known]
+        new = sorted((part for part in distinct if part not in self._known), key=str.isalpha)
         for start in range(0, len(new), _WORDS_AT_ONCE):
             self._learn(new[start : start + _WORDS_AT_ONCE])
-        data, bounds = flat_bytes(pa.array(list(map(self._known.get, distinct)), pa.binary()).take(words.codes))
-        return data.view("<u4"), bounds[words.bounds] // 4
+        word_ids = as_binary(*_joined(pa.array(list(map(self._known.get, distinct)), pa.binary()), parts))
+        return _joined(word_ids, words)
 
     def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        self._known.update(zip(words, as_binary(np.array(encoding.ids, "<u4"), bounds).to_pylist(), strict=True))
+        """Plain words are encoded as one text and cut at the word ends, which is twice as fast as tracing each id."""
+        cuts = ()
+        if all(map(str.isalpha, words)):
+            (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            cuts = np.flatnonzero(self._ends_word[encoding.ids]) + 1
+        if len(cuts) != len(words):
+            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            cuts = np.searchsorted(encoding.word_ids, np.arange(len(words)), "right")
+        ids = as_binary(np.array(encoding.ids, "<u4"), np.append(0, cuts))
+        self._known.update(zip(words, as_numpy(ids), strict=True))
+
+
+def _folded(words: pa.Array) -> pa.Array:
+    """Words of letters alone with A-Z in lower case, and a space before a full stop or comma at their end."""
+    apart = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
+    return pc.if_else(pc.match_substring_regex(words, r"^\pL+[.,]?$"), apart, words)
+
+
+def _joined(ids: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of whole texts and their bounds, from those of the distinct words."""
+    data, bounds = flat_bytes(ids.take(words.codes))
+    return data.view("<u4"), bounds[words.bounds] // 4
