@@ -63,7 +63,8 @@ def upsert(store: Store, records: DataFrame) -> DataFrame:
     now = datetime.now(UTC)
     with store.change() as change, spooled(essentials(score_records(records))) as scored:
         events = valid_events(scored)
-        new_rejects = rejects(scored, now).join(store.read(QUARANTINE), list(POSITION), "left_anti")
+        quarantine = store.create([QUARANTINE]).read(QUARANTINE)
+        new_rejects = rejects(scored, now).join(quarantine, list(POSITION), "left_anti")
         days, _ = in_parallel(store.spark, [lambda: days_of(events), lambda: change.append(QUARANTINE, new_rejects)])
         touched = one_of("event_date", days)
         target = store.current_facts().where(touched)

@@ -68,7 +68,8 @@ class FileLog:
     def require_retained(self, spark: SparkSession, unread: Sequence[OffsetRange]) -> None:
         """Fail unless every record of these ranges, one per partition, is still in the log."""
         inside = " ".join(f"WHEN {part} THEN kafka_offset BETWEEN {first} AND {last}" for part, first, last in unread)
-        retained = self.read(spark).where(f"CASE kafka_partition {inside} END").count()
+        hull = f"kafka_offset BETWEEN {min(each.first for each in unread)} AND {max(each.last for each in unread)}"
+        retained = self.read(spark).where(f"{hull} AND CASE kafka_partition {inside} END").count()
         if lost := sum(last - first + 1 for _, first, last in unread) - retained:
             raise RecordsVanishedError(f"{lost} unread records within {signature(unread)} are gone from {self.path}")
 

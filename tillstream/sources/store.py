@@ -171,7 +171,8 @@ class Store:
             change.append(table, rows)
 
     def _changing_lane(self, table: Table) -> str | None:
-        lanes = (JOB_LANE, INGEST_LANE if table in LOG_TABLES else LOAD_LANE, table.name)
+        is_of_log = any(table.name == each.name for each in LOG_TABLES)
+        lanes = (JOB_LANE, INGEST_LANE if is_of_log else LOAD_LANE, table.name)
         return next((name for name in lanes if self.lane(name).is_changing(table)), None)
 
     def _lease(self, holder: str) -> Lease:

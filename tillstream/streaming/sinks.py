@@ -152,11 +152,11 @@ def _signature(scored: DataFrame, spans: list[Row]) -> DataFrame:
 
 
 def _incomplete(next_offsets: Mapping[int, int], spans: list[Row]) -> list[OffsetRange]:
-    """Per partition, the offsets from the next expected one to the last that came, unless just those came."""
+    """Per partition, the offsets from the next expected one to the last that came, unless all of them surely came."""
     ranges = []
     for span in spans:
         expected = next_offsets.get(span.kafka_partition, span.first)
-        if expected <= span.last and not (expected == span.first and _is_gapless(span)):
+        if expected <= span.last and not (span.first <= expected and _is_gapless(span)):
             ranges.append(OffsetRange(span.kafka_partition, expected, span.last))
     return ranges
 
