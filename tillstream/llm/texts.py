@@ -36,7 +36,7 @@ def split_words(texts: pa.Array) -> Words:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, with A-Z in lower case, and the bounds of the texts."""
     words = split_words(pc.ascii_lower(texts))
-    return hashes(words.distinct.cast(pa.binary()).to_pylist())[words.codes], words.bounds
+    return hashes(as_numpy(words.distinct.cast(pa.binary())))[words.codes], words.bounds
 
 
 def hashes(strings: Iterable[bytes]) -> np.ndarray:
