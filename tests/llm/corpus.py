@@ -21,9 +21,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c\n",
     "x",
     "  Two  spaces, a\ttab and\r\nlines ",
-    "no break em\u0085next\x1cfile line",
-    "\x00nul ▁mark ▁ � <s></s> <unk> <0x41> <|endoftext|>",
-    "日本語のテキスト 😀👍🏽 é ́ İSTANBUL ΟΔΟΣ ß ﬁ it's 'LL 12345",
+    "no\u00a0break\u2003em\u0085next\x1cfile\u2028line",
+    "\x00nul ▁mark ▁ \ufffd <s></s> <unk> <0x41> <|endoftext|>",
+    "日本語のテキスト 😀👍🏽 e\u0301 \u0301 İSTANBUL ΟΔΟΣ ß ﬁ it's 'LL 12345",
 ]
 
 

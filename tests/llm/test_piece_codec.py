@@ -62,6 +62,11 @@ def test_repeated_rows_null_ids_and_empty_tables(spark, piece_model_path):
     assert piece_codec.round_trip(documents(spark, []), piece_model_path).isEmpty()
 
 
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark, piece_model_path):
+    corrupted_on_purpose = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert tuples(piece_codec.round_trip(corrupted_on_purpose, piece_model_path), "decoded") == [("a\ufffdb",)]
+
+
 def test_ids_that_name_no_piece_decode_as_unknown(spark, library, piece_model_path):
     rows = frame(spark, "doc_id INT, ids ARRAY<INT>", [{"doc_id": 0}, {"doc_id": 1, "ids": [None, -5, 32_000]}])
     assert tuples(piece_codec.decode(rows, piece_model_path)) == [(0, ""), (1, library.decode([0, 0, 0]))]

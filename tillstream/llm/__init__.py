@@ -1,12 +1,13 @@
 """Preparing text for training language models: filtering, deduplication, tokenisation, packing and search.
 
 Unless it says otherwise, an operator takes *documents*: a DataFrame with an integer ``doc_id`` and a string ``text``.
-It reads no other column, so further columns may have any names.
+It reads no other column, so further columns may have any names. A text is always processed whole, however long it is,
+and bytes that are not UTF-8 count as U+FFFD. An empty table gives an empty result.
 """
 
 import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with its job, so executors need numpy and Arrow but not this library.
+# Task code travels with its job, so executors need this library's dependencies but not the library itself.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -206,4 +206,4 @@ class Decoder:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
-            return pa.array([_INVALID_BYTE.sub("�", text) for text in escaped], pa.string())
+            return pa.array([_INVALID_BYTE.sub("\ufffd", text) for text in escaped], pa.string())

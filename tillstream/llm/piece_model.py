@@ -42,7 +42,7 @@ def read_model(path: str) -> PieceModel:
     ordinary = [id_ for id_ in ids if not any(is_kind(id_) for is_kind in special)]
     pieces = {library.id_to_piece(id_).replace(SPACE_MARK, " "): id_ for id_ in ordinary}
     byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-    probe = " A\tﬁ  é "
+    probe = " A\tﬁ  e\u0301 "
     if not all(map(library.is_byte, byte_ids)):
         raise ValueError(f"{path} has no byte fallback")
     if library.normalize(probe) != f" {probe}".replace(" ", SPACE_MARK):

@@ -60,8 +60,8 @@ def without_places(items: str, places: str) -> str:
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """The two columns that operators read, with a null text as an empty one."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
+    """The two columns that operators read, with a null text as an empty one and broken UTF-8 as U+FFFD."""
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(make_valid_utf8(string(text)), '') AS text")
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
