@@ -16,11 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import named
-from tillstream.llm.arrays import gram_hashes, mix, owners, seeds, spans
-from tillstream.llm.chunks import Columns, as_numpy, list_lengths, map_chunks
+from tillstream.llm.arrays import bounds_of, gram_hashes, mix, owners, seeds, spans
+from tillstream.llm.chunks import Columns, as_lists, as_numpy, list_lengths, map_chunks
 from tillstream.llm.grouping import Keep, with_first
 from tillstream.llm.texts import word_hashes
 
+# Windows are sorted as one number each: the centre above how far it leads three starts. That limits their width.
+_LEAD_BITS = 10
+MOST_WORDS = 1 << _LEAD_BITS
+
 # Equal shingles are ordered by their place times the golden ratio, which keeps the tree of a repetitive text shallow.
 _SCATTER = 0x9E3779B9
 _GATHER = pow(_SCATTER, -1, 1 << 32)
@@ -28,14 +32,25 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 def shared_windows(keep: Keep, texts: DataFrame, least_words: int, shingle_words: int, hash_count: int) -> DataFrame:
-    """The windows, under all hashes, whose ``min_hash`` another window has too, each with the ``first`` of these.
+    """The windows, under all hashes, whose min-hash another window has too, each with the ``first`` of these.
 
     A window also has the ``signature`` of all min-hashes that the subsequences starting at ``low`` to ``until`` share.
     A signature changes only where some window begins, so these intervals leave out no subsequence.
     """
-    ddl = "min_hash BIGINT, doc_id BIGINT, centre INT, low INT, high INT, until INT, signature BIGINT"
-    windows = map_chunks(texts, partial(_windows, least_words, shingle_words, hash_count), ddl)
-    return with_first(keep, windows, ["min_hash"], ["doc_id", "centre", "low", "high"])
+
+    def unpacked(places: str) -> str:
+        centre = f"shiftright({places}, {3 * _LEAD_BITS})"
+        leads = (f"shiftright({places}, {step * _LEAD_BITS}) % {MOST_WORDS}" for step in (2, 1, 0))
+        low, high, until = (f"int({centre} - {lead})" for lead in leads)
+        return f"int({centre}) AS centre, {low} AS low, {high} AS high, {until} AS until"
+
+    # Sorting reads its input twice, so the trees are stored first: a row per document, and without the signatures.
+    ddl = "doc_id BIGINT, min_hashes ARRAY<BIGINT>, centres ARRAY<INT>, sizes ARRAY<INT>"
+    trees = keep(map_chunks(texts, partial(_trees, least_words, shingle_words, hash_count), ddl))
+    ddl = "min_hash BIGINT, doc_id BIGINT, places BIGINT, signature BIGINT"
+    shared = with_first(keep, map_chunks(trees, partial(_windows, hash_count), ddl), ["min_hash"], ["doc_id", "places"])
+    own, first = f"struct({unpacked('places')})", f"struct(first.doc_id, {unpacked('first.places')})"
+    return shared.select("doc_id", "signature", *named(own=own, first=first)).select("*", "own.*").drop("own")
 
 
 def candidate_stretches(keep: Keep, shared: DataFrame, least_words: int, least_votes: int) -> DataFrame:
@@ -88,22 +103,38 @@ def _interleaved(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
     return np.stack([even, odd], axis=1).ravel()
 
 
-def _windows(least_words: int, shingle_words: int, hash_count: int, ids: pa.Array, texts: pa.Array) -> Columns:
+def _trees(least_words: int, shingle_words: int, hash_count: int, ids: pa.Array, texts: pa.Array) -> Columns:
+    """Per text, hash after hash, each window's min-hash, centre and number of starts."""
     shingles, bounds = gram_hashes(*word_hashes(texts), shingle_words)
     width = least_words - shingle_words + 1
     trees = []
     for seed in seeds(hash_count):
         values = shingles * seed
         left, centre, right = cartesian_nodes(values, bounds, width)
-        low, high = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
-        trees.append((mix(values[centre]).view(np.int64), centre, low, high))
-    min_hash, centre, low, high = map(np.concatenate, zip(*trees, strict=True))
-    signature, until = np.zeros_like(min_hash), high
-    for min_hashes, _, lows, highs in trees:
-        holder = np.searchsorted(lows, low, "right") - 1
-        signature, until = signature + min_hashes[holder], np.minimum(until, highs[holder])
+        size = np.minimum(centre, right - width) - np.maximum(left, centre - width + 1) + 1
+        trees.append((mix(values[centre]).view(np.int64), centre, size))
+    min_hash, centre, size = map(np.concatenate, zip(*trees, strict=True))
     row = np.searchsorted(bounds, centre, "right") - 1
-    return min_hash, ids.take(row), *(places - bounds[row] for places in (centre, low, high, until)), signature
+    by_row, rows = np.argsort(row, kind="stable"), bounds_of(np.bincount(row, minlength=len(ids)))
+    return ids, *(as_lists(column[by_row], rows) for column in (min_hash, centre - bounds[row], size))
+
+
+def _windows(hash_count: int, ids: pa.Array, *trees: pa.Array) -> Columns:
+    min_hash, centre, size = (as_numpy(column.flatten()).astype(np.int64) for column in trees)
+    counts, starts_before = list_lengths(trees[0]), bounds_of(size)
+    row, text_bounds = owners(counts), starts_before[bounds_of(counts)]
+    # Under each hash, a text's windows divide all its starts among them in order.
+    tree, low = np.divmod(starts_before[:-1] - text_bounds[row], np.diff(text_bounds)[row] // hash_count)
+    high, axis = low + size - 1, row << 32 | low
+    signature, until = np.zeros_like(min_hash), high
+    for number in range(hash_count):
+        own = np.flatnonzero(tree == number)
+        holder = own[np.searchsorted(axis[own], axis, "right") - 1]
+        signature, until = signature + min_hash[holder], np.minimum(until, high[holder])
+    places = centre
+    for start in (low, high, until):
+        places = places << _LEAD_BITS | centre - start
+    return min_hash, ids.take(row), places, signature
 
 
 def _join_intervals(least_words: int, least_votes: int, ids: pa.Array, sources: pa.Array, matches: pa.Array) -> Columns:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tillstream.functions.sql import named
 from tillstream.llm.arrays import GOLDEN, gram_hashes, owners, sorted_set, spans
 from tillstream.llm.chunks import Columns, as_numpy, list_lengths, map_chunks
-from tillstream.llm.compact_windows import candidate_stretches, shared_windows
+from tillstream.llm.compact_windows import MOST_WORDS, candidate_stretches, shared_windows
 from tillstream.llm.grouping import Keep, with_first, workspace
 from tillstream.llm.minhash import Resemblance
 from tillstream.llm.texts import SPACE, amended, identified_texts, let, without_places, word_hashes, words_of
@@ -69,8 +69,8 @@ def repeated_passages(
     No exact repeat is missed. With the defaults, a shortest passage at the least similarity agrees with its source
     under enough hashes 98 times in a hundred, and a longer one more often.
     """
-    if not (0 < shingle_words <= least_words and 0 < least_votes <= hash_count):
-        raise ValueError("a passage must hold a shingle, and need no more votes than there are hashes")
+    if not (0 < shingle_words <= least_words <= MOST_WORDS and 0 < least_votes <= hash_count):
+        raise ValueError(f"least_words must be from a shingle to {MOST_WORDS}, and the votes at most the hashes")
     texts = identified_texts(docs)
     with workspace(docs.sparkSession) as keep:
         shared = shared_windows(keep, texts, least_words, shingle_words, hash_count)
