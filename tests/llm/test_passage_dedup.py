@@ -40,6 +40,14 @@ def test_later_copies_lose_exactly_the_passage(spark):
     ]
 
 
+def test_nearly_all_shortest_passages_at_the_least_similarity_are_found(spark):
+    passages = [text for seed in range(300) for text in (prose(seed, 50), edited(prose(seed, 50), 25))]
+    found = passage_dedup.repeated_passages(documents(spark, [around(*each) for each in enumerate(passages)]))
+    possible = {(copy, 30, 80, copy - 1, 30, 80, 41 / 51) for copy in range(1, 600, 2)}
+    assert set(tuples(found)) <= possible
+    assert found.count() >= 0.95 * len(possible)
+
+
 def test_a_passage_in_very_many_documents_is_traced_to_the_first(spark):
     texts = [around(number, prose(4, 60)) for number in range(600)]
     found = passage_dedup.repeated_passages(documents(spark, texts))
