@@ -3,7 +3,7 @@ import pytest
 from tests.rows import DAY, event, fact, positioned, tuples, write_csv
 from tests.stores import put
 from tillstream import cli
-from tillstream.schemas import FACTS
+from tillstream.schemas import FACTS, OUTBOX
 
 
 def test_from_dropped_files_to_answers(spark, tmp_path, capsys):
@@ -20,6 +20,13 @@ def test_from_dropped_files_to_answers(spark, tmp_path, capsys):
         assert "12.34" in capsys.readouterr().out
 
 
+def test_an_export_is_published_to_the_outbox(bare_store, tmp_path):
+    write_csv(tmp_path / "export.csv", [event(), event(user_session=None)])
+    assert cli.main(["publish", bare_store.root, str(tmp_path / "export.csv"), "shop"]) == 0
+    assert cli.main(["recover", bare_store.root]) == 0
+    assert tuples(bare_store.read(OUTBOX), "row_no", "topic", "key") == [(1, "shop", b"s1"), (2, "shop", None)]
+
+
 def test_a_saved_cart_model_scores_by_itself(spark, bare_store, tmp_path):
     put(bare_store, FACTS, positioned([fact(0, "cart"), fact(DAY, "cart", user_session="later")]))
     model, scores = str(tmp_path / "model"), str(tmp_path / "scores")

@@ -2,6 +2,7 @@
 
 import os
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import nullcontext
 from pathlib import Path
 
@@ -131,6 +132,21 @@ def test_a_file_under_a_used_name_is_a_new_delivery(store, drop, stop_at):
     assert [len(names(folder)) for folder in (drop.inbox, drop.claimed, drop.finished)] == [0, 0, 2]
 
 
+def test_an_ingest_on_an_interval_takes_a_name_again_while_it_runs(spark, store, drop):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(run_ingest, store, drop, trigger_seconds=0.1)
+        for deliveries in (1, 2):
+            write_csv(Path(drop.inbox, "1.tmp"), [event()])
+            Path(drop.inbox, "1.tmp").rename(Path(drop.inbox, "1.csv"))
+            while len(names(drop.finished)) < deliveries and not running.done():
+                wait([running], timeout=0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        running.result()
+    assert tuples(store.read(FILE_LOG), "kafka_offset", "file_name") == [(0, "1.csv"), (1, "1.csv")]
+
+
 def test_gathering_the_receipts_keeps_the_offsets_going(store, drop, monkeypatch):
     monkeypatch.setattr(ingest, "MAX_RECEIPT_FILES", 1)
     for number in range(3):
