@@ -99,3 +99,10 @@ def test_the_program_solves_what_best_fit_gets_wrong_at_any_scale():
 def test_the_program_beats_best_fit_on_many_awkward_lengths():
     histogram = Counter(np.random.default_rng(1).integers(1000, 2100, 30_000).tolist())
     assert cutting_plan.cutting_plan(histogram, 4096).total() < 0.96 * cutting_plan.best_fit(histogram, 4096).total()
+
+
+def test_the_pool_of_patterns_stays_bounded_however_long_the_program_runs(monkeypatch):
+    monkeypatch.setattr(cutting_plan, "POOL_PATTERNS", 1_000)
+    monkeypatch.setattr(cutting_plan, "TOLERANCE", 0)
+    histogram = Counter(np.random.default_rng(2).integers(5, 100, 3_000).tolist())
+    assert len(cutting_plan.fractional_plan(histogram, 256)) <= 1_000 + 256

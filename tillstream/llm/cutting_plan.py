@@ -11,9 +11,12 @@ Time and memory depend on the capacity, not on the number of pieces.
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Mapping
+from itertools import chain
 
 import numpy as np
 
+from tillstream.llm.arrays import owners
+
 # Pairs of a length and its number of copies, longest first.
 Pattern = tuple[tuple[int, int], ...]
 Plan = Counter[Pattern]
@@ -21,6 +24,8 @@ Plan = Counter[Pattern]
 # The program counts as solved when it is provably this close to its optimum, or after this many rounds of pricing.
 TOLERANCE = 0.005
 PRICING_ROUNDS = 40
+# Only this many patterns, the most used, are carried from round to round. The knapsack can bring any other back.
+POOL_PATTERNS = 20_000
 
 _WEIGHT_STEPS = 30
 _PRICE_RATE = 0.02
@@ -41,8 +46,8 @@ def fractional_plan(histogram: Mapping[int, int], capacity: int) -> dict[Pattern
     demand = np.zeros(capacity + 1)
     demand[list(histogram)] = list(histogram.values())
     price = np.where(demand > 0, np.arange(capacity + 1) / capacity, 0)
-    random, patterns = np.random.default_rng(0), {}
-    uses, entries, slots, lower_bound = np.empty(0), [], np.zeros(capacity + 1), 0
+    random, slots, lower_bound = np.random.default_rng(0), np.zeros(capacity + 1), 0
+    pool: dict[Pattern, float] = {}
     for _ in range(PRICING_ROUNDS):
         lack = np.maximum(demand - slots, 0) + demand / 1000
         price[demand > 0] = _rising(price[demand > 0], demand[demand > 0])
@@ -51,21 +56,19 @@ def fractional_plan(histogram: Mapping[int, int], capacity: int) -> dict[Pattern
         # No sequence is worth more than the best pattern, so this many are needed for the worth of all pieces.
         lower_bound = max(lower_bound, demand @ price / best[capacity])
 
-        new = [pattern for pattern in found if pattern not in patterns]
-        listed = [(column, *part) for column, pattern in enumerate(new, len(patterns)) for part in pattern]
-        entries.append(np.array(listed, np.int64).reshape(-1, 3).T)
-        patterns |= dict.fromkeys(new)
-        uses = np.append(uses, [_FIRST_USE * min(demand[size] / times for size, times in pattern) for pattern in new])
-
-        column, length, copies = np.ascontiguousarray(np.concatenate(entries, axis=1))
+        fresh = {pattern: _FIRST_USE * min(histogram[size] / times for size, times in pattern) for pattern in found}
+        pool = fresh | dict(Counter(pool).most_common(POOL_PATTERNS))
+        uses, column = np.fromiter(pool.values(), float), owners(np.fromiter(map(len, pool), np.int64))
+        length, copies = np.fromiter(chain.from_iterable(chain(*pool)), np.int64).reshape(-1, 2).T.copy()
         for _ in range(_WEIGHT_STEPS):
             slots = np.bincount(length, copies * uses[column], capacity + 1)
             shortage = demand / np.maximum(slots, 1e-9)
             uses = np.maximum(uses * np.bincount(column, copies * (price * shortage)[length]), 1e-6)
             price *= shortage**_PRICE_RATE
+        pool = dict(zip(pool, uses.tolist(), strict=True))
         if uses.sum() + np.maximum(demand - slots, 0) @ price <= (1 + TOLERANCE) * lower_bound:
             break
-    return dict(zip(patterns, uses.tolist(), strict=True))
+    return pool
 
 
 def best_fit(histogram: Mapping[int, int], capacity: int) -> Plan:

@@ -17,7 +17,7 @@ from tillstream.llm.chunks import Columns, as_binary, as_numpy, flat_bytes, map_
 from tillstream.llm.cutting_plan import Plan, cutting_plan
 from tillstream.llm.texts import Words, ids_and_texts, split_words
 from tillstream.operators.skew import Fold, with_preceding
-from tillstream.scratch import local_rows, materialize
+from tillstream.scratch import materialize
 
 CAPACITY = 4096
 # How a vocabulary marks the last token of a word.
@@ -63,8 +63,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     histogram = dict(lengths.groupBy("length").count().collect())
     if 0 in histogram:
         raise ValueError(f"{histogram[0]} pieces do not have a length from 1 to {capacity}")
-    slots = _slots(cutting_plan(histogram, capacity))
-    ddl = "length BIGINT, first BIGINT, after BIGINT, first_sequence BIGINT, first_offset BIGINT, copies BIGINT"
+    slots = pieces.sparkSession.createDataFrame(_slots(cutting_plan(histogram, capacity)))
     parts = max([LEAST_PARTS, *(count // PIECES_PER_PART for count in histogram.values())])
     numbered = with_preceding(
         pieces.select("length", "doc_id", "piece", F.struct("*").alias("row")),
@@ -74,7 +73,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         number=Fold("sum", "1L"),
     )
     return (
-        numbered.join(F.broadcast(local_rows(pieces.sparkSession, slots, ddl)), "length")
+        numbered.join(F.broadcast(slots), "length")
         .where("number >= first AND number < after")
         .selectExpr(
             "row.*",
@@ -98,10 +97,10 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _slots(plan: Plan) -> list[dict[str, int]]:
+def _slots(plan: Plan) -> pa.Table:
     """One row per pattern and length in it: which numbers of that length it takes, and where they begin.
 
-    The rows can be broadcast: a plan has at most a few patterns per length and pricing round, whatever the counts.
+    The rows can be broadcast: whatever the counts, a plan has at most its pool's patterns and a few per length.
     """
     slots, taken, sequence = [], {}, 0
     for pattern, uses in sorted(plan.items()):
@@ -109,11 +108,11 @@ def _slots(plan: Plan) -> list[dict[str, int]]:
         for length, copies in pattern:
             first = taken.get(length, 0)
             taken[length] = first + uses * copies
-            numbers = {"length": length, "first": first, "after": taken[length]}
-            slots.append({**numbers, "first_sequence": sequence, "first_offset": offset, "copies": copies})
+            slots.extend((length, first, taken[length], sequence, offset, copies))
             offset += length * copies
         sequence += uses
-    return slots
+    names = ["length", "first", "after", "first_sequence", "first_offset", "copies"]
+    return pa.table(list(np.array(slots, np.int64).reshape(-1, len(names)).T), names)
 
 
 class _WordEncoder:
