@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, smallest_linked
+from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose, smallest_linked
 from tests.rows import tuples
 from tillstream.llm import line_dedup, queries
 from tillstream.llm.edit_distance import within_edits
@@ -85,15 +85,37 @@ def test_groups_equal_those_of_all_pairs(spark, block_bytes):
     starts = [draw.randrange(len(base) - 20) for _ in range(60)]
     lines = [with_typos(base, *range(start, start + draw.randint(8, 22))) for start in starts]
 
-    def are_linked(a: tuple, b: tuple) -> bool:
-        return bool(a[1] & b[1]) and 10 * levenshtein(a[0], b[0]) <= len(base)
-
-    firsts = smallest_linked({number: (line, blocks_of(line)) for number, line in enumerate(lines)}, are_linked)
+    firsts = smallest_linked(dict(enumerate(lines)), lambda a, b: 10 * levenshtein(a, b) <= len(base))
     found = line_dedup.repeated_lines(documents(spark, lines), block_bytes=block_bytes)
     assert 1 < len(set(firsts.values())) < 30
     assert tuples(found) == [(number, [0]) for number, first in firsts.items() if number != first]
 
 
+def test_lines_with_several_changed_words_go_exactly_if_they_are_within_the_limit(spark):
+    draw = random.Random(6)
+    originals = [prose(seed, draw.randint(30, 90)) for seed in range(120)]
+    pairs = [(line, edited(line, *draw.sample(range(30), draw.randint(2, 7)))) for line in originals]
+    close = [n for n, (a, b) in enumerate(pairs) if 10 * levenshtein(a, b) <= max(len(a), len(b))]
+    found = line_dedup.repeated_lines(documents(spark, map("\n".join, pairs)))
+    assert 60 < len(close) < len(pairs)
+    assert tuples(found) == [(number, [1]) for number in close]
+
+
+@pytest.mark.parametrize(("percent", "block_bytes"), [(90, 1 << 11), (70, 1 << 20)])
+def test_scattered_edits_up_to_the_limit_are_found_at_every_length(spark, percent, block_bytes):
+    draw, pairs = random.Random(7), []
+    for length in range(8, 200):
+        for edits in (["x"], [""], ["{}x"], ["x", "", "{}x"]):
+            line = "".join(draw.choices("abcdefghijklmnopqrstuvwé語", k=length))
+            count = (100 - percent) * length // 100 + draw.choice([0, 0, 1])
+            places = {(2 * number + 1) * length // (2 * count) for number in range(count)}
+            changed = (draw.choice(edits).format(char) if place in places else char for place, char in enumerate(line))
+            pairs.append((line, "".join(changed)))
+    close = [n for n, (a, b) in enumerate(pairs) if 100 * levenshtein(a, b) <= (100 - percent) * max(len(a), len(b))]
+    found = line_dedup.repeated_lines(documents(spark, map("\n".join, pairs)), percent, block_bytes)
+    assert tuples(found) == [(number, [1]) for number in close]
+
+
 def test_odd_texts_repeated_rows_null_ids_and_empty_tables(spark):
     assert tuples(line_dedup.dedup_lines(documents(spark, ODD_TEXTS)), "doc_id", "text") == list(enumerate(ODD_TEXTS))
     docs = documents(spark, ["a", "a", "a", "a\nb", "a\nb"], ids=[None, 1, 1, 2, 2])

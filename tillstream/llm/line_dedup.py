@@ -5,6 +5,9 @@ a SimHash over its distinct character 4-grams (Charikar, "Similarity estimation
 2002), cut into eight blocks. By the pigeonhole principle, fingerprints that differ in fewer than eight bits agree in
 a whole block, so blocks serve as join keys. The projections are sparse: a 4-gram votes on the bits of one block only.
 An edit therefore disturbs few blocks, which lets a block be wide enough to stay selective among billions of lines.
+
+Blocks tie together the forms that are a typo or two apart, at linear cost however many they are. `edit_join` then finds
+every link that is left between these groups.
 """
 
 import unicodedata
@@ -16,12 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import named
-from tillstream.llm import linkage
+from tillstream.llm import edit_join, linkage
 from tillstream.llm.arrays import bounds_of, code_points, gram_hashes, mix, owners, run_heads, sorted_set, spans
 from tillstream.llm.chunks import Columns, as_lists, as_numpy, list_lengths, map_chunks
-from tillstream.llm.edit_distance import within_edits
-from tillstream.llm.grouping import Keep, components, later_rows, workspace
-from tillstream.llm.texts import amended, hashes, identified_texts, let, without_places
+from tillstream.llm.grouping import components, later_rows, workspace
+from tillstream.llm.texts import amended, hashes, identified_texts, without_places
 from tillstream.scratch import materialize
 
 GRAM_CHARS = 4
@@ -39,37 +41,22 @@ _BYTE_LANES, _LANE_LIMIT = np.uint64(0x0101010101010101), 255
 
 @dataclass(frozen=True)
 class EditSimilarity:
-    """Lines are linked if they share a block and edits change at most ``100 - percent`` percent of the longer form."""
+    """Lines are linked if edits change at most ``100 - percent`` percent of the longer form."""
 
     percent: int = 90
 
     def holds(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         return np.fromiter(map(self.is_close, forms_of(left), forms_of(right)), bool)
 
-    def links(self, texts: pa.Array, groups: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        forms = forms_of(texts)
-        line, block = simhash_blocks(forms)
-        share_block = np.zeros_like(wanted)
-        for number in np.unique(block >> BLOCK_BITS):
-            present = block >> BLOCK_BITS == number
-            share_block[np.ix_(line[present], line[present])] |= np.equal.outer(block[present], block[present])
-        groups, found = groups.copy(), []
-        for i, j in np.argwhere(wanted & share_block).tolist():
-            if groups[i] != groups[j] and self.is_close(forms[i], forms[j]):
-                groups[groups == groups[i]] = groups[j]
-                found.append((i, j))
-        return tuple(np.array(found, np.int64).reshape(-1, 2).T)
-
     def is_close(self, a: str, b: str) -> bool:
-        return within_edits(a, b, (100 - self.percent) * max(len(a), len(b)) // 100)
+        return edit_join.are_close(a, b, self.percent)
 
 
-def dedup_lines(docs: DataFrame, percent: int = 90, block_bytes: int = linkage.BLOCK_BYTES) -> DataFrame:
+def dedup_lines(docs: DataFrame, percent: int = 90, block_bytes: int = edit_join.BLOCK_BYTES) -> DataFrame:
     """The rows of ``docs`` with repeated lines cut from ``text``, and their numbers, from 0, in ``removed_lines``.
 
     Lines are grouped if their forms are equal, as told by a 64-bit hash, or linked by `EditSimilarity`, directly or
-    through others. Of a group only the first line by (doc_id, line number) stays. Two forms that differ by one typo
-    share a key half the time at twenty characters, and over 90% of the time from forty. Scattered edits lower that.
+    through others. Of a group only the first line by (doc_id, line number) stays. No link is missed.
 
     Lines without letters or digits stay. A text that loses all its lines becomes empty, and a null text stays null.
     Rows without an id take no part and are unchanged. Rows with the same id count as one document and lose the same
@@ -84,8 +71,10 @@ def dedup_lines(docs: DataFrame, percent: int = 90, block_bytes: int = linkage.B
     )
 
 
-def repeated_lines(docs: DataFrame, percent: int = 90, block_bytes: int = linkage.BLOCK_BYTES) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 90, block_bytes: int = edit_join.BLOCK_BYTES) -> DataFrame:
     """The sorted ``line_nos`` that `dedup_lines` removes, for each ``doc_id`` that has any."""
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be from 1 to 100")
     likeness, texts = EditSimilarity(percent), identified_texts(docs)
     ddl = "doc_id BIGINT, line_no INT, node BIGINT, blocks ARRAY<BIGINT>"
     with workspace(docs.sparkSession) as keep:
@@ -95,13 +84,14 @@ def repeated_lines(docs: DataFrame, percent: int = 90, block_bytes: int = linkag
         buckets = linkage.shared_buckets(keep, forms.selectExpr("explode(blocks) AS bucket", "node"))
         stars = linkage.star_edges(keep, buckets)
 
+        wording = keep(map_chunks(texts.select("text"), _forms, "node BIGINT, text STRING, chars INT").distinct())
+        candidates = keep(wording.select("node", "text").join(keep(linkage.ends(stars)), "node"))
+        links = linkage.verified(keep, stars, candidates, likeness)
+        grouped = wording.join(components(keep, links), "node", "left")
+        strings = grouped.selectExpr("node", "coalesce(component, node) AS group", "text", "chars")
+        groups = components(keep, links.union(edit_join.group_links(keep, strings, percent, block_bytes)))
         firsts = lines.groupBy("node").agg(*named(first="min(struct(doc_id, line_no))")).select("node", "first.*")
-        candidates = _with_text(keep, firsts.join(linkage.ends(stars), "node"), texts)
-        wording = candidates.select("node", "text")
-        links = linkage.verified(keep, stars, wording, likeness)
-        members = keep(linkage.families(keep, buckets, stars, links, block_bytes).join(wording, "node"))
-        more = linkage.remaining_links(keep, members, likeness, block_bytes)
-        variants = later_rows(keep, candidates.join(components(keep, links.union(more)), "node"), ["component"], _PLACE)
+        variants = later_rows(keep, keep(firsts.join(groups, "node")), ["component"], _PLACE)
 
         removed = copies.select(*_PLACE).union(variants.select(*_PLACE))
         return materialize(removed.groupBy("doc_id").agg(*named(line_nos="sort_array(collect_set(line_no))")))
@@ -169,13 +159,6 @@ def _fingerprints(ids: pa.Array, texts: pa.Array) -> Columns:
     return ids.take(owners(counts)[filled]), spans(0, counts)[filled], nodes, block_lists
 
 
-def _with_text(keep: Keep, lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add its ``text`` to each line, splitting each document only once."""
-    wanted = lines.groupBy("doc_id").agg(*named(wanted="collect_list(struct(node, line_no))"))
-    picked = "transform(wanted, line -> struct(line.node, line.line_no, get(lines, line.line_no) AS text))"
-    return keep(
-        texts.join(wanted.hint("shuffle_hash"), "doc_id")
-        .selectExpr("doc_id", f"inline({let('lines', _LINES.format('text'), picked)})")
-        .groupBy("node", *_PLACE)
-        .agg(*named(text="max(text)"))
-    )
+def _forms(texts: pa.Array) -> Columns:
+    forms = list(filter(None, dict.fromkeys(forms_of(pc.split_pattern(texts, "\n").flatten()))))
+    return hashes(map(str.encode, forms)).view(np.int64), forms, list(map(len, forms))
