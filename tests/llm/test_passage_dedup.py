@@ -63,6 +63,27 @@ def test_earlier_documents_with_parts_of_a_passage_do_not_hide_its_repeat(spark)
     assert tuples(found) == [(last, 30, 80, last - 1, 30, 80, 1.0) for last in range(4, 200, 5)]
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 1 << 11])
+def test_earlier_variants_and_fragments_do_not_hide_a_near_repeat(spark, block_bytes):
+    passages = []
+    for seed in range(60):
+        passage = prose(seed, 60)
+        fragments = [" ".join(passage.split()[part]) for part in (slice(28), slice(20, 60))]
+        passages += [*(fragments if seed % 2 else [edited(passage, 12, 45), ""]), passage, edited(passage, 30)]
+    sets = [shingles(passage, 5) for passage in passages]
+    possible = {
+        (copy, 30, 90, source, 30, 90, len(a & b) / len(a | b))
+        for copy, a in enumerate(sets)
+        for source, b in enumerate(sets[:copy])
+        if a and 100 * len(a & b) >= 80 * len(a | b)
+    }
+    docs = documents(spark, [around(*each) for each in enumerate(passages)])
+    found = {row for row in tuples(passage_dedup.repeated_passages(docs, block_bytes=block_bytes)) if row[0] % 4 == 3}
+    unhindered = set(tuples(passage_dedup.repeated_passages(docs.where("doc_id % 4 >= 2"))))
+    assert len(found) >= 0.95 * len(possible)
+    assert unhindered <= found <= possible
+
+
 def test_long_and_repetitive_texts_count_only_against_other_documents(spark):
     texts = [prose(5, 30_000), "la " * 5_000, f"{prose(6, 70)} " * 9]
     found = passage_dedup.dedup_passages(documents(spark, texts * 2))

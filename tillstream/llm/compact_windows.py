@@ -50,7 +50,8 @@ def shared_windows(keep: Keep, texts: DataFrame, least_words: int, shingle_words
     ddl = "min_hash BIGINT, doc_id BIGINT, places BIGINT, signature BIGINT"
     shared = with_first(keep, map_chunks(trees, partial(_windows, hash_count), ddl), ["min_hash"], ["doc_id", "places"])
     own, first = f"struct({unpacked('places')})", f"struct(first.doc_id, {unpacked('first.places')})"
-    return shared.select("doc_id", "signature", *named(own=own, first=first)).select("*", "own.*").drop("own")
+    windows = shared.select("doc_id", "min_hash", "signature", *named(own=own, first=first))
+    return windows.select("*", "own.*").drop("own")
 
 
 def candidate_stretches(keep: Keep, shared: DataFrame, least_words: int, least_votes: int) -> DataFrame:
@@ -59,7 +60,7 @@ def candidate_stretches(keep: Keep, shared: DataFrame, least_words: int, least_v
     Each of the `shared_windows` is matched with its first, so a passage with many copies yields as many matches and not
     their square. A stretch needs matches with one ``source_id`` that overlap under ``least_votes`` hashes.
     """
-    pairs = (
+    matches = (
         shared.selectExpr("*", "first.centre - centre AS shift")
         .selectExpr(
             "doc_id",
@@ -69,13 +70,25 @@ def candidate_stretches(keep: Keep, shared: DataFrame, least_words: int, least_v
             "shift",
         )
         .where("source_id < doc_id AND low <= high")
-        .repartition("doc_id", "source_id")
+    )
+    return keep(_stretches(matches, least_words, least_votes))
+
+
+def shared_stretches(shared: DataFrame, least_words: int, least_votes: int) -> DataFrame:
+    """Stretches in which ``least_votes`` of the `shared_windows` overlap, whichever documents they are shared with."""
+    matches = shared.selectExpr("doc_id", "doc_id AS source_id", "low", "high", "0 AS shift")
+    return _stretches(matches, least_words, least_votes).select("doc_id", "start", "end")
+
+
+def _stretches(matches: DataFrame, least_words: int, least_votes: int) -> DataFrame:
+    pairs = (
+        matches.repartition("doc_id", "source_id")
         .groupBy("doc_id", "source_id")
         .agg(*named(matches="collect_list(struct(low, high, shift))"))
         .where(f"size(matches) >= {least_votes}")
     )
     ddl = "doc_id BIGINT, start INT, end INT, source_id BIGINT, source_start INT, source_end INT"
-    return keep(map_chunks(pairs, partial(_join_intervals, least_words, least_votes), ddl))
+    return map_chunks(pairs, partial(_join_intervals, least_words, least_votes), ddl)
 
 
 def cartesian_nodes(values: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, ...]:

@@ -1,8 +1,9 @@
 """Removing passages that repeat, exactly or nearly, a passage of an earlier document.
 
 `compact_windows` proposes stretches, which are verified on their words. It compares a window only with the first one
-that has its min-hash, so earlier texts that hold parts of a passage can split the votes for it. A second, much smaller
-step therefore settles word for word the subsequences that share their whole signature and were not cut.
+that has its min-hash, so earlier texts that hold parts or variants of a passage can take the votes for it. A second
+step therefore settles word for word the subsequences that share their whole signature and were not cut. A third
+compares the stretches that could still lose words with all earlier holders of their min-hashes, in bounded tiles.
 """
 
 from collections.abc import Iterator
@@ -12,12 +13,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillstream.functions.sql import named
-from tillstream.llm.arrays import GOLDEN, gram_hashes, owners, sorted_set, spans
+from tillstream.llm.arrays import GOLDEN, bounds_of, gram_hashes, owners, run_heads, sorted_set, spans
 from tillstream.llm.chunks import Columns, as_numpy, list_lengths, map_chunks
-from tillstream.llm.compact_windows import MOST_WORDS, candidate_stretches, shared_windows
+from tillstream.llm.compact_windows import MOST_WORDS, candidate_stretches, shared_stretches, shared_windows
 from tillstream.llm.grouping import Keep, with_first, workspace
+from tillstream.llm.linkage import BLOCK_BYTES, WEIGHT
 from tillstream.llm.minhash import Resemblance
 from tillstream.llm.texts import SPACE, amended, identified_texts, let, without_places, word_hashes, words_of
 from tillstream.operators.skew import salted_join
@@ -25,6 +29,9 @@ from tillstream.scratch import materialize
 
 _COPY = ["doc_id", "start", "end"]
 _SOURCE = ["source_id", "source_start", "source_end"]
+_PASSAGE = "doc_id BIGINT, start INT, end INT, source_id BIGINT, source_start INT, source_end INT, similarity DOUBLE"
+# Shared shingles are chained across the gap that this many changed words can leave.
+_GAP_WORDS = 3
 
 
 def dedup_passages(docs: DataFrame, **settings: int) -> DataFrame:
@@ -58,6 +65,7 @@ def repeated_passages(
     percent: int = 80,
     hash_count: int = 6,
     least_votes: int = 3,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per passage of ``least_words`` or more that resembles one in a document with a smaller id.
 
@@ -67,22 +75,29 @@ def repeated_passages(
     do not count.
 
     No exact repeat is missed. With the defaults, a shortest passage at the least similarity agrees with its source
-    under enough hashes 98 times in a hundred, and a longer one more often.
+    under enough hashes 98 times in a hundred, and a longer one more often. What other documents hold of the
+    passage does not lower that.
     """
     if not (0 < shingle_words <= least_words <= MOST_WORDS and 0 < least_votes <= hash_count):
         raise ValueError(f"least_words must be from a shingle to {MOST_WORDS}, and the votes at most the hashes")
-    texts = identified_texts(docs)
+    likeness, texts = Resemblance(shingle_words, percent), identified_texts(docs)
     with workspace(docs.sparkSession) as keep:
         shared = shared_windows(keep, texts, least_words, shingle_words, hash_count)
         stretches = candidate_stretches(keep, shared, least_words, least_votes)
         excerpts = _excerpts(keep, stretches.select(*_COPY).union(stretches.select(*_SOURCE)), texts)
         pairs = salted_join(stretches.join(excerpts, _COPY), excerpts.toDF(*_SOURCE, "source_text"), _SOURCE, "doc_id")
-        verify = partial(_verify, Resemblance(shingle_words, percent), least_words)
-        ddl = f"{stretches.schema.toDDL()}, similarity DOUBLE"
-        passages = map_chunks(pairs.select(*_COPY[:2], "text", *_SOURCE[:2], "source_text"), verify, ddl)
-        earliest = passages.groupBy(*_COPY).agg(*named(source=f"min(struct({', '.join(_SOURCE)}, similarity))"))
-        verified = keep(earliest.select(*_COPY, "source.*"))
-        return materialize(verified.union(_exact_rest(keep, shared, verified, texts, least_words)))
+        verify = partial(_verify, likeness, least_words)
+        passages = map_chunks(pairs.select(*_COPY[:2], "text", *_SOURCE[:2], "source_text"), verify, _PASSAGE)
+        found = keep(_with_earliest_source(passages))
+        found = keep(found.union(_exact_rest(keep, shared, found, texts, least_words)))
+        regions = shared_stretches(shared, least_words, least_votes)
+        rest = _near_rest(keep, shared, regions, found, texts, likeness, least_words, block_bytes)
+        return materialize(found.union(rest))
+
+
+def _with_earliest_source(passages: DataFrame) -> DataFrame:
+    earliest = passages.groupBy(*_COPY).agg(*named(source=f"min(struct({', '.join(_SOURCE)}, similarity))"))
+    return earliest.select(*_COPY, "source.*")
 
 
 def _exact_rest(keep: Keep, shared: DataFrame, verified: DataFrame, texts: DataFrame, length: int) -> DataFrame:
@@ -110,6 +125,133 @@ def _exact_rest(keep: Keep, shared: DataFrame, verified: DataFrame, texts: DataF
     )
 
 
+def _near_rest(
+    keep: Keep,
+    shared: DataFrame,
+    regions: DataFrame,
+    found: DataFrame,
+    texts: DataFrame,
+    likeness: Resemblance,
+    length: int,
+    block_bytes: int,
+) -> DataFrame:
+    """Passages that cut words which the ``found`` ones leave, from any earlier region with a min-hash in common.
+
+    A window is *open* if it is not cut and an earlier document has its min-hash. Its region asks all such holders,
+    unless even their shingles taken together make no new passage. That rules out boilerplate at linear cost.
+    """
+
+    def with_cuts(rows: DataFrame) -> DataFrame:
+        joined = rows.join(cuts, "doc_id", "left")
+        return joined.selectExpr("* EXCEPT (cuts)", "coalesce(cuts, array()) AS cuts")
+
+    def holders(windows: DataFrame, asking: DataFrame) -> DataFrame:
+        return salted_join(windows, asking.select("min_hash").distinct(), ["min_hash"], "doc_id")
+
+    cuts = keep(found.groupBy("doc_id").agg(*named(cuts="collect_list(struct(start, end))")))
+    is_open = f"first.doc_id < doc_id AND NOT exists(cuts, cut -> cut.start <= low AND high + {length} <= cut.end)"
+    windows = keep(
+        shared.join(with_cuts(regions).hint("shuffle_hash"), "doc_id")
+        .where("start <= centre AND centre < end")
+        .groupBy(*_COPY, "min_hash")
+        .agg(*named(is_open=f"any({is_open})"))
+    )
+    windows = keep(holders(windows, windows.where("is_open")))
+    excerpts = _excerpts(keep, windows.select(*_COPY), texts)
+
+    ddl = "shingle BIGINT, doc_id BIGINT, start INT, end INT, place INT"
+    shingles = map_chunks(excerpts, partial(_placed_shingles, likeness.shingle_words), ddl)
+    repeated = with_first(keep, shingles, ["shingle"], ["doc_id"]).where("first.doc_id < doc_id")
+    places = with_cuts(repeated.groupBy(*_COPY).agg(*named(places="sort_array(collect_list(place))")))
+    unsettled = map_chunks(places, partial(_unsettled, likeness, length), "doc_id BIGINT, start INT, end INT")
+    asking = keep(windows.where("is_open").join(unsettled, _COPY))
+
+    members = keep(asking.unionByName(holders(windows, asking).selectExpr("* EXCEPT (is_open)", "false AS is_open")))
+    # The min-hashes of a long passage bring the same regions together again and again. They make one family.
+    families = members.groupBy("min_hash").agg(*named(family="bit_xor(xxhash64(doc_id, start, end, is_open))"))
+    members = salted_join(members, families, ["min_hash"], "doc_id").drop("min_hash").distinct()
+    members = keep(with_cuts(members).join(excerpts, _COPY))
+    blocks = f"ceil(sum(IF({{}}, {WEIGHT}, 0)) / {block_bytes})".format
+    layouts = members.groupBy("family").agg(*named(copies=blocks("is_open"), sources=blocks("NOT is_open")))
+    block = "pmod(xxhash64(doc_id, start), IF(is_open, copies, sources))"
+    tiles = (
+        salted_join(members, layouts, ["family"], "doc_id")
+        .selectExpr("*", f"{block} AS block", "explode(sequence(0, IF(is_open, sources, copies) - 1)) AS partner")
+        .selectExpr("*", "IF(is_open, block * sources + partner, partner * sources + block) AS tile")
+        .groupBy("family", "tile")
+    )
+    schema = to_arrow_schema(StructType.fromDDL(_PASSAGE))
+    passages = tiles.applyInArrow(lambda tile: _search_tile(likeness, length, schema, tile), _PASSAGE)
+    earlier = "PARTITION BY doc_id ORDER BY start, end DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    ranked = _with_earliest_source(passages).selectExpr("*", f"max(end) OVER ({earlier}) AS reached")
+    return ranked.where("reached IS NULL OR reached < end").drop("reached")
+
+
+def _placed_shingles(size: int, ids: pa.Array, starts: pa.Array, ends: pa.Array, texts: pa.Array) -> Columns:
+    values, bounds = gram_hashes(*word_hashes(texts), size)
+    row = owners(np.diff(bounds))
+    return values.view(np.int64), ids.take(row), starts.take(row), ends.take(row), spans(0, np.diff(bounds))
+
+
+def _chains(row: np.ndarray, place: np.ndarray, likeness: Resemblance, length: int) -> list[list[int]]:
+    """Each row, first word and end between which `_similar_parts` may find a passage, given sorted shared places."""
+    is_head = run_heads(row)
+    is_head[1:] |= np.diff(place) - 1 > _GAP_WORDS * likeness.shingle_words
+    chains = np.stack([row[is_head], place[is_head], place[np.roll(is_head, -1)] + likeness.shingle_words], axis=1)
+    has_enough = np.bincount(row) >= (length - likeness.shingle_words + 1) * likeness.percent // 100
+    return chains[has_enough[chains[:, 0]] & (chains[:, 2] - chains[:, 1] >= length)].tolist()
+
+
+def _uncut(start: int, end: int, cuts: list[dict[str, int]]) -> np.ndarray:
+    """Marks the words from ``start`` to ``end`` that no cut covers."""
+    stays = np.ones(end - start, bool)
+    for cut in cuts:
+        stays[max(cut["start"] - start, 0) : max(cut["end"] - start, 0)] = False
+    return stays
+
+
+def _unsettled(likeness: Resemblance, length: int, *columns: pa.Array) -> Columns:
+    """The regions in which the places of repeated shingles make a chain with a word that is not cut."""
+    ids, starts, ends, places, cuts = columns
+    chains = _chains(owners(list_lengths(places)), as_numpy(places.flatten()), likeness, length)
+    offsets = as_numpy(starts)
+    is_unsettled = np.zeros(len(ids), bool)
+    for row, start, end in chains:
+        is_unsettled[row] |= _uncut(offsets[row] + start, offsets[row] + end, cuts[row].as_py()).any()
+    return [column.filter(is_unsettled) for column in (ids, starts, ends)]
+
+
+def _search_tile(likeness: Resemblance, length: int, schema: pa.Schema, tile: pa.Table) -> pa.Table:
+    """Try the sources on each open region, the earliest first, and report the passages that cut further words."""
+    tile = tile.sort_by([("is_open", "ascending"), ("doc_id", "ascending"), ("start", "ascending")])
+    ids, starts, ends = (tile[name].to_pylist() for name in _COPY)
+    values, bounds = gram_hashes(*word_hashes(tile["text"].combine_chunks()), likeness.shingle_words)
+    shingles, sources = np.split(values, bounds[1:-1]), int((~as_numpy(tile["is_open"])).sum())
+    # An entry is the number of a shingle above that of a source which has it.
+    keys = np.unique(values, return_inverse=True)[1] << 32
+    entries = sorted_set((keys | owners(np.diff(bounds)))[: bounds[sources]])
+    earlier_sources = np.searchsorted(ids[:sources], ids)
+    overhang, found = likeness.shingle_words - 1, []
+    for copy in range(sources, len(tile)):
+        own = keys[bounds[copy] : bounds[copy + 1]]
+        low = np.searchsorted(entries, own)
+        counts = np.searchsorted(entries, own | earlier_sources[copy]) - low
+        hits = np.sort(entries[spans(low, counts)] << 32 | owners(counts))
+        stays = _uncut(starts[copy], ends[copy], tile["cuts"][copy].as_py())
+        tried = None
+        for source, first, after in _chains(hits >> 32, hits & 0xFFFFFFFF, likeness, length):
+            if source == tried or not stays[first:after].any():
+                continue
+            tried, here, there = source, starts[copy], starts[source]
+            parts = _similar_parts(shingles[copy], shingles[source], length - overhang, likeness)
+            for start, end, source_start, source_end, similarity in parts:
+                if stays[start : end + overhang].any():
+                    stays[start : end + overhang] = False
+                    origin = ids[source], there + source_start, there + source_end + overhang
+                    found.append((ids[copy], here + start, here + end + overhang, *origin, similarity))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in found], schema)
+
+
 def _wordings(length: int, ids: pa.Array, texts: pa.Array, intervals: pa.Array) -> Columns:
     """A hash of the ``length`` words from every start in the intervals."""
     signature, low, until = map(as_numpy, intervals.flatten().flatten())
@@ -175,7 +317,7 @@ def _similar_parts(
     if len(here) < width * likeness.percent // 100:
         return
     gaps = np.maximum(np.diff(here) - 1, np.abs(np.diff(there) - 1))
-    is_break = (gaps > 3 * likeness.shingle_words) & (np.diff(here) > 1)
+    is_break = (gaps > _GAP_WORDS * likeness.shingle_words) & (np.diff(here) > 1)
     chains = list(pairwise([0, *np.flatnonzero(is_break) + 1, len(here)]))
     while chains:
         first, after = chains.pop()
