@@ -66,6 +66,13 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert minhash.near_duplicates(documents(spark, [])).isEmpty()
 
 
+def test_a_document_with_several_texts_has_the_links_of_them_all(spark):
+    own = [prose(seed, 100) for seed in (6, 7, 8)]
+    docs = documents(spark, [*own, *(edited(text, 50) for text in own), prose(9, 100)], ids=[5, 5, 5, 1, 7, 8, 9])
+    found = minhash.near_duplicates(docs)
+    assert tuples(found, "doc_id", "component_id") == [(1, 1), (5, 1), (7, 1), (8, 1), (9, 9)]
+
+
 @pytest.mark.parametrize("size", [3, 30, 3_000])
 def test_bins_agree_as_often_as_sets_are_similar_however_few_are_filled(size):
     pools = seeds(400 * size).reshape(200, -1)

@@ -78,28 +78,34 @@ def near_duplicates(
     count as one document, which has the links of them all and the size of the largest.
     """
     likeness = Resemblance(shingle_words, percent)
-    texts = identified_texts(docs).toDF("node", "text")
-    ddl = "node BIGINT, n_shingles BIGINT, set_sum BIGINT, mixed_sum BIGINT, buckets ARRAY<BIGINT>"
+    texts = identified_texts(docs).selectExpr("doc_id", "xxhash64(text) AS wording", "text")
+    ddl = "doc_id BIGINT, wording BIGINT, n_shingles BIGINT, set_sum BIGINT, mixed_sum BIGINT, buckets ARRAY<BIGINT>"
     with workspace(docs.sparkSession) as keep:
-        sketches = keep(map_chunks(texts, partial(_sketch, likeness, bands, band_size), ddl))
-        # Two 64-bit sums identify a set. Only the first document with each set is put into buckets.
+        # Every row is a node of its own, since rows with the same id may have different texts.
+        sketched = map_chunks(texts, partial(_sketch, likeness, bands, band_size), ddl)
+        sketches = keep(sketched.selectExpr("*", "monotonically_increasing_id() AS node"))
+        # Two 64-bit sums identify a set. Only the first node with each set is put into buckets.
         filled, same_set = sketches.where("n_shingles > 0"), ["set_sum", "mixed_sum"]
-        copies = later_rows(keep, filled, same_set, ["node"]).selectExpr("node AS a", "first.node AS b")
+        copies = later_rows(keep, filled, same_set, ["doc_id"]).selectExpr("doc_id AS a", "first.doc_id AS b")
         originals = filled.groupBy(*same_set, "buckets").agg(*named(node="min(node)"))
         buckets = linkage.shared_buckets(keep, originals.selectExpr("explode(buckets) AS bucket", "node"))
         stars = linkage.star_edges(keep, buckets)
 
-        needed = texts.join(linkage.ends(stars).hint("shuffle_hash"), "node")
+        ends = sketches.select("node", "doc_id", "wording").join(linkage.ends(stars), "node")
+        needed = texts.join(ends.hint("shuffle_hash"), ["doc_id", "wording"])
         candidates = keep(needed.groupBy("node").agg(*named(text="max(text)")))
         links = linkage.verified(keep, stars, candidates, likeness)
         members = keep(linkage.families(keep, buckets, stars, links, block_bytes).join(candidates, "node"))
         members = _without_loners(keep, members, likeness, block_bytes)
-        edges = copies.union(links).union(linkage.remaining_links(keep, members, likeness, block_bytes))
+        edges = links.union(linkage.remaining_links(keep, members, likeness, block_bytes))
+        for end, other in ("ab", "ba"):
+            ids = sketches.selectExpr(f"node AS {end}", "doc_id")
+            edges = keep(salted_join(edges, ids, [end], other).selectExpr(f"doc_id AS {end}", other))
 
-        sizes = sketches.groupBy("node").agg(*named(n_shingles="max(n_shingles)"))
+        sizes = sketches.groupBy("doc_id").agg(*named(n_shingles="max(n_shingles)"))
         return materialize(
-            sizes.join(components(keep, edges), "node", "left")
-            .selectExpr("node AS doc_id", "n_shingles", "coalesce(component, node) AS component_id")
+            sizes.join(components(keep, copies.unionByName(edges)).toDF("doc_id", "component"), "doc_id", "left")
+            .selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id")
             .selectExpr("*", "doc_id = component_id AS kept")
         )
 
@@ -124,7 +130,9 @@ def signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
     return dense.reshape(len(sets), bins)
 
 
-def _sketch(likeness: Resemblance, bands: int, band_size: int, ids: pa.Array, texts: pa.Array) -> Columns:
+def _sketch(
+    likeness: Resemblance, bands: int, band_size: int, ids: pa.Array, wordings: pa.Array, texts: pa.Array
+) -> Columns:
     sets = likeness.sets(texts)
     sizes = np.fromiter(map(len, sets), np.int64)
     filled = list(filter(len, sets))
@@ -135,7 +143,7 @@ def _sketch(likeness: Resemblance, bands: int, band_size: int, ids: pa.Array, te
         buckets[some] = terms.reshape(-1, bands, band_size).sum(axis=2)
     values, bounds = np.concatenate(sets), bounds_of(sizes)
     sums = (np.diff(bounds_of(terms.view(np.int64))[bounds]) for terms in (values, mix(values + GOLDEN)))
-    return ids, sizes, *sums, as_lists(buckets.ravel().view(np.int64), bounds_of(bands * (sizes > 0)))
+    return ids, wordings, sizes, *sums, as_lists(buckets.ravel().view(np.int64), bounds_of(bands * (sizes > 0)))
 
 
 def _without_loners(keep: Keep, members: DataFrame, likeness: Resemblance, block_bytes: int) -> DataFrame:
