@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.disk import with_shuffle_sizes
 from tests.rows import DAY, START, at, event, fact, facts_frame, frame, ledger_entry, only_row, records, tuples
 from tests.stores import assert_rollups_match_facts, data_files, put
 from tillstream.jobs import audit, corrections, maintenance
@@ -99,3 +100,12 @@ def test_a_replay_moves_each_passing_position_once_and_keeps_the_ledger_in_balan
     assert tuples(store.read(QUARANTINE), "reject_reason", "quarantined_at") == [("malformed_json", START)]
     assert list(only_row(ledger_totals(store.read(LEDGER))).values()) == [3, 1, 1, 1]
     assert_rollups_match_facts(store)
+
+
+def test_an_upsert_shuffles_the_stored_facts_once(spark, bare_store):
+    store = bare_store.create([FACTS])
+    corrections.import_facts(store, facts_frame(spark, map(fact, range(5_000))))
+    batch = frame(spark, LOG, records([event(0, price="7"), event(5_000)], first_offset=9_000))
+    merged, shuffles = with_shuffle_sizes(spark, lambda: corrections.upsert(store, batch))
+    assert tuples(merged.groupBy("merge_action").count()) == [("inserted", 1), ("kept", 4_999), ("updated", 1)]
+    assert sum(shuffles) < 1.5 * shuffles[0]

@@ -12,13 +12,15 @@ from tillstream.concurrency import in_parallel
 from tillstream.functions.sql import literal, named, one_of
 from tillstream.operators import ledger
 from tillstream.operators.combine import stacked
-from tillstream.operators.dedup import TIME_FIRST_KEY, first_per_key, first_sent
+from tillstream.operators.dedup import DAY_FIRST_KEY, first_per_key, first_sent
 from tillstream.operators.drilldown import days_of
 from tillstream.operators.scoring import essentials, rejects, score_fields, score_records, stamped, valid_events
-from tillstream.schemas import EVENT_COLUMNS, FACTS, LEDGER, POSITION, QUARANTINE, STORAGE_KEY
-from tillstream.scratch import materialize, spooled
+from tillstream.schemas import EVENT_COLUMNS, FACTS, LEDGER, POSITION, QUARANTINE, VERSION
+from tillstream.scratch import COMPRESSED, materialize, spooled
+from tillstream.session import overridden
 from tillstream.sources.rollup_writes import add_to_rollups, refresh_days
 from tillstream.sources.store import Store
+from tillstream.sources.tables import FILE_PER_TASK
 
 # Facts that came from an export rather than from the log have this partition, and their row number as offset.
 EXPORT_PARTITION = -1
@@ -67,15 +69,17 @@ def upsert(store: Store, records: DataFrame) -> DataFrame:
         new_rejects = rejects(scored, now).join(quarantine, list(POSITION), "left_anti")
         days, _ = in_parallel(store.spark, [lambda: days_of(events), lambda: change.append(QUARANTINE, new_rejects)])
         touched = one_of("event_date", days)
-        target = store.current_facts().where(touched)
-        merged = materialize(_merge(target, stamped(first_sent(events), now)))
+        target = store.read(FACTS).where(touched)
+        with overridden(store.spark, COMPRESSED):
+            merged = materialize(_merge(target, stamped(first_sent(events), now)))
         if days:
-            change.replace_partitions(FACTS, days, merged, merged=True)
+            with overridden(store.spark, FILE_PER_TASK):
+                change.replace_partitions(FACTS, days, merged, merged=True, in_ranges=True)
             refresh_days(change, store, store.kept_rollups(), days, merged)
         if store.has(LEDGER):
             moves = [
                 _counted(merged, "valid_rows"),
-                _counted(store.read(FACTS).where(touched), "valid_rows", -1),
+                _counted(target, "valid_rows", -1),
                 _counted(change.staged(QUARANTINE), "quarantined_rows"),
             ]
             change.append(LEDGER, _upsert_entries(store, scored, moves, now))
@@ -84,15 +88,20 @@ def upsert(store: Store, records: DataFrame) -> DataFrame:
 
 
 def _merge(target: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Both sides hold each storage key once, so the join has no hot key."""
-    both = target.alias("old").join(incoming.alias("new"), list(TIME_FIRST_KEY), "full")
-    values = (
-        f"IF(new.ingested_at IS NULL, old.{column}, new.{column}) AS {column}"
-        for column in FACTS.columns
-        if column not in STORAGE_KEY
+    """Per storage key the incoming row, or else the last stored version, in ranges of the fact table's order.
+
+    One shuffle thus finds the current versions, merges, and deals the rows out for their files.
+    """
+    both = stacked([target.selectExpr("*", "false AS is_new"), incoming.selectExpr("*", "true AS is_new")])
+    newest_first = ", ".join(f"{column} DESC" for column in ("is_new", *VERSION))
+    versions = f"OVER (PARTITION BY {', '.join(DAY_FIRST_KEY)} ORDER BY {newest_first})"
+    action = f"IF(is_new, IF(lead(ingested_at) {versions} IS NULL, 'inserted', 'updated'), 'kept')"
+    return (
+        both.repartitionByRange(*DAY_FIRST_KEY)
+        .select(*FACTS.columns, *named(merge_action=action, copy_no=f"row_number() {versions}"))
+        .where("copy_no = 1")
+        .drop("copy_no")
     )
-    action = "IF(new.ingested_at IS NULL, 'kept', IF(old.ingested_at IS NULL, 'inserted', 'updated'))"
-    return both.selectExpr(*STORAGE_KEY, *values, f"{action} AS merge_action")
 
 
 def replay_quarantine(store: Store) -> DataFrame:
