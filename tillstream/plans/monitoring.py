@@ -175,4 +175,4 @@ def scoring_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def layout_experiment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The facts under four layouts: each one's size, and the data that each drill-down question reads from it."""
-    return experiments.compare_layouts(inputs.facts(spark, sf_dir), scratch_folder(spark, "layouts"), FOCUS)
+    return experiments.compare_layouts(inputs.read(spark, sf_dir, FACTS), scratch_folder(spark, "layouts"), FOCUS)
