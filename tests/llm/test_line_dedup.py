@@ -6,10 +6,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.disk import NO_BROADCAST, with_shuffle_sizes
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose, smallest_linked
 from tests.rows import tuples
 from tillstream.llm import line_dedup, queries
 from tillstream.llm.edit_distance import within_edits
+from tillstream.session import overridden
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -129,3 +131,14 @@ def test_a_realistic_corpus_keeps_no_line_twice_and_nearly_all_distinct_ones(spa
     distinct = {line for text in sample_texts.values() for line in text.splitlines()}
     assert set(kept) < distinct
     assert len(kept) == len(set(kept)) > 0.9 * len(distinct)
+
+
+def test_the_lines_are_not_shuffled_again_to_meet_their_groups(spark):
+    lines = [prose(seed, 500) for seed in range(300)]
+    lines += [with_typos(line, 20) for line in lines[:3]]
+    docs = documents(spark, lines).localCheckpoint()
+    with overridden(spark, NO_BROADCAST):
+        found, shuffles = with_shuffle_sizes(spark, lambda: tuples(line_dedup.repeated_lines(docs)))
+    _, (once,) = with_shuffle_sizes(spark, docs.select("text").repartition(8, "text").collect)
+    assert found == [(number, [0]) for number in range(300, 303)]
+    assert sum(shuffles) < 5.5 * once
