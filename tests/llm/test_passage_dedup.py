@@ -1,6 +1,9 @@
+import random
+
 import numpy as np
 import pytest
 
+from tests.disk import with_shuffle_sizes
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose, shingles, words
 from tests.rows import tuples
 from tillstream.llm import passage_dedup, queries
@@ -121,3 +124,16 @@ def test_a_realistic_corpus_loses_every_exact_repeat_and_only_similar_passages(s
             a, b = (shingles(" ".join(part), 5) for part in (own[cut["start"] : cut["end"]], source))
             assert cut["source_id"] < doc_id
             assert len(a & b) / len(a | b) == cut["similarity"] >= 0.8
+
+
+def test_loose_copies_are_not_shuffled_once_per_min_hash_and_lose_the_same_words_in_any_blocks(spark):
+    def removed(found: list[tuple]) -> set[tuple[int, int]]:
+        return {(doc_id, place) for doc_id, start, end, *_ in found for place in range(start, end)}
+
+    draw = random.Random(9)
+    texts = [edited(prose(9, 600), *draw.sample(range(600), 18)) for _ in range(16)]
+    docs = documents(spark, texts)
+    found, shuffles = with_shuffle_sizes(spark, lambda: tuples(passage_dedup.repeated_passages(docs)))
+    assert shuffles[0] < 10 * sum(map(len, texts))
+    assert {row[0] for row in found} == set(range(1, 16))
+    assert removed(found) == removed(tuples(passage_dedup.repeated_passages(docs, block_bytes=12_000)))
