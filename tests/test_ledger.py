@@ -7,6 +7,7 @@ from itertools import groupby
 import pytest
 
 from tests.rows import event, frame, ledger_entry, records, tuples
+from tillstream.jobs.experiments import data_read
 from tillstream.operators import ledger
 from tillstream.operators.ledger import BLOCK_OFFSETS, OffsetRange
 from tillstream.schemas import LEDGER, LOG, POSITION
@@ -77,3 +78,13 @@ def test_triggered_batches_account_for_every_record(spark):
     ]
     batches = ledger.triggered_batches(frame(spark, LOG, log)).drop("batch_start")
     assert tuples(batches) == [(0, "2:0-0;10:7-9", 4, 2, 1, 1), (1, "2:1-1", 1, 1, 0, 0)]
+
+
+def test_reading_from_offsets_skips_the_files_of_earlier_records(spark, tmp_path):
+    earlier, later = [(0, offset) for offset in range(50)], [(None, 3), (0, 50), (1, 7), (2, 0)]
+    for positions in (earlier, [*later, (1, 6)]):
+        rows = frame(spark, LOG, (dict(zip(POSITION, position, strict=True)) for position in positions))
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path))
+    unread = ledger.from_offsets(spark.read.parquet(str(tmp_path)), {0: 50, 1: 7})
+    assert tuples(unread, *POSITION) == later
+    assert data_read(unread)["rows_read"] == 5

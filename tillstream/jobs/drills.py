@@ -30,12 +30,12 @@ def redelivery_drill(store: Store, drop: DropFolder, deliver: Callable[[str], ob
         deliver(drop.inbox)
         run_ingest(store, drop)
         load_as_one_batch(store, first_offsets)
-        stages.append(_take_stock(store, stage))
-    replace_all_rollups(store)
-    return stacked([*stages, _take_stock(store, "repaired")])
+        stages.append(_take_stock(store, stage, store.current_facts()))
+    snapshot = replace_all_rollups(store)
+    return stacked([*stages, _take_stock(store, "repaired", snapshot)])
 
 
-def _take_stock(store: Store, stage: str) -> DataFrame:
+def _take_stock(store: Store, stage: str, current_facts: DataFrame) -> DataFrame:
     stored = store.read(FACTS)
     measures = pin(
         side_by_side(
@@ -44,7 +44,7 @@ def _take_stock(store: Store, stage: str) -> DataFrame:
             checks.row_count(stored, "stored_facts"),
             ledger.ledger_totals(store.read(LEDGER)),
             *reconcile.rollup_measures(store.rollups()),
-            *reconcile.truth_measures(stored, store.current_facts()),
+            *reconcile.truth_measures(stored, current_facts),
         )
     )
     record(store, DRILL_NAME, reconcile.as_check_results(reconcile.compare(measures)))

@@ -97,9 +97,12 @@ def end_offsets(log: DataFrame) -> DataFrame:
 
 
 def from_offsets(log: DataFrame, first_offsets: Mapping[int, int]) -> DataFrame:
-    """The records from these offsets on. A partition that is not named is kept whole."""
-    starts = " ".join(f"WHEN {part:d} THEN kafka_offset >= {first:d}" for part, first in first_offsets.items())
-    return log.where(f"CASE kafka_partition {starts} ELSE true END") if starts else log
+    """The records from these offsets on. A partition that is not named is kept whole.
+
+    The filter is made of plain comparisons, so it reaches the scan, which skips the earlier records.
+    """
+    starts = [f"(kafka_partition != {part:d} OR kafka_offset >= {first:d})" for part, first in first_offsets.items()]
+    return log.where(f"kafka_partition IS NULL OR {' AND '.join(starts)}") if starts else log
 
 
 def log_totals(log: DataFrame) -> DataFrame:
