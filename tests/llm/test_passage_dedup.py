@@ -1,14 +1,17 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.disk import with_shuffle_sizes
+from tests.effort import with_call_count
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose, shingles, words
 from tests.rows import tuples
 from tillstream.llm import passage_dedup, queries
 from tillstream.llm.arrays import seeds
 from tillstream.llm.compact_windows import cartesian_nodes
+from tillstream.llm.minhash import Resemblance
 
 
 def around(seed: int, passage: str) -> str:
@@ -137,3 +140,18 @@ def test_loose_copies_are_not_shuffled_once_per_min_hash_and_lose_the_same_words
     assert shuffles[0] < 10 * sum(map(len, texts))
     assert {row[0] for row in found} == set(range(1, 16))
     assert removed(found) == removed(tuples(passage_dedup.repeated_passages(docs, block_bytes=12_000)))
+
+
+def test_loose_copies_are_verified_together_and_as_each_pair_alone():
+    def verify(numbers: range) -> list[tuple]:
+        ids, starts = pa.array(numbers), pa.repeat(0, len(numbers))
+        columns = ids, starts, copies.take(ids), ids, starts, pa.repeat(source, len(ids))
+        return list(zip(*map(np.asarray, passage_dedup._verify(Resemblance(), 50, *columns)), strict=True))
+
+    draw, source = random.Random(10), prose(10, 600)
+    copies = pa.array([edited(source, *draw.sample(range(600), 24)) for _ in range(200)])
+    alone = [passage for number in range(200) for passage in verify(range(number, number + 1))]
+    together, calls = with_call_count(lambda: verify(range(200)))
+    assert together == alone
+    assert len(alone) > 200
+    assert calls < 30 * len(copies)
