@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.disk import NO_BROADCAST, with_shuffle_sizes
+from tests.effort import with_call_count
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose, smallest_linked
 from tests.rows import tuples
 from tillstream.llm import line_dedup, queries
@@ -142,3 +143,14 @@ def test_the_lines_are_not_shuffled_again_to_meet_their_groups(spark):
     _, (once,) = with_shuffle_sizes(spark, docs.select("text").repartition(8, "text").collect)
     assert found == [(number, [0]) for number in range(300, 303)]
     assert sum(shuffles) < 5.5 * once
+
+
+def test_lines_near_the_limit_are_verified_together_and_exactly():
+    draw = random.Random(8)
+    lines = [prose(seed, draw.randint(45, 70)) for seed in range(300)]
+    others = [with_typos(line, *draw.sample(range(len(line)), len(line) // 10 + draw.randint(0, 1))) for line in lines]
+    pairs = pa.array(lines), pa.array(others)
+    holds, calls = with_call_count(lambda: line_dedup.EditSimilarity().holds(*pairs))
+    assert holds.tolist() == [10 * levenshtein(a, b) <= len(a) for a, b in zip(lines, others, strict=True)]
+    assert 100 < holds.sum() < 200
+    assert calls < 60 * len(lines)
