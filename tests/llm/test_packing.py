@@ -4,11 +4,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tests.effort import with_call_count
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.rows import frame, tuples
 from tillstream.llm import cutting_plan, packing, queries
@@ -106,3 +108,12 @@ def test_the_pool_of_patterns_stays_bounded_however_long_the_program_runs(monkey
     monkeypatch.setattr(cutting_plan, "TOLERANCE", 0)
     histogram = Counter(np.random.default_rng(2).integers(5, 100, 3_000).tolist())
     assert len(cutting_plan.fractional_plan(histogram, 256)) <= 1_000 + 256
+
+
+def test_new_and_remembered_words_are_encoded_without_a_step_for_each(word_tokenizer_path, monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 12_000)
+    encoder, tokenizer = packing._WordEncoder(word_tokenizer_path), Tokenizer.from_file(word_tokenizer_path)
+    texts = [prose(seed, 20_000) for seed in (1, 1, 2, 3, 1)]
+    found, calls = with_call_count(lambda: [encoder.encode(pa.array([text]))[0].tolist() for text in texts])
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert calls < len(set(" ".join(texts).split())) / 2

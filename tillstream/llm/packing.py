@@ -4,12 +4,16 @@ Spark tokenises, cuts and counts the pieces by length. `cutting_plan` turns that
 per possible length, into patterns. Spark then numbers the pieces of each length, and the number names a piece's slot.
 """
 
+from itertools import product
+from string import ascii_lowercase
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tillstream.functions.sql import named
 from tillstream.llm.arrays import owners, spans
@@ -27,6 +31,8 @@ REMEMBERED_WORDS = 600_000
 LEAST_PARTS, PIECES_PER_PART = 1024, 20_000
 
 _WORDS_AT_ONCE = 256
+# Every chunk looks up its distinct words, and they grow more slowly than its bytes.
+_CHUNK_BYTES = 6 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -48,7 +54,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
         cuts = np.append(bounds[row] + capacity * piece, len(ids))
         return doc_ids.take(row), piece, capacity * piece, np.diff(cuts), as_binary(ids, cuts)
 
-    return map_chunks(ids_and_texts(docs), cut, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY")
+    ddl = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
+    return map_chunks(ids_and_texts(docs), cut, ddl, _CHUNK_BYTES)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -119,16 +126,18 @@ class _WordEncoder:
     """Has the library encode each distinct word once, and remembers about `REMEMBERED_WORDS` of them per task.
 
     If the tokenizer ignores case and splits off punctuation anyway, that is done first, which leaves fewer words.
+    If it hands words of a-z to its model unchanged, they go there directly.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
         self._ends_word[[id_ for token, id_ in self._tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
-        probe = " Two  Words,\n\tit's 42. The End."
-        self._known: dict[str, bytes] = {}
-        for folds in (True, False):
-            self._folds = folds
+        probe = f" Two  Words,\n\tit's 42. The End. {ascii_lowercase * 5}"
+        adds_words = any(token.content.isalpha() for token in self._tokenizer.get_added_tokens_decoder().values())
+        for folds, is_direct in product((True, False), (not adds_words, False)):
+            self._folds, self._is_direct = folds, is_direct
+            self._forget()
             ids, _ = self.encode(pa.array([probe]))
             if ids.tolist() == self._tokenizer.encode(probe, add_special_tokens=False).ids:
                 return
@@ -137,26 +146,40 @@ class _WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
         parts = split_words(_folded(words.distinct) if self._folds else words.distinct)
-        distinct = as_numpy(parts.distinct).tolist()
         if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = sorted((part for part in distinct if part not in self._known), key=str.isalpha)
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            self._learn(new[start : start + _WORDS_AT_ONCE])
-        word_ids = as_binary(*_joined(pa.array(list(map(self._known.get, distinct)), pa.binary()), parts))
-        return _joined(word_ids, words)
-
-    def _learn(self, words: list[str]) -> None:
+            self._forget()
+        # Words are numbered as they first appear, so the known ones keep their numbers and the new ones follow.
+        numbered = pa.concat_arrays([self._known, parts.distinct]).dictionary_encode()
+        numbers = as_numpy(numbered.indices)[len(self._known) :]
+        self._known_ids = pa.concat_arrays([self._known_ids, self._ids_of(numbered.dictionary[len(self._known) :])])
+        self._known = numbered.dictionary
+        return _joined(as_binary(*_joined(self._known_ids.take(numbers), parts)), words)
+
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        model = Tokenizer(self._tokenizer.model)
+        model.pre_tokenizer = WhitespaceSplit()
+        is_direct = as_numpy(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words))) & self._is_direct
+        order, ids = np.lexsort([as_numpy(pc.utf8_is_alpha(words)), ~is_direct]), []
+        for tokenizer, own in zip((model, self._tokenizer), np.split(order, [is_direct.sum()]), strict=True):
+            for start in range(0, len(own), _WORDS_AT_ONCE):
+                ids.append(self._encoded(tokenizer, as_numpy(words.take(own[start : start + _WORDS_AT_ONCE])).tolist()))
+        return pa.chunked_array(ids, pa.binary()).combine_chunks().take(np.argsort(order, kind="stable"))
+
+    def _encoded(self, tokenizer: Tokenizer, words: list[str]) -> pa.Array:
         """Plain words are encoded as one text and cut at the word ends, which is twice as fast as tracing each id."""
         cuts = ()
         if all(map(str.isalpha, words)):
-            (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
-            cuts = np.flatnonzero(self._ends_word[encoding.ids]) + 1
+            (encoding,) = tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(encoding.ids, "<u4")
+            cuts = np.flatnonzero(self._ends_word[ids]) + 1
         if len(cuts) != len(words):
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoding.ids, "<u4")
             cuts = np.searchsorted(encoding.word_ids, np.arange(len(words)), "right")
-        ids = as_binary(np.array(encoding.ids, "<u4"), np.append(0, cuts))
-        self._known.update(zip(words, as_numpy(ids), strict=True))
+        return as_binary(ids, np.append(0, cuts))
 
 
 def _folded(words: pa.Array) -> pa.Array:
