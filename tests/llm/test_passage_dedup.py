@@ -155,3 +155,32 @@ def test_loose_copies_are_verified_together_and_as_each_pair_alone():
     assert together == alone
     assert len(alone) > 200
     assert calls < 30 * len(copies)
+
+
+def test_loose_copies_that_overflow_a_bundle_are_not_dealt_out_once_per_min_hash(spark):
+    def removed(**settings: int) -> set[tuple[int, int]]:
+        found = tuples(passage_dedup.repeated_passages(docs, **settings))
+        return {(doc_id, place) for doc_id, start, end, *_ in found for place in range(start, end)}
+
+    draw = random.Random(11)
+    docs = documents(spark, [edited(prose(11, 600), *draw.sample(range(600), 18)) for _ in range(60)])
+    in_one_bundle, least = with_shuffle_sizes(spark, removed)
+    in_several, shuffles = with_shuffle_sizes(spark, lambda: removed(block_bytes=16_000))
+    assert in_several == in_one_bundle
+    assert sum(shuffles) < 1.5 * sum(least)
+
+
+def test_passing_over_pairs_and_chains_loses_no_part_with_a_wanted_place(monkeypatch):
+    draw = random.Random(12)
+    bases = [prose(12, 200), " ".join([prose(13, 40)] * 5), " ".join(["la"] * 100 + [prose(14, 100)])]
+    texts = [edited(draw.choice(bases), *draw.sample(range(200), draw.randint(0, 9))) for _ in range(140)]
+    matcher = passage_dedup.Shingles(pa.array([*texts, "", "too short"]), Resemblance(), 50)
+    wanted = np.array(sorted(draw.sample(range(len(matcher.codes)), 100)))
+
+    def parts(copies: np.ndarray, sources: np.ndarray) -> list[tuple]:
+        return [(copies[pair], sources[pair], *rest) for pair, *rest in matcher.similar_parts(copies, sources, wanted)]
+
+    found = parts(*matcher.chained_pairs([np.full(142, ~np.uint64(0))] * 3, wanted))
+    monkeypatch.setattr(matcher, "_may_be_similar", lambda *_: True)
+    assert found == parts(*np.divmod(np.arange(142 * 142), 142))
+    assert len(found) > 1_000
