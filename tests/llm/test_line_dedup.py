@@ -154,3 +154,22 @@ def test_lines_near_the_limit_are_verified_together_and_exactly():
     assert holds.tolist() == [10 * levenshtein(a, b) <= len(a) for a, b in zip(lines, others, strict=True)]
     assert 100 < holds.sum() < 200
     assert calls < 60 * len(lines)
+
+
+def test_the_documents_are_not_shuffled_to_verify_a_few_lines(spark):
+    lines = [prose(seed, 500) for seed in range(300)]
+    docs = documents(spark, [*lines, with_typos(lines[0], 20)]).localCheckpoint()
+    with overridden(spark, NO_BROADCAST):
+        found, shuffles = with_shuffle_sizes(spark, lambda: tuples(line_dedup.repeated_lines(docs)))
+    _, (once,) = with_shuffle_sizes(spark, docs.select("text").repartition(8, "text").collect)
+    assert found == [(300, [0])]
+    # One shuffle finds the distinct forms, and one deals them into tiles.
+    assert sum(size > once / 2 for size in shuffles) == 2
+
+
+def test_a_frequent_line_is_fingerprinted_once_in_a_chunk():
+    ids, texts = pa.array([7, 3, 5, 3]), pa.array([f"--\n{prose(9, 30)}\n{prose(9, 30)}!"] * 4)
+    doc_id, line_no, _, blocks, *_ = line_dedup._fingerprints(ids, texts)
+    rows = zip(np.asarray(doc_id), line_no, blocks.to_pylist(), strict=True)
+    assert [(holder, number) for holder, number, keys in rows if keys] == [(3, 1)]
+    assert len(line_no) == 6
