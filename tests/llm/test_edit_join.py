@@ -1,9 +1,13 @@
 import random
 from string import ascii_lowercase
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from tests.disk import with_shuffle_sizes
 from tests.rows import frame, tuples
-from tillstream.llm import edit_join
+from tillstream.llm import edit_distance, edit_join
 from tillstream.llm.grouping import workspace
 
 
@@ -17,3 +21,41 @@ def test_many_blocks_of_one_length_take_disk_in_proportion_and_lose_no_link(spar
         links, shuffles = with_shuffle_sizes(spark, lambda: tuples(edit_join.group_links(keep, strings, 90, 1 << 15)))
     assert set(map(frozenset, links)) == {frozenset((node, node + 1_400)) for node in range(100)}
     assert shuffles[0] < 3.5 * sum(map(len, texts))
+
+
+def tile_links(texts: list[str], percent: int) -> set[frozenset[int]]:
+    count = len(texts)
+    tile = {"group": np.arange(count), "text": texts, "tile": [0] * count, "is_guest": [False] * count}
+    (links,) = edit_join._link_tiles(percent, iter([pa.record_batch(tile)]))
+    return set(map(frozenset, zip(*links.to_pydict().values(), strict=True)))
+
+
+@pytest.mark.parametrize("percent", [75, 88, 90, 96, 100])
+def test_edits_up_to_the_limit_hide_no_pair_wherever_they_fall(percent):
+    draw = random.Random(percent)
+    for shortest in (30, 45, 70, 150, 400, 900):
+        texts = []
+        for _ in range(240):
+            chars = draw.choices(f"{ascii_lowercase}é語", k=draw.randint(shortest, shortest * 6 // 5))
+            limit, stride = edit_join.edit_limit(len(chars), percent), draw.choice([1, 3, 6, 7, 7.5, 8, 8.5, 9, 9.5])
+            first = draw.choice([0, draw.randrange(19), len(chars) - int(limit * stride)])
+            edits = draw.choice([["0"], [""], ["{}0"], ["0", "", "{}0"]])
+            texts.append("".join(chars))
+            for number, edit in enumerate(sorted(draw.choices(edits, k=limit), reverse=draw.random() < 0.5)):
+                place = int(first + number * stride) % len(chars)
+                chars[place] = edit.format(chars[place])
+            texts.append("".join(chars))
+        assert tile_links(texts, percent) == {frozenset((row, row + 1)) for row in range(0, len(texts), 2)}
+
+
+def test_lines_that_repeat_a_few_words_in_other_amounts_are_not_aligned(monkeypatch):
+    def counted(longer, shorter, limits):
+        aligned.extend(longer)
+        return within_band(longer, shorter, limits)
+
+    aligned, within_band = [], edit_distance._within_band
+    monkeypatch.setattr(edit_distance, "_within_band", counted)
+    # Spam, made up for the test.
+    texts = ["buy " * count + "now " * (300 - count) for count in range(20, 300, 50)]
+    assert tile_links([*texts, texts[0] + "go"], 90) == {frozenset((0, len(texts)))}
+    assert len(aligned) == 1

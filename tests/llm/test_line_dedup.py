@@ -1,4 +1,5 @@
 import random
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -173,3 +174,13 @@ def test_a_frequent_line_is_fingerprinted_once_in_a_chunk():
     rows = zip(np.asarray(doc_id), line_no, blocks.to_pylist(), strict=True)
     assert [(holder, number) for holder, number, keys in rows if keys] == [(3, 1)]
     assert len(line_no) == 6
+
+
+def test_every_character_is_folded_whatever_its_size_in_bytes():
+    def form(line: str) -> str:
+        folded = (char.lower()[0] if unicodedata.category(char)[0] in "LMN" else " " for char in line)
+        return " ".join("".join(folded).split())
+
+    chars = "".join(chr(point) for point in range(0x1F700) if point != 10 and not 0xD800 <= point < 0xE000)
+    lines = [chars[start : start + 7] for start in range(0, len(chars), 7)]
+    assert line_dedup.forms_of(pa.array(lines)) == list(map(form, lines))
