@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.disk import with_shuffle_sizes
+from tests.disk import NO_BROADCAST, with_shuffle_sizes
 from tests.effort import with_call_count
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose, shingles, words
 from tests.rows import tuples
@@ -12,6 +12,7 @@ from tillstream.llm import passage_dedup, queries
 from tillstream.llm.arrays import seeds
 from tillstream.llm.compact_windows import cartesian_nodes
 from tillstream.llm.minhash import Resemblance
+from tillstream.session import overridden
 
 
 def around(seed: int, passage: str) -> str:
@@ -184,3 +185,13 @@ def test_passing_over_pairs_and_chains_loses_no_part_with_a_wanted_place(monkeyp
     monkeypatch.setattr(matcher, "_may_be_similar", lambda *_: True)
     assert found == parts(*np.divmod(np.arange(142 * 142), 142))
     assert len(found) > 1_000
+
+
+def test_documents_that_share_nothing_are_not_shuffled(spark):
+    draw = random.Random(13)
+    texts = [" ".join(draw.randbytes(50).hex() for _ in range(60)) for _ in range(400)]
+    docs = documents(spark, [*texts, texts[0]]).localCheckpoint()
+    with overridden(spark, NO_BROADCAST):
+        found, shuffles = with_shuffle_sizes(spark, lambda: tuples(passage_dedup.repeated_passages(docs)))
+    assert found == [(400, 0, 60, 0, 0, 60, 1.0)]
+    assert sum(shuffles) < sum(map(len, texts)) / 2
